@@ -9,7 +9,7 @@ from cupel.incremental.customers import upsert_customers
 from cupel.incremental.keys import add_placeholders, extend_key_map, resolve_placeholders
 from cupel.incremental.products import merge_product_versions
 from cupel.incremental.run import apply_updates
-from cupel.incremental.sales import build_monthly_totals, merge_sales_orders, store_sales_by_month
+from cupel.incremental.sales import build_monthly_totals, merge_sales_orders
 
 __all__ = [
     "add_placeholders",
@@ -19,6 +19,5 @@ __all__ = [
     "merge_product_versions",
     "merge_sales_orders",
     "resolve_placeholders",
-    "store_sales_by_month",
     "upsert_customers",
 ]

@@ -42,12 +42,10 @@ def stage_customer_updates(warehouse: Warehouse, updates: DataFrame, batch: str,
     return screened.stage_with(warehouse, batch, partial(warehouse.stage, SILVER_CUSTOMERS, merged))
 
 
-def upsert_customers(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> int:
-    """Merge customer updates into the stored silver table. Returns the number of rows written."""
+def upsert_customers(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:
+    """Merge customer updates into the stored silver table."""
     with scratch_scope():
-        staged = stage_customer_updates(warehouse, updates, batch, load_time)
-    warehouse.publish(*staged)
-    return staged[0].row_count
+        warehouse.publish(*stage_customer_updates(warehouse, updates, batch, load_time))
 
 
 def changed_fields(before: DataFrame, after: DataFrame) -> DataFrame:

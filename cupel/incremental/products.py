@@ -19,8 +19,8 @@ from cupel.warehouse import Warehouse
 BRONZE_PRODUCTS, SILVER_PRODUCTS = f"bronze.{PRODUCTS}", f"silver.{PRODUCTS}"
 
 
-def merge_product_versions(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> int:
-    """Replace or add versions by ``prd_id``, in bronze and silver together. Returns the silver rows written.
+def merge_product_versions(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:
+    """Replace or add versions by ``prd_id``, in bronze and silver together.
 
     A repaired end date depends on the next version and cannot be told from a given one. So the updates go into
     bronze, and the products that they touch are cleaned again from there.
@@ -37,7 +37,6 @@ def merge_product_versions(warehouse: Warehouse, updates: DataFrame, batch: str,
         silver = _cleaned_again(warehouse.read(SILVER_PRODUCTS), warehouse.read_staged(raw), contenders, load_time)
         cleaned = warehouse.stage(SILVER_PRODUCTS, silver)
     warehouse.publish(raw, cleaned, quarantined)
-    return cleaned.row_count
 
 
 def _cleaned_again(silver: DataFrame, bronze: DataFrame, changed: DataFrame, load_time: datetime) -> DataFrame:

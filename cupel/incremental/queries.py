@@ -1,5 +1,6 @@
 """A snapshot's later deliveries applied to its first load, in a scratch warehouse where storage is needed."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,8 +12,9 @@ from cupel.functions import timestamp_literal
 from cupel.incremental.customers import SILVER_CUSTOMERS, changed_fields, customer_versions, merged_customers
 from cupel.incremental.keys import COMPLETE_DIMENSION, KEY_MAP, ORIGIN, PLACEHOLDER
 from cupel.incremental.products import BRONZE_PRODUCTS, SILVER_PRODUCTS
-from cupel.incremental.sales import MONTH, MONTHLY_TOTALS, SILVER_SALES
+from cupel.incremental.sales import MONTHLY_TOTALS, SILVER_SALES
 from cupel.incremental.screening import screen
+from cupel.jobs.silver import load_silver_table
 from cupel.layers import Layers, open_layers, stored_layers
 from cupel.operators.joins import Lookup, lookup_attributes
 from cupel.schemas import (
@@ -21,6 +23,7 @@ from cupel.schemas import (
     CUSTOMER_UPDATES,
     CUSTOMERS,
     LOAD_TIME,
+    ORDER_MONTH,
     PRODUCT_UPDATES,
     PRODUCTS,
     RECEIVED_AT,
@@ -35,6 +38,7 @@ from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import Warehouse, scratch_warehouse
 
+_FIRST_LOAD = replace(SNAPSHOT_SETTINGS, sales_by_month=True)
 _MERGE = {"batch": "snapshot", "load_time": SNAPSHOT_SETTINGS.load_time}
 
 
@@ -57,8 +61,7 @@ def _customers_after_updates(spark: SparkSession, folder: str, layers: Layers) -
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Stored silver customers after their updates, each marked as inserted, updated or kept."""
     warehouse = scratch_warehouse(spark)
-    first_load = warehouse.stage(SILVER_CUSTOMERS, open_layers(spark, folder).silver[CUSTOMERS])
-    warehouse.publish(first_load)
+    first_load = warehouse.full_refresh(SILVER_CUSTOMERS, open_layers(spark, folder).silver[CUSTOMERS])
     incremental.upsert_customers(warehouse, read_table(spark, folder, CUSTOMER_UPDATES), **_MERGE)
     earlier = warehouse.read_staged(first_load).select("cst_id", F.lit(True).alias("was_stored"))
     outcome = F.when(F.col("was_stored").isNull(), "inserted").when(F.col(RECEIVED_AT).isNull(), "kept")
@@ -87,7 +90,7 @@ def publish_live_view(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stored silver sales after each updated order has been replaced by its latest delivery."""
     warehouse = scratch_warehouse(spark)
-    incremental.store_sales_by_month(warehouse, open_layers(spark, folder).silver[SALES])
+    load_silver_table(warehouse, SALES, read_table(spark, folder, SALES), _FIRST_LOAD)
     incremental.merge_sales_orders(warehouse, read_table(spark, folder, SALES_UPDATES), **_MERGE)
     return warehouse.read(SILVER_SALES).select(*SALES_COLUMNS, RECEIVED_AT)
 
@@ -95,10 +98,10 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The stored totals per month and product after the sales updates, and how much each amount moved."""
     warehouse = scratch_warehouse(spark)
-    incremental.store_sales_by_month(warehouse, open_layers(spark, folder).silver[SALES])
+    load_silver_table(warehouse, SALES, read_table(spark, folder, SALES), _FIRST_LOAD)
     first_totals = incremental.build_monthly_totals(warehouse)
     incremental.merge_sales_orders(warehouse, read_table(spark, folder, SALES_UPDATES), **_MERGE)
-    group = F.struct(MONTH, "product_number").alias("group")
+    group = F.struct(ORDER_MONTH, "product_number").alias("group")
     opening = warehouse.read_staged(first_totals).select(group, F.col("sales_amount").alias("opening"))
     change = F.col("sales_amount") - F.coalesce("opening", F.lit(0))
     totals = warehouse.read(MONTHLY_TOTALS).select(group, "line_count", "quantity", "sales_amount")
@@ -142,8 +145,9 @@ def late_arriving_customers(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact with some attributes of its dimensions, after all three update feeds."""
     warehouse = scratch_warehouse(spark)
-    warehouse.publish_tables("bronze", open_layers(spark, folder).bronze)
-    jobs.load_silver(warehouse, SNAPSHOT_SETTINGS)
+    bronze = open_layers(spark, folder).bronze
+    warehouse.full_refresh(BRONZE_PRODUCTS, bronze[PRODUCTS])
+    jobs.load_silver(warehouse, _FIRST_LOAD, bronze=bronze)
     incremental.apply_updates(warehouse, {feed: read_table(spark, folder, feed) for feed in UPDATES}, **_MERGE)
     attributes = ("customer_id", "last_name", "country", "product_id", "category", "cost")
     sales = stored_layers(warehouse).star.sales_with(*attributes)

@@ -26,7 +26,8 @@ def apply_updates(warehouse: Warehouse, updates: Mapping[str, DataFrame], batch:
     """
 
     def merge(target: str, rows: DataFrame) -> Counts:
-        return Counts(rows.count(), _MERGES[target](warehouse, rows, batch, load_time))
+        _MERGES[target](warehouse, rows, batch, load_time)
+        return Counts(rows.count(), warehouse.read(f"silver.{target}").count())
 
     run = Run(warehouse)
     with run.logged():

@@ -14,14 +14,13 @@ from cupel.functions import match_key, month_of, total
 from cupel.incremental.screening import screen, with_arrival_time
 from cupel.operators.cleansing import stamp_load_time
 from cupel.operators.skew import is_among, skewed_join
-from cupel.plans.silver import clean_sales_lines
-from cupel.schemas import RECEIVED_AT, SALES, SALES_UPDATES
+from cupel.plans.silver import clean_sales_lines, with_order_month
+from cupel.schemas import ORDER_MONTH, RECEIVED_AT, SALES, SALES_UPDATES
 from cupel.scratch import scratch_scope, store, store_if_large
 from cupel.warehouse import Staged, Warehouse
 
 SILVER_SALES = f"silver.{SALES}"
 MONTHLY_TOTALS = "gold.monthly_product_sales"
-MONTH = "order_month"
 
 _ORDER = "sls_ord_num"
 
@@ -34,16 +33,6 @@ class OrderChanges(NamedTuple):
     added: DataFrame
 
 
-def _by_month(sales: DataFrame) -> DataFrame:
-    timed = with_arrival_time(sales)
-    return timed if MONTH in timed.columns else timed.withColumn(MONTH, month_of("sls_order_dt"))
-
-
-def store_sales_by_month(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Store silver sales ready for merging. Otherwise the first merge after a full load rewrites them once."""
-    warehouse.full_refresh(SILVER_SALES, _by_month(sales), partition_by=MONTH)
-
-
 def order_changes(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> OrderChanges:
     """Let each order's latest delivery replace its stored lines, unless those came with the same or a later one."""
     latest = store_if_large(accepted.groupBy(_ORDER).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT)))
@@ -55,41 +44,42 @@ def order_changes(stored: DataFrame, accepted: DataFrame, load_time: datetime) -
     return OrderChanges(
         orders=winning.select(_ORDER),
         removed=skewed_join(challenged, winning, _ORDER, "left_semi"),
-        added=_by_month(stamp_load_time(clean_sales_lines(delivered), load_time)),
+        added=with_order_month(stamp_load_time(clean_sales_lines(delivered), load_time)),
     )
 
 
-def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> int:
-    """Merge new, late and corrected orders into silver sales. Returns the number of lines written.
+def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:
+    """Merge new, late and corrected orders into silver sales.
 
-    If the warehouse has monthly totals, they change in the same step.
+    If the warehouse has monthly totals, they change in the same step. Sales that were loaded without
+    ``LoadSettings.sales_by_month`` are rewritten whole, once.
     """
     screened = screen(updates, SALES_UPDATES)
-    stored = _by_month(warehouse.read(SILVER_SALES))
+    stored = with_order_month(with_arrival_time(warehouse.read(SILVER_SALES)))
     with scratch_scope():
         changes = order_changes(stored, screened.accepted, load_time)
-        touched = changes.removed.select(MONTH).union(changes.added.select(MONTH)).distinct()
-        months = [row[MONTH] for row in touched.collect()]
+        touched = changes.removed.select(ORDER_MONTH).union(changes.added.select(ORDER_MONTH)).distinct()
+        months = [row[ORDER_MONTH] for row in touched.collect()]
 
         def merged(lines: DataFrame) -> DataFrame:
-            return skewed_join(lines, changes.orders, _ORDER, "left_anti").unionByName(changes.added)
+            kept = skewed_join(lines, changes.orders, _ORDER, "left_anti")
+            return kept.unionByName(changes.added).hint("rebalance", ORDER_MONTH)
 
-        if warehouse.version(SILVER_SALES).partition_by == MONTH:
-            rewritten = merged(stored.where(is_among(F.col(MONTH), months)))
-            writes = [partial(warehouse.stage_partitions, SILVER_SALES, rewritten, MONTH, months)]
+        if warehouse.version(SILVER_SALES).partition_by == ORDER_MONTH:
+            rewritten = merged(stored.where(is_among(F.col(ORDER_MONTH), months)))
+            writes = [partial(warehouse.stage_partitions, SILVER_SALES, rewritten, ORDER_MONTH, months)]
         else:
-            writes = [partial(warehouse.stage, SILVER_SALES, merged(stored), MONTH)]
+            writes = [partial(warehouse.stage, SILVER_SALES, merged(stored), ORDER_MONTH)]
         if warehouse.has(MONTHLY_TOTALS):
             writes.append(partial(_stage_totals, warehouse, stored, changes, months))
         sales, *others = screened.stage_with(warehouse, batch, *writes)
     warehouse.publish(sales, *others, notes={MONTHLY_TOTALS: {"sums_up": sales.version.folder}})
-    return sales.row_count
 
 
 def build_monthly_totals(warehouse: Warehouse) -> Staged:
     """Store the lines, units and money of silver sales per order month and product number."""
     source = {"sums_up": warehouse.version(SILVER_SALES).folder}
-    totals = warehouse.stage(MONTHLY_TOTALS, _summed(_entries(warehouse.read(SILVER_SALES), sign=1)), MONTH)
+    totals = warehouse.stage(MONTHLY_TOTALS, _summed(_entries(warehouse.read(SILVER_SALES), sign=1)), ORDER_MONTH)
     warehouse.publish(totals, notes={MONTHLY_TOTALS: source})
     return totals
 
@@ -98,15 +88,15 @@ def _stage_totals(warehouse: Warehouse, stored: DataFrame, changes: OrderChanges
     difference = _entries(changes.added, sign=1).union(_entries(changes.removed, sign=-1))
     if warehouse.note(MONTHLY_TOTALS)["sums_up"] != warehouse.version(SILVER_SALES).folder:
         # A full load has replaced the sales since the totals were made.
-        return warehouse.stage(MONTHLY_TOTALS, _summed(difference.union(_entries(stored, sign=1))), MONTH)
-    affected = warehouse.read(MONTHLY_TOTALS).where(is_among(F.col(MONTH), months))
-    return warehouse.stage_partitions(MONTHLY_TOTALS, _summed(difference.unionByName(affected)), MONTH, months)
+        return warehouse.stage(MONTHLY_TOTALS, _summed(difference.union(_entries(stored, sign=1))), ORDER_MONTH)
+    affected = warehouse.read(MONTHLY_TOTALS).where(is_among(F.col(ORDER_MONTH), months))
+    return warehouse.stage_partitions(MONTHLY_TOTALS, _summed(difference.unionByName(affected)), ORDER_MONTH, months)
 
 
 def _entries(lines: DataFrame, sign: int) -> DataFrame:
     weight = F.lit(sign).cast("bigint")
     return lines.select(
-        month_of("sls_order_dt").alias(MONTH),
+        month_of("sls_order_dt").alias(ORDER_MONTH),
         match_key("sls_prd_key").alias("product_number"),
         weight.alias("line_count"),
         (weight * F.col("sls_quantity")).alias("quantity"),
@@ -116,4 +106,5 @@ def _entries(lines: DataFrame, sign: int) -> DataFrame:
 
 def _summed(entries: DataFrame) -> DataFrame:
     sums = (total(name).alias(name) for name in ("line_count", "quantity", "sales_amount"))
-    return entries.groupBy(MONTH, "product_number").agg(*sums).where(F.col("line_count") > 0)
+    totals = entries.groupBy(ORDER_MONTH, "product_number").agg(*sums)
+    return totals.where(F.col("line_count") > 0).hint("rebalance", ORDER_MONTH)

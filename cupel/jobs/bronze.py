@@ -6,7 +6,6 @@ from functools import cache, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import total
 from cupel.schemas import BRONZE, FEEDS
 from cupel.scratch import scratch_scope
 from cupel.session import concurrently
@@ -35,19 +34,20 @@ def load_bronze(
         return split_rejects(spark, feed_paths(spark, source_folder, feed), BRONZE[feed], max_bad_lines)
 
     def load(feed: str) -> Counts:
-        data_lines = extract(feed).files.agg(total("data_lines")).first()[0]
-        return Counts(data_lines, warehouse.full_refresh(f"bronze.{feed}", extract(feed).rows.drop("file_name")))
+        stored = warehouse.full_refresh(f"bronze.{feed}", extract(feed).rows.drop("file_name"))
+        return Counts(extract(feed).count_data_lines(), warehouse.read_staged(stored).count())
 
     with scratch_scope():
         run.steps("bronze", {feed: partial(load, feed) for feed in FEEDS})
         if not run.has_finished(*REJECTED_LINES.split(".")):
             with run.logged(*REJECTED_LINES.split(".")) as counts:
-                counts.rows_out = record_rejects(warehouse, {feed: extract(feed) for feed in FEEDS})
+                record_rejects(warehouse, {feed: extract(feed) for feed in FEEDS})
+                counts.rows_out = warehouse.read(REJECTED_LINES).count()
     return warehouse.read(FILE_REPORT)
 
 
-def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract]) -> int:
-    """Replace the quarantined lines and the file report with those of these feeds. Returns the bad lines."""
+def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract]) -> None:
+    """Replace the quarantined lines and the file report with those of these feeds."""
 
     def of_all_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in tables.items()))
@@ -55,6 +55,4 @@ def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract]) -> int
     rejects = of_all_feeds({feed: extract.rejects for feed, extract in extracts.items()})
     report = of_all_feeds({feed: extract.files for feed, extract in extracts.items()})
     writes = [partial(warehouse.stage, REJECTED_LINES, rejects), partial(warehouse.stage, FILE_REPORT, report)]
-    staged_rejects, staged_report = concurrently(warehouse.spark, writes)
-    warehouse.publish(staged_rejects, staged_report)
-    return staged_rejects.row_count
+    warehouse.publish(*concurrently(warehouse.spark, writes))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from cupel.layers import stored_layers
 from cupel.operators.conform import conform_schema
-from cupel.plans.silver import silver_table
+from cupel.plans.silver import silver_table, with_order_month
 from cupel.quality.sales import impossible_dates
-from cupel.schemas import FEEDS, SALES, SILVER
+from cupel.schemas import FEEDS, ORDER_MONTH, SALES, SILVER
 from cupel.scratch import scratch_scope
 from cupel.settings import LoadSettings
 from cupel.warehouse import Run, Warehouse
@@ -19,9 +19,14 @@ from cupel.warehouse.audit import Counts
 BLOCKING_DATES = "quarantine.impossible_dates"
 
 
-def _load_table(warehouse: Warehouse, feed: str, raw: DataFrame, settings: LoadSettings) -> Counts:
-    cleaned = conform_schema(silver_table(feed, raw, settings), SILVER[feed])
-    return Counts(raw.count(), warehouse.full_refresh(f"silver.{feed}", cleaned))
+def load_silver_table(warehouse: Warehouse, feed: str, raw: DataFrame, settings: LoadSettings) -> Counts:
+    """Replace one silver table with the cleaned ``raw`` rows. Text that is too wide fails the load."""
+    cleaned, partition_by = conform_schema(silver_table(feed, raw, settings), SILVER[feed]), None
+    if feed == SALES and settings.sales_by_month:
+        # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
+        cleaned, partition_by = with_order_month(cleaned).hint("rebalance", ORDER_MONTH), ORDER_MONTH
+    warehouse.full_refresh(f"silver.{feed}", cleaned, partition_by)
+    return Counts(raw.count(), warehouse.read(f"silver.{feed}").count())
 
 
 def load_silver(
@@ -34,7 +39,7 @@ def load_silver(
     run, raw = run or Run(warehouse), bronze or stored_layers(warehouse).bronze
 
     def load(feed: str) -> Counts:
-        return _load_table(warehouse, feed, raw[feed], settings)
+        return load_silver_table(warehouse, feed, raw[feed], settings)
 
     with scratch_scope():
         run.steps("silver", {feed: partial(load, feed) for feed in FEEDS})
@@ -46,7 +51,8 @@ def load_sales_strictly(warehouse: Warehouse, raw_sales: DataFrame, settings: Lo
 
     Unlike ``LoadSettings.strict_dates``, which stops at the first such value, this reports all of them.
     """
-    if warehouse.full_refresh(BLOCKING_DATES, impossible_dates(raw_sales)) == 0:
-        load = partial(_load_table, warehouse, SALES, raw_sales, replace(settings, strict_dates=True))
+    warehouse.full_refresh(BLOCKING_DATES, impossible_dates(raw_sales))
+    if warehouse.read(BLOCKING_DATES).isEmpty():
+        load = partial(load_silver_table, warehouse, SALES, raw_sales, replace(settings, strict_dates=True))
         Run(warehouse).steps("silver", {SALES: load})
     return warehouse.read(BLOCKING_DATES)

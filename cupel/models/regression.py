@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-3
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The least-squares estimate of ``label`` from non-null features. Without training rows it is 0."""
-    examples = _examples(training, features, label)
+def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> Column:
+    """The weighted least-squares estimate of ``label`` from non-null features. Without training rows it is 0."""
+    examples = _examples(training, features, label, weight.alias("weight"))
     if (constant := _only_label(examples, default=0.0)) is not None:
         return F.lit(constant)
-    return _weighted_sum(LinearRegression(regParam=_RIDGE, solver="normal").fit(examples), features)
+    return _weighted_sum(LinearRegression(regParam=_RIDGE, solver="normal", weightCol="weight").fit(examples), features)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -29,9 +29,9 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _examples(training: DataFrame, features: Sequence[Column], label: Column, *others: Column) -> DataFrame:
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    return training.select(vector.alias("features"), label.cast("double").alias("label"))
+    return training.select(vector.alias("features"), label.cast("double").alias("label"), *others)
 
 
 def _only_label(examples: DataFrame, default: float) -> float | None:

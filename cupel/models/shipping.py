@@ -28,6 +28,7 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
     orders = store(
         lines.groupBy("order_number").agg(
             F.min("order_date").alias("order_date"),
+            F.month(F.min("order_date")).alias("month"),
             F.max(wait).alias("actual_days"),
             F.max(F.xxhash64(code_of(F.col("country")))).alias("country"),
             F.count("*").alias("lines"),
@@ -36,14 +37,17 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
         )
     )
     is_training = F.col("order_date") < F.lit(cutoff)
-    busiest = orders.where(is_training).groupBy("country").count().orderBy(F.desc("count"), "country")
+    # Orders that are alike in every feature are fitted as one weighted example.
+    kinds = orders.where(is_training).groupBy("country", "month", "lines", "most_units", "days_to_pay")
+    examples = store(kinds.agg(F.avg(F.log1p("actual_days")).alias("log_days"), F.count("*").alias("orders")))
+    busiest = examples.groupBy("country").agg(F.sum("orders").alias("orders")).orderBy(F.desc("orders"), "country")
     features = [
         *(F.col("country") == row.country for row in busiest.take(_COUNTRY_TERMS)),
-        *(F.month("order_date") == month for month in range(2, 13)),
+        *(F.col("month") == month for month in range(2, 13)),
         F.log("lines"),
         F.log1p("most_units"),
         F.least("days_to_pay", F.lit(90)),
     ]
-    log_days = fit_linear(orders.where(is_training), features, F.log1p("actual_days"))
+    log_days = fit_linear(examples, features, F.col("log_days"), F.col("orders"))
     predicted = F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(float(_LONGEST_WAIT_DAYS)))
     return orders.where(~is_training).select("order_number", "order_date", "actual_days", predicted.alias("predicted_days"))

@@ -10,10 +10,12 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.operators.cleansing import drop_null_keys
 from cupel.operators.skew import hot_keys, skewed_join
 from cupel.scratch import store, store_if_large
+from cupel.session import shuffle_partitions
 
-# Baskets of more items are large, and are worked on in chunks of about this size.
+# Baskets of more lines are large. They are never gathered in one place, only in chunks of about this size.
 CHUNK_ITEMS = 256
 
 
@@ -23,97 +25,103 @@ class Baskets:
     def __init__(
         self, lines: DataFrame, basket: str, item: str, min_baskets: int, chunk_items: int = CHUNK_ITEMS
     ) -> None:
-        known = lines.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
-        self._members = store(known.select(basket, item).toDF("basket", "item").distinct())
         self._min_baskets = min_baskets
         self._chunk_items = chunk_items
+        lines = drop_null_keys(lines, [basket, item]).select(basket, item).toDF("basket", "item")
+        large = store(lines.groupBy("basket").count().where(F.col("count") > chunk_items))
+        self._large_members = None
+        if not large.isEmpty():
+            self._large_members = store(skewed_join(lines, large, "basket", "left_semi").distinct())
+            lines = skewed_join(lines, large, "basket", "left_anti")
+        self._small = store(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
+        self._large = large
 
     def count(self) -> DataFrame:
         """One row with the number of baskets."""
-        return self._members.agg(F.count_distinct("basket"))
+        return self._small.select("basket").union(self._large.select("basket")).agg(F.count("*"))
 
     @cached_property
     def frequent_items(self) -> DataFrame:
         """``item`` and ``baskets`` for the items that are frequent on their own."""
-        return store_if_large(self._frequent(self._members, "item"))
+        items = self._small.select(F.explode("items").alias("item"))
+        if self._large_members is not None:
+            items = items.union(self._large_members.select("item"))
+        return store_if_large(self._frequent(items, "item"))
 
+    @cached_property
     def frequent_pairs(self) -> DataFrame:
-        """``first``, the greater item ``second``, and the number of ``baskets`` that hold both."""
-        return self._frequent(self._pair_sightings(), "first", "second")
+        """Items ``first`` and ``second`` in order, their shared ``baskets``, and the baskets of each."""
+        pairs = counted = store(self._frequent(self._pair_sightings, "first", "second"))
+        for side in ("first", "second"):
+            singles = self.frequent_items.toDF(side, f"{side}_baskets")
+            counted = skewed_join(counted, singles, side, left_hot=hot_keys(pairs, side))
+        return counted.select(*pairs.columns, "first_baskets", "second_baskets")
 
     def frequent_sets(self) -> DataFrame:
         """The sorted ``items`` and the ``baskets`` of every frequent set of two or more items.
 
-        Sets grow one item at a time, and only out of two frequent sets in one basket that differ in their last
-        item (Agrawal and Srikant, 1994).
+        A set is a ``stem`` and a ``last`` item. Sets grow one item at a time, and only out of two frequent sets
+        with the same stem in the same basket (Agrawal and Srikant, 1994).
         """
-        sightings = self._rarer_item_first(self._pair_sightings())
-        levels = []
-        while True:
-            sightings = store_if_large(sightings)
-            frequent = store(self._frequent(sightings, "stem", "last"))
-            levels.append(frequent.select(F.array_sort(F.array_append("stem", F.col("last"))).alias("items"), "baskets"))
-            if frequent.groupBy("stem").count().where(F.col("count") > 1).isEmpty():
-                return reduce(DataFrame.union, levels)
-            sightings = _extend(store(skewed_join(sightings, frequent, ["last", "stem"], "left_semi")))
+        # The rarer item is the stem, since a best seller would have too many extensions.
+        in_order = F.col("first_baskets") <= F.col("second_baskets")
+        rarer = F.when(in_order, F.col("first")).otherwise(F.col("second"))
+        commoner = F.when(in_order, F.col("second")).otherwise(F.col("first"))
+        frequent = store(self.frequent_pairs.withColumns({"stem": F.array(rarer), "last": commoner}))
+        sightings = skewed_join(self._pair_sightings, frequent, ["first", "second"])
+        levels = [frequent]
+        while not frequent.groupBy("stem").count().where(F.col("count") > 1).isEmpty():
+            grown = store_if_large(_extend(store(sightings.select("basket", "stem", "last"))))
+            frequent = store(self._frequent(grown, "stem", "last"))
+            sightings = skewed_join(grown, frequent, ["last", "stem"], "left_semi")
+            levels.append(frequent)
+        items = F.sort_array(F.array_append("stem", F.col("last"))).alias("items")
+        return reduce(DataFrame.union, (level.select(items, "baskets") for level in levels))
 
     def _frequent(self, sightings: DataFrame, *keys: str) -> DataFrame:
         counted = sightings.groupBy(*keys).agg(F.count("*").alias("baskets"))
         return counted.where(F.col("baskets") >= self._min_baskets)
 
-    def _rarer_item_first(self, pairs: DataFrame) -> DataFrame:
-        """Pairs as a ``stem`` and a ``last`` item. A best seller as stem would have too many extensions."""
-        counted = pairs
-        hot_items = hot_keys(self._members, "item")
-        for side in ("first", "second"):
-            counted = skewed_join(counted, self.frequent_items.toDF(side, f"{side}_baskets"), side, left_hot=hot_items)
-        in_order = F.col("first_baskets") <= F.col("second_baskets")
-        rarer = F.when(in_order, F.col("first")).otherwise(F.col("second"))
-        commoner = F.when(in_order, F.col("second")).otherwise(F.col("first"))
-        return counted.select("basket", F.array(rarer).alias("stem"), commoner.alias("last"))
-
+    @cached_property
     def _pair_sightings(self) -> DataFrame:
         """``basket``, ``first`` and ``second``: all sightings of the frequent pairs, and some of other pairs."""
-        members = skewed_join(self._members, self.frequent_items, "item", "left_semi")
-        sizes = self._members.groupBy("basket").agg(F.count("*").alias("size"))
-        large = store(sizes.where(F.col("size") > self._chunk_items))
-        if large.isEmpty():
-            return _pairs_inside(members.groupBy("basket").agg(F.collect_list("item").alias("items")))
-
-        sized = skewed_join(members, large, "basket", "left", left_hot=hot_keys(self._members, "basket"))
-        sized = store(sized)
+        members = self._large_members
+        if members is None:
+            return _pairs_inside(self._small)
+        sized = store(skewed_join(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        ranked = sized.where(F.col("size").isNotNull()).withColumn("rank", F.row_number().over(largest_first))
+        ranked = sized.withColumn("rank", F.row_number().over(largest_first))
         deferred = store(ranked.where(F.col("rank") < self._min_baskets).select("basket", "item"))
-        proposed = store(self._propose(sized.join(deferred, ["basket", "item"], "left_anti")))
-        return proposed.unionByName(_confirm(proposed, deferred, sized.where(F.col("size").isNotNull())))
-
-    def _propose(self, members: DataFrame) -> DataFrame:
-        chunk_count = F.coalesce(F.ceil(F.col("size") / self._chunk_items), F.lit(1))
-        chunk = F.pmod(F.xxhash64("item"), chunk_count)
-        grouped = members.groupBy("basket", chunk.alias("chunk"))
-        chunks = store(grouped.agg(F.collect_list("item").alias("items")))
-        later = chunks.where(F.col("chunk") > 0).select(
-            "basket",
-            F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk"),
-            F.col("items").alias("others"),
-        )
-        across = (
-            later.join(chunks, ["basket", "chunk"])
-            .select("basket", "others", F.explode("items").alias("one"))
-            .select("basket", "one", F.explode("others").alias("other"))
-            .select("basket", F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
-        )
-        return _pairs_inside(chunks).union(across)
+        chunks = self._chunks(sized.join(deferred, ["basket", "item"], "left_anti"))
+        proposed = _pairs_inside(self._small).union(_pairs_inside(chunks)).union(_pairs_across(chunks))
+        return proposed.unionByName(store(_confirm(proposed, deferred, members)))
+
+    def _chunks(self, members: DataFrame) -> DataFrame:
+        chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self._chunk_items))
+        frequent = skewed_join(members, self.frequent_items, "item", "left_semi")
+        grouped = frequent.groupBy("basket", chunk.alias("chunk"))
+        return store(grouped.agg(F.sort_array(F.collect_list("item")).alias("items")))
 
 
 def _pairs_inside(chunks: DataFrame) -> DataFrame:
-    ordered = chunks.select("basket", F.sort_array("items").alias("items"))
-    firsts = ordered.select("*", F.posexplode("items").alias("index", "first"))
+    firsts = chunks.select("basket", "items", F.posexplode("items").alias("index", "first"))
     following = F.slice("items", F.col("index") + 2, F.size("items"))
     return firsts.select("basket", "first", F.explode(following).alias("second"))
 
 
+def _pairs_across(chunks: DataFrame) -> DataFrame:
+    later = chunks.where(F.col("chunk") > 0).select(
+        "basket", F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk"), F.col("items").alias("others")
+    )
+    meetings = later.join(chunks, ["basket", "chunk"])
+    return (
+        meetings.repartition(shuffle_partitions(chunks.sparkSession), "basket", "items", "others")
+        .select("basket", "others", F.explode("items").alias("one"))
+        .select("basket", "one", F.explode("others").alias("other"))
+        .select("basket", F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+    )
+
+
 def _confirm(proposed: DataFrame, deferred: DataFrame, members: DataFrame) -> DataFrame:
     """Sightings of the proposed pairs in the baskets that one of their items deferred."""
     pairs = store(proposed.select("first", "second").distinct())

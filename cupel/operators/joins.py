@@ -110,12 +110,18 @@ def resolve_surrogate_keys(fact: DataFrame, *dimensions: Lookup) -> DataFrame:
 def find_orphans(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The fact rows that miss at least one dimension, once each, with the dimension rows they do have.
 
+    Only the fact's distinct keys are checked, so the fact is read once more per dimension but not shuffled.
+
     Args:
         dimensions: By the prefix for its columns, each dimension and the key column it shares with the fact.
     """
-    lookups = []
+    dangling, details = [], []
     for prefix, (dimension, key) in dimensions.items():
+        unknown = fact.select(key).distinct().join(dimension, key, "left_anti")
+        flagged = store_if_large(unknown.withColumn(f"_{key}_dangles", F.lit(True)))
+        dangling.append(Lookup(flagged, key, key, flagged.columns[1:]))
         prefixed = dimension.toDF(*(prefix + name for name in dimension.columns))
-        lookups.append(Lookup(prefixed, prefix + key, key, prefixed.columns))
-    misses = (F.col(lookup.key).isNull() for lookup in lookups)
-    return lookup_attributes(fact, *lookups).where(reduce(or_, misses))
+        details.append(Lookup(prefixed, prefix + key, key, prefixed.columns))
+    misses = (F.col(check.key).isNull() | F.col(check.columns[0]) for check in dangling)
+    orphans = lookup_attributes(fact, *dangling).where(reduce(or_, misses)).select(*fact.columns)
+    return lookup_attributes(store_if_large(orphans), *details)

@@ -9,6 +9,7 @@ from cupel.functions import (
     derive_unit_price,
     key_suffix,
     match_key,
+    month_of,
     normalize_values,
     null_future_dates,
     parse_int_date,
@@ -91,6 +92,11 @@ def clean_sales_lines(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
     )
 
 
+def with_order_month(sales: DataFrame) -> DataFrame:
+    """Silver sales with the column that they are partitioned by for merging, unless they have it already."""
+    return sales if schemas.ORDER_MONTH in sales.columns else sales.withColumn(schemas.ORDER_MONTH, month_of("sls_order_dt"))
+
+
 def clean_demographics(raw: DataFrame, settings: LoadSettings) -> DataFrame:
     """Align the id with the CRM's, discard birth dates in the future and standardise the gender."""
     return raw.select(

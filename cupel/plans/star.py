@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import prefer_source
@@ -23,7 +23,7 @@ from cupel.operators.joins import (
 )
 from cupel.operators.numbering import assign_surrogate_key
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from cupel.scratch import store_if_large
+from cupel.scratch import store, store_if_large
 from cupel.session import concurrently
 
 GOLD_TABLES = ("dim_customer", "dim_product", "fact_sales")
@@ -156,6 +156,7 @@ class DerivedStar(Star):
 
     def sales_with(self, *attributes: str) -> DataFrame:
         sales = self._silver[SALES]
+        # Once a dimension is stored Spark knows its size, and spares the sales a shuffle if it is small.
         builds = [partial(self._products_with, attributes), partial(self._customers_with, attributes)]
         products, customers = concurrently(sales.sparkSession, builds)
         lines = resolve_surrogate_keys(sales, *dimension_lookups(products, customers, attributes))
@@ -164,31 +165,38 @@ class DerivedStar(Star):
     def _products_with(self, attributes: Sequence[str]) -> DataFrame:
         if "product_key" in attributes:
             return self.dim_product
-        return store_if_large(self._products.select(_among(["product_number", *attributes], DIM_PRODUCT_COLUMNS)))
+        return store(self._products.select(_among(["product_number", *attributes], DIM_PRODUCT_COLUMNS)))
 
     def _customers_with(self, attributes: Sequence[str]) -> DataFrame:
         if "customer_key" in attributes:
             return self.dim_customer
-        return store_if_large(self._customers.select(_among(["customer_id", *attributes], DIM_CUSTOMER_COLUMNS)))
+        return store(self._customers.select(_among(["customer_id", *attributes], DIM_CUSTOMER_COLUMNS)))
 
 
 class PublishedStar(Star):
     """The star schema as a warehouse holds it. A dimension is joined only if one of its columns is asked for."""
 
-    def __init__(self, gold: Mapping[str, DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame]) -> None:
+        self._spark = spark
         self._gold = gold
 
+    @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        """All three tables, fetched at one time, since their keys belong together."""
+        tables = concurrently(self._spark, [partial(self._gold.get, name) for name in GOLD_TABLES])
+        return dict(zip(GOLD_TABLES, tables, strict=True))
+
     @property
     def dim_customer(self) -> DataFrame:
-        return self._gold["dim_customer"].select(*DIM_CUSTOMER_COLUMNS)
+        return self._tables["dim_customer"].select(*DIM_CUSTOMER_COLUMNS)
 
     @property
     def dim_product(self) -> DataFrame:
-        return self._gold["dim_product"].select(*DIM_PRODUCT_COLUMNS)
+        return self._tables["dim_product"].select(*DIM_PRODUCT_COLUMNS)
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._gold["fact_sales"].select(*FACT_COLUMNS)
+        return self._tables["fact_sales"].select(*FACT_COLUMNS)
 
     def sales_with(self, *attributes: str) -> DataFrame:
         lookups = []

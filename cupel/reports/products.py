@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions import match_key, ratio, total
 from cupel.operators.itemsets import Baskets
-from cupel.operators.joins import Lookup, lookup_attributes
 from cupel.operators.numbering import running_totals
 from cupel.plans.star import Star
-from cupel.scratch import store_if_large
 
 
 def top_by_market(star: Star, places: int = 5) -> DataFrame:
@@ -72,13 +70,9 @@ def _baskets(sales: DataFrame, min_orders: int) -> Baskets:
 def ordered_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     baskets = _baskets(sales, min_orders)
-    pairs = store_if_large(baskets.frequent_pairs().toDF("product_a", "product_b", "pair_orders"))
-    singles = [
-        Lookup(baskets.frequent_items.toDF("item", f"orders_{side}"), "item", f"product_{side}", [f"orders_{side}"])
-        for side in "ab"
-    ]
+    pairs = baskets.frequent_pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     shared, by_chance = F.col("pair_orders").cast("double"), F.col("orders_a").cast("double") * F.col("orders_b")
-    return lookup_attributes(pairs, *singles).withColumns(
+    return pairs.withColumns(
         {"confidence": shared / F.col("orders_a"), "lift": shared * baskets.count().scalar() / by_chance}
     )
 

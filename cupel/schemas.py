@@ -34,6 +34,7 @@ EXTRACT_LINES = "extract_lines"
 
 LOAD_TIME = "dwh_create_date"
 RECEIVED_AT = "received_at"
+ORDER_MONTH = "order_month"
 
 
 def declare(*inherited: StructField, **columns: DataType) -> StructType:

@@ -16,12 +16,14 @@ class LoadSettings:
         id_width: How many trailing characters of an ERP id spell the CRM customer id.
         max_bad_lines: An extract file with more bad lines than this is refused whole.
         strict_dates: Fail the sales load on a date such as 20230230, instead of storing a null.
+        sales_by_month: Store silver sales partitioned by order month, ready for incremental merges.
     """
 
     load_time: datetime
     id_width: int = ID_WIDTH
     max_bad_lines: int = MAX_BAD_LINES
     strict_dates: bool = False
+    sales_by_month: bool = False
 
 
 # What the ready-made queries assume of a snapshot: taken at the start of 2025, with ten-digit customer ids.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
 
-from cupel.functions import parse_integer
+from cupel.functions import parse_integer, total
 from cupel.schemas import TEXT_WIDTH
 from cupel.scratch import store, store_if_large
 from cupel.settings import MAX_BAD_LINES
@@ -86,6 +86,10 @@ class Extract:
             F.when(F.col("refused"), 0).otherwise(F.col("data_lines") - F.col("bad_lines")).alias("loaded_rows"),
         )
 
+    def count_data_lines(self) -> int:
+        """The number of lines besides the headers, bad lines and refused files included."""
+        return self._blocks.agg(total("data_lines")).first()[0]
+
     def _typed_lines(self, skips_file: Column) -> DataFrame:
         # Few blocks have anything to leave out, so this join is normally a broadcast and the rows stay in place.
         has_good_header = F.col("header_position").isNotNull() & ~F.col("starts_badly")

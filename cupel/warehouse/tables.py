@@ -6,13 +6,13 @@ folder that no name points to, and then *published*. Published folders are never
 
 import re
 import threading
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel import files
@@ -34,14 +34,15 @@ class Staged:
 
     table: str
     version: Version
-    row_count: int
     replacing: Collection[str] | None = None
 
     def applied_to(self, current: Version | None) -> Version:
         """The version of the table once these rows are published."""
         if self.replacing is None or current is None:
             return self.version
-        if (current.columns, current.partition_by) != (self.version.columns, self.version.partition_by):
+        # New partitions may add columns, which are null in the old ones.
+        has_columns = current.columns.items() <= self.version.columns.items()
+        if not has_columns or current.partition_by != self.version.partition_by:
             raise ValueError(f"the new partitions of {self.table} do not have the columns of the stored ones")
         kept = {value: folder for value, folder in current.partitions.items() if value not in self.replacing}
         return replace(self.version, partitions=kept | self.version.partitions)
@@ -87,6 +88,10 @@ class Warehouse:
         """Whether a table or view has been published."""
         return table in self._manifest.tables or table in self._manifest.views
 
+    def is_view(self, table: str) -> bool:
+        """Whether a name stands for a query, which is run anew on every reading."""
+        return table in self._manifest.views
+
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view."""
         return self.spark.table(self.name(table))
@@ -105,23 +110,16 @@ class Warehouse:
         return self._manifest.notes.get(subject)
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
-        """Write the rows that are to replace a table."""
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            others = [name for name in rows.columns if name != partition_by]
-            rows = rows.select(*others, partition_by).hint("rebalance", partition_by)
-        folder = self._new_folder(table)
-        written = Observation()
-        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        try:
-            writer.parquet(folder.path, partitionBy=partition_by)
-        except BaseException:
-            folder.remove()
-            raise
-        path = self._relative(folder)
-        names = files.list_names(self.spark, folder.path) if partition_by else []
-        partitions = {unquote(name.split("=")[1]): f"{path}/{name}" for name in names if "=" in name}
-        return Staged(table, Version(dict(rows.dtypes), path, partition_by, partitions), written.get["rows"])
+        """Write the rows that are to replace a table. A partition column becomes its last."""
+        columns = dict(rows.dtypes)
+        with self._writing(table) as folder:
+            rows.write.parquet(f"{self.location}/{folder}", mode="append", partitionBy=partition_by)
+        if not partition_by:
+            return Staged(table, Version(columns, folder))
+        columns[partition_by] = columns.pop(partition_by)
+        names = files.list_names(self.spark, f"{self.location}/{folder}")
+        partitions = {unquote(name.split("=")[1]): f"{folder}/{name}" for name in names if "=" in name}
+        return Staged(table, Version(columns, folder, partition_by, partitions))
 
     def stage_partitions(self, table: str, rows: DataFrame, partition_by: str, replacing: Collection) -> Staged:
         """Write some partitions of a table anew. One that is listed in ``replacing`` but gets no rows vanishes."""
@@ -130,12 +128,18 @@ class Warehouse:
 
     def stage_batch(self, table: str, rows: DataFrame, batch: str) -> Staged:
         """Write rows to be appended under a label, which replace any that were appended under it before."""
-        return self.stage_partitions(table, rows.withColumn(BATCH, F.lit(batch)), BATCH, [batch])
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"a batch label may hold only letters, digits and . _ -, not {batch!r}")
+        with self._writing(table) as folder:
+            partition = f"{folder}/{BATCH}={batch}"
+            rows.write.parquet(f"{self.location}/{partition}")
+        version = Version(dict(rows.dtypes) | {BATCH: "string"}, folder, BATCH, {batch: partition})
+        return Staged(table, version, replacing={batch})
 
     def stage_empty(self, table: str, schema: StructType) -> Staged:
         """Prepare a table without rows."""
-        columns = {field.name: field.dataType.simpleString() for field in schema}
-        return Staged(table, Version(columns, self._relative(self._new_folder(table))), row_count=0)
+        with self._writing(table) as folder:
+            return Staged(table, Version({field.name: field.dataType.simpleString() for field in schema}, folder))
 
     def publish(self, *staged: Staged, notes: Mapping[str, dict] | None = None) -> None:
         """Make staged rows and notes visible, all of them or none."""
@@ -149,11 +153,11 @@ class Warehouse:
             )
             self._show(changed)
 
-    def full_refresh(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Replace a table, or leave it as it is if the write fails. Returns the number of rows written."""
+    def full_refresh(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
+        """Replace a table, or leave it as it is if the write fails."""
         staged = self.stage(table, rows, partition_by)
         self.publish(staged)
-        return staged.row_count
+        return staged
 
     def publish_tables(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables of a layer side by side and replace them together."""
@@ -193,13 +197,17 @@ class Warehouse:
         )
         return [f"{self.location}/{folder}" for folder in written if folder not in in_use]
 
-    def _new_folder(self, table: str) -> files.OwnFolder:
+    @contextmanager
+    def _writing(self, table: str) -> Iterator[str]:
+        """A new folder for a table, relative to the warehouse. It is removed again if the write fails."""
         layer, own_name = table.split(".")
         self.namespace(layer)
-        return files.OwnFolder(self.spark, f"{self.location}/{layer}", own_name)
-
-    def _relative(self, folder: files.OwnFolder) -> str:
-        return folder.path.removeprefix(f"{self.location}/")
+        folder = files.OwnFolder(self.spark, f"{self.location}/{layer}", own_name)
+        try:
+            yield f"{layer}/{folder.name}"
+        except BaseException:
+            folder.remove()
+            raise
 
     def _commit(self, **changes: dict) -> None:
         following = replace(self._manifest, number=self._manifest.number + 1, **changes)
