@@ -57,4 +57,5 @@ def _carry_out(run: Run, source_folder: str, settings: LoadSettings, materialize
         load_silver(warehouse, settings, run)
         orphans = build_gold(warehouse, materialize, run)
         with run.logged(*ORPHAN_SALES.split(".")) as counts:
-            counts.rows_out = warehouse.full_refresh(ORPHAN_SALES, orphans)
+            warehouse.full_refresh(ORPHAN_SALES, orphans)
+            counts.rows_out = warehouse.read(ORPHAN_SALES).count()
