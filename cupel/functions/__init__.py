@@ -4,8 +4,8 @@ from cupel.functions.codes import UNKNOWN, code_of, decode_codes, normalize_valu
 from cupel.functions.dates import (
     completed_years,
     is_impossible_date,
-    month_of,
     month_number,
+    month_of,
     null_future_dates,
     parse_int_date,
     timestamp_literal,

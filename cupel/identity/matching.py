@@ -9,7 +9,6 @@ import math
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -104,7 +103,12 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     # A typo in any one field; or the same letters in another order, as when they or the names are swapped.
     letters = F.array_join(F.sort_array(F.split(F.concat(first, last), "")), "")
-    rules = [rule(0, [born, first], last), rule(1, [born, last], first), rule(2, [first, last], born), rule(3, [born, letters], F.lit(""))]
+    rules = [
+        rule(0, [born, first], last),
+        rule(1, [born, last], first),
+        rule(2, [first, last], born),
+        rule(3, [born, letters], F.lit("")),
+    ]
     blocked = store(distinct.select("id", F.inline(F.array(*rules))))
     similar = pairs_within_one_edit(blocked, "id", ["block"], "text").select("id_a", "id_b")
 
@@ -134,7 +138,8 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         close = (F.levenshtein(one, other) == 1) | reordered
         if field.endswith("_name"):
             close |= (F.col("a.first_name") == F.col("b.last_name")) & (F.col("a.last_name") == F.col("b.first_name"))
-        return F.when(one.isNull() | other.isNull(), MISSING).when(one == other, SAME).when(close, CLOSE).otherwise(DIFFERENT)
+        is_unknown = one.isNull() | other.isNull()
+        return F.when(is_unknown, MISSING).when(one == other, SAME).when(close, CLOSE).otherwise(DIFFERENT)
 
     def rarity(field: str) -> Column:
         commoner = F.least(F.col("a")[f"{field}_rarity"], F.col("b")[f"{field}_rarity"])

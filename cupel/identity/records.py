@@ -24,9 +24,8 @@ def golden_records(raw: DataFrame) -> DataFrame:
         F.coalesce(best(name, F.col(name) != UNKNOWN), F.lit(UNKNOWN)).alias(name)
         for name in ("cst_marital_status", "cst_gndr")
     )
-    return records.groupBy("cst_id").agg(
-        *texts, *codes, F.min(day).alias("first_seen"), F.max(day).alias("last_seen"), F.count("*").alias("record_count")
-    )
+    seen = (F.min(day).alias("first_seen"), F.max(day).alias("last_seen"), F.count("*").alias("record_count"))
+    return records.groupBy("cst_id").agg(*texts, *codes, *seen)
 
 
 def master_ids(ids: DataFrame, links: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def upsert_customers(warehouse: Warehouse, updates: DataFrame, batch: str, load_
 def changed_fields(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per customer and field whose value in ``after`` differs from that in ``before``, as text."""
     fields = CUSTOMER_COLUMNS[1:]
-    old, new = (state.select("cst_id", F.struct(*fields).alias(name)) for state, name in ((before, "old"), (after, "new")))
+    old = before.select("cst_id", F.struct(*fields).alias("old"))
+    new = after.select("cst_id", F.struct(*fields).alias("new"))
 
     def change(field: str) -> Column:
         return F.struct(

@@ -1,5 +1,7 @@
 """Customer keys that last: a key map that only grows, and placeholders for buyers who are not known yet."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,11 @@ def _new_keys(ids: DataFrame, keyed: DataFrame | None) -> DataFrame:
 
 def extend_key_map(warehouse: Warehouse, records: DataFrame, load_no: int) -> None:
     """Give a key to each ``cst_id`` of the records that the stored map lacks. Existing keys never change."""
-    has_map = warehouse.has(KEY_MAP)
     with scratch_scope():
-        added = _new_keys(records.select("cst_id"), warehouse.read(KEY_MAP) if has_map else None)
+        added = _new_keys(records.select("cst_id"), warehouse.read(KEY_MAP) if warehouse.has(KEY_MAP) else None)
         entries = added.select("customer_id", "customer_key", F.lit(load_no).alias("load_no"))
         # The label is new each time, since a repeated load must not replace what it added at first.
-        label = str(len(warehouse.version(KEY_MAP).partitions) if has_map else 0)
-        warehouse.publish(warehouse.stage_batch(KEY_MAP, entries, label))
+        warehouse.publish(warehouse.stage_batch(KEY_MAP, entries, f"load-{uuid4().hex}"))
 
 
 def add_placeholders(warehouse: Warehouse, dim_customer: DataFrame, sales: DataFrame) -> None:

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from cupel.functions import timestamp_literal
 from cupel.incremental.customers import SILVER_CUSTOMERS, changed_fields, customer_versions, merged_customers
 from cupel.incremental.keys import COMPLETE_DIMENSION, KEY_MAP, ORIGIN, PLACEHOLDER
 from cupel.incremental.products import BRONZE_PRODUCTS, SILVER_PRODUCTS
-from cupel.incremental.sales import MONTHLY_TOTALS, SILVER_SALES
+from cupel.incremental.sales import MONTHLY_TOTALS, SILVER_SALES, restatements
 from cupel.incremental.screening import screen
 from cupel.jobs.silver import load_silver_table
 from cupel.layers import Layers, open_layers, stored_layers
@@ -33,7 +32,6 @@ from cupel.schemas import (
     UPDATES,
 )
 from cupel.scratch import store
-from cupel.session import concurrently
 from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import Warehouse, scratch_warehouse
@@ -49,7 +47,7 @@ def _warehouse_with_products(spark: SparkSession, layers: Layers) -> Warehouse:
         SILVER_PRODUCTS: layers.silver[PRODUCTS],
         f"silver.{CATEGORIES}": layers.silver[CATEGORIES],
     }
-    warehouse.publish(*concurrently(spark, [partial(warehouse.stage, *table) for table in tables.items()]))
+    warehouse.publish_tables(tables)
     return warehouse
 
 
@@ -80,7 +78,8 @@ def publish_live_view(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension as its view shows it after the updates, with each version's key from before them."""
     warehouse = _warehouse_with_products(spark, open_layers(spark, folder))
     jobs.publish_gold_views(warehouse, ["dim_product"])
-    earlier = store(warehouse.read("gold.dim_product").groupBy("product_id").agg(F.min("product_key").alias("previous_key")))
+    versions = warehouse.read("gold.dim_product").groupBy("product_id")
+    earlier = store(versions.agg(F.min("product_key").alias("previous_key")))
     incremental.merge_product_versions(warehouse, read_table(spark, folder, PRODUCT_UPDATES), **_MERGE)
     columns = ("product_key", "product_id", "product_number", "category", "cost", "start_date")
     products = warehouse.read("gold.dim_product").select(*columns)
@@ -108,6 +107,12 @@ def refresh_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.join(opening, "group", "left").select("group.*", *totals.columns[1:], change.alias("amount_change"))
 
 
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The order months whose figures the sales updates would change, before anything is merged."""
+    stored, updates = open_layers(spark, folder).silver[SALES], read_table(spark, folder, SALES_UPDATES)
+    return restatements(stored, updates, SNAPSHOT_SETTINGS.load_time)
+
+
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a customer's names and codes as a dated version."""
     return customer_versions(read_table(spark, folder, CUSTOMERS), read_table(spark, folder, CUSTOMER_UPDATES))

@@ -10,11 +10,10 @@ from cupel.incremental.customers import upsert_customers
 from cupel.incremental.products import merge_product_versions
 from cupel.incremental.sales import merge_sales_orders
 from cupel.jobs.gold import materialize_gold
-from cupel.schemas import CUSTOMER_UPDATES, CUSTOMERS, PRODUCT_UPDATES, PRODUCTS, SALES, SALES_UPDATES
+from cupel.schemas import CUSTOMERS, PRODUCTS, SALES, UPDATED_TABLES
 from cupel.warehouse import Run, Warehouse
 from cupel.warehouse.audit import Counts
 
-_TARGETS = {CUSTOMER_UPDATES: CUSTOMERS, PRODUCT_UPDATES: PRODUCTS, SALES_UPDATES: SALES}
 _MERGES = {CUSTOMERS: upsert_customers, PRODUCTS: merge_product_versions, SALES: merge_sales_orders}
 
 
@@ -29,8 +28,8 @@ def apply_updates(warehouse: Warehouse, updates: Mapping[str, DataFrame], batch:
         _MERGES[target](warehouse, rows, batch, load_time)
         return Counts(rows.count(), warehouse.read(f"silver.{target}").count())
 
-    run = Run(warehouse)
+    run, by_target = Run(warehouse), {UPDATED_TABLES[feed]: rows for feed, rows in updates.items()}
     with run.logged():
-        run.steps("silver", {_TARGETS[feed]: partial(merge, _TARGETS[feed], rows) for feed, rows in updates.items()})
+        run.steps("silver", {target: partial(merge, target, rows) for target, rows in by_target.items()})
         materialize_gold(warehouse, run)
     return run

@@ -48,6 +48,24 @@ def order_changes(stored: DataFrame, accepted: DataFrame, load_time: datetime) -
     )
 
 
+def restatements(stored: DataFrame, updates: DataFrame, load_time: datetime) -> DataFrame:
+    """A dry run of a merge: per order month, the lines and money that it would take out and put in."""
+    changes = order_changes(_mergeable(stored), screen(updates, SALES_UPDATES).accepted, load_time)
+    entries = _entries(changes.added, sign=1).union(_entries(changes.removed, sign=-1))
+    is_added, amount = F.col("line_count") > 0, F.col("sales_amount")
+    return entries.groupBy(ORDER_MONTH).agg(
+        F.count_if(~is_added).alias("lines_removed"),
+        F.count_if(is_added).alias("lines_added"),
+        total(F.when(~is_added, -amount)).alias("amount_removed"),
+        total(F.when(is_added, amount)).alias("amount_added"),
+        total(amount).alias("amount_change"),
+    )
+
+
+def _mergeable(stored: DataFrame) -> DataFrame:
+    return with_order_month(with_arrival_time(stored))
+
+
 def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:
     """Merge new, late and corrected orders into silver sales.
 
@@ -55,7 +73,7 @@ def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, loa
     ``LoadSettings.sales_by_month`` are rewritten whole, once.
     """
     screened = screen(updates, SALES_UPDATES)
-    stored = with_order_month(with_arrival_time(warehouse.read(SILVER_SALES)))
+    stored = _mergeable(warehouse.read(SILVER_SALES))
     with scratch_scope():
         changes = order_changes(stored, screened.accepted, load_time)
         touched = changes.removed.select(ORDER_MONTH).union(changes.added.select(ORDER_MONTH)).distinct()

@@ -1,14 +1,14 @@
 """Refreshing the raw layer from extract files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, partial, reduce
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.schemas import BRONZE, FEEDS
 from cupel.scratch import scratch_scope
-from cupel.session import concurrently
 from cupel.settings import MAX_BAD_LINES
 from cupel.sources.delimited import Extract, split_rejects
 from cupel.sources.landing import feed_paths
@@ -49,10 +49,9 @@ def load_bronze(
 def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract]) -> None:
     """Replace the quarantined lines and the file report with those of these feeds."""
 
-    def of_all_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in tables.items()))
+    def of_all_feeds(part: Callable[[Extract], DataFrame]) -> DataFrame:
+        parts = (part(extract).select(F.lit(feed).alias("feed"), "*") for feed, extract in extracts.items())
+        return reduce(DataFrame.union, parts)
 
-    rejects = of_all_feeds({feed: extract.rejects for feed, extract in extracts.items()})
-    report = of_all_feeds({feed: extract.files for feed, extract in extracts.items()})
-    writes = [partial(warehouse.stage, REJECTED_LINES, rejects), partial(warehouse.stage, FILE_REPORT, report)]
-    warehouse.publish(*concurrently(warehouse.spark, writes))
+    rejects, report = of_all_feeds(attrgetter("rejects")), of_all_feeds(attrgetter("files"))
+    warehouse.publish_tables({REJECTED_LINES: rejects, FILE_REPORT: report})

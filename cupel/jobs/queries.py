@@ -18,8 +18,7 @@ from cupel.warehouse.audit import load_summary
 _FILL_COUNTS = ("row_count", "null_count", "distinct_count")
 
 
-def source_folder_of(spark: SparkSession, folder: str) -> str:
-    """A new source folder with the extract files of a snapshot's line archive."""
+def _source_folder(spark: SparkSession, folder: str) -> str:
     return restore_extract_files(read_table(spark, folder, EXTRACT_LINES))
 
 
@@ -32,7 +31,7 @@ def _warehouse_with_silver(spark: SparkSession, folder: str) -> Warehouse:
 def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Take the extract files all the way to gold. Returns the fact with some attributes of its dimensions."""
     warehouse = scratch_warehouse(spark)
-    jobs.run_warehouse(warehouse, source_folder_of(spark, folder), SNAPSHOT_SETTINGS)
+    jobs.run_warehouse(warehouse, _source_folder(spark, folder), SNAPSHOT_SETTINGS)
     attributes = ("customer_id", "country", "gender", "birthdate", "product_number", "category", "cost")
     sales = stored_layers(warehouse).star.sales_with("product_key", "customer_key", *attributes)
     return sales.select(*FACT_COLUMNS, *attributes)
@@ -52,7 +51,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load bronze from the extract files. Returns the report on each file."""
-    return jobs.load_bronze(scratch_warehouse(spark), source_folder_of(spark, folder))
+    return jobs.load_bronze(scratch_warehouse(spark), _source_folder(spark, folder))
 
 
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +63,7 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Load bronze and silver from the extract files in one run. Returns that run's summary from the audit log."""
     run = Run(scratch_warehouse(spark))
-    jobs.load_bronze(run.warehouse, source_folder_of(spark, folder), run=run)
+    jobs.load_bronze(run.warehouse, _source_folder(spark, folder), run=run)
     jobs.load_silver(run.warehouse, SNAPSHOT_SETTINGS, run)
     return load_summary(run.warehouse, run.run_id)
 
@@ -99,4 +98,5 @@ def gold_data_catalog(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse_with_silver(spark, folder)
     jobs.publish_gold_views(warehouse)
     profile = profile_columns({view: warehouse.read(f"gold.{view}") for view in GOLD_TABLES})
-    return profile.select(F.col("table_name").alias("view_name"), "column_name", "data_type", "description", *_FILL_COUNTS)
+    view = F.col("table_name").alias("view_name")
+    return profile.select(view, "column_name", "data_type", "description", *_FILL_COUNTS)

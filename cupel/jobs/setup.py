@@ -31,6 +31,6 @@ def init_warehouse(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame] | N
     """
     warehouse.clear()
     if raw_tables:
-        typed = {feed: cast_to_schema(rows, BRONZE[feed]) for feed, rows in raw_tables.items()}
-        warehouse.publish_tables("bronze", typed)
+        typed = {f"bronze.{feed}": cast_to_schema(rows, BRONZE[feed]) for feed, rows in raw_tables.items()}
+        warehouse.publish_tables(typed)
     create_missing_tables(warehouse)

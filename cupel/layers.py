@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.plans.silver import silver_table
 from cupel.plans.star import GOLD_TABLES, DerivedStar, PublishedStar, Star
 from cupel.schemas import FEEDS
-from cupel.scratch import store
 from cupel.settings import SNAPSHOT_SETTINGS, LoadSettings
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import Warehouse
@@ -51,17 +50,13 @@ def derived_layers(bronze: Mapping[str, DataFrame], settings: LoadSettings) -> L
 
 
 def stored_layers(warehouse: Warehouse) -> Layers:
-    """The layers as a warehouse holds them. A view is computed once, when it is first used."""
+    """The layers as a warehouse holds them."""
 
     def layer(name: str, tables: Sequence[str]) -> Layer:
-        def read(table: str) -> DataFrame:
-            rows = warehouse.read(f"{name}.{table}")
-            return store(rows) if warehouse.is_view(f"{name}.{table}") else rows
+        return Layer(tables, lambda table: warehouse.read(f"{name}.{table}"))
 
-        return Layer(tables, read)
-
-    star = PublishedStar(warehouse.spark, layer("gold", GOLD_TABLES))
-    return Layers(layer("bronze", FEEDS), layer("silver", FEEDS), star)
+    views = [table for table in GOLD_TABLES if warehouse.is_view(f"gold.{table}")]
+    return Layers(layer("bronze", FEEDS), layer("silver", FEEDS), PublishedStar(layer("gold", GOLD_TABLES), views))
 
 
 def open_layers(spark: SparkSession, folder: str, settings: LoadSettings = SNAPSHOT_SETTINGS) -> Layers:

@@ -82,6 +82,7 @@ def _with_expected_lines(days: DataFrame) -> DataFrame:
 
     overall = days.where(F.col("scope") == "all").select(day, ratio(lines, mean_by(lines, F.year(day))).alias("index"))
     seasonal = overall.withColumn("season", mean_by(F.col("index"), F.month(day)))
-    pattern = seasonal.select(day, (F.col("season") * mean_by(ratio("index", "season"), F.dayofweek(day))).alias("factor"))
+    weekday = mean_by(ratio("index", "season"), F.dayofweek(day))
+    pattern = seasonal.select(day, (F.col("season") * weekday).alias("factor"))
     level = ratio(mean_by(lines, *_MARKET, F.year(day)), mean_by(F.col("factor"), *_MARKET, F.year(day)))
     return days.join(pattern, "order_date").withColumn("expected_lines", level * F.col("factor"))

@@ -16,8 +16,8 @@ from cupel.reports.customers import purchases
 from cupel.scratch import store, store_if_large
 
 # The size of the model: favourites per customer, and companion products per favourite.
-_FAVOURITES = 3
-_COMPANIONS = 20
+_FAVOURITES = 2
+_COMPANIONS = 15
 
 # Added to a favourite's number of fans, so that what only one or two of them bought carries little weight.
 _PRIOR_FANS = 5

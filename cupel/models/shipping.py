@@ -24,7 +24,9 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
     the wait, so that a few back orders do not drag the typical prediction up.
     """
     wait = F.datediff("shipping_date", "order_date")
-    lines = star.sales_with("country").where(F.col("order_number").isNotNull() & wait.between(0, _LONGEST_WAIT_DAYS))
+    # Unlike ``between``, this names the wait once, so Spark puts one copy of the date parsing into the filter.
+    is_plausible = F.width_bucket(wait, F.lit(0), F.lit(_LONGEST_WAIT_DAYS + 1), 1) == 1
+    lines = star.sales_with("country").where(F.col("order_number").isNotNull() & is_plausible)
     orders = store(
         lines.groupBy("order_number").agg(
             F.min("order_date").alias("order_date"),
@@ -50,4 +52,5 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
     ]
     log_days = fit_linear(examples, features, F.col("log_days"), F.col("orders"))
     predicted = F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(float(_LONGEST_WAIT_DAYS)))
-    return orders.where(~is_training).select("order_number", "order_date", "actual_days", predicted.alias("predicted_days"))
+    held_out = orders.where(~is_training)
+    return held_out.select("order_number", "order_date", "actual_days", predicted.alias("predicted_days"))

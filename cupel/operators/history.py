@@ -4,19 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from cupel.operators.sequences import with_next
 
 
-def keep_latest(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], tiebreak: Sequence[Column | str] = ()
-) -> DataFrame:
+def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the greatest by ``order_by``, where nulls lose, then the least by ``tiebreak``.
 
-    Spark picks each task's best row before the shuffle, so a key with very many rows costs nothing extra.
+    ``order_by`` names dates, timestamps or numbers. Ties that remain go to the least of the other columns, so the
+    result never depends on the order of the input. This is an aggregation and not a window: each task folds a hot
+    key before the shuffle, and Spark skips the ranking altogether if only the keys are read.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order_by), *tiebreak)
-    return df.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
+    values = list(dict.fromkeys(name for name in (*tiebreak, *df.columns) if name not in keys))
+    newest_first = (rank for name in order_by for rank in (F.col(name).isNull(), _reversed(df.schema[name])))
+    winners = df.groupBy(*keys).agg(F.min(F.struct(F.struct(*newest_first).alias("_age"), *values)).alias("_row"))
+    return winners.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in df.columns))
+
+
+def _reversed(field: StructField) -> Column:
+    """A value that sorts the other way round: the distance back to a fixed origin."""
+    origin = 0 if isinstance(field.dataType, NumericType) else "1970-01-01"
+    return F.lit(origin).cast(field.dataType) - F.col(field.name)
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:

@@ -6,8 +6,6 @@ multiplies the row. Spark broadcasts a lookup that is small enough; otherwise ho
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +14,7 @@ from pyspark.sql.types import StringType
 from cupel.functions import match_key, parse_integer
 from cupel.operators.skew import hot_keys, skewed_join
 from cupel.scratch import store_if_large
-from cupel.session import concurrently
-from cupel.sizes import fits_broadcast, reads_little
+from cupel.sizes import fits_broadcast
 
 _KEY = "_key"
 
@@ -63,17 +60,24 @@ def _check_unique(entries: DataFrame, name: str) -> None:
         raise RepeatedKeyError(f"{name} {repeated[_KEY]!r} occurs {repeated['count']} times")
 
 
-def lookup_attributes(df: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add the columns of each lookup; they are null where it has no such key."""
+def lookup_attributes(df: DataFrame, *lookups: Lookup, evenly_keyed: bool = False) -> DataFrame:
+    """Add the columns of each lookup; they are null where it has no such key.
+
+    Args:
+        evenly_keyed: No key dominates ``df``, so the pass over it that looks for hot keys can be saved.
+    """
     result = df
     # A key that is hot in one lookup multiplies its rows, and so is hot for later lookups by the same column.
     multiplied: dict[str, list] = {}
     for lookup in lookups:
         pointer, key = _comparable_keys(df, lookup)
+        pointers = df.select(pointer.alias(_KEY))
         entries = lookup.table.select(key.alias(_KEY), *lookup.columns).where(F.col(_KEY).isNotNull())
         if lookup.require_unique:
             _check_unique(entries, lookup.key)
-        left_hot, right_hot = _hot_keys_of_both(df.select(pointer.alias(_KEY)), entries)
+        left_hot, right_hot = [], []
+        if not fits_broadcast(entries):
+            left_hot, right_hot = [] if evenly_keyed else hot_keys(pointers, _KEY), hot_keys(entries, _KEY)
         inherited = multiplied.setdefault(lookup.via, [])
         keyed = result.withColumn(_KEY, pointer)
         result = skewed_join(keyed, entries, _KEY, "left", left_hot=left_hot + inherited, right_hot=right_hot)
@@ -81,17 +85,10 @@ def lookup_attributes(df: DataFrame, *lookups: Lookup) -> DataFrame:
     return result.drop(_KEY)
 
 
-def _hot_keys_of_both(pointers: DataFrame, entries: DataFrame) -> list[list]:
-    if (reads_little(pointers) and reads_little(entries)) or fits_broadcast(entries):
-        return [[], []]
-    searches = [lambda: hot_keys(pointers, _KEY), lambda: hot_keys(entries, _KEY)]
-    return concurrently(pointers.sparkSession, searches)
-
-
 def integrate_sources(
     master: DataFrame, key: str, others: Sequence[tuple[DataFrame, str]], require_unique: bool = False
 ) -> DataFrame:
-    """Widen a master entity with all that other systems know of it.
+    """Widen a master table, which has one row per key, with all that other systems know of its entities.
 
     Args:
         others: Each system's table with the name of its id column. Rows unknown to the master are dropped.
@@ -100,7 +97,7 @@ def integrate_sources(
         Lookup(table, own_id, key, [name for name in table.columns if name != own_id], require_unique)
         for table, own_id in others
     ]
-    return lookup_attributes(master, *lookups)
+    return lookup_attributes(master, *lookups, evenly_keyed=True)
 
 
 def resolve_surrogate_keys(fact: DataFrame, *dimensions: Lookup) -> DataFrame:
@@ -111,18 +108,21 @@ def resolve_surrogate_keys(fact: DataFrame, *dimensions: Lookup) -> DataFrame:
 def find_orphans(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The fact rows that miss at least one dimension, once each, with the dimension rows they do have.
 
-    Only the fact's distinct keys are checked, so the fact is read once more per dimension but not shuffled.
+    Surrogate keys normally run without gaps. If a dimension's do, testing the fact against it is a range filter,
+    so that only the orphans are joined. The dimensions are read twice and the fact once.
 
     Args:
-        dimensions: By the prefix for its columns, each dimension and the key column it shares with the fact.
+        dimensions: By the prefix for its columns, each dimension and the integer key it shares with the fact.
     """
-    dangling, details = [], []
+    checked, is_orphan, details = fact, F.lit(False), []
     for prefix, (dimension, key) in dimensions.items():
-        unknown = fact.select(key).distinct().join(dimension, key, "left_anti")
-        flagged = store_if_large(unknown.withColumn(f"_{key}_dangles", F.lit(True)))
-        dangling.append(Lookup(flagged, key, key, flagged.columns[1:]))
+        least, greatest, keys = dimension.agg(F.min(key), F.max(key), F.count_distinct(key)).fillna(0).first()
+        if keys == greatest - least + 1:
+            is_known = F.col(key).between(least, greatest)
+        else:
+            known = dimension.select(key, F.lit(True).alias(f"_has_{key}")).distinct()
+            checked, is_known = lookup_attributes(checked, Lookup(known, key, key, known.columns[1:])), known.columns[1]
+        is_orphan |= ~F.coalesce(is_known, F.lit(False))
         prefixed = dimension.toDF(*(prefix + name for name in dimension.columns))
         details.append(Lookup(prefixed, prefix + key, key, prefixed.columns))
-    misses = (F.col(check.key).isNull() | F.col(check.columns[0]) for check in dangling)
-    orphans = lookup_attributes(fact, *dangling).where(reduce(or_, misses)).select(*fact.columns)
-    return lookup_attributes(store_if_large(orphans), *details)
+    return lookup_attributes(store_if_large(checked.where(is_orphan).select(*fact.columns)), *details)

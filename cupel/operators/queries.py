@@ -7,8 +7,8 @@ from cupel.layers import open_layers
 from cupel.operators import cleansing, history, joins
 from cupel.operators.numbering import assign_surrogate_key
 from cupel.plans.silver import PRODUCT_KEY_PARTS, PRODUCT_TIEBREAK, latest_customer_records
-from cupel.plans.star import CUSTOMER_NAMES, dimension_lookups
-from cupel.schemas import CATEGORIES, CUSTOMER_COLUMNS, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from cupel.plans.star import CUSTOMER_NAMES, DIMENSIONS
+from cupel.schemas import CATEGORIES, CUSTOMER_COLUMNS, CUSTOMERS, DEMOGRAPHICS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES
 from cupel.settings import SNAPSHOT_SETTINGS
 
 
@@ -75,14 +75,14 @@ def stamped_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales lines with surrogate keys in place of product number and customer id."""
     layers = open_layers(spark, folder)
-    lookups = dimension_lookups(layers.star.dim_product, layers.star.dim_customer, ["product_key", "customer_key"])
+    lookups = [dimension.lookup(layers.star.dimension(dimension), [dimension.key]) for dimension in DIMENSIONS]
     return joins.resolve_surrogate_keys(layers.bronze[SALES], *lookups)
 
 
 def integrated_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Silver customers with the columns of both ERP tables."""
     silver = open_layers(spark, folder).silver
-    erp = [(silver[DEMOGRAPHICS].select("cid", "bdate", "gen"), "cid"), (silver[LOCATIONS].select("cid", "cntry"), "cid")]
+    erp = [(silver[feed].drop(LOAD_TIME), "cid") for feed in (DEMOGRAPHICS, LOCATIONS)]
     return joins.integrate_sources(silver[CUSTOMERS], "cst_id", erp)
 
 

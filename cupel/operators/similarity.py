@@ -20,16 +20,18 @@ def pairs_within_one_edit(df: DataFrame, id_column: str, same: Sequence[str], te
     Ids must be unique; rows with a null in any of these columns match nothing. The result has the lesser
     ``id_a``, ``id_b``, the ``same`` columns and ``edits``, which is 0 or 1. The input is read several times.
     """
-    rows = df.select(F.xxhash64(*same).alias("_group"), *same, F.col(text).alias("_text"), F.col(id_column).alias("_id"))
+    texts = (F.col(text).alias("_text"), F.col(id_column).alias("_id"))
+    rows = df.select(F.xxhash64(*same).alias("_group"), *same, *texts)
     group, hot = ["_group", *same], hot_keys(rows, "_group")
-    crowded = rows.groupBy(*group).count().where(F.col("count") > 1)
-    rows = store_if_large(skewed_join(rows, crowded, group, "left_semi", left_hot=hot))
+    crowded = rows.groupBy("_group").count().where(F.col("count") > 1)
+    rows = store_if_large(skewed_join(rows, crowded, "_group", "left_semi", left_hot=hot))
 
     spellings = rows.groupBy(*group, "_text").count()
-    filed = spellings.select(*group, "_text", F.inline(_patterns(F.col("_text"))))
+    # Spark's size estimate ignores that each text becomes many patterns, so it must not choose a broadcast.
+    filed = spellings.select(*group, "_text", F.explode(_patterns(F.col("_text"))).alias("_pattern")).hint("merge")
     neighbours = (
-        filed.join(filed.withColumnRenamed("_text", "_other_text"), [*group, "_before", "_after"])
-        .where(F.col("_text") < F.col("_other_text"))
+        filed.join(filed.withColumnRenamed("_text", "_other_text"), ["_pattern", *group])
+        .where((F.col("_text") < F.col("_other_text")) & (F.levenshtein("_text", "_other_text", 1) == 1))
         .select(*group, "_text", "_other_text")
         .distinct()
     )
@@ -39,16 +41,17 @@ def pairs_within_one_edit(df: DataFrame, id_column: str, same: Sequence[str], te
     one_side = skewed_join(rows, neighbours.union(repeated), [*group, "_text"], left_hot=hot)
     pairs = skewed_join(one_side, others, [*group, "_other_text"], left_hot=[], right_hot=hot)
     edits = (F.col("_text") != F.col("_other_text")).cast("int")
-    return pairs.where((edits == 1) | (F.col("_id") < F.col("_other_id"))).select(
-        F.least("_id", "_other_id").alias("id_a"), F.greatest("_id", "_other_id").alias("id_b"), *same, edits.alias("edits")
-    )
+    ids = (F.least("_id", "_other_id").alias("id_a"), F.greatest("_id", "_other_id").alias("id_b"))
+    return pairs.where((edits == 1) | (F.col("_id") < F.col("_other_id"))).select(*ids, *same, edits.alias("edits"))
 
 
 def _patterns(text: Column) -> Column:
+    """The hash of each pattern of a text. Pairs are verified afterwards, so a collision does no harm."""
+
     def pattern(place: Column) -> Column:
         # Even places are the gaps, odd places the characters.
         before = F.left(text, F.shiftright(place, 1))
         after = F.substr(text, F.shiftright(place + 1, 1) + 1)
-        return F.struct(before.alias("_before"), after.alias("_after"))
+        return F.xxhash64("_group", before, after)
 
     return F.transform(F.sequence(F.lit(0), 2 * F.length(text)), pattern)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import match_key
-from cupel.operators.cleansing import project_rename
+from cupel.functions import match_key, total
+from cupel.operators.cleansing import drop_null_keys, project_rename
 from cupel.operators.numbering import assign_surrogate_key
 from cupel.operators.sequences import running_total_within
 from cupel.operators.temporal import as_of_join
@@ -49,3 +49,26 @@ def numbered_sales(sales: DataFrame) -> DataFrame:
     in_orders = running_total_within(keyed.where(has_order), "sls_ord_num", ["sales_key"], F.lit(1), "line_number")
     lines = in_orders.unionByName(keyed.where(~has_order), allowMissingColumns=True)
     return lines.select("sales_key", F.col("line_number").cast("int"), *SALES_COLUMNS)
+
+
+def order_fact(sales: DataFrame) -> DataFrame:
+    """One row per order of the silver lines, with its size and how far shipping has come.
+
+    ``status`` is ``open``, ``partly_shipped`` or ``shipped``, and only a shipped order has a ``completed_date``.
+    ``customer_id`` is null where the lines name several buyers. Lines without an order number are left out.
+    """
+    buyer, shipped = F.col("sls_cust_id"), F.col("sls_ship_dt")
+    is_complete = F.count(shipped) == F.count("*")
+    status = F.when(is_complete, "shipped").when(F.count(shipped) > 0, "partly_shipped").otherwise("open")
+    orders = drop_null_keys(sales, ["sls_ord_num"]).groupBy(F.col("sls_ord_num").alias("order_number"))
+    return orders.agg(
+        F.when(F.min(buyer) == F.max(buyer), F.min(buyer)).alias("customer_id"),
+        F.min("sls_order_dt").alias("order_date"),
+        F.min(shipped).alias("first_shipping_date"),
+        F.when(is_complete, F.max(shipped)).alias("completed_date"),
+        status.alias("status"),
+        F.count("*").alias("line_count"),
+        total("sls_quantity").alias("quantity"),
+        total("sls_sales").alias("sales_amount"),
+        total(F.when(shipped.isNull(), F.col("sls_sales"))).alias("unshipped_amount"),
+    )

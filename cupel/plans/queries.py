@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.layers import open_layers
-from cupel.plans.facts import numbered_sales, sales_as_of
+from cupel.plans.dates import date_dimension
+from cupel.plans.facts import numbered_sales, order_fact, sales_as_of
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
@@ -66,3 +67,13 @@ def fact_sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def number_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines with a gapless key and their number within the order."""
     return numbered_sales(open_layers(spark, folder).silver[SALES])
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """A calendar that covers every date of the sales fact."""
+    return date_dimension(open_layers(spark, folder).silver[SALES])
+
+
+def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order, with its value and how far shipping has come."""
+    return order_fact(open_layers(spark, folder).silver[SALES])

@@ -94,7 +94,9 @@ def clean_sales_lines(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
 
 def with_order_month(sales: DataFrame) -> DataFrame:
     """Silver sales with the column that they are partitioned by for merging, unless they have it already."""
-    return sales if schemas.ORDER_MONTH in sales.columns else sales.withColumn(schemas.ORDER_MONTH, month_of("sls_order_dt"))
+    if schemas.ORDER_MONTH in sales.columns:
+        return sales
+    return sales.withColumn(schemas.ORDER_MONTH, month_of("sls_order_dt"))
 
 
 def clean_demographics(raw: DataFrame, settings: LoadSettings) -> DataFrame:

@@ -5,28 +5,23 @@ Only CRM customers are deduplicated: a key repeated in any other table multiplie
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import prefer_source
+from cupel.functions import match_key, prefer_source
 from cupel.operators.cleansing import project_rename
 from cupel.operators.history import current_rows
-from cupel.operators.joins import (
-    Lookup,
-    find_orphans,
-    integrate_sources,
-    lookup_attributes,
-    resolve_surrogate_keys,
-)
+from cupel.operators.joins import Lookup, find_orphans, integrate_sources, lookup_attributes, resolve_surrogate_keys
 from cupel.operators.numbering import assign_surrogate_key
+from cupel.operators.skew import repeat_rows
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.scratch import store, store_if_large
 from cupel.session import concurrently
-
-GOLD_TABLES = ("dim_customer", "dim_product", "fact_sales")
+from cupel.sizes import fits_broadcast
 
 # Silver columns and their business names, in the column order of the gold tables.
 CUSTOMER_NAMES = {
@@ -64,33 +59,66 @@ SALES_NAMES = {
     "sls_price": "price",
 }
 
-DIM_CUSTOMER_COLUMNS = ("customer_key", *CUSTOMER_NAMES.values())
-DIM_PRODUCT_COLUMNS = ("product_key", *PRODUCT_NAMES.values())
 FACT_COLUMNS = tuple(SALES_NAMES.values())
 LINE_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in ("product_key", "customer_key"))
 
-# The orders in which surrogate keys are handed out. Rows that tie in them are equal in every column.
-CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
-PRODUCT_KEY_ORDER = (
-    "start_date",
-    "product_number",
-    "product_id",
-    "product_name",
-    "category_id",
-    "category",
-    "subcategory",
-    "cost",
-    "product_line",
-    "maintenance",
+
+@dataclass(frozen=True)
+class Dimension:
+    """The layout of a dimension, and how a sales line finds its rows. The order date plays no part in that.
+
+    Attributes:
+        key: The surrogate key, which is the first column and the one that the fact carries.
+        attributes: The other columns.
+        key_order: The order in which keys are handed out. Rows that tie in it are equal in every column.
+        natural_key: The attribute by which the source systems know a member.
+        sales_column: The column of silver sales that holds the natural key.
+    """
+
+    table: str
+    key: str
+    attributes: tuple[str, ...]
+    key_order: tuple[str, ...]
+    natural_key: str
+    sales_column: str
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The key and the attributes."""
+        return self.key, *self.attributes
+
+    def lookup(self, rows: DataFrame, wanted: Collection[str]) -> Lookup:
+        """The lookup that gives silver sales those of the ``wanted`` columns that this dimension has."""
+        return Lookup(rows, self.natural_key, self.sales_column, [name for name in self.columns if name in wanted])
+
+
+CUSTOMER = Dimension(
+    table="dim_customer",
+    key="customer_key",
+    attributes=tuple(CUSTOMER_NAMES.values()),
+    key_order=("customer_id", "country", "gender", "birthdate"),
+    natural_key="customer_id",
+    sales_column="sls_cust_id",
 )
+PRODUCT = Dimension(
+    table="dim_product",
+    key="product_key",
+    attributes=tuple(PRODUCT_NAMES.values()),
+    key_order=tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_NAMES.values()])),
+    natural_key="product_number",
+    sales_column="sls_prd_key",
+)
+DIMENSIONS = (PRODUCT, CUSTOMER)
+
+FACT = "fact_sales"
+GOLD_TABLES = (CUSTOMER.table, PRODUCT.table, FACT)
 
 
 def customer_members(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension without its key: CRM customers with what the ERP knows of them."""
     erp = [(demographics.select("cid", "bdate", "gen"), "cid"), (locations.select("cid", "cntry"), "cid")]
-    combined = integrate_sources(store_if_large(customers), "cst_id", erp)
     gender = prefer_source(F.col("cst_gndr"), F.col("gen"))
-    return project_rename(combined.withColumn("gender", gender), CUSTOMER_NAMES)
+    return project_rename(integrate_sources(customers, "cst_id", erp).withColumn("gender", gender), CUSTOMER_NAMES)
 
 
 def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -99,109 +127,124 @@ def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
     return project_rename(lookup_attributes(current_rows(products, "prd_end_dt"), category), PRODUCT_NAMES)
 
 
-def dimension_lookups(products: DataFrame, customers: DataFrame, attributes: Sequence[str]) -> list[Lookup]:
-    """How a silver sales line finds its dimension rows. The order date plays no part in it."""
-    return [
-        Lookup(products, "product_number", "sls_prd_key", _among(attributes, DIM_PRODUCT_COLUMNS)),
-        Lookup(customers, "customer_id", "sls_cust_id", _among(attributes, DIM_CUSTOMER_COLUMNS)),
-    ]
-
-
-def _among(wanted: Sequence[str], available: Sequence[str]) -> list[str]:
-    return [name for name in available if name in wanted]
-
-
 class Star(ABC):
     """The three gold tables, wherever they come from. Reports and models are written against this."""
 
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    fact_sales: DataFrame
+    @abstractmethod
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """All rows and columns of a dimension."""
 
     @abstractmethod
-    def sales_with(self, *attributes: str) -> DataFrame:
+    def sales_with(self, *columns: str) -> DataFrame:
         """One row per fact row: its ``LINE_COLUMNS`` and these dimension columns, which are null for orphans."""
 
+    @property
+    def dim_customer(self) -> DataFrame:
+        """CRM customers with their ERP attributes."""
+        return self.dimension(CUSTOMER)
+
+    @property
+    def dim_product(self) -> DataFrame:
+        """Current products with their categories."""
+        return self.dimension(PRODUCT)
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        """Sales lines that point to the dimensions by surrogate key."""
+        return self.sales_with(PRODUCT.key, CUSTOMER.key).select(*FACT_COLUMNS)
+
+    def totals_per_member(self, dimension: Dimension, measures: Sequence[Column], *columns: str) -> DataFrame:
+        """Every row of a dimension with aggregates of its fact rows, which are null if it has none.
+
+        Args:
+            measures: Named aggregates over ``LINE_COLUMNS`` and the given ``columns`` of the other dimension.
+        """
+        totals = self.sales_with(dimension.key, *columns).groupBy(dimension.key).agg(*measures)
+        return self.dimension(dimension).join(totals, dimension.key, "left")
+
     def orphans(self) -> DataFrame:
         """The integrity check: fact rows without a customer (``c_``) or a current product (``p_``)."""
-        dimensions = {"c_": (self.dim_customer, "customer_key"), "p_": (self.dim_product, "product_key")}
-        return find_orphans(self.fact_sales, dimensions)
+        fact = self.fact_sales
+        return find_orphans(fact, {"c_": (self.dim_customer, CUSTOMER.key), "p_": (self.dim_product, PRODUCT.key)})
 
 
 class DerivedStar(Star):
-    """The star schema worked out from silver tables. A dimension is numbered only if its key is asked for."""
+    """The star schema worked out from silver tables, of which only as much is built as a question needs."""
 
     def __init__(self, silver: Mapping[str, DataFrame]) -> None:
         self._silver = silver
-
-    @cached_property
-    def _customers(self) -> DataFrame:
+        self._numbered: dict[Dimension, DataFrame] = {}
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        if dimension not in self._numbered:
+            members = self._members(dimension)
+            self._numbered[dimension] = assign_surrogate_key(members, dimension.key_order, dimension.key)
+        return self._numbered[dimension]
+
+    def sales_with(self, *columns: str) -> DataFrame:
+        lines = resolve_surrogate_keys(self._silver[SALES], *self._lookups(columns).values())
+        return lines.withColumnsRenamed(SALES_NAMES).select(*LINE_COLUMNS, *columns)
+
+    def totals_per_member(self, dimension: Dimension, measures: Sequence[Column], *columns: str) -> DataFrame:
+        # Summing by natural key first spares the sales lines their join with this dimension.
+        lookups = self._lookups([dimension.key, *columns])
+        members = lookups.pop(dimension).table
+        lines = lookup_attributes(self._silver[SALES], *lookups.values()).withColumnsRenamed(SALES_NAMES)
+        pointer = match_key(dimension.sales_column) if dimension == PRODUCT else F.col(dimension.sales_column)
+        totals = store_if_large(lines.groupBy(pointer.alias("member")).agg(*measures))
+        return lookup_attributes(members, Lookup(totals, "member", dimension.natural_key, totals.columns[1:]))
+
+    def _members(self, dimension: Dimension) -> DataFrame:
+        if dimension == PRODUCT:
+            return product_members(self._silver[PRODUCTS], self._silver[CATEGORIES])
         return customer_members(self._silver[CUSTOMERS], self._silver[DEMOGRAPHICS], self._silver[LOCATIONS])
 
-    @cached_property
-    def _products(self) -> DataFrame:
-        return product_members(self._silver[PRODUCTS], self._silver[CATEGORIES])
-
-    @cached_property
-    def dim_customer(self) -> DataFrame:
-        return assign_surrogate_key(self._customers, CUSTOMER_KEY_ORDER, "customer_key")
-
-    @cached_property
-    def dim_product(self) -> DataFrame:
-        return assign_surrogate_key(self._products, PRODUCT_KEY_ORDER, "product_key")
-
-    @cached_property
-    def fact_sales(self) -> DataFrame:
-        return self.sales_with("product_key", "customer_key").select(*FACT_COLUMNS)
-
-    def sales_with(self, *attributes: str) -> DataFrame:
-        sales = self._silver[SALES]
-        # Once a dimension is stored Spark knows its size, and spares the sales a shuffle if it is small.
-        builds = [partial(self._products_with, attributes), partial(self._customers_with, attributes)]
-        products, customers = concurrently(sales.sparkSession, builds)
-        lines = resolve_surrogate_keys(sales, *dimension_lookups(products, customers, attributes))
-        return lines.withColumnsRenamed(SALES_NAMES).select(*LINE_COLUMNS, *attributes)
-
-    def _products_with(self, attributes: Sequence[str]) -> DataFrame:
-        if "product_key" in attributes:
-            return self.dim_product
-        return store(self._products.select(_among(["product_number", *attributes], DIM_PRODUCT_COLUMNS)))
+    def _lookups(self, wanted: Sequence[str]) -> dict[Dimension, Lookup]:
+        builds = [partial(self._lookup, dimension, wanted) for dimension in DIMENSIONS]
+        return dict(zip(DIMENSIONS, concurrently(self._silver[SALES].sparkSession, builds), strict=True))
 
-    def _customers_with(self, attributes: Sequence[str]) -> DataFrame:
-        if "customer_key" in attributes:
-            return self.dim_customer
-        return store(self._customers.select(_among(["customer_id", *attributes], DIM_CUSTOMER_COLUMNS)))
+    def _lookup(self, dimension: Dimension, wanted: Sequence[str]) -> Lookup:
+        """The least of a dimension that serves. Stored, its size is known, and Spark broadcasts it if it can."""
+        if dimension.key in wanted:
+            return dimension.lookup(self.dimension(dimension), wanted)
+        natural_key, members = dimension.natural_key, self._members(dimension)
+        if set(wanted).isdisjoint(dimension.attributes):
+            # A line with one match gives one fact row, like a line with none. Only repeated keys make a difference.
+            spelling = match_key(natural_key) if dimension == PRODUCT else F.col(natural_key)
+            repeated = members.groupBy(spelling.alias(natural_key)).count().where(F.col("count") > 1)
+            return dimension.lookup(store(repeat_rows(repeated, "count").select(natural_key)), wanted)
+        needed = [name for name in dimension.attributes if name == natural_key or name in wanted]
+        return dimension.lookup(store(members.select(needed)), wanted)
 
 
 class PublishedStar(Star):
-    """The star schema as a warehouse holds it. A dimension is joined only if one of its columns is asked for."""
+    """The star schema as a warehouse holds it. A dimension is joined only if one of its attributes is asked for.
+
+    Args:
+        gold: The three tables. They are fetched together on first use, since their keys belong together.
+        views: Those of them that are computed on every reading. One that is read repeatedly is stored first.
+    """
 
-    def __init__(self, spark: SparkSession, gold: Mapping[str, DataFrame]) -> None:
-        self._spark = spark
+    def __init__(self, gold: Mapping[str, DataFrame], views: Collection[str] = ()) -> None:
         self._gold = gold
+        self._views = views
 
     @cached_property
     def _tables(self) -> dict[str, DataFrame]:
-        """All three tables, fetched at one time, since their keys belong together."""
-        tables = concurrently(self._spark, [partial(self._gold.get, name) for name in GOLD_TABLES])
-        return dict(zip(GOLD_TABLES, tables, strict=True))
-
-    @property
-    def dim_customer(self) -> DataFrame:
-        return self._tables["dim_customer"].select(*DIM_CUSTOMER_COLUMNS)
-
-    @property
-    def dim_product(self) -> DataFrame:
-        return self._tables["dim_product"].select(*DIM_PRODUCT_COLUMNS)
-
-    @property
-    def fact_sales(self) -> DataFrame:
-        return self._tables["fact_sales"].select(*FACT_COLUMNS)
-
-    def sales_with(self, *attributes: str) -> DataFrame:
-        lookups = []
-        for dimension in (self.dim_product, self.dim_customer):
-            key, *described = dimension.columns
-            if wanted := _among(attributes, described):
-                lookups.append(Lookup(dimension, key, key, wanted))
-        return lookup_attributes(self.fact_sales, *lookups).select(*LINE_COLUMNS, *attributes)
+        tables = dict(self._gold)
+        computed = [dimension.table for dimension in DIMENSIONS if dimension.table in self._views]
+        stored = concurrently(tables[FACT].sparkSession, [partial(store, tables[name]) for name in computed])
+        return tables | dict(zip(computed, stored, strict=True))
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._tables[dimension.table].select(*dimension.columns)
+
+    def sales_with(self, *columns: str) -> DataFrame:
+        fact, lookups = self._tables[FACT], []
+        for dimension in DIMENSIONS:
+            if attributes := [name for name in dimension.attributes if name in columns]:
+                lookups.append(Lookup(self.dimension(dimension), dimension.key, dimension.key, attributes))
+        # A join that shuffles the fact first reads it to look for hot keys.
+        if FACT in self._views and not all(fits_broadcast(lookup.table) for lookup in lookups):
+            fact = store(fact)
+        return lookup_attributes(fact, *lookups).select(*LINE_COLUMNS, *columns)

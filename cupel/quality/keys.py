@@ -79,11 +79,9 @@ def orphan_keys(silver: Mapping[str, DataFrame]) -> DataFrame:
     def missed(dimension: str, sold: DataFrame, known: DataFrame) -> DataFrame:
         key, is_current = F.col("natural_key"), F.col("is_current")
         cause = F.when(key.isNull(), "null_key").when(is_current.isNull(), "unknown").otherwise("not_current")
-        return (
-            sold.join(known, "natural_key", "left")
-            .where(~is_current.eqNullSafe(True))
-            .select(F.lit(dimension).alias("dimension_name"), key.cast("string"), cause.alias("cause"), *sold.columns[1:])
-        )
+        misses = sold.join(known, "natural_key", "left").where(~is_current.eqNullSafe(True))
+        name = F.lit(dimension).alias("dimension_name")
+        return misses.select(name, key.cast("string"), cause.alias("cause"), *sold.columns[1:])
 
     customers = silver[CUSTOMERS].select(F.col("cst_id").alias("natural_key"), F.lit(True).alias("is_current"))
     versions = silver[PRODUCTS].groupBy(match_key("prd_key").alias("natural_key"))

@@ -62,6 +62,7 @@ def history_faults(products: DataFrame) -> DataFrame:
         {"next_prd_id": "prd_id", "next_start_date": "start_date"},
     )
     days_between = F.datediff("next_start_date", "end_date") - 1
-    fault = F.when(F.col("end_date").isNull(), "left_open").when(days_between < 0, "overlap").when(days_between > 0, "gap")
+    is_open = F.col("end_date").isNull()
+    fault = F.when(is_open, "left_open").when(days_between < 0, "overlap").when(days_between > 0, "gap")
     faulty = pairs.where(F.col("next_start_date").isNotNull() & fault.isNotNull())
     return faulty.withColumns({"fault": fault, "fault_days": F.abs(days_between)})

@@ -1,12 +1,16 @@
 """The quality checks of a snapshot or a warehouse, ready to run."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.layers import open_layers
 from cupel.operators.profiling import profile_columns
-from cupel.quality import keys, masters, rules, sales
-from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
+from cupel.quality import drift, keys, masters, rules, sales
+from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, UPDATED_TABLES
 from cupel.settings import SNAPSHOT_SETTINGS
+from cupel.sources.snapshot import read_table
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +83,13 @@ def price_outliers(spark: SparkSession, folder: str, factor: float = 10) -> Data
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales in bronze, silver and gold, and where they part."""
     return sales.reconcile_layers(open_layers(spark, folder))
+
+
+def update_feed_drift(spark: SparkSession, folder: str, threshold: float = 4.0) -> DataFrame:
+    """The columns that the update feeds leave empty more or less often than the first load did."""
+
+    def compared(feed: str) -> DataFrame:
+        stored, delivered = read_table(spark, folder, UPDATED_TABLES[feed]), read_table(spark, folder, feed)
+        return drift.null_drift(stored, delivered, threshold).select(F.lit(feed).alias("feed"), "*")
+
+    return reduce(DataFrame.union, map(compared, UPDATED_TABLES))

@@ -13,7 +13,8 @@ from cupel.schemas import BRONZE, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS,
 
 def check_rules(df: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """One row per named fault with the number of rows that have it, from one scan. Null is no fault."""
-    counted = df.agg(F.count("*").alias("checked_rows"), *(F.count_if(test).alias(name) for name, test in faults.items()))
+    failures = (F.count_if(test).alias(name) for name, test in faults.items())
+    counted = df.agg(F.count("*").alias("checked_rows"), *failures)
     by_rule = counted.unpivot("checked_rows", list(faults), "rule_name", "failed_rows")
     return by_rule.select("rule_name", "checked_rows", "failed_rows", (F.col("failed_rows") == 0).alias("passed"))
 

@@ -13,10 +13,11 @@ from cupel.functions import (
     total,
 )
 from cupel.layers import Layers
+from cupel.operators.cleansing import drop_null_keys
 from cupel.operators.quantiles import exact_medians
 from cupel.operators.skew import skewed_join
 from cupel.schemas import SALES, SALES_COLUMNS, SALES_DATES
-from cupel.scratch import store_if_large
+from cupel.scratch import store, store_if_large
 
 
 def impossible_dates(raw_sales: DataFrame) -> DataFrame:
@@ -51,8 +52,19 @@ def repairs(raw_sales: DataFrame) -> DataFrame:
 
 
 def inconsistent_orders(raw_sales: DataFrame) -> DataFrame:
-    """Orders with repeated lines, several customers or several readable order dates."""
-    distinct_lines = raw_sales.where(F.col("sls_ord_num").isNotNull()).groupBy(*SALES_COLUMNS).count()
+    """Orders with repeated lines, several customers or several readable order dates.
+
+    Most orders are sound. Narrow hashes single out the suspects, and only their lines are compared in full, so a
+    hash collision costs a little time and cannot change the result.
+    """
+    lines = drop_null_keys(raw_sales, ["sls_ord_num"]).withColumn("order_hash", F.xxhash64("sls_ord_num"))
+    customer, day = F.col("sls_cust_id"), F.col("sls_order_dt")
+    varies = (F.min(customer) < F.max(customer)) | (F.min(day) < F.max(day))
+    mixed = lines.groupBy("order_hash").agg(varies.alias("varies")).where("varies")
+    repeating = lines.groupBy("order_hash", F.hash(*SALES_COLUMNS)).count().where(F.col("count") > 1)
+    suspects = store(mixed.select("order_hash").union(repeating.select("order_hash")).distinct())
+
+    distinct_lines = skewed_join(lines, suspects, "order_hash", "left_semi").groupBy(*SALES_COLUMNS).count()
     orders = distinct_lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
         F.sum("count").alias("line_count"),
         F.sum(F.col("count") - 1).alias("repeated_lines"),

@@ -7,7 +7,9 @@ WITH seen (column_name, raw_value, labels, kept) AS (
     UNION ALL SELECT 'cntry', cntry, MAP {'de': 'Germany', 'us': 'United States', 'usa': 'United States'}, cntry
         FROM erp_loc_a101
 ), labelled AS (
-    SELECT *, labels[lower(trim(raw_value, ' '))] AS label, regexp_full_match(coalesce(raw_value, ''), ' *') AS is_blank FROM seen
+    SELECT *, labels[lower(trim(raw_value, ' '))] AS label,
+        regexp_full_match(coalesce(raw_value, ''), ' *') AS is_blank
+    FROM seen
 )
 SELECT column_name, raw_value, if(is_blank, 'N/A', coalesce(label, kept)) AS clean_value,
     CASE WHEN is_blank THEN 'missing' WHEN label IS NULL THEN 'unmapped' ELSE 'mapped' END AS outcome,

@@ -3,7 +3,8 @@ SELECT lost.cst_id, lost.cst_key, lost.cst_firstname, lost.cst_lastname, lost.cs
     CASE
         WHEN lost.cst_create_date IS DISTINCT FROM kept.cst_create_date THEN 'superseded'
         WHEN [lost.cst_key, lost.cst_firstname, lost.cst_lastname, lost.cst_marital_status, lost.cst_gndr]
-            IS DISTINCT FROM [kept.cst_key, kept.cst_firstname, kept.cst_lastname, kept.cst_marital_status, kept.cst_gndr]
+            IS DISTINCT FROM
+            [kept.cst_key, kept.cst_firstname, kept.cst_lastname, kept.cst_marital_status, kept.cst_gndr]
             THEN 'tie'
         ELSE 'repeat'
     END AS reason,

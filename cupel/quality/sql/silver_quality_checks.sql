@@ -1,5 +1,6 @@
 WITH outcomes (rule_name, checked_rows, failed_rows) AS (
-    SELECT 'missing_customer_number', count(*), count(*) FILTER (regexp_full_match(coalesce(cst_key, ''), ' *')) FROM silver_customers
+    SELECT 'missing_customer_number', count(*), count(*) FILTER (regexp_full_match(coalesce(cst_key, ''), ' *'))
+        FROM silver_customers
     UNION ALL SELECT 'negative_cost', count(*), count(*) FILTER (prd_cost < 0) FROM silver_products
     UNION ALL SELECT 'end_before_start', count(*), count(*) FILTER (prd_end_dt < prd_start_dt) FROM silver_products
     UNION ALL SELECT 'missing_order_date', count(*), count(*) - count(sls_order_dt) FROM silver_sales

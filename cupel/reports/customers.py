@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cupel.functions import month_number, month_of, ratio, total
 from cupel.operators.cleansing import drop_null_keys, project_rename
 from cupel.operators.quantiles import quantile_scores, rank_descending
-from cupel.plans.star import Star
+from cupel.plans.star import CUSTOMER, Star
 from cupel.reports.daily import Change, Period, daily_levels
+from cupel.reports.sales import lifetime_measures
 from cupel.scratch import store
 
 
@@ -28,17 +29,11 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 def lifetime_purchases(star: Star) -> DataFrame:
     """The purchases and sales rank of every row of the customer dimension, non-buyers included."""
-    bought = star.fact_sales.groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("product_key").alias("products"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.sum("quantity").alias("quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    measures = [F.count_distinct("product_key").alias("products"), *lifetime_measures()]
+    figures = ("orders", "products", "sales_amount", "quantity", "first_order_date", "last_order_date")
     customers = (
-        star.dim_customer.select("customer_key", "customer_id", "country")
-        .join(bought, "customer_key", "left")
+        star.totals_per_member(CUSTOMER, measures, "product_key")
+        .select("customer_key", "customer_id", "country", *figures)
         .fillna(0, ["orders", "products", "sales_amount", "quantity"])
         .withColumn("average_order_value", ratio("sales_amount", "orders"))
     )

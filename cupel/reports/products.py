@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cupel.functions import match_key, ratio, total
 from cupel.operators.itemsets import Baskets
 from cupel.operators.numbering import running_totals
-from cupel.plans.star import Star
+from cupel.plans.star import PRODUCT, Star
+from cupel.reports.sales import lifetime_measures
 
 
 def top_by_market(star: Star, places: int = 5) -> DataFrame:
@@ -16,23 +17,17 @@ def top_by_market(star: Star, places: int = 5) -> DataFrame:
     amounts = lines.groupBy("country", "product_key").agg(total("sales_amount").alias("sales_amount"))
     market = Window.partitionBy("country", "category").orderBy(F.desc("sales_amount"), "product_key")
     ranked = amounts.join(star.dim_product, "product_key").withColumn("sales_rank", F.row_number().over(market))
-    return ranked.where(F.col("sales_rank") <= places).select("country", "category", "sales_rank", *product, "sales_amount")
+    best = ranked.where(F.col("sales_rank") <= places)
+    return best.select("country", "category", "sales_rank", *product, "sales_amount")
 
 
 def lifetime_sales(star: Star) -> DataFrame:
     """The sales of every row of the product dimension, unsold products included."""
-    lines = star.sales_with("product_key", "customer_id")
-    sold = lines.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.sum("quantity").alias("quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    measures = [F.count_distinct("customer_id").alias("customers"), *lifetime_measures()]
+    figures = ("orders", "customers", "sales_amount", "quantity", "first_order_date", "last_order_date")
     return (
-        star.dim_product.select("product_key", "product_number", "category", "cost")
-        .join(sold, "product_key", "left")
+        star.totals_per_member(PRODUCT, measures, "customer_id")
+        .select("product_key", "product_number", "category", "cost", *figures)
         .fillna(0, ["orders", "customers", "sales_amount", "quantity"])
         .withColumn("average_price", ratio("sales_amount", "quantity"))
     )

@@ -45,6 +45,16 @@ def gross_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.gross_margin(sales_as_of(silver[SALES], silver[PRODUCTS]))
 
 
+def return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each category comes back, month by month."""
+    return sales.returns(open_layers(spark, folder).star)
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's change in sales, divided into volume, price, and products gained and lost."""
+    return sales.revenue_bridge(open_layers(spark, folder).silver[SALES])
+
+
 def top_products_by_market(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
     """The best sellers of each category in each country."""
     return products.top_by_market(open_layers(spark, folder).star, places)

@@ -3,27 +3,43 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import completed_years, month_number, month_of, ratio, total
+from cupel.functions import completed_years, divide_whole, match_key, month_number, month_of, ratio, total
+from cupel.operators.literals import literal_rows
 from cupel.plans.star import Star
+from cupel.schemas import TEXT, declare
+
+
+def lifetime_measures() -> list[Column]:
+    """The aggregates of fact rows that the customer report and the product report share."""
+    return [
+        F.count_distinct("order_number").alias("orders"),
+        F.sum("sales_amount").alias("sales_amount"),
+        F.sum("quantity").alias("quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ]
 
 
 def key_metrics(star: Star) -> DataFrame:
-    """Headline figures for each order year, for undated sales, and for ``all``."""
-    lines = star.sales_with("customer_id", "product_key").withColumn("year", F.year("order_date"))
-    measures = {
-        "fact_rows": F.count("*"),
-        "sales_amount": total("sales_amount"),
-        "quantity": total("quantity"),
-        "orders": F.count_distinct("order_number"),
-        "customers": F.count_distinct("customer_id"),
-        "products": F.count_distinct("product_key"),
-    }
-    period = F.when(F.grouping("year") == 1, "all").otherwise(F.coalesce(F.col("year").cast("string"), F.lit("undated")))
-    periods = lines.rollup("year").agg(period.alias("period"), *(value.alias(name) for name, value in measures.items()))
-    # A rollup of no rows has no total row.
-    always = lines.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("period"))
-    complete = periods.unionByName(always, allowMissingColumns=True).groupBy("period")
-    figures = complete.agg(*(total(name).alias(name) for name in measures))
+    """Headline figures for each order year, for ``undated`` sales, and for ``all``."""
+    counted = {"orders": "order_number", "customers": "customer_id", "products": "product_key"}
+    summed = ("fact_rows", "sales_amount", "quantity")
+    lines = star.sales_with("customer_id", "product_key").withColumns(
+        {"year": F.year("order_date"), "fact_rows": F.lit(1)}
+    )
+    # Three distinct counts under a rollup would copy each line eight times. Here the lines are reduced to one row
+    # per year and order, customer or product before they are copied for the total.
+    members = lines.groupingSets([["year", name] for name in counted.values()], "year", *counted.values()).agg(
+        *(F.when(F.grouping("product_key") == 0, F.sum(name)).alias(name) for name in summed)
+    )
+    own_period = F.coalesce(F.col("year").cast("string"), F.lit("undated"))
+    in_periods = members.withColumn("period", F.explode(F.array(own_period, F.lit("all"))))
+    distinct = in_periods.groupBy("period", *counted.values()).agg(*(F.sum(name).alias(name) for name in summed))
+    always = literal_rows(lines.sparkSession, [("all",)], declare(period=TEXT))
+    periods = distinct.unionByName(always, allowMissingColumns=True).groupBy("period")
+    figures = periods.agg(
+        *(total(name).alias(name) for name in summed), *(F.count(key).alias(name) for name, key in counted.items())
+    )
     return figures.withColumn("average_order_value", ratio("sales_amount", "orders"))
 
 
@@ -110,3 +126,48 @@ def gross_margin(sales_as_of: DataFrame) -> DataFrame:
     )
     margin = F.col("sales_amount") - F.col("cost_amount")
     return months.withColumns({"margin": margin, "margin_rate": ratio(margin, "sales_amount")})
+
+
+def returns(star: Star) -> DataFrame:
+    """Units sold and returned, and the money paid back, per category and month. A return has a negative quantity."""
+    quantity, is_return = F.col("quantity").cast("bigint"), F.col("quantity") < 0
+    dated = star.sales_with("category").where(F.col("order_date").isNotNull())
+    months = dated.groupBy("category", month_of("order_date").alias("order_month")).agg(
+        total(F.when(~is_return, quantity)).alias("units_sold"),
+        total(F.when(is_return, -quantity)).alias("units_returned"),
+        total(F.when(is_return, F.abs("sales_amount"))).alias("refunded_amount"),
+    )
+    return months.withColumn("return_rate", ratio("units_returned", "units_sold"))
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each year's silver sales differ from those of the year before. The four effects add up to the change.
+
+    For a product with positive units in both years, ``volume_effect`` values the change in units at its earlier mean
+    price, and ``price_effect`` is the rest. Any other product adds its amount to ``gained`` in the later year and
+    takes it away as ``lost`` from the earlier one.
+    """
+    dated = sales.where(F.col("sls_order_dt").isNotNull())
+    years = dated.groupBy(match_key("sls_prd_key").alias("product"), F.year("sls_order_dt").alias("sold_in")).agg(
+        total("sls_quantity").alias("units"), total("sls_sales").alias("amount")
+    )
+    is_now = F.col("order_year") == F.col("sold_in")
+    compared = years.withColumn("order_year", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
+    products = compared.groupBy("product", "order_year").agg(
+        F.bool_or(is_now).alias("has_lines"),
+        *(total(F.when(is_now, F.col(name))).alias(name) for name in ("units", "amount")),
+        *(total(F.when(~is_now, F.col(name))).alias(f"earlier_{name}") for name in ("units", "amount")),
+    )
+    amount, earlier = F.col("amount"), F.col("earlier_amount")
+    continues = (F.col("units") > 0) & (F.col("earlier_units") > 0)
+    at_earlier_price = divide_whole(earlier.cast("decimal(19)") * F.col("units"), F.col("earlier_units"))
+    bridge = products.groupBy("order_year").agg(
+        F.sum(earlier).alias("previous_amount"),
+        total(F.when(continues, at_earlier_price - earlier)).alias("volume_effect"),
+        total(F.when(continues, amount - at_earlier_price)).alias("price_effect"),
+        total(F.when(~continues, amount)).alias("gained"),
+        total(F.when(~continues, -earlier)).alias("lost"),
+        F.sum(amount).alias("sales_amount"),
+        F.bool_or("has_lines").alias("has_lines"),
+    )
+    return bridge.where("has_lines").drop("has_lines")

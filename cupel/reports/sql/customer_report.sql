@@ -6,5 +6,6 @@ WITH customers AS (
     FROM dim_customer LEFT JOIN fact_sales USING (customer_key)
     GROUP BY ALL
 )
-SELECT *, sales_amount / nullif(orders, 0) AS average_order_value, rank() OVER (ORDER BY sales_amount DESC) AS sales_rank
+SELECT *, sales_amount / nullif(orders, 0) AS average_order_value,
+    rank() OVER (ORDER BY sales_amount DESC) AS sales_rank
 FROM customers

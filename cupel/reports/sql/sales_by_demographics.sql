@@ -1,5 +1,6 @@
 WITH aged AS (
-    SELECT *, year(order_date) - year(birthdate) - (strftime(order_date, '%m%d') < strftime(birthdate, '%m%d'))::INT AS age
+    SELECT *,
+        year(order_date) - year(birthdate) - (strftime(order_date, '%m%d') < strftime(birthdate, '%m%d'))::INT AS age
     FROM described_sales
     WHERE customer_key IS NOT NULL
 )

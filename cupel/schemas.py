@@ -109,12 +109,9 @@ SILVER = {
     CATEGORIES: declare(*BRONZE[CATEGORIES], dwh_create_date=TIMESTAMP),
 }
 
-# What the CRM sends between full loads: bronze rows with their time of arrival.
-UPDATES = {
-    CUSTOMER_UPDATES: declare(*BRONZE[CUSTOMERS], received_at=TIMESTAMP),
-    PRODUCT_UPDATES: declare(*BRONZE[PRODUCTS], received_at=TIMESTAMP),
-    SALES_UPDATES: declare(*BRONZE[SALES], received_at=TIMESTAMP),
-}
+# What the CRM sends between full loads: rows of a bronze table with their time of arrival.
+UPDATED_TABLES = {CUSTOMER_UPDATES: CUSTOMERS, PRODUCT_UPDATES: PRODUCTS, SALES_UPDATES: SALES}
+UPDATES = {feed: declare(*BRONZE[table], received_at=TIMESTAMP) for feed, table in UPDATED_TABLES.items()}
 
 # An archive of extract files, one row per line.
 LINE_ARCHIVE = declare(feed=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)

@@ -83,10 +83,8 @@ def heavy_keys(raw_sales: DataFrame, share: float = 0.01) -> DataFrame:
     themselves are never shuffled.
     """
     keys = raw_sales.select(F.col("sls_cust_id").cast("string"), match_key("sls_prd_key").alias("sls_prd_key"))
-    suspects = keys.freqItems(keys.columns, share / 2).first()
-    narrowed = keys.select(
-        *(F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(keys.columns, suspects, strict=True))
-    )
+    suspects = zip(keys.columns, keys.freqItems(keys.columns, share / 2).first(), strict=True)
+    narrowed = keys.select(*(F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in suspects))
     counted = (
         narrowed.unpivot([], keys.columns, "column_name", "key_value")
         .dropna()

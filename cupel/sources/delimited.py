@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
 
-from cupel.functions import parse_integer, total
+from cupel.functions import divide_whole, parse_integer, total
 from cupel.schemas import TEXT_WIDTH
 from cupel.scratch import store, store_if_large
 from cupel.settings import MAX_BAD_LINES
@@ -24,8 +24,10 @@ LOADED, REFUSED = "loaded", "refused"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Spark cannot name the files it writes, so a file may also be the only one in a folder that has its name.
+# Spark cannot name the files it writes. So a file may also be a folder that has its name after this prefix and
+# holds its lines in one or more numbered parts.
 _NAMING_FOLDER = "file_name="
+PART_LINES = 500_000
 
 
 class Extract:
@@ -34,8 +36,8 @@ class Extract:
     The text is parsed once and stored. Whatever concerns whole files is worked out from one row per block.
 
     Args:
-        lines: ``line_text``, the ``path`` and ``file_name`` of its file, the ``block`` of that file, and a
-            ``position`` that rises by one from line to line within the block.
+        lines: ``line_text``, the ``path`` of its file as a URI, the ``block`` of that file, and a ``position`` that
+            rises by one from line to line within the block.
         max_bad_lines: A file with more bad lines is refused whole.
         header: Whether line 1 of each file is to be skipped, whatever it holds.
     """
@@ -66,7 +68,7 @@ class Extract:
     @cached_property
     def rejects(self) -> DataFrame:
         """Every bad line with its place, the ``reason`` and the leftmost column at fault."""
-        blocks = self._blocks.select("path", "block", "line_shift", "header_position")
+        blocks = self._blocks.select("path", "block", "file_name", "line_shift", "header_position")
         bad = self._lines.where(F.col("reason").isNotNull()).join(blocks, ["path", "block"])
         line_no = (F.col("position") + F.col("line_shift")).alias("line_no")
         data_lines = bad.where(~F.col("position").eqNullSafe(F.col("header_position")))
@@ -75,7 +77,7 @@ class Extract:
     @cached_property
     def files(self) -> DataFrame:
         """Per file, its data lines and bad lines, whether it was loaded or refused, and the rows it gave."""
-        totals = self._blocks.groupBy("path", "file_name", "refused").agg(
+        totals = self._blocks.groupBy("file", "file_name", "refused").agg(
             F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines")
         )
         return totals.select(
@@ -93,30 +95,34 @@ class Extract:
     def _typed_lines(self, skips_file: Column) -> DataFrame:
         # Few blocks have anything to leave out, so this join is normally a broadcast and the rows stay in place.
         has_good_header = F.col("header_position").isNotNull() & ~F.col("starts_badly")
+        place = (F.col("path").alias("_path"), F.col("block").alias("_block"))
         exceptions = self._blocks.where(skips_file | has_good_header).select(
-            F.col("path").alias("_path"), F.col("block").alias("_block"), skips_file.alias("skipped"), "header_position"
+            *place, skips_file.alias("skipped"), "header_position"
         )
         left_out = (
             (F.col("path") == F.col("_path"))
             & (F.col("block") == F.col("_block"))
             & (F.col("skipped") | (F.col("position") == F.col("header_position")))
         )
-        good = self._lines.where(F.col("reason").isNull())
-        return good.join(store_if_large(exceptions), left_out, "left_anti").select("file_name", "fields.*")
+        good = self._lines.where(F.col("reason").isNull()).join(store_if_large(exceptions), left_out, "left_anti")
+        return _with_file_name(good).select("file_name", "fields.*")
 
     @cached_property
     def _blocks(self) -> DataFrame:
+        """Per block, its counts, the shift from position to line number, and the verdict on its ``file``."""
         is_bad = F.col("reason").isNotNull()
-        counted = self._lines.groupBy("path", "file_name", "block").agg(
+        counted = self._lines.groupBy("path", "block").agg(
             F.min("position").alias("first_position"),
             F.min_by(is_bad, "position").alias("starts_badly"),
             F.count("*").alias("lines"),
             F.count_if(is_bad).alias("unfit_lines"),
         )
-        same_file = Window.partitionBy("path")
-        lines_before = F.sum("lines").over(same_file.orderBy("block")) - F.col("lines")
+        without_part = F.regexp_replace("path", f"(/{_NAMING_FOLDER}[^/]*)/[^/]*$", "$1")
+        named = _with_file_name(counted).withColumn("file", without_part)
+        same_file = Window.partitionBy("file")
+        lines_before = F.sum("lines").over(same_file.orderBy(F.length("path"), "path", "block")) - F.col("lines")
         has_header = (F.col("lines_before") == 0) & self._header
-        blocks = counted.withColumn("lines_before", lines_before).withColumns(
+        blocks = named.withColumn("lines_before", lines_before).withColumns(
             {
                 "line_shift": F.col("lines_before") + 1 - F.col("first_position"),
                 "header_position": F.when(has_header, F.col("first_position")),
@@ -148,7 +154,7 @@ def _judge(lines: DataFrame, schema: StructType, separator: str) -> DataFrame:
         .withColumn("fault", first_fault)
     )
     kept_text = F.when(F.col("fault").isNotNull(), text).alias("line_text")
-    return judged.select("path", "file_name", "block", "position", "fields", "fault.*", kept_text)
+    return judged.select("path", "block", "position", "fields", "fault.*", kept_text)
 
 
 def _literal_pattern(text: str) -> str:
@@ -172,13 +178,8 @@ def _read_field(text: Column, data_type: DataType) -> tuple[Column, str]:
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str]) -> DataFrame:
     """The lines of the files at or below some paths, each with its file and block, as a batch or a stream."""
     text = reader.schema("line_text string").options(lineSep="\n", recursiveFileLookup=True).text(paths)
-    path = F.col("_metadata.file_path")
-    return text.select(
-        path.alias("path"),
-        _file_name(path).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "line_text",
-    )
+    place = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
+    return text.select(*place, "line_text")
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -188,20 +189,26 @@ def with_positions(lines: DataFrame) -> DataFrame:
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """Rows of a line archive in the shape that ``Extract`` takes."""
-    block = F.shiftright("line_no", 20).alias("block")
-    return archive.select(
-        F.col("file_name").alias("path"), "file_name", block, F.col("line_no").alias("position"), "line_text"
-    )
+    path = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias("path")
+    block = divide_whole(F.col("line_no"), PART_LINES).alias("block")
+    return archive.select(path, block, F.col("line_no").alias("position"), "line_text")
 
 
-def _file_name(path: Column) -> Column:
+def _with_file_name(df: DataFrame) -> DataFrame:
+    """Add the name of the file at ``path``. Each step is a column of its own, so that it is computed once."""
+
     def unescaped(text: Column) -> Column:
         return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    folder = F.col("_folder")
     # A folder's name is escaped twice: by Spark's writer, and again as part of a URI.
-    by_folder = unescaped(unescaped(F.substr(folder, F.lit(len(_NAMING_FOLDER) + 1))))
-    return F.when(folder.startswith(_NAMING_FOLDER), by_folder).otherwise(unescaped(F.substring_index(path, "/", -1)))
+    by_folder = F.when(folder.startswith(_NAMING_FOLDER), unescaped(F.substr(folder, F.lit(len(_NAMING_FOLDER) + 1))))
+    return (
+        df.withColumn("_folder", F.substring_index(F.substring_index("path", "/", -2), "/", 1))
+        .withColumn("_escaped", by_folder.otherwise(F.substring_index("path", "/", -1)))
+        .withColumn("file_name", unescaped(F.col("_escaped")))
+        .drop("_folder", "_escaped")
+    )
 
 
 def split_rejects(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import files, schemas
+from cupel.functions import divide_whole
 from cupel.scratch import scratch_folder
+from cupel.sources.delimited import PART_LINES
 
 # Where the source systems put a feed that they export as a single file.
 SINGLE_EXPORTS = {
@@ -29,11 +31,16 @@ def feed_paths(spark: SparkSession, source_folder: str, feed: str) -> list[str]:
     return [place for place in places if files.exists(spark, place)]
 
 
-def restore_extract_files(archive: DataFrame, group_by: Sequence[str] = ("feed",)) -> str:
-    """Write the files of a line archive, unchanged, into a new source folder and return its path."""
+def restore_extract_files(archive: DataFrame, group_by: Sequence[str] = ("feed",), part_lines: int = PART_LINES) -> str:
+    """Write the files of a line archive, unchanged, into a new source folder and return its path.
+
+    A file of more than ``part_lines`` lines may be written by several tasks. They hold consecutive ranges of its
+    lines, so the numbers of their parts give the order.
+    """
     source_folder = f"{scratch_folder(archive.sparkSession).path}/files"
     place = [*group_by, "file_name"]
-    in_order = archive.repartition(*place).sortWithinPartitions(*place, "line_no")
+    part = divide_whole(F.col("line_no") - 1, part_lines)
+    in_order = archive.repartitionByRange(*place, part).sortWithinPartitions(*place, "line_no")
     in_order.select(*place, "line_text").write.partitionBy(*place).text(source_folder)
     return source_folder
 

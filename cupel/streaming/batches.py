@@ -27,20 +27,20 @@ class Pace:
     Attributes:
         every: An interval such as ``"1 minute"``, to run until stopped. By default a stream works off the files
             that have landed and returns; the next call goes on from there.
-        files_per_batch: The most files in one batch. Further files wait for the next batch.
+        files_per_batch: The most files in one batch; further files wait for the next. Leave it unset if an extract
+            can land as a folder of several parts, which have to be judged together.
     """
 
     every: str | None = None
-    files_per_batch: int = 10_000
+    files_per_batch: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes files from a folder and its subfolders at this pace."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, **_NEVER_TOO_OLD)
+        # By default Spark ignores a file that was last changed a week before the newest one it has seen.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
-# By default Spark ignores a file that was last changed a week before the newest one it has seen.
-_NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-
 CATCH_UP = Pace()
 
 

@@ -96,7 +96,8 @@ def _sales_to_judge(warehouse: Warehouse, new_sales: DataFrame, new_times: DataF
     if not warehouse.has(HELD_SALES):
         return new_sales, []
     held = warehouse.read(HELD_SALES)
-    revisable = held.where(F.col("status") == PENDING).unionByName(skewed_join(held, new_times, "customer_id", "left_semi"))
+    with_new_record = skewed_join(held, new_times, "customer_id", "left_semi")
+    revisable = held.where(F.col("status") == PENDING).unionByName(with_new_record)
     days = _days_of(revisable.select(SALE_DAY).union(new_sales.select(SALE_DAY)))
     return held.where(is_among(F.col(SALE_DAY), days)).select(*new_sales.columns).union(new_sales), days
 

@@ -10,7 +10,7 @@ from cupel.operators.cleansing import drop_null_keys
 from cupel.operators.joins import lookup_attributes
 from cupel.operators.skew import skewed_join
 from cupel.plans.silver import clean_sales_lines
-from cupel.plans.star import FACT_COLUMNS, SALES_NAMES, Star, dimension_lookups
+from cupel.plans.star import DIMENSIONS, FACT_COLUMNS, SALES_NAMES, Star
 from cupel.schemas import BRONZE, RECEIVED_AT, SALES, SALES_COLUMNS, SALES_UPDATES
 from cupel.scratch import store
 from cupel.session import concurrently
@@ -65,7 +65,7 @@ def follow_distinct_lines(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_U
 
 def follow_fact_sales(warehouse: Warehouse, inbox: str, star: Star, pace: Pace = CATCH_UP) -> None:
     """Append a fact row for each arriving line and match in the star's dimensions, and list orphans apart."""
-    lookups = dimension_lookups(star.dim_product, star.dim_customer, ["product_key", "customer_key"])
+    lookups = [dimension.lookup(star.dimension(dimension), [dimension.key]) for dimension in DIMENSIONS]
     natural_keys = {"sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
     is_orphan = F.col("product_key").isNull() | F.col("customer_key").isNull()
 

@@ -44,7 +44,7 @@ def switch_tables(spark: SparkSession, root: str, changes: Mapping[str, tuple[Ve
     table is withdrawn before any name moves. So a reader never meets a partitioned table half changed, or
     beside tables of another build.
     """
-    statements = {name: _single_statement(root, name, *change) for name, change in changes.items()}
+    statements = {name: _single_statement(spark, root, name, *change) for name, change in changes.items()}
     rebuilt = [name for name, statement in statements.items() if statement is None]
     for name in rebuilt:
         _create(spark, root, f"{name}__next", changes[name][1])
@@ -61,9 +61,11 @@ def switch_tables(spark: SparkSession, root: str, changes: Mapping[str, tuple[Ve
         spark.catalog.refreshTable(name)
 
 
-def _single_statement(root: str, name: str, old: Version | None, new: Version) -> str | None:
+def _single_statement(spark: SparkSession, root: str, name: str, old: Version | None, new: Version) -> str | None:
     """The statement that makes a change on its own: empty if none is needed, None if one is not enough."""
-    if old is None or (old.partition_by, [*old.columns.items()]) != (new.partition_by, [*new.columns.items()]):
+    if old is None:
+        return None if new.partitions or spark.catalog.tableExists(name) else _create_table(root, name, new)
+    if (old.partition_by, [*old.columns.items()]) != (new.partition_by, [*new.columns.items()]):
         return None
     if not new.partition_by:
         return f"ALTER TABLE {name} SET LOCATION {quoted(f'{root}/{new.folder}')}"
@@ -72,11 +74,14 @@ def _single_statement(root: str, name: str, old: Version | None, new: Version) -
     return None
 
 
+def _create_table(root: str, name: str, version: Version) -> str:
+    layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+    return f"CREATE TABLE {name} ({version.ddl}) USING parquet {layout} LOCATION {quoted(f'{root}/{version.folder}')}"
+
+
 def _create(spark: SparkSession, root: str, name: str, version: Version) -> None:
     drop(spark, name)
-    layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-    location = quoted(f"{root}/{version.folder}")
-    spark.sql(f"CREATE TABLE {name} ({version.ddl}) USING parquet {layout} LOCATION {location}")
+    spark.sql(_create_table(root, name, version))
     if version.partitions:
         spark.sql(_add_partitions(root, name, version, skip={}))
 

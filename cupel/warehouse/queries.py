@@ -1,14 +1,13 @@
 """Storing a snapshot's rows in a scratch warehouse and reading them back by name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.layers import open_layers
-from cupel.operators.conform import cast_to_schema, first_too_wide
 from cupel.operators.profiling import count_rows
 from cupel.schemas import BIGINT, DATE, FEEDS, INT, PRODUCT_UPDATES, PRODUCTS, TEXT, declare
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import scratch_warehouse
+from cupel.warehouse.declared import load_declared, quarantine_of
 
 INCOMING_PRODUCTS = declare(
     prd_id=BIGINT, prd_key=TEXT, prd_nm=TEXT, prd_line=TEXT, prd_cost=INT, prd_start_dt=DATE, prd_end_dt=DATE
@@ -17,20 +16,15 @@ INCOMING_PRODUCTS = declare(
 
 def conformed_product_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Fit product updates to a declared table and quarantine those with over-wide text. Returns both kinds."""
-    warehouse = scratch_warehouse(spark)
-    typed = cast_to_schema(read_table(spark, folder, PRODUCT_UPDATES), INCOMING_PRODUCTS)
-    too_wide = first_too_wide(INCOMING_PRODUCTS)
-    fitting = warehouse.stage("bronze.incoming_products", typed.where(too_wide.isNull()))
-    unfit = typed.withColumn("too_wide", too_wide).where(F.col("too_wide").isNotNull())
-    quarantined = warehouse.stage("quarantine.incoming_products", unfit)
-    warehouse.publish(fitting, quarantined)
-    return warehouse.read(fitting.table).unionByName(warehouse.read(quarantined.table), allowMissingColumns=True)
+    warehouse, table = scratch_warehouse(spark), "bronze.incoming_products"
+    load_declared(warehouse, table, read_table(spark, folder, PRODUCT_UPDATES), INCOMING_PRODUCTS)
+    return warehouse.read(table).unionByName(warehouse.read(quarantine_of(table)), allowMissingColumns=True)
 
 
 def published_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six raw tables together as a layer, and count the rows under each name."""
     warehouse = scratch_warehouse(spark)
-    warehouse.publish_tables("bronze", open_layers(spark, folder).bronze)
+    warehouse.publish_tables({f"bronze.{feed}": rows for feed, rows in open_layers(spark, folder).bronze.items()})
     return count_rows({feed: warehouse.read(f"bronze.{feed}") for feed in FEEDS})
 
 

@@ -13,6 +13,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel import files
@@ -159,10 +160,19 @@ class Warehouse:
         self.publish(staged)
         return staged
 
-    def publish_tables(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
-        """Write several tables of a layer side by side and replace them together."""
-        writes = [partial(self.stage, f"{layer}.{name}", rows) for name, rows in tables.items()]
-        self.publish(*concurrently(self.spark, writes))
+    def publish_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables side by side and replace them together."""
+        self.publish(*concurrently(self.spark, [partial(self.stage, *table) for table in tables.items()]))
+
+    def compact(self, table: str) -> None:
+        """Fold the batches that were appended to a table into one, so that its files and labels do not pile up."""
+        version = self.version(table)
+        if version.partition_by != BATCH:
+            raise ValueError(f"{table} is not appended to in batches")
+        # A batch that a stream publishes meanwhile is neither read nor replaced.
+        batches = self.read(table).where(F.col(BATCH).isin(*version.partitions))
+        staged = self.stage_batch(table, batches.drop(BATCH).hint("rebalance"), "compacted")
+        self.publish(replace(staged, replacing=set(version.partitions)))
 
     def publish_view(self, view: str, query: str, comments: Mapping[str, str] | None = None) -> None:
         """Create or replace a view. ``comments`` describes all of its columns, in their order."""
