@@ -1,6 +1,7 @@
 """Pointing names in Spark's catalog at folders. All tables are external, so dropping one deletes no file."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,7 @@ def claim_namespace(spark: SparkSession, name: str, folder: str) -> None:
     """Create a namespace at a folder, and refuse to use one of that name that lives anywhere else."""
     if not spark.catalog.databaseExists(name):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quoted(folder)}")
-    elif (taken := spark.catalog.getDatabase(name).locationUri) != folder:
+    elif (taken := unquote(spark.catalog.getDatabase(name).locationUri)) != folder:
         raise ValueError(f"namespace {name} already belongs to {taken}; give this warehouse another prefix")
 
 

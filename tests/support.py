@@ -2,28 +2,31 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.operators.literals import literal_rows
 from cupel.sources.snapshot import SNAPSHOT_TABLES, table_path
+from cupel.statements import standalone
+from cupel.warehouse import Staged, Warehouse
 
-# With these settings nothing counts as small, so the library takes the paths that it takes on a cluster.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+FAILURE = "failure made up for the test"
 
 
 def data_folder(scale: str) -> str:
+    """The sample snapshot of a size, such as ``sf0.001``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -65,6 +68,11 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def exact(sql: str, folder: str) -> list[tuple]:
+    """The rows of some SQL that may read the library's statements by name."""
+    return run_sql(standalone(sql), folder)[1]
+
+
 def _order(row: Sequence) -> list[str]:
     return [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
 
@@ -94,5 +102,46 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str, open_columns: Seque
     assert_rows(stated, rows)
 
 
+def assert_table_matches(table: DataFrame, name: str, folder: str, without: Sequence[str] = ()) -> None:
+    """A stored table, which may have further columns, holds the rows of a query's statement."""
+    kept = f"* EXCLUDE ({', '.join(without)})" if without else "*"
+    columns, rows = run_sql(standalone(f"SELECT {kept} FROM {name}"), folder)
+    assert_rows(table.select(columns), rows)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in df.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, followed by one more task that raises ``FAILURE``."""
+    broken = rows.sparkSession.range(1, numPartitions=1).where(F.assert_true(F.col("id") < 0, FAILURE).isNull())
+    return rows.unionByName(broken.drop("id"), allowMissingColumns=True)
+
+
+class FragileWarehouse(Warehouse):
+    """A warehouse with namespaces of its own, in which writing the table named by ``broken`` fails midway."""
+
+    def __init__(self, spark: SparkSession, location: Path | str) -> None:
+        super().__init__(spark, str(location), prefix=f"test_{uuid4().hex}_")
+        self.broken: str | None = None
+
+    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
+        return super().stage(table, failing(rows) if table == self.broken else rows, partition_by)
+
+    def stage_batch(self, table: str, rows: DataFrame, batch: str) -> Staged:
+        return super().stage_batch(table, failing(rows) if table == self.broken else rows, batch)
+
+    @contextmanager
+    def failing_on(self, table: str) -> Iterator[None]:
+        """Expect the block to be stopped by a failure in writing this table."""
+        self.broken = table
+        with pytest.raises(Exception, match=FAILURE):
+            yield
+        self.broken = None
