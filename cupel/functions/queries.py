@@ -36,9 +36,8 @@ def normalized_countries(spark: SparkSession, folder: str) -> DataFrame:
 def id_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     """Each ERP id cut to the default width and to the snapshot's."""
     cid = F.col("cid")
-    return open_layers(spark, folder).bronze[DEMOGRAPHICS].select(
-        cid, key_suffix(cid).alias("default_suffix"), key_suffix(cid, SNAPSHOT_SETTINGS.id_width).alias("full_suffix")
-    )
+    suffixes = {"default_suffix": key_suffix(cid), "full_suffix": key_suffix(cid, SNAPSHOT_SETTINGS.id_width)}
+    return open_layers(spark, folder).bronze[DEMOGRAPHICS].select(cid).withColumns(suffixes)
 
 
 def parsed_order_dates(spark: SparkSession, folder: str) -> DataFrame:

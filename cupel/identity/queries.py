@@ -10,22 +10,36 @@ from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 
 
 def golden_customer_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per customer, with gaps in the latest filled from older ones."""
+    """One record per customer, with gaps in the latest filled from older ones.
+
+    Each field comes from the most recent record that knows it, so nothing that silver knows is changed.
+    """
     return golden_records(open_layers(spark, folder).bronze[CUSTOMERS])
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """A master id for the ids that are chained together by shared customer numbers."""
+    """A master id for the ids that are chained together by shared customer numbers.
+
+    Superseded records link too, and chains may be of any length. An id that shares no number is its own master.
+    """
     return identity_clusters(open_layers(spark, folder).bronze[CUSTOMERS])
 
 
 def duplicate_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers entered twice, with at most one typo in the last name."""
+    """Customers entered twice, with at most one typo in the last name.
+
+    Both have the same birth date and, ignoring case, the same first name. Every such pair is listed once, and pairs
+    are not chained.
+    """
     silver = open_layers(spark, folder).silver
     return duplicate_pairs(silver[CUSTOMERS], silver[DEMOGRAPHICS])
 
 
 def learned_customer_matching(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
-    """Similar customers with the learned probability that they are one person, and the id to merge them under."""
+    """Similar customers with the learned probability that they are one person, and the id to merge them under.
+
+    It also finds what the fixed rule misses: typos in the first name or birth date, swapped letters or names,
+    accents and missing birth dates.
+    """
     silver = open_layers(spark, folder).silver
     return match_customers(silver[CUSTOMERS], silver[DEMOGRAPHICS], silver[LOCATIONS], threshold)

@@ -57,7 +57,11 @@ def _customers_after_updates(spark: SparkSession, folder: str, layers: Layers) -
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored silver customers after their updates, each marked as inserted, updated or kept."""
+    """Stored silver customers after their updates, each marked as inserted, updated or kept.
+
+    An update wins only if its record is at least as recent as the stored one. Updates without an id or with
+    over-wide text go to quarantine.
+    """
     warehouse = scratch_warehouse(spark)
     first_load = warehouse.full_refresh(SILVER_CUSTOMERS, open_layers(spark, folder).silver[CUSTOMERS])
     incremental.upsert_customers(warehouse, read_table(spark, folder, CUSTOMER_UPDATES), **_MERGE)
@@ -68,14 +72,22 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored silver products after their updates."""
+    """Stored silver products after their updates.
+
+    The result is that of cleaning the merged raw history afresh, so a new version can close one that was not sent
+    again.
+    """
     warehouse = _warehouse_with_products(spark, open_layers(spark, folder))
     incremental.merge_product_versions(warehouse, read_table(spark, folder, PRODUCT_UPDATES), **_MERGE)
     return warehouse.read(SILVER_PRODUCTS).drop(LOAD_TIME)
 
 
 def publish_live_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension as its view shows it after the updates, with each version's key from before them."""
+    """The product dimension as its view shows it after the updates, with each version's key from before them.
+
+    The view is published once and follows the merge beneath it. Where ``previous_key`` differs, a fact that was
+    stored earlier would now point to the wrong product.
+    """
     warehouse = _warehouse_with_products(spark, open_layers(spark, folder))
     jobs.publish_gold_views(warehouse, ["dim_product"])
     versions = warehouse.read("gold.dim_product").groupBy("product_id")
@@ -87,7 +99,11 @@ def publish_live_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored silver sales after each updated order has been replaced by its latest delivery."""
+    """Stored silver sales after each updated order has been replaced by its latest delivery.
+
+    Only the order months that gain or lose lines are written. ``received_at`` is null for the lines of the first
+    load.
+    """
     warehouse = scratch_warehouse(spark)
     load_silver_table(warehouse, SALES, read_table(spark, folder, SALES), _FIRST_LOAD)
     incremental.merge_sales_orders(warehouse, read_table(spark, folder, SALES_UPDATES), **_MERGE)
@@ -95,7 +111,10 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored totals per month and product after the sales updates, and how much each amount moved."""
+    """The stored totals per month and product after the sales updates, and how much each amount moved.
+
+    The totals are adjusted by the replaced and the new lines alone; untouched orders are not summed again.
+    """
     warehouse = scratch_warehouse(spark)
     load_silver_table(warehouse, SALES, read_table(spark, folder, SALES), _FIRST_LOAD)
     first_totals = incremental.build_monthly_totals(warehouse)
@@ -114,19 +133,31 @@ def restated_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change of a customer's names and codes as a dated version."""
+    """Every change of a customer's names and codes as a dated version.
+
+    Silver keeps only the latest record. Here the versions of a customer follow each other without gaps, and the
+    last one has no end.
+    """
     return customer_versions(read_table(spark, folder, CUSTOMERS), read_table(spark, folder, CUSTOMER_UPDATES))
 
 
 def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer fields that the updates change."""
+    """The customer fields that the updates change.
+
+    There is a row per customer and field, with the old and the new value as text, so that a downstream system can
+    catch up without a full copy.
+    """
     layers = open_layers(spark, folder)
     updated = _customers_after_updates(spark, folder, layers).where(F.col(RECEIVED_AT).isNotNull())
     return changed_fields(layers.silver[CUSTOMERS], updated)
 
 
 def stable_customer_keys(spark: SparkSession, folder: str, second_load: datetime = datetime(2025, 1, 15)) -> DataFrame:
-    """The stored key map after the first load and two loads of updates, divided at ``second_load``."""
+    """The stored key map after the first load and two loads of updates, divided at ``second_load``.
+
+    Each load numbers only the ids that are new. Unlike the dimension's row numbers these keys never shift, so facts
+    that carry them need no rebuild.
+    """
     warehouse, updates = scratch_warehouse(spark), read_table(spark, folder, CUSTOMER_UPDATES)
     is_early = F.col(RECEIVED_AT) < timestamp_literal(second_load)
     loads = [read_table(spark, folder, CUSTOMERS), updates.where(is_early), updates.where(~is_early)]
@@ -136,7 +167,10 @@ def stable_customer_keys(spark: SparkSession, folder: str, second_load: datetime
 
 
 def late_arriving_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The placeholders for unknown buyers with their number of lines, filled in where an update names them."""
+    """The placeholders for unknown buyers with their number of lines, filled in where an update names them.
+
+    A placeholder gives such sales a dimension row at once, and keeps its key when the CRM's record arrives.
+    """
     warehouse, layers = scratch_warehouse(spark), open_layers(spark, folder)
     incremental.add_placeholders(warehouse, layers.star.dim_customer, layers.bronze[SALES])
     incremental.resolve_placeholders(warehouse, _customers_after_updates(spark, folder, layers))
@@ -148,7 +182,11 @@ def late_arriving_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact with some attributes of its dimensions, after all three update feeds."""
+    """The stored fact with some attributes of its dimensions, after all three update feeds.
+
+    Gold is renewed from the merged silver tables, so an old orphan finds a customer who has arrived since, and the
+    sales of a product that was closed lose theirs.
+    """
     warehouse = scratch_warehouse(spark)
     bronze = open_layers(spark, folder).bronze
     warehouse.full_refresh(BRONZE_PRODUCTS, bronze[PRODUCTS])

@@ -29,7 +29,11 @@ def _warehouse_with_silver(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the extract files all the way to gold. Returns the fact with some attributes of its dimensions."""
+    """Take the extract files all the way to gold. Returns the fact with some attributes of its dimensions.
+
+    This is the nightly load from end to end: the archived lines are restored as files, and only those are read. Bad
+    lines and refused files contribute nothing and do not stop the run.
+    """
     warehouse = scratch_warehouse(spark)
     jobs.run_warehouse(warehouse, _source_folder(spark, folder), SNAPSHOT_SETTINGS)
     attributes = ("customer_id", "country", "gender", "birthdate", "product_number", "category", "cost")
@@ -38,7 +42,11 @@ def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create a warehouse with the raw tables as its bronze layer. Returns every column of its twelve tables."""
+    """Create a warehouse with the raw tables as its bronze layer. Returns every column of its twelve tables.
+
+    Each column comes with its position and type and the rows of its table, as found by reading the tables by name.
+    Silver is still empty.
+    """
     warehouse = scratch_warehouse(spark)
     jobs.init_warehouse(warehouse, open_layers(spark, folder).bronze)
     names = [f"{layer}.{feed}" for layer in ("bronze", "silver") for feed in FEEDS]
@@ -50,18 +58,30 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Load bronze from the extract files. Returns the report on each file."""
+    """Load bronze from the extract files. Returns the report on each file.
+
+    A row gives a file's data lines and bad lines, whether it was loaded or refused, and the rows that it
+    contributed, so that a broken export can be sent back to its source.
+    """
     return jobs.load_bronze(scratch_warehouse(spark), _source_folder(spark, folder))
 
 
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Load silver from the raw tables. Returns how well each stored column is filled."""
+    """Load silver from the raw tables. Returns how well each stored column is filled.
+
+    The counts of rows, nulls and distinct values are taken from the stored tables, so they show what later steps
+    will read.
+    """
     silver = stored_layers(_warehouse_with_silver(spark, folder)).silver
     return profile_columns(silver).select("table_name", "column_name", *_FILL_COUNTS)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Load bronze and silver from the extract files in one run. Returns that run's summary from the audit log."""
+    """Load bronze and silver from the extract files in one run. Returns that run's summary from the audit log.
+
+    There is a row per table, per layer and for the whole run, with the rows that went in, came out and were
+    dropped, and the seconds that it took.
+    """
     run = Run(scratch_warehouse(spark))
     jobs.load_bronze(run.warehouse, _source_folder(spark, folder), run=run)
     jobs.load_silver(run.warehouse, SNAPSHOT_SETTINGS, run)
@@ -69,18 +89,29 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_sales_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Try the strict load of silver sales. Returns the impossible dates that block it."""
+    """Try the strict load of silver sales. Returns the impossible dates that block it.
+
+    Silver sales are written only if the result is empty. Use it where a date such as 20230230 must be corrected at
+    the source instead of becoming null.
+    """
     raw_sales = open_layers(spark, folder).bronze[SALES]
     return jobs.load_sales_strictly(scratch_warehouse(spark), raw_sales, SNAPSHOT_SETTINGS)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the gold views over stored silver. Returns the fact rows that miss a dimension."""
+    """Publish the gold views over stored silver. Returns the fact rows that miss a dimension.
+
+    An empty result means that the integrity check passes. The orphans stay in the fact either way.
+    """
     return jobs.build_gold(_warehouse_with_silver(spark, folder))
 
 
 def materialize_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Store gold as tables. Returns what the stored fact and its dimensions hold for each order year."""
+    """Store gold as tables. Returns what the stored fact and its dimensions hold for each order year.
+
+    Customers and products are counted through the stored surrogate keys, which shows that fact and dimensions come
+    from the same build.
+    """
     warehouse = _warehouse_with_silver(spark, folder)
     jobs.materialize_gold(warehouse)
     sales = stored_layers(warehouse).star.sales_with("product_key", "customer_key", "product_id", "customer_id")
@@ -94,7 +125,11 @@ def materialize_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_data_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the gold views. Returns each column's type and description and how well it is filled."""
+    """Publish the gold views. Returns each column's type and description and how well it is filled.
+
+    Names, types and descriptions are read from the published views, so this catalog cannot fall out of step with
+    them.
+    """
     warehouse = _warehouse_with_silver(spark, folder)
     jobs.publish_gold_views(warehouse)
     profile = profile_columns({view: warehouse.read(f"gold.{view}") for view in GOLD_TABLES})

@@ -20,27 +20,45 @@ MID_YEAR = date(2024, 7, 1)
 
 
 def customer_segments(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Five segments of buyers, learned from recency, orders and spending."""
+    """Five segments of buyers, learned from recency, orders and spending.
+
+    The numbers of the segments mean nothing; the three values beside them tell what each stands for.
+    """
     return segments(open_layers(spark, folder).silver[SALES], report_date)
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
-    """The chance that each buyer orders again within half a year."""
+    """The chance that each buyer orders again within half a year.
+
+    It is learned from orders before ``cutoff`` only. ``bought_again`` shows what really happened.
+    """
     return repeat_purchases(open_layers(spark, folder).silver[SALES], cutoff)
 
 
 def product_recommendations(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
-    """Ten products for each buyer that they have not bought yet."""
+    """Ten products for each buyer that they have not bought yet.
+
+    They are learned from orders before ``cutoff``: what customers with the same favourites bought, then the best
+    sellers.
+    """
     return recommend(open_layers(spark, folder).silver[SALES], cutoff)
 
 
 def category_demand_forecast(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
-    """Monthly units per category, six months ahead."""
+    """Monthly units per category, six months ahead.
+
+    It is learned from orders before ``cutoff``, and shown beside the units that were sold and those of a year
+    before.
+    """
     return category_forecast(open_layers(spark, folder).star, cutoff)
 
 
 def shipping_days_model(spark: SparkSession, folder: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
-    """The days that each order will take to ship in full."""
+    """The days that each order will take to ship in full.
+
+    It is learned from orders before ``cutoff`` and applied to the later ones, beside the days that they really
+    took.
+    """
     return shipping_days(open_layers(spark, folder).star, cutoff)
 
 
@@ -52,5 +70,9 @@ def suggest_product_category(spark: SparkSession, folder: str, hold_out_every: i
 
 
 def sales_anomaly_alerts(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """The days on which a country's or category's sales were far from normal."""
+    """The days on which a country's or category's sales were far from normal.
+
+    Too few lines suggest a broken load, and too many a doubled one or an event. Normal levels allow for growth,
+    season and weekday.
+    """
     return sales_alerts(open_layers(spark, folder).star, Period(first, last))

@@ -24,19 +24,21 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
     the wait, so that a few back orders do not drag the typical prediction up.
     """
     wait = F.datediff("shipping_date", "order_date")
-    # Unlike ``between``, this names the wait once, so Spark puts one copy of the date parsing into the filter.
-    is_plausible = F.width_bucket(wait, F.lit(0), F.lit(_LONGEST_WAIT_DAYS + 1), 1) == 1
-    lines = star.sales_with("country").where(F.col("order_number").isNotNull() & is_plausible)
+    is_plausible = wait.between(0, _LONGEST_WAIT_DAYS)
+    lines = star.sales_with("country").where(F.col("order_number").isNotNull())
+    # The features come from all lines of an order, since it is not known beforehand which of them will be shipped.
     orders = store(
-        lines.groupBy("order_number").agg(
-            F.min("order_date").alias("order_date"),
+        lines.groupBy("order_number")
+        .agg(
+            F.min(F.when(is_plausible, F.col("order_date"))).alias("order_date"),
+            F.max(F.when(is_plausible, wait)).alias("actual_days"),
             F.month(F.min("order_date")).alias("month"),
-            F.max(wait).alias("actual_days"),
             F.max(F.xxhash64(code_of(F.col("country")))).alias("country"),
             F.count("*").alias("lines"),
             F.greatest(F.max("quantity"), F.lit(0)).alias("most_units"),
             F.greatest(F.max(F.datediff("due_date", "order_date")), F.lit(0)).alias("days_to_pay"),
         )
+        .where(F.col("actual_days").isNotNull())
     )
     is_training = F.col("order_date") < F.lit(cutoff)
     # Orders that are alike in every feature are fitted as one weighted example.

@@ -40,8 +40,9 @@ def split_product_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def costed_product_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw product versions with 0 for a missing cost."""
-    return cleansing.fill_missing(open_layers(spark, folder).bronze[PRODUCTS], {"prd_cost": 0})
+    """The cost of each raw product version, with 0 for a missing one."""
+    costs = open_layers(spark, folder).bronze[PRODUCTS].select("prd_id", "prd_key", "prd_cost")
+    return cleansing.fill_missing(costs, {"prd_cost": 0})
 
 
 def dated_product_versions(spark: SparkSession, folder: str) -> DataFrame:

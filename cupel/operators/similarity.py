@@ -7,7 +7,7 @@ nothing but matches, however large the group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import hot_keys, skewed_join
@@ -22,36 +22,31 @@ def pairs_within_one_edit(df: DataFrame, id_column: str, same: Sequence[str], te
     """
     texts = (F.col(text).alias("_text"), F.col(id_column).alias("_id"))
     rows = df.select(F.xxhash64(*same).alias("_group"), *same, *texts)
-    group, hot = ["_group", *same], hot_keys(rows, "_group")
+    hot = hot_keys(rows, "_group")
     crowded = rows.groupBy("_group").count().where(F.col("count") > 1)
     rows = store_if_large(skewed_join(rows, crowded, "_group", "left_semi", left_hot=hot))
 
-    spellings = rows.groupBy(*group, "_text").count()
+    spellings = rows.groupBy("_group", "_text").count()
     # Spark's size estimate ignores that each text becomes many patterns, so it must not choose a broadcast.
-    filed = spellings.select(*group, "_text", F.explode(_patterns(F.col("_text"))).alias("_pattern")).hint("merge")
-    neighbours = (
-        filed.join(filed.withColumnRenamed("_text", "_other_text"), ["_pattern", *group])
-        .where((F.col("_text") < F.col("_other_text")) & (F.levenshtein("_text", "_other_text", 1) == 1))
-        .select(*group, "_text", "_other_text")
-        .distinct()
+    filed = _with_patterns(spellings.select("_group", "_text")).hint("merge")
+    neighbours = filed.join(filed.withColumnRenamed("_text", "_other_text"), ["_pattern", "_group"]).where(
+        (F.col("_text") < F.col("_other_text")) & (F.levenshtein("_text", "_other_text") == 1)
     )
-    repeated = spellings.where(F.col("count") > 1).select(*group, "_text", "_text")
+    repeated = spellings.where(F.col("count") > 1).select("_group", "_text", "_text")
+    alike = neighbours.select("_group", "_text", "_other_text").union(repeated).distinct()
 
     others = rows.withColumnsRenamed({"_text": "_other_text", "_id": "_other_id"})
-    one_side = skewed_join(rows, neighbours.union(repeated), [*group, "_text"], left_hot=hot)
-    pairs = skewed_join(one_side, others, [*group, "_other_text"], left_hot=[], right_hot=hot)
+    one_side = skewed_join(rows, alike, ["_group", "_text"], left_hot=hot)
+    pairs = skewed_join(one_side, others, ["_group", *same, "_other_text"], left_hot=[], right_hot=hot)
     edits = (F.col("_text") != F.col("_other_text")).cast("int")
     ids = (F.least("_id", "_other_id").alias("id_a"), F.greatest("_id", "_other_id").alias("id_b"))
     return pairs.where((edits == 1) | (F.col("_id") < F.col("_other_id"))).select(*ids, *same, edits.alias("edits"))
 
 
-def _patterns(text: Column) -> Column:
-    """The hash of each pattern of a text. Pairs are verified afterwards, so a collision does no harm."""
-
-    def pattern(place: Column) -> Column:
-        # Even places are the gaps, odd places the characters.
-        before = F.left(text, F.shiftright(place, 1))
-        after = F.substr(text, F.shiftright(place + 1, 1) + 1)
-        return F.xxhash64("_group", before, after)
-
-    return F.transform(F.sequence(F.lit(0), 2 * F.length(text)), pattern)
+def _with_patterns(texts: DataFrame) -> DataFrame:
+    """A row per ``_pattern`` of each text, as a hash. Pairs are verified afterwards, so a collision does no harm."""
+    # Even places are the gaps, odd places the characters.
+    places = texts.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))))
+    before = F.left("_text", F.shiftright("_place", 1))
+    after = F.substr("_text", F.shiftright(F.col("_place") + 1, 1) + 1)
+    return places.select(*texts.columns, F.xxhash64("_group", before, after).alias("_pattern"))

@@ -54,18 +54,20 @@ def skewed_join(
 
     The rows of a hot key are dealt over many tasks, and the other side's rows of that key are copied to each.
     Unlike Spark's adaptive skew handling, this also works next to an aggregation on the join key and for the
-    right side of a left join.
+    right side of a left join. A right side that Spark will broadcast needs none of it.
 
     Args:
         on: The join columns. Hot keys are values of the first.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: A further test on columns that only one of the sides has.
-        left_hot: Hot keys of the left side. By default they are looked for unless the right side is broadcast.
+        left_hot: Hot keys of the left side. By default they are looked for, which takes a pass over that side.
         right_hot: Hot keys of the right side, for ``inner`` and ``left``. Each must occur in that side.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(right):
+        return _join(left, right, keys, how, condition)
     if left_hot is None:
-        left_hot = [] if reads_little(left) or fits_broadcast(right) else hot_keys(left, keys[0])
+        left_hot = hot_keys(left, keys[0])
     right_hot = [value for value in right_hot if value is not None and value not in left_hot]
     if not left_hot and not right_hot:
         return _join(left, right, keys, how, condition)
@@ -109,6 +111,7 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """
     starts = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_TASK))
     portions = df.where(F.col(times) > 0).withColumn("_first", F.explode(starts))
-    spread = portions.repartition(shuffle_partitions(df.sparkSession), *portions.columns)
+    if not reads_little(df):
+        portions = portions.repartition(shuffle_partitions(df.sparkSession), *portions.columns)
     last = F.least(F.col(times), F.col("_first") + (_COPIES_PER_TASK - 1))
-    return spread.withColumn(times, F.explode(F.sequence("_first", last))).drop("_first")
+    return portions.withColumn(times, F.explode(F.sequence("_first", last))).drop("_first")

@@ -9,16 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import skewed_join
-from cupel.scratch import store_if_large
+from cupel.functions import divide_whole
+from cupel.operators.skew import hot_keys, is_among, skewed_join
+from cupel.scratch import store
 
 # A day number beyond any date, which stands in for an open end.
 _NEVER = 2**31 - 1
 
 # Timelines are indexed by period, so an event is not compared with the whole of a long history. Period numbers
-# wrap around, which limits an open-ended stretch to this many index entries.
+# wrap around after a cycle, which limits the index entries of an open-ended stretch. A key with very many events
+# can afford more entries, and so gets shorter periods.
+_CYCLE_DAYS = 2048
 _PERIOD_DAYS = 512
-_PERIODS = 4
+_HOT_PERIOD_DAYS = 16
 
 
 def as_of_join(
@@ -29,32 +32,46 @@ def as_of_join(
     Both bounds are inclusive and a null end is open. Among several valid versions the latest start wins, then
     the greatest ``columns``. Null keys, days and starts match nothing.
     """
-    timeline = store_if_large(_timeline(versions, key, start, end, columns))
-    first, last = F.floor(F.col("_from") / _PERIOD_DAYS), F.floor((F.col("_until") - 1) / _PERIOD_DAYS)
-    periods = F.explode(F.sequence(first, F.least(last, first + (_PERIODS - 1))))
-    indexed = timeline.withColumn("_period", periods).withColumn("_period", F.pmod("_period", F.lit(_PERIODS)))
+    timeline = _timeline(_contenders(versions, key, start, end, columns), key)
+    hot = hot_keys(events, key)
+    length = F.when(is_among(F.col(key), hot), _HOT_PERIOD_DAYS).otherwise(_PERIOD_DAYS)
+
+    def period_of(day_number: Column) -> Column:
+        return divide_whole(F.pmod(day_number, F.lit(_CYCLE_DAYS)), length)
+
+    first = F.col("_from") - F.pmod("_from", length)
+    period_starts = F.sequence(first, F.least("_until", first + _CYCLE_DAYS) - 1, length)
+    indexed = timeline.withColumn("_start", F.explode(period_starts)).withColumn("_period", period_of(F.col("_start")))
 
     today = F.unix_date(day)
-    dated = events.withColumn("_period", F.pmod(F.floor(today / _PERIOD_DAYS), F.lit(_PERIODS)))
     valid = (F.col("_from") <= today) & (today < F.col("_until"))
-    joined = skewed_join(dated, indexed, [key, "_period"], "left", condition=valid)
+    dated = events.withColumn("_period", period_of(today))
+    joined = skewed_join(dated, store(indexed.drop("_start")), [key, "_period"], "left", condition=valid, left_hot=hot)
     return joined.select(*events.columns, "_version.*")
 
 
-def _timeline(versions: DataFrame, key: str, start: str, end: str, columns: Sequence[str]) -> DataFrame:
-    """Disjoint stretches of days ``[_from, _until)`` per key, each with its winning ``_version``.
+def _contenders(versions: DataFrame, key: str, start: str, end: str, columns: Sequence[str]) -> DataFrame:
+    """The days ``[_opens, _closes)`` of each ``_version`` that outlasts all better ones with the same start.
 
-    The starts and ends of a key cut time into numbered slots. As in a segment tree, a version bids for a few
-    aligned blocks of 1, 2, 4, ... slots that cover it, and a slot goes to the best bid for any block around
-    it. That takes n log n steps for n versions, where comparing them with each other would take n squared.
+    However many versions a key has, this leaves only a few per day of the calendar.
     """
     opens, closes = F.unix_date(start), F.coalesce(F.unix_date(end) + 1, F.lit(_NEVER))
-    # With one version left per pair of days, the calendar bounds the rows of a key.
     spans = (
         versions.where(F.col(key).isNotNull() & (opens < closes))
         .groupBy(key, opens.alias("_opens"), closes.alias("_closes"))
         .agg(F.max(F.struct(start, *columns)).alias("_version"))
     )
+    best_first = Window.partitionBy(key, "_opens").orderBy(F.desc("_version"))
+    return spans.withColumn("_reach", F.max("_closes").over(best_first)).where(F.col("_closes") == F.col("_reach"))
+
+
+def _timeline(spans: DataFrame, key: str) -> DataFrame:
+    """Disjoint stretches of days ``[_from, _until)`` per key, each with its winning ``_version``.
+
+    The starts and ends of a key cut time into numbered slots. As in a segment tree, a version bids for a few
+    aligned blocks of 1, 2, 4, ... slots that cover it, and a slot goes to the best bid for any block around
+    it. That takes n log n steps for n versions, where comparing them with each other would take n squared.
+    """
     history = Window.partitionBy(key)
     edges = (
         spans.withColumn("_from", F.explode(F.array("_opens", "_closes")))

@@ -9,27 +9,42 @@ from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUC
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest CRM record of each customer, with names trimmed and codes decoded."""
+    """The latest CRM record of each customer, with names trimmed and codes decoded.
+
+    Records without an id are dropped. The latest one wins whole, even where an older one knows more.
+    """
     return open_layers(spark, folder).silver[CUSTOMERS]
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Every product version, with its key split and an inverted end date repaired."""
+    """Every product version, with its key split and an inverted end date repaired.
+
+    No row is dropped. A missing cost becomes 0 and the product line is spelled out.
+    """
     return open_layers(spark, folder).silver[PRODUCTS]
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sales line, with real dates and a repaired amount and price."""
+    """Every sales line, with real dates and a repaired amount and price.
+
+    No row is dropped: a date that cannot be read becomes null, and returns keep their negative quantity.
+    """
     return open_layers(spark, folder).silver[SALES]
 
 
 def silver_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP's birth dates and genders, under ids that the CRM recognises."""
+    """The ERP's birth dates and genders, under ids that the CRM recognises.
+
+    Birth dates after the load time become null. Repeated ids stay.
+    """
     return open_layers(spark, folder).silver[DEMOGRAPHICS]
 
 
 def silver_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP's countries, under ids that the CRM recognises."""
+    """The ERP's countries, under ids that the CRM recognises.
+
+    Known codes are spelled out and blanks become ``N/A``. Repeated ids stay.
+    """
     return open_layers(spark, folder).silver[LOCATIONS]
 
 
@@ -39,33 +54,55 @@ def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """CRM customers with their ERP attributes, numbered without gaps."""
+    """CRM customers with their ERP attributes, numbered without gaps.
+
+    A customer whom the ERP lists several times has a row per combination, and one whom it lacks has no country or
+    birth date.
+    """
     return open_layers(spark, folder).star.dim_customer
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Current products with their categories, numbered without gaps."""
+    """Current products with their categories, numbered without gaps.
+
+    A version is current if it has no end. A product whose category is not listed stays, without category names.
+    """
     return open_layers(spark, folder).star.dim_product
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales lines that point to the dimensions by surrogate key."""
+    """Sales lines that point to the dimensions by surrogate key.
+
+    A line without a customer or a current product stays, with a null key. One with several matches appears once per
+    combination.
+    """
     return open_layers(spark, folder).star.fact_sales
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows that miss a customer or a current product."""
+    """The fact rows that miss a customer or a current product.
+
+    Each comes with the dimension rows that it does have, under the prefixes ``c_`` and ``p_``.
+    """
     return open_layers(spark, folder).star.orphans()
 
 
 def fact_sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales lines with the product version that was valid when they were ordered."""
+    """Sales lines with the product version that was valid when they were ordered.
+
+    Every line appears exactly once, so retired products and past costs are kept and nothing is multiplied. In a gap
+    between versions the product columns are null.
+    """
     silver = open_layers(spark, folder).silver
     return sales_as_of(silver[SALES], silver[PRODUCTS])
 
 
 def number_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales lines with a gapless key and their number within the order."""
+    """Sales lines with a gapless key and their number within the order.
+
+    The CRM has no line key. These follow the order date and then all other columns, so they do not depend on how
+    the input is arranged.
+    """
     return numbered_sales(open_layers(spark, folder).silver[SALES])
 
 

@@ -14,74 +14,127 @@ from cupel.sources.snapshot import read_table
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, blanks and padding of every raw column."""
+    """Nulls, distinct values, blanks and padding of every raw column.
+
+    Run it on a new source before trusting the cleaning rules. All counts are exact; those about spaces and length
+    apply to text only.
+    """
     return profile_columns(open_layers(spark, folder).bronze).drop("ordinal", "data_type", "description")
 
 
 def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """How many silver rows break each quality rule."""
+    """How many silver rows break each quality rule.
+
+    These are the faults that cleaning lets through, so this is the gate to look at before gold is published.
+    """
     return rules.check_silver(open_layers(spark, folder).silver)
 
 
 def code_mapping_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What each raw code or spelling becomes."""
+    """What each raw code or spelling becomes.
+
+    Values that are ``unmapped`` and frequent are the ones to add to the code lists.
+    """
     return rules.code_mappings(open_layers(spark, folder).bronze)
 
 
 def key_suffix_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP ids that the default id width would confuse."""
+    """The ERP ids that the default id width would confuse.
+
+    There is a row per ERP table and suffix that several full ids share, with the customer who would wrongly get
+    their data.
+    """
     return keys.suffix_collisions(open_layers(spark, folder).bronze, SNAPSHOT_SETTINGS.id_width)
 
 
 def repeated_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The repeated keys that multiply dimension and fact rows."""
+    """The repeated keys that multiply dimension and fact rows.
+
+    ``extra_rows`` is the number of rows that a key adds to the join that uses it, which ranks the keys by the harm
+    they do.
+    """
     return keys.repeated_lookup_keys(open_layers(spark, folder).silver)
 
 
 def orphan_keys_by_cause(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer ids and product numbers behind orphan sales."""
+    """The customer ids and product numbers behind orphan sales.
+
+    The cause is ``null_key``, ``unknown``, or ``not_current`` for a retired product. Lines, money and the last
+    order date show which to chase first.
+    """
     return keys.orphan_keys(open_layers(spark, folder).silver)
 
 
 def customer_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers that one of the three masters lacks."""
+    """The customers that one of the three masters lacks.
+
+    Their rows are counted in the CRM, in both ERP tables and in sales, so that gaps which affect buyers can be
+    closed first.
+    """
     layers = open_layers(spark, folder)
     return keys.source_coverage(layers.bronze, layers.silver)
 
 
 def gender_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the CRM and the ERP agree on gender."""
+    """How often the CRM and the ERP agree on gender.
+
+    There is a row per combination of their values, with the gender that the dimension shows and the number of
+    customers.
+    """
     silver = open_layers(spark, folder).silver
     return masters.gender_conflicts(silver[CUSTOMERS], silver[DEMOGRAPHICS])
 
 
 def dropped_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw customer records that silver leaves out, and why."""
+    """The raw customer records that silver leaves out, and why.
+
+    The reason is ``null_id``, ``repeat``, ``tie`` or ``superseded``. With the silver rows, these add up to the raw
+    table.
+    """
     return masters.dropped_customer_rows(open_layers(spark, folder).bronze[CUSTOMERS])
 
 
 def product_history_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps, overlaps and unclosed versions in product histories."""
+    """The gaps, overlaps and unclosed versions in product histories.
+
+    Cleaning repairs only inverted end dates, so these remain. Each row is a version and its successor, across
+    categories.
+    """
     return masters.history_faults(open_layers(spark, folder).silver[PRODUCTS])
 
 
 def sales_repair_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many amounts and prices cleaning changes."""
+    """How many amounts and prices cleaning changes.
+
+    There is a row per combination of what was wrong with the amount and with the price, with the money before and
+    after.
+    """
     return sales.repairs(open_layers(spark, folder).bronze[SALES])
 
 
 def order_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders whose lines repeat or contradict each other."""
+    """The orders whose lines repeat or contradict each other.
+
+    The source has no line key, so this is the only place where doubled lines or an order with two buyers show up.
+    """
     return sales.inconsistent_orders(open_layers(spark, folder).bronze[SALES])
 
 
 def price_outliers(spark: SparkSession, folder: str, factor: float = 10) -> DataFrame:
-    """The lines priced far from the median of their product."""
+    """The lines priced far from the median of their product.
+
+    A price that is ``factor`` times too high or too low passes the amount repair, because quantity times price
+    still adds up.
+    """
     return sales.price_outliers(open_layers(spark, folder).silver[SALES], factor)
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly sales in bronze, silver and gold, and where they part."""
+    """Monthly sales in bronze, silver and gold, and where they part.
+
+    ``repair_delta`` is what cleaning changed and ``join_delta`` is what repeated dimension keys added. Together
+    they explain any gap between the source's totals and a dashboard's.
+    """
     return sales.reconcile_layers(open_layers(spark, folder))
 
 

@@ -15,12 +15,16 @@ WITH records AS (
         if(record IS NULL, NULL, json_extract_string(record, column_name) IS NULL)::INT AS is_null
     FROM targets JOIN declared_columns USING (table_name) LEFT JOIN records USING (feed)
     WHERE layer = 'bronze'
+), shares AS (
+    SELECT feed, column_name, nullif(count(is_null) FILTER (NOT is_new), 0) AS stored_rows,
+        nullif(count(is_null) FILTER (is_new), 0) AS delivered_rows,
+        sum(is_null) FILTER (NOT is_new) / stored_rows AS stored_null_share,
+        sum(is_null) FILTER (is_new) / delivered_rows AS delivered_null_share, sum(is_null) / count(*) AS pooled
+    FROM cells
+    GROUP BY feed, column_name
 )
-SELECT feed, column_name, avg(is_null) FILTER (NOT is_new) AS stored_null_share,
-    avg(is_null) FILTER (is_new) AS delivered_null_share,
-    (delivered_null_share - stored_null_share) / nullif(
-        sqrt(var_pop(is_null) * count(*) / nullif(count(*) FILTER (is_new) * count(*) FILTER (NOT is_new), 0)), 0
-    ) AS z_score,
+SELECT feed, column_name, stored_null_share, delivered_null_share,
+    (delivered_null_share - stored_null_share)
+        / nullif(sqrt(pooled * (1 - pooled) * (1 / stored_rows + 1 / delivered_rows)), 0) AS z_score,
     coalesce(abs(z_score) > 4, false) AS drifted
-FROM cells
-GROUP BY feed, column_name
+FROM shares

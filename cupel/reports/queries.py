@@ -15,32 +15,55 @@ FIRST_DAY, LAST_DAY = date(2021, 1, 1), date(2024, 12, 31)
 
 
 def sales_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline figures per year and overall."""
+    """Headline figures per year and overall.
+
+    Orders, customers and products are counted exactly, and afresh for ``all`` instead of being added up from the
+    years.
+    """
     return sales.key_metrics(open_layers(spark, folder).star)
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals for every combination of year, country, category and product line."""
+    """Totals for every combination of year, country, category and product line.
+
+    A dashboard can answer any filter on these four from this one table. ``rolled_up`` tells a column that was left
+    out from one that is null.
+    """
     return sales.cube(open_layers(spark, folder).star)
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly sales per country with running and comparative figures."""
+    """Monthly sales per country with running and comparative figures.
+
+    Each month has its year to date, the mean of three calendar months, and the growth on the same month a year
+    before.
+    """
     return sales.monthly_trend(open_layers(spark, folder).star)
 
 
 def category_sales_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each subcategory's share of its category and of all sales."""
+    """Each subcategory's share of its category and of all sales.
+
+    Orphan sales and products without a category share the row of nulls, so the shares add up to 1.
+    """
     return sales.category_shares(open_layers(spark, folder).star)
 
 
 def sales_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    """Category sales by gender, marital status and age."""
+    """Category sales by gender, marital status and age.
+
+    Age is that on the order date, by decade, so one customer may count in several. Sales to unknown customers are
+    left out.
+    """
     return sales.by_demographics(open_layers(spark, folder).star)
 
 
 def gross_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly margin per category, at the costs of the time."""
+    """Monthly margin per category, at the costs of the time.
+
+    Only lines whose amount, quantity and cost are all known enter the margin; ``costed_lines`` says how many those
+    are.
+    """
     silver = open_layers(spark, folder).silver
     return sales.gross_margin(sales_as_of(silver[SALES], silver[PRODUCTS]))
 
@@ -56,57 +79,96 @@ def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_market(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
-    """The best sellers of each category in each country."""
+    """The best sellers of each category in each country.
+
+    ``places`` products are ranked by sales amount in each market. Ranks are never shared.
+    """
     return products.top_by_market(open_layers(spark, folder).star, places)
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The lifetime sales of every current product."""
+    """The lifetime sales of every current product.
+
+    Unsold products appear with zeros, which makes this the list to prune the range by.
+    """
     return products.lifetime_sales(open_layers(spark, folder).star)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Products classed A, B or C by their cumulative share of sales."""
+    """Products classed A, B or C by their cumulative share of sales.
+
+    The best sellers that make the first 80% of sales are A, and those up to 95% are B. Retired and unknown products
+    count too.
+    """
     return products.abc_classes(open_layers(spark, folder).silver[SALES])
 
 
 def basket_pairs(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that are ordered together."""
+    """Pairs of products that are ordered together.
+
+    A pair needs ``min_orders`` shared orders. ``confidence`` is the share of the first product's orders that hold
+    the second, and a ``lift`` above 1 means more often than by chance.
+    """
     return products.ordered_together(open_layers(spark, folder).silver[SALES], min_orders)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, min_orders: int = 10) -> DataFrame:
-    """Bundles of any size that are often ordered together."""
+    """Bundles of any size that are often ordered together.
+
+    Every set of two or more products that ``min_orders`` orders contain in full is listed, with its exact number of
+    orders.
+    """
     return products.bundles(open_layers(spark, folder).silver[SALES], min_orders)
 
 
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Days from order to shipment per country and month."""
+    """Days from order to shipment per country and month.
+
+    The median and the 95th percentile are exact. Lines that are not shipped yet, or shipped before they were
+    ordered, are left out.
+    """
     return fulfilment.shipping_times(open_layers(spark, folder).star)
 
 
 def open_order_backlog(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """What was ordered but not yet shipped, day by day."""
+    """What was ordered but not yet shipped, day by day.
+
+    Every day from ``first`` to ``last`` has a row. A line without a shipping date stays open.
+    """
     return fulfilment.backlog(open_layers(spark, folder).silver[SALES], Period(first, last))
 
 
 def customer_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The lifetime purchases and rank of every customer."""
+    """The lifetime purchases and rank of every customer.
+
+    Customers who never bought appear with zeros. Equal amounts share a rank.
+    """
     return customers.lifetime_purchases(open_layers(spark, folder).star)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each month's first-time buyers come back."""
+    """How many of each month's first-time buyers come back.
+
+    There is a row per month of first purchase and number of months since, with the share of the cohort that bought
+    in it.
+    """
     return customers.cohort_retention(open_layers(spark, folder).silver[SALES])
 
 
 def rfm_scores(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Every buyer's scores for recency, frequency and money spent."""
+    """Every buyer's scores for recency, frequency and money spent.
+
+    Scores run from 1 to 5, where 5 is best, and count only orders before ``report_date``. Equal values get equal
+    scores.
+    """
     return customers.rfm_scores(open_layers(spark, folder).silver[SALES], report_date)
 
 
 def rolling_active_customers(
     spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Daily, 30-day and 365-day active buyers and first-time buyers."""
+    """Daily, 30-day and 365-day active buyers and first-time buyers.
+
+    Every day from ``first`` to ``last`` has a row, and all counts are exact.
+    """
     return customers.rolling_active(open_layers(spark, folder).silver[SALES], Period(first, last))

@@ -12,22 +12,35 @@ BUYER_SKETCHES = "gold.monthly_buyer_sketches"
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch per category and month, and estimate buyers per month, year and overall from those."""
+    """Store a sketch per category and month, and estimate buyers per month, year and overall from those.
+
+    Sketches can be merged, so a buyer of several months counts once in the year without the sales being read again.
+    The standard error is below 1%.
+    """
     warehouse = scratch_warehouse(spark)
     warehouse.full_refresh(BUYER_SKETCHES, estimates.monthly_buyer_sketches(open_layers(spark, folder).star))
     return estimates.distinct_buyers(warehouse.read(BUYER_SKETCHES))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and upper quantiles of order value per year."""
+    """The median and upper quantiles of order value per year.
+
+    Each is the value of a real order whose rank is off by at most one in ten thousand.
+    """
     return estimates.order_value_quantiles(open_layers(spark, folder).silver[SALES])
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """The customers and products that dominate the sales feed."""
+    """The customers and products that dominate the sales feed.
+
+    These are the keys that skew joins and averages. A key is listed if it holds at least ``share`` of all lines.
+    """
     return estimates.heavy_keys(open_layers(spark, folder).bronze[SALES], share)
 
 
 def approx_source_overlap(spark: SparkSession, folder: str, id_width: int = SNAPSHOT_SETTINGS.id_width) -> DataFrame:
-    """How many customer ids each pair of sources shares."""
+    """How many customer ids each pair of sources shares.
+
+    It takes one scan and no join, so it is a cheap check of the id format before two sources are integrated.
+    """
     return estimates.source_overlap(open_layers(spark, folder).bronze, id_width)

@@ -15,13 +15,20 @@ from cupel.warehouse import scratch_warehouse
 
 
 def load_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore the sales extracts as files, and read their good lines as typed rows."""
+    """Restore the sales extracts as files, and read their good lines as typed rows.
+
+    Nothing is cleaned and no file is refused. ``file_name`` tells where each row came from.
+    """
     source_folder = restore_extract_files(read_table(spark, folder, EXTRACT_LINES).where(F.col("feed") == SALES))
     return delimited.load_delimited(spark, feed_paths(spark, source_folder, SALES), BRONZE[SALES])
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the good lines of every feed, a report on each file, and the bad lines, which are returned."""
+    """Store the good lines of every feed, a report on each file, and the bad lines, which are returned.
+
+    Each bad line comes unchanged with its file, its number, the reason and the leftmost column at fault, which is
+    what the owner of an export needs to repair it.
+    """
     archive, warehouse = read_table(spark, folder, EXTRACT_LINES), scratch_warehouse(spark)
 
     def judge(feed: str) -> delimited.Extract:

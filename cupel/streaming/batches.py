@@ -72,7 +72,11 @@ def follow(
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).queryName(stream_id)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{warehouse.location}/_streams/{stream_id}").start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{warehouse.location}/_streams/{stream_id}").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if warehouse.note(subject)["last_batch"] < 0:
         # Nothing has arrived yet; an empty batch gives readers the stream's tables all the same.
         apply(literal_rows(warehouse.spark, [], stream.schema), -1)

@@ -38,7 +38,10 @@ def _replay(spark: SparkSession, folder: str, feed: str) -> Iterator[str]:
 
 
 def stream_files_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned lines of the sales extract files, each file loaded once."""
+    """The cleaned lines of the sales extract files, each file loaded once.
+
+    Files are judged as in a batch load: bad lines go to quarantine, and a refused file does not stop the stream.
+    """
     warehouse = scratch_warehouse(spark)
     for inbox in replay_extract_files(read_table(spark, folder, EXTRACT_LINES).where(F.col("feed") == SALES), WAVES):
         streaming.follow_sales_files(warehouse, inbox)
@@ -46,7 +49,11 @@ def stream_files_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest cleaned record of each customer in the update feed."""
+    """The latest cleaned record of each customer in the update feed.
+
+    The table starts empty and is current after every batch. An older record that arrives late never overwrites a
+    newer one.
+    """
     warehouse = scratch_warehouse(spark)
     for inbox in _replay(spark, folder, CUSTOMER_UPDATES):
         streaming.follow_customers(warehouse, inbox)
@@ -54,7 +61,10 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct line of the sales feed, once."""
+    """Each distinct line of the sales feed, once.
+
+    A copy is dropped however much later it is sent. A corrected line differs in some column, so it is passed on.
+    """
     warehouse = scratch_warehouse(spark)
     for inbox in _replay(spark, folder, SALES_UPDATES):
         streaming.follow_distinct_lines(warehouse, inbox)
@@ -62,7 +72,11 @@ def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the sales feed as a fact row, against the dimensions of the first load."""
+    """Every line of the sales feed as a fact row, against the dimensions of the first load.
+
+    Nothing is replaced, so corrections count as further rows. Orphans are flagged, and also listed apart with their
+    natural keys.
+    """
     warehouse, star = scratch_warehouse(spark), open_layers(spark, folder).star
     for inbox in _replay(spark, folder, SALES_UPDATES):
         streaming.follow_fact_sales(warehouse, inbox, star)
@@ -70,7 +84,10 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals of the sales feed, in which only each order's latest delivery counts."""
+    """Daily totals of the sales feed, in which only each order's latest delivery counts.
+
+    When a correction arrives, what the order added before is taken back, however old its order date is.
+    """
     warehouse = scratch_warehouse(spark)
     for inbox in _replay(spark, folder, SALES_UPDATES):
         streaming.follow_daily_sales(warehouse, inbox)
@@ -78,7 +95,10 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly volume and faults of the three update feeds."""
+    """Hourly volume and faults of the three update feeds.
+
+    A drop in rows, or a rise in rows that lack a key or are stale, points to trouble in the CRM's export.
+    """
     warehouse = scratch_warehouse(spark)
     for inboxes in zip(*(_replay(spark, folder, feed) for feed in UPDATES), strict=True):
         streaming.follow_feed_health(warehouse, dict(zip(UPDATES, inboxes, strict=True)))
@@ -86,7 +106,11 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_pending_sales(spark: SparkSession, folder: str, patience_hours: int = 24) -> DataFrame:
-    """The final verdict on each arriving sale whose buyer the first load does not know."""
+    """The final verdict on each arriving sale whose buyer the first load does not know.
+
+    A sale is ``known`` if the buyer's record came first, ``waited`` if it came within ``patience_hours``, and
+    otherwise an ``orphan``.
+    """
     warehouse, known = scratch_warehouse(spark), read_table(spark, folder, CUSTOMERS)
     for inboxes in zip(_replay(spark, folder, SALES_UPDATES), _replay(spark, folder, CUSTOMER_UPDATES), strict=True):
         streaming.follow_pending_sales(warehouse, *inboxes, known, timedelta(hours=patience_hours))

@@ -85,7 +85,7 @@ def load_summary(warehouse: Warehouse, run_id: str) -> DataFrame:
         F.sum("rows_in").alias("rows_in"),
         F.sum("rows_out").alias("rows_out"),
         F.sum(F.col("rows_in") - F.col("rows_out")).alias("rows_dropped"),
-        F.timestamp_diff("SECOND", F.min("started_at"), F.max("finished_at")).alias("seconds"),
+        (F.max("finished_at") - F.min("started_at")).cast("bigint").alias("seconds"),
     )
     return summary.fillna(ALL, ["layer", "table_name"])
 

@@ -15,7 +15,10 @@ INCOMING_PRODUCTS = declare(
 
 
 def conformed_product_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit product updates to a declared table and quarantine those with over-wide text. Returns both kinds."""
+    """Fit product updates to a declared table and quarantine those with over-wide text. Returns both kinds.
+
+    ``too_wide`` names the first column that does not fit, and is null for a row that does. No text is cut.
+    """
     warehouse, table = scratch_warehouse(spark), "bronze.incoming_products"
     load_declared(warehouse, table, read_table(spark, folder, PRODUCT_UPDATES), INCOMING_PRODUCTS)
     return warehouse.read(table).unionByName(warehouse.read(quarantine_of(table)), allowMissingColumns=True)

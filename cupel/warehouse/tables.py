@@ -94,8 +94,9 @@ class Warehouse:
         return table in self._manifest.views
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table or view."""
-        return self.spark.table(self.name(table))
+        """The current rows of a table or view. This waits while another thread is publishing."""
+        with self._lock:
+            return self.spark.table(self.name(table))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of a write, published or not."""

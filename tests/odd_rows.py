@@ -148,7 +148,7 @@ SALES_UPDATES = [
 
 EXTRACT_FILES = {
     (schemas.CUSTOMERS, "people 100%+1.csv"): [
-        "﻿id,key,first,last,marital,gender,created\r",
+        "\ufeffid,key,first,last,marital,gender,created\r",
         '1,K1, Ana ,"Berg",S,,2020-01-01\r',
         f" +002 ,K2,{WIDEST},,M,F,0001-01-01\r",
         f"3,K3,{TOO_WIDE},,M,F,not a date\r",
@@ -166,7 +166,7 @@ EXTRACT_FILES = {
     (schemas.SALES, "header_fits.csv"): [
         "H1,P1,1,20240101,0,0,1,1,1",
         *["O1,p1 ,1,20240101,0,,20, 2 ,010"] * 2,
-        "﻿O2,P9,2,20230230,0,0,-2147483648,-0,+8",
+        "\ufeffO2,P9,2,20230230,0,0,-2147483648,-0,+8",
         ",,,,,,,,",
         *(f"O3,P1,1,0,0,0,{number},1,1" for number in ("2147483648", "1.0", "1e3", " ", "\t1", "+", "１", "1 1")),
     ],

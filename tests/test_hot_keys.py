@@ -115,7 +115,7 @@ def test_equal_values_share_their_rank_and_their_score(rows):
     assert_rows(scores, [(*row, *(1 + 5 * worse[row[2]] // len(ROWS) for worse in (lower, higher))) for row in ROWS])
 
 
-def test_rows_are_repeated_across_portions(spark):
-    copies = repeat_rows(frame(spark, [("a", 0), ("b", 1), ("c", 250_001)], "name string, times bigint"), "times")
+def test_rows_are_repeated_across_portions(either):
+    copies = repeat_rows(frame(either, [("a", 0), ("b", 1), ("c", 250_001)], "name string, times bigint"), "times")
     summary = copies.groupBy("name").agg(F.count("*"), F.count_distinct("times"), F.max("times"))
     assert_rows(summary, [("b", 1, 1, 1), ("c", 250_001, 250_001, 250_001)])

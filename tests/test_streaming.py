@@ -1,5 +1,7 @@
 """Streams end with the same rows however their input is ordered, divided or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -35,7 +37,9 @@ class Inbox:
 
     def land(self, feed: str, rows: list) -> None:
         self._landed += 1
-        write_parquet(f"{self.folders[feed]}/{self._landed}.parquet", rows, UPDATES[feed])
+        draft = Path(self.folders[feed]) / "_draft"
+        write_parquet(draft, rows, UPDATES[feed])
+        draft.rename(draft.with_name(f"{self._landed}.parquet"))
 
     def land_every_other_row(self, first: int) -> None:
         """Half of the awkward updates. This separates copies, splits deliveries and mixes early with late."""
@@ -120,6 +124,26 @@ def test_a_sale_waits_for_its_buyer_and_a_record_read_late_revises_the_verdict(s
     assert status_after(CUSTOMER_UPDATES, (5, *[None] * 6, datetime(2025, 1, 2))) == "waited"
 
 
+def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, warehouse, inbox):
+    def wait_for_lines(expected: int) -> None:
+        deadline = time.monotonic() + 300
+        while not (warehouse.has(DAILY_SALES) and warehouse.read(DAILY_SALES).first().line_count == expected):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.follow_daily_sales, warehouse, inbox.sales, streaming.Pace("1 second"))
+        try:
+            for lines in (1, 2):
+                inbox.land(SALES_UPDATES, [(f"O{lines}", *[None] * 8, datetime(2025, 1, 1))])
+                wait_for_lines(lines)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result()
+
+
 def test_each_extract_file_is_loaded_once(warehouse, tmp_path):
     def land(order: str, bad_lines: int) -> None:
         # The bad lines are made up for the test.
