@@ -66,7 +66,7 @@ def _market_days(star: Star, period: Period) -> DataFrame:
     """Lines and money of every market on every day from its first sale in the period to the period's end."""
     day = F.col("order_date")
     sums = [total(name).alias(name) for name in ("line_count", "sales_amount")]
-    lines = star.sales_with("country", "category").where(day.between(*period)).withColumn("line_count", F.lit(1))
+    lines = star.ordered_between(*period).sales_with("country", "category").withColumn("line_count", F.lit(1))
     cells = store(lines.groupBy(day, "country", "category").agg(*sums))
     scope = F.lit(_SCOPES)[(F.grouping("country") * 2 + F.grouping("category")).cast("int")]
     sold = cells.cube(day, "country", "category").agg(scope.alias("scope"), *sums).where(day.isNotNull())

@@ -55,7 +55,7 @@ def _comparable_keys(df: DataFrame, lookup: Lookup) -> tuple[Column, Column]:
 
 
 def _check_unique(entries: DataFrame, name: str) -> None:
-    repeated = entries.groupBy(_KEY).count().where(F.col("count") > 1).first()
+    repeated = entries.groupBy(_KEY).count().where(F.col(_KEY).isNotNull() & (F.col("count") > 1)).first()
     if repeated:
         raise RepeatedKeyError(f"{name} {repeated[_KEY]!r} occurs {repeated['count']} times")
 
@@ -71,13 +71,13 @@ def lookup_attributes(df: DataFrame, *lookups: Lookup, evenly_keyed: bool = Fals
     multiplied: dict[str, list] = {}
     for lookup in lookups:
         pointer, key = _comparable_keys(df, lookup)
-        pointers = df.select(pointer.alias(_KEY))
-        entries = lookup.table.select(key.alias(_KEY), *lookup.columns).where(F.col(_KEY).isNotNull())
+        entries = lookup.table.select(key.alias(_KEY), *lookup.columns)
         if lookup.require_unique:
             _check_unique(entries, lookup.key)
         left_hot, right_hot = [], []
         if not fits_broadcast(entries):
-            left_hot, right_hot = [] if evenly_keyed else hot_keys(pointers, _KEY), hot_keys(entries, _KEY)
+            left_hot = [] if evenly_keyed else hot_keys(df, pointer)
+            right_hot = [value for value in hot_keys(entries, _KEY) if value is not None]
         inherited = multiplied.setdefault(lookup.via, [])
         keyed = result.withColumn(_KEY, pointer)
         result = skewed_join(keyed, entries, _KEY, "left", left_hot=left_hot + inherited, right_hot=right_hot)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.session import shuffle_partitions
-from cupel.sizes import fits_broadcast, reads_little, source_bytes
+from cupel.sizes import fits_broadcast, fits_hash_join, reads_little, source_bytes
 
 _MAX_HOT_KEYS = 1_000
 _SAMPLE_BYTES = 2 * 1024 * 1024
@@ -66,6 +66,9 @@ def skewed_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return _join(left, right, keys, how, condition)
+    if fits_hash_join(right):
+        # This spares the left side the sort of a merge join, which is about half the cost of the join.
+        right = right.hint("shuffle_hash")
     if left_hot is None:
         left_hot = hot_keys(left, keys[0])
     right_hot = [value for value in right_hot if value is not None and value not in left_hot]
@@ -87,12 +90,11 @@ def skewed_join(
 def _salted(df: DataFrame, key: Column, dealt: Sequence, copied: Sequence) -> DataFrame:
     ways = shuffle_partitions(df.sparkSession)
     # The input partition separates exact copies of a row, and unlike a random number survives a retry.
-    salts = (
-        F.when(is_among(key, dealt), F.array(F.col(_SALT)))
-        .when(is_among(key, copied), F.sequence(F.lit(0), F.lit(ways - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return df.withColumn(_SALT, F.spark_partition_id() % ways).withColumn(_SALT, F.explode(salts))
+    salted = df.withColumn(_SALT, F.when(is_among(key, dealt), F.spark_partition_id() % ways).otherwise(0))
+    if not copied:
+        return salted
+    salts = F.when(is_among(key, copied), F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(_SALT))
+    return salted.withColumn(_SALT, F.explode(salts))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -7,6 +7,7 @@ Only CRM customers are deduplicated: a key repeated in any other table multiplie
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -113,6 +114,9 @@ DIMENSIONS = (PRODUCT, CUSTOMER)
 FACT = "fact_sales"
 GOLD_TABLES = (CUSTOMER.table, PRODUCT.table, FACT)
 
+# The partition column of a stored fact.
+ORDER_YEAR = "order_year"
+
 
 def customer_members(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension without its key: CRM customers with what the ERP knows of them."""
@@ -138,6 +142,10 @@ class Star(ABC):
     def sales_with(self, *columns: str) -> DataFrame:
         """One row per fact row: its ``LINE_COLUMNS`` and these dimension columns, which are null for orphans."""
 
+    @abstractmethod
+    def ordered_between(self, first: date, last: date) -> "Star":
+        """This star with only the sales of some days. Unlike a filter after the joins, it always reaches the scan."""
+
     @property
     def dim_customer(self) -> DataFrame:
         """CRM customers with their ERP attributes."""
@@ -194,6 +202,10 @@ class DerivedStar(Star):
         totals = store_if_large(lines.groupBy(pointer.alias("member")).agg(*measures))
         return lookup_attributes(members, Lookup(totals, "member", dimension.natural_key, totals.columns[1:]))
 
+    def ordered_between(self, first: date, last: date) -> Star:
+        sales = self._silver[SALES].where(F.col("sls_order_dt").between(first, last))
+        return DerivedStar({**self._silver, SALES: sales})
+
     def _members(self, dimension: Dimension) -> DataFrame:
         if dimension == PRODUCT:
             return product_members(self._silver[PRODUCTS], self._silver[CATEGORIES])
@@ -248,3 +260,9 @@ class PublishedStar(Star):
         if FACT in self._views and not all(fits_broadcast(lookup.table) for lookup in lookups):
             fact = store(fact)
         return lookup_attributes(fact, *lookups).select(*LINE_COLUMNS, *columns)
+
+    def ordered_between(self, first: date, last: date) -> Star:
+        fact = self._tables[FACT].where(F.col("order_date").between(first, last))
+        if ORDER_YEAR in fact.columns:
+            fact = fact.where(F.col(ORDER_YEAR).between(first.year, last.year))
+        return PublishedStar(self._tables | {FACT: fact}, {FACT}.intersection(self._views))

@@ -5,6 +5,8 @@ The yardstick is ``spark.sql.autoBroadcastJoinThreshold``: the amount of data th
 
 from pyspark.sql import DataFrame
 
+from cupel.session import shuffle_partitions
+
 
 def _threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -21,6 +23,15 @@ def reads_little(df: DataFrame) -> bool:
     return source_bytes(df) <= _threshold(df)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark will broadcast these rows of its own accord when they are looked up in a join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _threshold(df)
+    return _estimated_bytes(df) <= _threshold(df)
+
+
+def fits_hash_join(df: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold its share of these rows in memory, if their keys are spread evenly."""
+    return _estimated_bytes(df) <= _threshold(df) * shuffle_partitions(df.sparkSession)

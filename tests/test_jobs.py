@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from cupel import jobs
 from cupel.jobs.bronze import REJECTED_LINES
 from cupel.jobs.full_load import ORPHAN_SALES
-from cupel.layers import open_layers
+from cupel.layers import open_layers, stored_layers
 from cupel.plans.star import GOLD_TABLES
 from cupel.schemas import BRONZE, CUSTOMERS, FEEDS, SALES
 from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.warehouse import Warehouse
 from cupel.warehouse.audit import audit_log
 from tests.exports import EXPORTED_FACT, write_exports
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 SETTINGS = replace(SNAPSHOT_SETTINGS, id_width=5)
 STORED = [f"{layer}.{feed}" for layer in ("bronze", "silver") for feed in FEEDS]
@@ -67,7 +67,8 @@ def test_a_failed_rebuild_keeps_the_whole_old_star_and_a_reset_discards_it(spark
     jobs.load_silver(warehouse, SNAPSHOT_SETTINGS)
     jobs.materialize_gold(warehouse)
     built = [warehouse.version(f"gold.{table}") for table in GOLD_TABLES]
-    assert "2024" in warehouse.version("gold.fact_sales").partitions
+    one_year = stored_layers(warehouse).star.ordered_between(date(2024, 1, 1), date(2024, 12, 31))
+    assert "PartitionFilters: [isnotnull(order_year" in physical_plan(one_year.fact_sales)
 
     with warehouse.failing_on("gold.fact_sales"):
         jobs.materialize_gold(warehouse)

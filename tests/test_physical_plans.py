@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.layers import open_layers
+from cupel.operators.skew import skewed_join
 from cupel.registry import all_queries
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from tests.support import configured, physical_plan
@@ -40,6 +41,17 @@ def test_global_keys_and_ranks_use_neither_a_single_task_nor_a_forced_broadcast(
     assert "SinglePartition" not in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    ("threshold", "join"), [("16k", "BroadcastHashJoin"), ("2k", "ShuffledHashJoin"), ("100", "SortMergeJoin")]
+)
+def test_the_size_of_a_lookup_chooses_the_join(spark, threshold, join):
+    lines = spark.range(30_000).select(F.greatest(F.col("id") - 10_000, F.lit(0)).alias("id"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = skewed_join(lines, spark.range(1000), "id")
+        assert join in physical_plan(joined)
+        assert joined.count() == 11_000
+
+
 @pytest.mark.parametrize("name", ["silver_sales", "fact_sales", "shipping_performance", "open_order_backlog"])
 def test_the_stages_that_scan_sales_can_be_compiled(spark, snapshots, capsys, name):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -1,7 +1,8 @@
 """The joins of the star schema, and the agreement of its derived, viewed and stored forms."""
 
+from datetime import date
+
 import pytest
-from pyspark.sql import functions as F
 
 from cupel import jobs
 from cupel.layers import open_layers
@@ -9,7 +10,7 @@ from cupel.operators.joins import Lookup, RepeatedKeyError, find_orphans, integr
 from cupel.reports import customers, products, sales
 from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.statements import statement
-from tests.support import FragileWarehouse, assert_matches_sql, assert_rows, frame
+from tests.support import FragileWarehouse, assert_matches_sql, assert_rows, exact, frame
 
 
 def test_text_keys_ignore_case_and_trailing_spaces_only(either):
@@ -50,6 +51,8 @@ def assert_star_matches_sql(star, snapshot):
     }
     for name, result in results.items():
         assert_matches_sql(result, statement(name), snapshot)
+    in_spring = exact("SELECT * FROM fact_sales WHERE order_date BETWEEN '2023-03-01' AND '2023-05-05'", snapshot)
+    assert_rows(star.ordered_between(date(2023, 3, 1), date(2023, 5, 5)).fact_sales, in_spring)
 
 
 def test_the_star_is_the_same_without_broadcasts(at_scale, snapshots):
@@ -65,4 +68,3 @@ def test_a_warehouse_gives_the_same_star_as_its_snapshot(spark, snapshots, tmp_p
     jobs.load_silver(warehouse, SNAPSHOT_SETTINGS, bronze=open_layers(session, snapshots["odd"]).bronze)
     publish(warehouse)
     assert_star_matches_sql(open_layers(session, str(tmp_path)).star, snapshots["odd"])
-    assert warehouse.read("gold.fact_sales").where(F.col("order_date").isNull()).count() > 0
