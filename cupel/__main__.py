@@ -1,7 +1,6 @@
 """Lets the command line be started as ``python -m cupel`` or with ``spark-submit``."""
 
-import sys
-
 from cupel.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    main()

@@ -3,7 +3,7 @@
 Sales are stored by order month, and a merge writes only the months that gain or lose lines.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -26,26 +26,39 @@ _ORDER = "sls_ord_num"
 
 
 class OrderChanges(NamedTuple):
-    """What a merge does: the order numbers it replaces, the stored lines it removes and the lines it adds."""
+    """What a merge does.
+
+    Attributes:
+        orders: The order numbers that it replaces or adds.
+        months: The order months that gain or lose lines, with None for undated lines.
+        removed: The stored lines that it takes out.
+        added: The cleaned lines that it puts in.
+    """
 
     orders: DataFrame
+    months: list[date | None]
     removed: DataFrame
     added: DataFrame
 
 
 def order_changes(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> OrderChanges:
-    """Let each order's latest delivery replace its stored lines, unless those came with the same or a later one."""
+    """Let each order's latest delivery replace its stored lines, unless those came with the same or a later one.
+
+    An order may lie in any month, so all months are searched, but only for order numbers and times of arrival.
+    """
     latest = store_if_large(accepted.groupBy(_ORDER).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT)))
-    challenged = store(skewed_join(stored, latest, _ORDER, "left_semi"))
+    places = stored.select(_ORDER, ORDER_MONTH, RECEIVED_AT)
+    challenged = store(skewed_join(places, latest, _ORDER, "left_semi").distinct())
     standing = challenged.groupBy(_ORDER).agg(F.max(RECEIVED_AT).alias("stored_at"))
     is_newer = F.col("stored_at").isNull() | (F.col(RECEIVED_AT) > F.col("stored_at"))
     winning = store(latest.join(standing, _ORDER, "left").where(is_newer).select(_ORDER, RECEIVED_AT))
+
     delivered = skewed_join(accepted, winning, [_ORDER, RECEIVED_AT], "left_semi")
-    return OrderChanges(
-        orders=winning.select(_ORDER),
-        removed=skewed_join(challenged, winning, _ORDER, "left_semi"),
-        added=with_order_month(stamp_load_time(clean_sales_lines(delivered), load_time)),
-    )
+    added = with_order_month(stamp_load_time(clean_sales_lines(delivered), load_time))
+    touched = challenged.join(winning, _ORDER, "left_semi").select(ORDER_MONTH).union(added.select(ORDER_MONTH))
+    months = [row[ORDER_MONTH] for row in touched.distinct().collect()]
+    removed = skewed_join(stored.where(is_among(F.col(ORDER_MONTH), months)), winning, _ORDER, "left_semi")
+    return OrderChanges(winning.select(_ORDER), months, removed, added)
 
 
 def restatements(stored: DataFrame, updates: DataFrame, load_time: datetime) -> DataFrame:
@@ -76,20 +89,18 @@ def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, loa
     stored = _mergeable(warehouse.read(SILVER_SALES))
     with scratch_scope():
         changes = order_changes(stored, screened.accepted, load_time)
-        touched = changes.removed.select(ORDER_MONTH).union(changes.added.select(ORDER_MONTH)).distinct()
-        months = [row[ORDER_MONTH] for row in touched.collect()]
 
         def merged(lines: DataFrame) -> DataFrame:
             kept = skewed_join(lines, changes.orders, _ORDER, "left_anti")
             return kept.unionByName(changes.added).hint("rebalance", ORDER_MONTH)
 
         if warehouse.version(SILVER_SALES).partition_by == ORDER_MONTH:
-            rewritten = merged(stored.where(is_among(F.col(ORDER_MONTH), months)))
-            writes = [partial(warehouse.stage_partitions, SILVER_SALES, rewritten, ORDER_MONTH, months)]
+            rewritten = merged(stored.where(is_among(F.col(ORDER_MONTH), changes.months)))
+            writes = [partial(warehouse.stage_partitions, SILVER_SALES, rewritten, ORDER_MONTH, changes.months)]
         else:
             writes = [partial(warehouse.stage, SILVER_SALES, merged(stored), ORDER_MONTH)]
         if warehouse.has(MONTHLY_TOTALS):
-            writes.append(partial(_stage_totals, warehouse, stored, changes, months))
+            writes.append(partial(_stage_totals, warehouse, stored, changes))
         sales, *others = screened.stage_with(warehouse, batch, *writes)
     warehouse.publish(sales, *others, notes={MONTHLY_TOTALS: {"sums_up": sales.version.folder}})
 
@@ -102,13 +113,14 @@ def build_monthly_totals(warehouse: Warehouse) -> Staged:
     return totals
 
 
-def _stage_totals(warehouse: Warehouse, stored: DataFrame, changes: OrderChanges, months: list) -> Staged:
+def _stage_totals(warehouse: Warehouse, stored: DataFrame, changes: OrderChanges) -> Staged:
     difference = _entries(changes.added, sign=1).union(_entries(changes.removed, sign=-1))
     if warehouse.note(MONTHLY_TOTALS)["sums_up"] != warehouse.version(SILVER_SALES).folder:
         # A full load has replaced the sales since the totals were made.
         return warehouse.stage(MONTHLY_TOTALS, _summed(difference.union(_entries(stored, sign=1))), ORDER_MONTH)
-    affected = warehouse.read(MONTHLY_TOTALS).where(is_among(F.col(ORDER_MONTH), months))
-    return warehouse.stage_partitions(MONTHLY_TOTALS, _summed(difference.unionByName(affected)), ORDER_MONTH, months)
+    affected = warehouse.read(MONTHLY_TOTALS).where(is_among(F.col(ORDER_MONTH), changes.months))
+    adjusted = _summed(difference.unionByName(affected))
+    return warehouse.stage_partitions(MONTHLY_TOTALS, adjusted, ORDER_MONTH, changes.months)
 
 
 def _entries(lines: DataFrame, sign: int) -> DataFrame:

@@ -37,6 +37,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like this one but for its number of shuffle partitions. The given session is left as it is."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from cupel.functions import parse_int_date
 from cupel.incremental.screening import UPDATE_KEYS
 from cupel.schemas import CUSTOMER_UPDATES, PRODUCT_UPDATES, RECEIVED_AT, SALES_UPDATES
+from cupel.session import with_shuffle_partitions
 from cupel.streaming.batches import CATCH_UP, Pace, follow, read_updates
 from cupel.warehouse import Warehouse
 
 FEED_HEALTH = "control.feed_health"
 
+# Every batch commits every partition of its state, and this state is tiny on any cluster.
+_STATE_PARTITIONS = 4
+
 
 def follow_feed_health(
     warehouse: Warehouse, inboxes: Mapping[str, str], pace: Pace = CATCH_UP, fresh_days: int = 1
@@ -26,6 +30,7 @@ def follow_feed_health(
     Args:
         inboxes: The folder of each update feed to watch.
     """
+    spark = with_shuffle_partitions(warehouse.spark, _STATE_PARTITIONS)
     own_dates = {
         CUSTOMER_UPDATES: F.col("cst_create_date"),
         PRODUCT_UPDATES: F.to_date("prd_start_dt"),
@@ -33,7 +38,7 @@ def follow_feed_health(
     }
 
     def signals(feed: str) -> DataFrame:
-        return read_updates(warehouse.spark, inboxes[feed], feed, pace).select(
+        return read_updates(spark, inboxes[feed], feed, pace).select(
             F.lit(feed).alias("feed"),
             RECEIVED_AT,
             F.col(UPDATE_KEYS[feed]).isNull().alias("lacks_key"),

@@ -22,6 +22,7 @@ from cupel.schemas import (
     SALES_UPDATES,
     UPDATES,
 )
+from cupel.sizes import source_bytes
 from cupel.sources.landing import replay_extract_files, replay_updates
 from cupel.sources.snapshot import read_table
 from cupel.streaming.customers import HELD_SALES, SALE_DAY
@@ -32,6 +33,9 @@ from cupel.warehouse.tables import BATCH
 
 WAVES = 3
 
+# A replay knows how much will arrive, and so how large its state will get.
+_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
+
 
 def _replay(spark: SparkSession, folder: str, feed: str) -> Iterator[str]:
     return replay_updates(read_table(spark, folder, feed), WAVES)
@@ -65,9 +69,10 @@ def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     A copy is dropped however much later it is sent. A corrected line differs in some column, so it is passed on.
     """
-    warehouse = scratch_warehouse(spark)
-    for inbox in _replay(spark, folder, SALES_UPDATES):
-        streaming.follow_distinct_lines(warehouse, inbox)
+    warehouse, updates = scratch_warehouse(spark), read_table(spark, folder, SALES_UPDATES)
+    partitions = max(spark.sparkContext.defaultParallelism, source_bytes(updates) // _BYTES_PER_STATE_PARTITION)
+    for inbox in replay_updates(updates, WAVES):
+        streaming.follow_distinct_lines(warehouse, inbox, state_partitions=partitions)
     return warehouse.read(DISTINCT_LINES).drop(BATCH)
 
 

@@ -13,7 +13,7 @@ from cupel.plans.silver import clean_sales_lines
 from cupel.plans.star import DIMENSIONS, FACT_COLUMNS, SALES_NAMES, Star
 from cupel.schemas import BRONZE, RECEIVED_AT, SALES, SALES_COLUMNS, SALES_UPDATES
 from cupel.scratch import store
-from cupel.session import concurrently
+from cupel.session import concurrently, with_shuffle_partitions
 from cupel.settings import MAX_BAD_LINES
 from cupel.sources.delimited import Extract, read_lines, with_positions
 from cupel.streaming.batches import CATCH_UP, Pace, follow, read_updates, stored_rows
@@ -48,13 +48,20 @@ def follow_sales_files(
     follow(warehouse, "sales_files", read_lines(pace.reader(warehouse.spark), inbox), write, pace)
 
 
-def follow_distinct_lines(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> None:
+def follow_distinct_lines(
+    warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP, state_partitions: int | None = None
+) -> None:
     """Append each distinct raw sales line the first time it arrives, and never again.
 
     ``dropDuplicates`` would send every copy of a line to one task. An aggregation folds copies before the
     shuffle; a line is new if the batches that have seen it all have the same timestamp, which is this batch's.
+
+    Args:
+        state_partitions: The number of parts in which the lines seen so far are kept, by default the session's
+            shuffle partitions. Every batch commits all of them, and Spark fixes their number at the first start.
     """
-    lines = read_updates(warehouse.spark, inbox, SALES_UPDATES, pace).withColumn("batch_time", F.current_timestamp())
+    spark = with_shuffle_partitions(warehouse.spark, state_partitions) if state_partitions else warehouse.spark
+    lines = read_updates(spark, inbox, SALES_UPDATES, pace).withColumn("batch_time", F.current_timestamp())
     seen = lines.groupBy(*SALES_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def write(touched: DataFrame, batch: str) -> list[Staged]:

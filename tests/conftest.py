@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel.session import build_session
-from tests.odd_rows import ODD_TABLES
+from tests.odd_rows import ODD_TABLES, recombined
 from tests.support import FragileWarehouse, data_folder, write_snapshot
 
 
@@ -40,6 +40,7 @@ def snapshots(tmp_path_factory) -> dict[str, str]:
     return {
         "sample": data_folder("sf0.001"),
         "odd": write_snapshot(tmp_path_factory.mktemp("odd"), ODD_TABLES),
+        "random": write_snapshot(tmp_path_factory.mktemp("random"), recombined(seed=1)),
         "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
     }
 

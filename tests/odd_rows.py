@@ -1,5 +1,6 @@
 """A small snapshot of awkward rows. The people, the products and the corrupted lines are made up for the tests."""
 
+import random
 from datetime import date, datetime
 
 from cupel import schemas
@@ -195,3 +196,21 @@ ODD_TABLES = {
     schemas.SALES_UPDATES: SALES_UPDATES,
     schemas.EXTRACT_LINES: EXTRACT_LINES[::-1],
 }
+
+
+def recombined(seed: int) -> dict[str, list[tuple]]:
+    """Three times as many rows, whose values are drawn from the awkward ones column by column.
+
+    With so few values to choose from, ties, repeated keys and nulls meet in ways that nobody would think of.
+    """
+    chance = random.Random(seed)
+    tables = {
+        name: [tuple(chance.choice(column) for column in zip(*rows, strict=True)) for _ in range(3 * len(rows))]
+        for name, rows in ODD_TABLES.items()
+    }
+    tables[schemas.EXTRACT_LINES] = [
+        (feed, file_name, line_no, text)
+        for (feed, file_name), lines in EXTRACT_FILES.items()
+        for line_no, text in enumerate(chance.choices(lines, k=chance.randint(1, 20)), start=1)
+    ]
+    return tables
