@@ -71,25 +71,24 @@ def surrogate_key_sql(query: str, order_by: Sequence[str], name: str, ranges: in
     query is read once, so it does not matter that Spark picks other range bounds on every reading.
 
     Args:
-        ranges: The most ranges to number in parallel.
+        ranges: The most ranges to number in parallel. If a session makes more, the surplus ones share a task.
     """
-    order = ", ".join(order_by)
-    last = ranges - 1
+    order, last = ", ".join(order_by), ranges - 1
+    # The lower 33 bits of this id count the rows of a partition.
+    rows_before = f"monotonically_increasing_id() % {2**33}"
     return f"""
-        SELECT * EXCEPT (origin, range_no, place, is_last, target) FROM (
-            SELECT place + sum(if(target > range_no, place, 0)) OVER (PARTITION BY target) AS {name}, *
-            FROM (
-                SELECT *, row_number() OVER in_range AS place, lead(false, 1, true) OVER in_range AS is_last
-                FROM (
-                    SELECT *, least(spark_partition_id(), {last}) AS range_no
-                    FROM (
-                        SELECT /*+ REPARTITION_BY_RANGE({order}, origin) */ *, spark_partition_id() AS origin
-                        FROM ({query})
-                    )
-                )
-                WINDOW in_range AS (PARTITION BY range_no ORDER BY {order})
-            )
-            LATERAL VIEW explode(sequence(range_no, if(is_last, {last}, range_no))) AS target
+        WITH ranged AS (
+            SELECT /*+ REPARTITION_BY_RANGE({order}, origin) */ *, spark_partition_id() AS origin FROM ({query})
+        ), placed AS (
+            SELECT *, spark_partition_id() AS range_no, {rows_before} + 1 AS place
+            FROM (SELECT * FROM ranged SORT BY {order})
+        ), marked AS (
+            SELECT *, {rows_before} = 0 AS is_last, least(range_no, {last}) AS home
+            FROM (SELECT * FROM placed SORT BY place DESC)
+        ), numbered AS (
+            SELECT place + coalesce(sum(if(is_last, place, 0)) OVER earlier, 0) AS {name}, *
+            FROM marked LATERAL VIEW explode(sequence(home, if(is_last, {last}, home))) AS target
+            WINDOW earlier AS (PARTITION BY target ORDER BY range_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         )
-        WHERE target = range_no
+        SELECT * EXCEPT (origin, range_no, place, is_last, home, target) FROM numbered WHERE target = home
     """

@@ -1,13 +1,16 @@
 """The command line, from extract files to a report."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from cupel.cli import main
+from cupel.cli import STREAMS, main
 from cupel.registry import PACKAGES, all_queries, queries_of
-from cupel.schemas import SALES_UPDATES, UPDATES
-from cupel.streaming.sales import STREAMED_FACT
+from cupel.schemas import SALES, SALES_UPDATES, UPDATES
+from cupel.streaming.customers import HELD_SALES
+from cupel.streaming.health import FEED_HEALTH
+from cupel.streaming.sales import DAILY_SALES, DISTINCT_LINES, SALES_FROM_FILES, STREAMED_FACT
 from cupel.warehouse import Warehouse
 from tests.exports import write_exports
 from tests.support import assert_rows, write_parquet
@@ -17,6 +20,7 @@ def test_load_update_stream_and_report(spark, tmp_path, capsys):
     home, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
     main(["load", home, write_exports(tmp_path / "source"), "--prefix", "cli_", "--sales-by-month"])
     assert "1 fact rows miss a dimension" in capsys.readouterr().out
+    main(["resume", home])
 
     correction = [("O3", "P1", 12, 20240301, 0, 0, 9, 1, 9, datetime(2025, 1, 2))]
     write_parquet(tmp_path / "updates" / f"{SALES_UPDATES}.parquet", correction, UPDATES[SALES_UPDATES])
@@ -44,6 +48,23 @@ def test_the_layers_can_be_loaded_one_by_one(spark, tmp_path, capsys):
     assert "1 fact rows miss a dimension" in capsys.readouterr().out
 
 
+def test_every_stream_creates_its_tables_before_anything_arrives(spark, snapshots, tmp_path):
+    home = str(tmp_path / "warehouse")
+    main(["init", home, "--prefix", "idle_", "--snapshot", snapshots["odd"]])
+    for feed in (SALES, *UPDATES):
+        (tmp_path / "inbox" / feed).mkdir(parents=True)
+    for name in set(STREAMS) - {"fact_sales"}:
+        main(["stream", home, name, str(tmp_path / "inbox")])
+    warehouse = Warehouse(spark, home)
+    for table in (SALES_FROM_FILES, DISTINCT_LINES, DAILY_SALES, FEED_HEALTH, HELD_SALES):
+        assert warehouse.read(table).isEmpty()
+
+
+def test_an_update_folder_without_updates_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds none of"):
+        main(["update", str(tmp_path / "warehouse"), str(tmp_path), "--batch", "first"])
+
+
 def test_the_parameters_of_a_query_are_options(spark, snapshots, tmp_path):
     period = ["--first", "2024-02-28", "--last", "2024-03-01"]
     main(["query", "open_order_backlog", snapshots["odd"], *period, "--output", str(tmp_path / "days")])
@@ -57,3 +78,8 @@ def test_every_query_is_listed_under_a_name_of_its_own(capsys):
     assert len(listed) == sum(len(queries_of(package)) for package in PACKAGES)
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "folder"])
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [line.split("`")[1] for line in page.splitlines() if line.startswith("| `")] == list(all_queries())

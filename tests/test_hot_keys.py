@@ -79,7 +79,12 @@ def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(rows):
 def test_a_view_numbers_rows_in_the_same_way(rows, ranges):
     rows.createOrReplaceTempView("rows_to_number")
     keyed = rows.sparkSession.sql(surrogate_key_sql("SELECT * FROM rows_to_number", ["id"], "row_no", ranges))
-    assert_rows(keyed, [(number, *row) for number, row in enumerate(BY_ID, start=1)])
+    expected = [(number, *row) for number, row in enumerate(BY_ID, start=1)]
+    assert_rows(keyed, expected)
+    # What a reader adds must not be moved in front of the numbering.
+    assert_rows(keyed.where("key = 7").select("row_no"), [row[:1] for row in expected if row[1] == 7])
+    assert_rows(keyed.orderBy(F.desc("id")).limit(2), expected[-2:])
+    assert_rows(keyed.agg(F.count_if(F.col("row_no") == F.col("id") + 1)), [(keyed.count(),)])
 
 
 def with_running_sum(group: list) -> list:
