@@ -50,9 +50,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Compute the rows once, as Parquet in a scratch folder, and read them from there."""
-    path = f"{scratch_folder(df.sparkSession).path}/rows"
+def store(df: DataFrame, into: OwnFolder | None = None) -> DataFrame:
+    """Compute the rows once, as Parquet in a scratch folder, and read them from there.
+
+    Args:
+        into: An unused scratch folder from outside the current scope, for a result that must outlive the scope.
+    """
+    path = f"{(into or scratch_folder(df.sparkSession)).path}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
