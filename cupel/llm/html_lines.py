@@ -11,7 +11,8 @@ PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption th td
 # Elements that group blocks into regions of the page.
 _REGIONS = frozenset("html body main article section div td center form".split())
 _FURNITURE = frozenset("nav header footer aside menu form dialog search".split())
-_BLOCKS = PROSE | _REGIONS | _FURNITURE | frozenset("ul ol dl table tr figure address details summary hr fieldset".split())
+_OTHER_BLOCKS = frozenset("ul ol dl table tr figure address details summary hr fieldset".split())
+_BLOCKS = PROSE | _REGIONS | _FURNITURE | _OTHER_BLOCKS
 _INVISIBLE = frozenset("script style title noscript template iframe svg canvas object select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NAMESAKE = frozenset("li dt dd tr td th".split())

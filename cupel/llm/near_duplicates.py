@@ -44,7 +44,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per row: its id, ``n_shingles``, ``component_id`` (the least id it is linked to, however indirectly) and ``kept``.
+    """Per row: its id, ``n_shingles``, ``component_id`` (the least id that a chain of links reaches) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles, with A to Z in lower case,
     reaches the threshold. A text shorter than a shingle is one shingle; a null text or one without words is linked
