@@ -84,15 +84,28 @@ def pack_examples(
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """Place items, one per column of ``demands``, by the dot-product heuristic. Ties go to the earlier item."""
-    if (demands > capacity[:, None]).any():
+    """Place items, one per column of ``demands``, by the dot-product heuristic. Ties go to the earlier item.
+
+    The plain product favours large items, which is best where one limit binds. Where several do, the direction of
+    the demands matters more, so unless the first packing is near the fewest bins possible, that is tried as well.
+    """
+    shares = demands / capacity[:, None]
+    if (shares > 1).any():
         raise ValueError("an item exceeds an empty bin")
-    weights = demands / np.square(capacity, dtype=float)[:, None]
-    waiting, bins = np.ones(demands.shape[1], bool), []
+    by_size = _fill(demands, capacity, shares)
+    if len(by_size) <= 1.01 * shares.sum(axis=1).max() + 1:
+        return by_size
+    return min(by_size, _fill(demands, capacity, shares / np.linalg.norm(shares, axis=0)), key=len)
+
+
+def _fill(demands: np.ndarray, capacity: np.ndarray, vectors: np.ndarray) -> list[list[int]]:
+    """Open each bin with the largest waiting item, then add the one whose vector best matches the room left."""
+    sizes, weights = (demands / capacity[:, None]).sum(axis=0), vectors / capacity[:, None]
+    waiting, bins = np.ones(len(sizes), bool), []
     while waiting.any():
         room, fitting, placed = capacity.copy(), waiting.copy(), []
         while fitting.any():
-            best = int(np.where(fitting, room @ weights, -1).argmax())
+            best = int(np.where(fitting, room @ weights if placed else sizes, -1).argmax())
             placed.append(best)
             room -= demands[:, best]
             waiting[best] = fitting[best] = False
