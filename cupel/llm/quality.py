@@ -175,40 +175,62 @@ def _measured(rows: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of ``text``. As they come from a generator, later filters cannot make Spark count again."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    # The characters of the words besides small letters. In prose they are few, so further counts are cheap.
+    marks = F.regexp_replace(text, rf"[{SPACE}\p{{Ll}}]+", "")
 
-    def chars_among(kind: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
+    def count(parts: Column) -> Column:
+        def marks_outside(kind: str) -> Column:
+            return F.length(F.regexp_replace(parts["marks"], f"[{kind}]+", ""))
 
-    def count(words: Column, lines: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
+        word_chars = F.length(F.concat_ws("", words))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": chars_among("#*$%&|<>"),
+            "word_chars": word_chars,
+            "n_symbols": marks_outside("^#*$%&|<>"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > 3, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_capitals": chars_among(r"\p{Lu}"),
-            "n_letters": F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")),
+            "n_capitals": marks_outside(r"\P{Lu}"),
+            "n_letters": word_chars - marks_outside(r"\p{L}\p{M}"),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    return rows.select("*", F.inline(F.zip_with(F.array(words_of(text)), F.array(lines), count)))
+    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"), marks.alias("marks"))
+    return rows.select("*", F.inline(F.transform(F.array(parts), count)))
 
 
 def _repeat_words(words: Column) -> Column:
-    """The words in three-word phrases that occur twice. Sorting "phrase place" strings makes those neighbours."""
+    """The words in three-word phrases that occur twice.
+
+    Sorting numbers that hold a phrase's hash and its place finds the suspects. Sorting the suspects as
+    "phrase place" strings then confirms them.
+    """
+
+    def phrase(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spell(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws(" ", *phrase(at), at)
+
+    def span(spelled: Column) -> Column:
+        return _given(F.substring_index(spelled, " ", -1).cast("int"), lambda at: F.array(at, at + 1, at + 2))
+
     places = F.sequence(F.lit(0), F.size(words) - 3)
-    phrases = F.transform(places, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
+    numbers = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*phrase(at)), 32) + at)
+    suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _with_a_twin(F.transform(suspects, spell), lambda spelled: F.substring_index(spelled, " ", 3))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, span))))
+
 
-    def covered(ordered: Column) -> Column:
-        def phrase(rank: Column) -> Column:
-            return F.substring_index(ordered[rank], " ", 3)
+def _with_a_twin(values: Column, prefix: Callable[[Column], Column]) -> Column:
+    """The values that share their prefix with another, found as neighbours in sorted order."""
 
-        def span(rank: Column) -> Column:
-            return _given(F.substring_index(ordered[rank], " ", -1).cast("int"), lambda at: F.array(at, at + 1, at + 2))
+    def keep(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return prefix(value).isin(prefix(F.get(ordered, rank - 1)), prefix(F.get(ordered, rank + 1)))
 
-        twins = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda rank: phrase(rank) == phrase(rank - 1))
-        spans = F.transform(twins, lambda rank: F.concat(span(rank - 1), span(rank)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    return _given(F.sort_array(phrases), covered)
+    return _given(F.sort_array(values), keep)
