@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.frames import settle
 from cupel.llm.words import run_starts, slices
+from cupel.operators.components import connected_components
 from cupel.operators.skew import skewed_join
 
 # Given the rows of some tiles: a function from two arrays of row numbers to the places of the pairs that pass.
@@ -50,6 +51,24 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> D
     return links.union(_connect(_stray_tiles(split), payloads, test).select("id", "root"))
 
 
+def components_of(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+    """The ``connected_components`` of ``id``, ``root`` links. Each task first contracts its own, which saves passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.concatenate([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)], axis=1)
+        ids, ends = np.unique(pairs, return_inverse=True)
+        parents = np.arange(len(ids))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+            parents = _roots(parents)
+            ends = parents[ends]
+        yield pa.record_batch({"id": ids, "root": ids[parents]})
+
+    distinct = settle(links.where(F.col("id") != F.col("root")).distinct())
+    tasks = 1 + distinct.count() // links_per_task
+    return connected_components(distinct.coalesce(tasks).mapInArrow(contract, "id long, root long"))
+
+
 def _tiles_for(load: Column) -> Column:
     return F.ceil(F.sum(load))
 
@@ -128,6 +147,10 @@ def _components(rows: pa.Table, passing: Callable[[np.ndarray, np.ndarray], np.n
         goes_on = np.repeat(np.logical_or.reduceat(apart, starts), sizes)
         goes_on[starts] = False
         waiting, labels = waiting[goes_on], parents[labels[goes_on]]
+    return _roots(parents)
+
+
+def _roots(parents: np.ndarray) -> np.ndarray:
     while not np.array_equal(parents, grandparents := parents[parents]):
         parents = grandparents
     return parents

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.llm.frames import column, join_narrow, settle
-from cupel.llm.linking import spanning_links
+from cupel.llm.linking import components_of, spanning_links
 from cupel.llm.minhash import ExactTest, SignatureTest, least_matches, sign
 from cupel.llm.words import slices
-from cupel.operators.components import connected_components
 from cupel.operators.skew import skewed_join
 from cupel.scratch import scratch_folder, scratch_scope
 
@@ -85,14 +84,14 @@ def near_duplicate_groups(
 
         one_seat = F.lit(1 / tile.documents)
         banded = originals.select(F.explode("buckets").alias("group"), "id", one_seat.alias("load"))
-        plausible = connected_components(spanning_links(banded, originals.select("id", "signature"), by_signature))
+        plausible = components_of(spanning_links(banded, originals.select("id", "signature"), by_signature))
         neighbours = plausible.union(plausible.select("component", "component").distinct()).toDF("id", "group")
         load = F.greatest(F.col("n_shingles") / tile.shingles, one_seat).alias("load")
         members = settle(originals.join(neighbours, "id").select("group", "id", load))
 
         fetched = join_narrow(texts, members.select("id"), "id", "left_semi").distinct()
         payloads = signed_as(fetched, "id long, signature binary, text string")
-        components = connected_components(spanning_links(members, payloads, exactly).union(copies))
+        components = components_of(spanning_links(members, payloads, exactly).union(copies))
 
         component = F.coalesce("component", "id")
         labelled = signed.join(components.withColumnRenamed("node", "id"), "id", "left").select(

@@ -7,10 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cupel.llm.linking import spanning_links
+from cupel.llm.linking import components_of, spanning_links
 from cupel.llm.minhash import SignatureTest, least_matches, posterior_similar, sign
 from cupel.llm.near_duplicates import TileSize, near_duplicate_groups
-from cupel.operators.components import connected_components
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
 
@@ -46,9 +45,10 @@ def texts() -> list[str | None]:
     return made
 
 
-@pytest.mark.parametrize("tile", [TileSize(), TileSize(documents=12, shingles=1000)])
-def test_groups_equal_those_of_all_pairs(at_scale, texts, tile):
-    assert_rows(near_duplicate_groups(documents(at_scale, texts), shingle_words=4, tile=tile), by_brute_force(texts, 4))
+@pytest.mark.parametrize(("session", "tile"), [("spark", TileSize()), ("at_scale", TileSize(12, 1000))])
+def test_groups_equal_those_of_all_pairs(request, texts, session, tile):
+    docs = documents(request.getfixturevalue(session), texts)
+    assert_rows(near_duplicate_groups(docs, shingle_words=4, tile=tile), by_brute_force(texts, 4))
 
 
 def test_null_and_repeated_ids(spark):
@@ -70,7 +70,7 @@ def test_a_flood_is_linked_with_few_rows_and_strays_still_meet(spark):
     links = spanning_links(members, frame(spark, colours, "id long, colour string"), same_colour)
     assert links.count() < 4 * len(colours)
     expected = [(number, number - 30) for number in range(30, 60)] + [(number, 60) for number in range(61, 2060)]
-    assert_rows(connected_components(links), expected)
+    assert_rows(components_of(links, links_per_task=500), expected)
 
 
 def test_the_posterior_is_the_beta_tail():
