@@ -12,8 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cupel.llm.blocks import PARCELS, SHARD, pack, receive, send
-from cupel.llm.vocabulary import split_tokens
-from cupel.llm.words import Words, combine, slices
+from cupel.llm.vocabulary import Tokens, split_tokens
+from cupel.llm.words import combine, run_starts, slices
 
 
 class Pairs(NamedTuple):
@@ -25,13 +25,13 @@ class Pairs(NamedTuple):
     at_token: np.ndarray
 
 
-def pairs_of(tokens: Words, numbers: np.ndarray, shards: int) -> Pairs:
+def pairs_of(tokens: Tokens, numbers: np.ndarray, shards: int) -> Pairs:
     """Pair every token with the one before it. The first token of a text follows an end token."""
     known, ranks = factorise(numbers)
-    words = ranks[tokens.ids]
-    keys, at_token = np.unique(np.roll(words, 1) * len(known) + words, return_inverse=True)
-    contexts, words = (known[rank] for rank in np.divmod(keys, len(known)))
-    homes = (combine(contexts, words) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    words, bits = ranks[tokens.ids], len(known).bit_length()
+    keys, at_token = _distinct(np.roll(words, 1) << bits | words)
+    contexts, words = known[keys >> bits], known[keys & ((1 << bits) - 1)]
+    homes = ((combine(contexts, words) >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(homes, kind="stable")
     return Pairs(homes[order].astype(np.int64), contexts[order], words[order], _inverse(order)[at_token])
 
@@ -57,6 +57,17 @@ def factorise(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], _inverse(order)[encoded.indices.to_numpy()]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``factorise``, for keys that rarely repeat. Sorting is fastest with each key's place in its spare bits."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    starts, places = run_starts(ordered >> bits), np.empty(len(keys), np.int32)
+    places[ordered & ((1 << bits) - 1)] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return ordered[starts] >> bits, places
+
+
 def _inverse(order: np.ndarray) -> np.ndarray:
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
@@ -66,7 +77,7 @@ def _inverse(order: np.ndarray) -> np.ndarray:
 def _add_up(parcels: pa.Table) -> pa.Table:
     (contexts, words, counts), _ = receive(parcels, 3)
     (contexts, context_of), (words, word_of) = factorise(contexts), factorise(words)
-    keys, pair_of = np.unique(context_of * len(words) + word_of, return_inverse=True)
+    keys, pair_of = _distinct(context_of * len(words) + word_of)
     counts = np.bincount(pair_of, counts).astype(np.uint64)
     pairs = np.stack([contexts[keys // len(words)], words[keys % len(words)], counts])
     once, repeated = pack(pairs[:2, counts == 1]), pack(pairs[:, counts > 1])

@@ -72,7 +72,7 @@ def score_texts(
             "score": np.log10(weight / (strength + facts["count"])[context]),
         }
         sums = {name: np.add.reduceat(values, tokens.bounds[:-1]) for name, values in per_token.items()}
-        return pa.table({"id": block["id"], "n_tokens": tokens.counts, **sums})
+        return pa.table({"id": block["id"], "n_tokens": np.diff(tokens.bounds), **sums})
 
     first_copy = F.col(SHARD) * copies
     pairs = model.pairs.withColumn(SHARD, F.explode(F.sequence(first_copy, first_copy + copies - 1)))

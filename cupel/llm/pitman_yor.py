@@ -8,7 +8,7 @@ unknown. A sweep of the sampler is two Spark jobs:
   and the parent's weight for the dish (see ``seating``);
 - over the *words*: add up the tables, reseat the parent, and draw new opening rates and weights.
 
-A pair seen once has one table for good, so sweeps touch only the repeated pairs.
+A pair or a word seen once has one table for good, so sweeps touch only the repeated ones.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import total
@@ -63,9 +63,10 @@ class LanguageModel(NamedTuple):
 
 
 class _Parent(NamedTuple):
-    """The state after a sweep: a row per word, and the totals of the parent restaurant."""
+    """The state after a sweep: a row per repeated word, the number of the others, and the parent's totals."""
 
     words: DataFrame
+    single_words: int
     customers: int
     tables: int
 
@@ -100,20 +101,22 @@ def fit_language_model(
 
     with scratch_scope():
         fewest = settle(_summed(pairs.mapInArrow(_one_table_each, _TALLY)))
-        types, tokens, dishes = fewest.agg(F.count("*"), total("customers"), total("served")).first()
+        is_single = F.col("customers") == 1
+        totals = fewest.agg(F.count("*"), F.count_if(is_single), total("customers"), total("served"))
+        (types, singles, tokens, dishes), repeated = totals.first(), fewest.where(~is_single)
         needs = settle(pairs.select(SHARD, "repeated").mapInArrow(_rare_words, "shard long, word long"))
-        parent = _reseat_parent(_Parent(fewest, dishes, types), types, prior, sweep=0)
+        parent = _reseat_parent(_Parent(repeated, singles, dishes, types), types, prior, sweep=0)
         seatings, parents = [], []
         for sweep in range(1, burn_in + samples + 1):
             seating = _reseat_pairs(pairs, parent.words, needs, prior, sweep)
-            tallies = _summed(fewest.union(seating.select(F.inline("tally"))))
+            tallies = _summed(repeated.union(seating.select(F.inline("tally"))))
             parent = _reseat_parent(parent._replace(words=tallies), types, prior, sweep)
             seatings.append(seating.drop("tally"))
             parents.append(parent)
 
         kept = reduce(DataFrame.union, seatings[burn_in:]).groupBy(SHARD).agg(F.collect_list("extra_tables"))
         pairs = pairs.join(settle(kept.toDF(SHARD, "extra_tables"), seatings_folder), SHARD)
-        words = settle(_word_facts(parents[burn_in:], prior), words_folder)
+        words = settle(_word_facts(parents[burn_in:], fewest.where(is_single), prior), words_folder)
     spare = [_base_rate(state, types, prior) / (prior.strength + state.customers) for state in parents[burn_in:]]
     return LanguageModel(prior, numbering, shards, words, pairs, spare, tokens, types)
 
@@ -187,15 +190,17 @@ def _reseat_parent(parent: _Parent, types: int, prior: Prior, sweep: int) -> _Pa
             yield pa.record_batch(dict(zip(batch.column_names, batch.columns, strict=True)) | drawn)
 
     words = settle(parent.words.mapInArrow(draw, f"{_TALLY}, parent_tables long, weight float, opening float"))
-    return _Parent(words, *words.agg(total("served"), total("parent_tables")).first())
+    totals = words.agg(*(total(name) + parent.single_words for name in ("served", "parent_tables")))
+    return _Parent(words, parent.single_words, *totals.first())
 
 
-def _word_facts(samples: list[_Parent], prior: Prior) -> DataFrame:
-    def facts(number: int, state: _Parent) -> DataFrame:
-        own = (F.col("served") - prior.discount * F.col("parent_tables")) / (prior.strength + state.customers)
-        return state.words.select("word", "customers", F.col("tables").cast("float"), own.cast("float")).toDF(
-            "word", "count", f"tables_{number}", f"parent_{number}"
-        )
+def _word_facts(samples: list[_Parent], singles: DataFrame, prior: Prior) -> DataFrame:
+    def facts(number: int) -> list[Column]:
+        own = (F.col("served") - prior.discount * F.col("parent_tables")) / (prior.strength + samples[number].customers)
+        return [F.col("tables").cast("float").alias(f"tables_{number}"), own.cast("float").alias(f"parent_{number}")]
 
-    each = (facts(number, state) for number, state in enumerate(samples))
-    return reduce(lambda some, more: some.join(more.drop("count").hint("shuffle_hash"), "word"), each)
+    each = [state.words.select("word", "customers", *facts(number)) for number, state in enumerate(samples)]
+    repeated = reduce(lambda some, more: some.join(more.drop("customers").hint("shuffle_hash"), "word"), each)
+    all_facts = (fact for number in range(len(samples)) for fact in facts(number))
+    single = singles.withColumn("parent_tables", F.lit(1)).select("word", "customers", *all_facts)
+    return repeated.union(single).withColumnRenamed("customers", "count")

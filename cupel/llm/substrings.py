@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.blocks import BLOCK, PARCELS, SHARD, in_blocks, layout_of, meet, receive, reply, send
 from cupel.llm.frames import ROW, column, fold, unfold
-from cupel.llm.words import SLICE_BYTES, Words, combine, ranges, run_starts, split_words, window_hashes
+from cupel.llm.words import SLICE_BYTES, Words, combine, in_words, ranges, run_starts, split_words, window_hashes
 
 # With three rows of four counters per distinct window, about 1% of the unique windows pass the prefilter.
 _SKETCH_ROWS, _COUNTERS_PER_WINDOW = 3, 4
@@ -160,6 +160,6 @@ def _without(block: pa.Table, words: Words, repeats: np.ndarray, window: int) ->
 
 def _cut_text(text: bytes, removed: np.ndarray) -> bytes:
     codes = np.frombuffer(text, np.uint8)
-    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    in_word = in_words(codes)
     words_begun = np.cumsum(in_word & np.append(True, ~in_word[:-1]))
     return codes[~np.append(False, removed)[words_begun]].tobytes()

@@ -9,15 +9,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.frames import settle
-from cupel.llm.words import Words, slices, split_words
+from cupel.llm.words import hash_words, slices
 from cupel.scratch import scratch_scope
 
 RARE = 1 << 62
+_END_HASH = xxhash.xxh3_64_intdigest(b"")
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts, end to end. Text ``i`` is ``ids[bounds[i]:bounds[i + 1]]``, places in ``hashes``."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    bounds: np.ndarray
 
 
 class Numbering(NamedTuple):
@@ -26,9 +36,9 @@ class Numbering(NamedTuple):
     hashes: np.ndarray
     ranks: np.ndarray
 
-    def of(self, tokens: Words) -> np.ndarray:
-        """The number of each entry of these tokens' vocabulary."""
-        hashes = tokens.hashes()[0]
+    def of(self, tokens: Tokens) -> np.ndarray:
+        """The number of each distinct token."""
+        hashes = tokens.hashes
         numbers, order = (hashes >> np.uint64(2)) | np.uint64(RARE), np.argsort(hashes)
         if len(self.hashes):
             places = np.minimum(np.searchsorted(self.hashes, hashes[order]), len(self.hashes) - 1)
@@ -37,14 +47,11 @@ class Numbering(NamedTuple):
         return numbers
 
 
-def split_tokens(texts: pa.ChunkedArray) -> Words:
-    """The words of each text with A to Z in lower case, and then the empty word, which marks the end."""
-    words = split_words(pc.ascii_lower(texts))
-    end = pc.index(words.vocabulary, "").as_py()
-    vocabulary = words.vocabulary
-    if end < 0:
-        end, vocabulary = len(vocabulary), pa.concat_arrays([vocabulary, pa.array([""], vocabulary.type)])
-    return Words(vocabulary, np.insert(words.ids, words.bounds[1:], end), words.bounds + np.arange(len(words.bounds)))
+def split_tokens(texts: pa.ChunkedArray) -> Tokens:
+    """The words of each text with A to Z in lower case, and then the end token."""
+    hashes, bounds = hash_words(pc.ascii_lower(texts))
+    encoded = pa.array(np.insert(hashes, bounds[1:], _END_HASH)).dictionary_encode()
+    return Tokens(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds + np.arange(len(bounds)))
 
 
 def number_words(texts: DataFrame, common_words: int) -> Numbering:
@@ -53,7 +60,7 @@ def number_words(texts: DataFrame, common_words: int) -> Numbering:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             tokens = split_tokens(rows["text"])
-            yield pa.record_batch({"hash": tokens.hashes()[0].view(np.int64), "uses": np.bincount(tokens.ids)})
+            yield pa.record_batch({"hash": tokens.hashes.view(np.int64), "uses": np.bincount(tokens.ids)})
 
     with scratch_scope():
         per_slice = texts.mapInArrow(count, "hash long, uses long")

@@ -18,6 +18,10 @@ SLICE_BYTES = 3 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# Words are hashed eight bytes at a time, all at once; those with more bytes than this, one by one.
+_LONG_WORD = 64
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def words_of(text: Column) -> Column:
     """The words of a text; none for null."""
@@ -65,6 +69,29 @@ def split_words(texts: pa.ChunkedArray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds).respelled(encoded.dictionary)
 
 
+def in_words(codes: np.ndarray) -> np.ndarray:
+    """Which of these bytes of text belong to words."""
+    return (codes != 0x20) & (codes - np.uint8(0x09) > 0x0D - 0x09)
+
+
+def hash_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in turn, and the bounds of each text. It is faster than ``split_words``."""
+    spelled = texts.fill_null("").cast(pa.large_binary()).to_numpy()
+    codes = np.frombuffer(b" ".join([b"", *spelled, b" " * 8]), np.uint8)
+    edges = np.flatnonzero(np.diff(in_words(codes))) + 1
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
+    hashes = combine(lengths.view(np.uint64), eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        further = eight_from[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = combine(hashes[longer], further)
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(codes[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in spelled]))
+
+
 def slices(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.Table]:
     """The rows in tables of about ``SLICE_BYTES`` of these columns. A row is never cut."""
     for batch in batches:

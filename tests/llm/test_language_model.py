@@ -5,14 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cupel.llm import queries
 from cupel.llm.perplexity import score_texts
 from cupel.llm.pitman_yor import Prior, fit_language_model
 from cupel.llm.seating import draw_gamma, draw_tables, log_seatings
-from cupel.llm.words import combine
-from tests.llm.support import documents
+from cupel.llm.words import combine, hash_words
+from tests.llm.support import ODD_TEXTS, documents
 from tests.support import data_folder, frame
 
 KEYS = np.arange(40_000, dtype=np.uint64)
@@ -57,6 +58,15 @@ def test_the_normal_limit_is_close_to_the_exact_distribution(rate):
     assert drawn.mean() == pytest.approx(mean, rel=0.05)
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    texts = [*ODD_TEXTS, " ".join("x" * length + last for length in range(140) for last in ("", "x", "y", "\0"))]
+    hashes, bounds = hash_words(pa.chunked_array([texts]))
+    split = [(text or "").encode().split() for text in texts]
+    assert np.diff(bounds).tolist() == list(map(len, split))
+    words = [word for own in split for word in own]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_pairs_seen_once_give_the_closed_form(spark):
     # Three restaurants of one customer each; the parent has three customers at three tables, and four choices.
     model = fit_language_model(documents(spark, ["A b"]), prior=Prior(0.5, 1.0), burn_in=0, samples=2)
