@@ -26,7 +26,9 @@ SAME, CLOSE, DIFFERENT, MISSING = "same", "close", "different", "missing"
 # Where learning starts, and what it falls back on when there are few candidates.
 _PRIOR_RATES = {SAME: 0.85, CLOSE: 0.1, DIFFERENT: 0.05}
 _PRIOR_WEIGHT = 5
-_ITERATIONS = 30
+
+# Learning stops when no parameter moves further than this.
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,11 @@ class MatchModel:
     prior: float
     rates: dict[str, dict[str, float]]
 
+    @property
+    def parameters(self) -> list[float]:
+        """The prior and all rates."""
+        return [self.prior, *(rate for levels in self.rates.values() for rate in levels.values())]
+
 
 def match_customers(
     customers: DataFrame, demographics: DataFrame, locations: DataFrame, threshold: float = 0.9
@@ -44,6 +51,8 @@ def match_customers(
 
     Pairs that reach ``threshold`` get the ``master_id`` under which they merge, the least id they are chained to.
     Customers who are equal in every field are each paired with the first of them, not with one another.
+    A pair is ``ambiguous`` if one of them lacks a birth date and could as well be a namesake with another. It gets
+    only its share of the probability, and is not merged.
     """
     profiles = store(_with_rarity(store(_profiles(customers, demographics, locations))))
     compared = store(_compared(_candidates(profiles), profiles))
@@ -55,9 +64,10 @@ def match_customers(
         F.col("id_a").alias("customer_id_a"),
         F.col("id_b").alias("customer_id_b"),
         *FIELDS,
-        probability.alias("match_probability"),
+        F.least(probability, 1 / (F.col("rivals") + 1)).alias("match_probability"),
+        (F.col("rivals") > 0).alias("ambiguous"),
     )
-    accepted = F.col("match_probability") >= threshold
+    accepted = (F.col("match_probability") >= threshold) & ~F.col("ambiguous")
     masters = connected_components(scored.where(accepted).select("customer_id_a", "customer_id_b"))
     merged = scored.join(masters.toDF("customer_id_b", "master_id"), "customer_id_b", "left")
     return merged.select(*scored.columns, F.when(accepted, F.col("master_id")).alias("master_id"))
@@ -112,17 +122,30 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     blocked = store(distinct.select("id", F.inline(F.array(*rules))))
     similar = pairs_within_one_edit(blocked, "id", ["block"], "text").select("id_a", "id_b")
 
-    # Without a birth date, a customer is a candidate only for a namesake who has no rival.
-    namesakes = named.groupBy(first, last).agg(
-        F.min(F.when(born.isNull(), F.col("id"))).alias("undated"),
-        F.when(F.min(born) == F.max(born), F.min(F.when(born.isNotNull(), F.col("id")))).alias("dated"),
-    )
-    undated = namesakes.dropna().select(F.least("undated", "dated"), F.greatest("undated", "dated"))
-
     signed = named.select("id", F.to_json(F.struct(*FIELDS)).alias("profile"))
     originals = signed.groupBy("profile").agg(F.min("id").alias("original"), F.count("*").alias("ids"))
     copies = skewed_join(signed, originals.where(F.col("ids") > 1), "profile").where(F.col("original") < F.col("id"))
-    return store(similar.union(undated).union(copies.select("original", "id")).distinct())
+    certain = similar.union(copies.select("original", "id")).distinct().withColumn("rivals", F.lit(0))
+    return store(certain.union(_undated_namesakes(named)))
+
+
+def _undated_namesakes(named: DataFrame) -> DataFrame:
+    """One pair for every profile without a birth date that has a namesake, and the ``rivals`` of that partner.
+
+    The partner is the first dated namesake of the same country, or else of any country, or else the first undated
+    one. Rivals are the further birth dates among those that it was chosen from.
+    """
+    names, born = ["first_name", "last_name"], F.col("birthdate")
+    dated = F.when(born.isNotNull(), F.col("id"))
+    choice = F.when(F.min(dated).isNotNull(), F.struct(F.min(dated).alias("id"), F.count_distinct(born).alias("dates")))
+    at_home = named.groupBy(*names, "country").agg(
+        F.min(F.when(born.isNull(), F.col("id"))).alias("undated"), choice.alias("at_home")
+    )
+    first_undated = F.struct(F.min("id").alias("id"), F.lit(1).cast("bigint").alias("dates"))
+    anywhere = named.groupBy(names).agg(F.coalesce(choice, first_undated).alias("anywhere"))
+    partner = F.coalesce(F.when(F.col("country").isNotNull(), F.col("at_home")), "anywhere")
+    pairs = at_home.join(anywhere, names).where(F.col("undated") != partner["id"])
+    return pairs.select(F.least("undated", partner["id"]), F.greatest("undated", partner["id"]), partner["dates"] - 1)
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -146,7 +169,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         return F.when(F.col(field).isin(SAME, CLOSE), commoner).otherwise(0.0)
 
     levelled = both.withColumns({field: level(field) for field in FIELDS})
-    return levelled.select("id_a", "id_b", *FIELDS, sum(map(rarity, FIELDS)).alias("rarity"))
+    return levelled.select("id_a", "id_b", "rivals", *FIELDS, sum(map(rarity, FIELDS)).alias("rarity"))
 
 
 def _learn(patterns: Sequence[Row], customers: int) -> MatchModel:
@@ -167,9 +190,10 @@ def _learn(patterns: Sequence[Row], customers: int) -> MatchModel:
         return pattern["count"] / (1 + math.exp(-(model.prior + pattern.rarity + evidence)))
 
     model = estimate([pattern["count"] / 2 for pattern in patterns])
-    for _ in range(_ITERATIONS):
-        model = estimate([expected_matches(model, pattern) for pattern in patterns])
-    return model
+    while True:
+        previous, model = model, estimate([expected_matches(model, pattern) for pattern in patterns])
+        if math.dist(previous.parameters, model.parameters) < _TOLERANCE:
+            return model
 
 
 def _probability(model: MatchModel) -> Column:

@@ -3,86 +3,134 @@
 A market is a country and a category, either of which may be *all*, so that a gap too small to show in any single
 market still shows in a wider one. The normal number of lines of a market is its level in that year, times
 factors for the month and the weekday that all markets share.
+
+Every score is in standard deviations and follows one formula for all markets, in which few lines are weak evidence.
+A window over a market holds one row per day.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import ratio, total
+from cupel.models.periods import trading_period
 from cupel.plans.star import Star
 from cupel.reports.daily import Period
 from cupel.scratch import store
 
 _MARKET = ("scope", "country", "category")
 _SCOPES = ["country and category", "country", "category", "all"]
+_SUMS = ("line_count", "sales_amount", "paid_lines", "log_amounts", "log_squares")
+
+# The first day that eight digits can spell.
+_EARLIEST_DAY = date(1000, 1, 1)
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
 
-# The mean value of fewer lines says little about a day, and mean values are never taken as steadier than this.
-_MIN_LINES_FOR_VALUE = 10
+# Amounts are never taken as steadier than this, on a logarithmic scale.
 _MIN_VALUE_SPREAD = 0.1
 
+# The share of days from which the usual scatter is measured, so that the outliers do not hide themselves.
+_ORDINARY_DAYS = 0.98
 
-def sales_alerts(star: Star, period: Period, threshold: float = 5.0) -> DataFrame:
-    """The market days whose number of lines, or value per line, is over ``threshold`` deviations from normal.
 
-    ``alert`` is ``no_sales``, ``too_few_lines``, ``too_many_lines`` or ``unusual_value``.
-    """
-    lines, expected, market = F.col("line_count"), F.col("expected_lines"), Window.partitionBy(*_MARKET)
-    days = _with_expected_lines(store(_market_days(star, period)))
-    days = days.withColumn("line_value", F.when(lines >= _MIN_LINES_FOR_VALUE, F.log(F.col("sales_amount") / lines)))
-    # On these scales chance moves a busy day as far as a quiet one. A window holds one row per day of the period.
-    surprises = days.withColumns(
-        {
-            "volume": 2 * (F.sqrt(lines + 3 / 8) - F.sqrt(expected + 3 / 8)),
-            "value": (F.col("line_value") - F.median("line_value").over(market)) * F.sqrt(lines),
-        }
-    )
-
-    def standardized(name: str, least_spread: Column) -> Column:
-        return F.col(name) / F.greatest(F.median(F.abs(name)).over(market) / _MEDIAN_DEVIATION, least_spread)
+def sales_alerts(star: Star, first: date | None = None, last: date | None = None, threshold: float = 5.0) -> DataFrame:
+    """The market days that are over ``threshold`` deviations from normal, by default in all the time of trading.
 
-    # Lines come in whole orders, which a median cannot see in a market that is silent on most days.
-    burstiness = F.sqrt(ratio(F.sum((lines - expected) ** 2).over(market), F.sum(expected).over(market)))
-    is_sparse = F.median(lines).over(market) < _MIN_LINES_FOR_VALUE
-    scored = surprises.withColumns(
-        {
-            "volume_score": standardized("volume", F.greatest(F.when(is_sparse, burstiness), F.lit(1.0))),
-            "value_score": standardized("value", F.lit(_MIN_VALUE_SPREAD)),
-        }
-    )
+    ``alert`` is ``no_sales``, ``too_few_lines`` or ``too_many_lines`` by ``volume_score``; ``broken_money`` by
+    ``money_score``, for too many lines whose amount is missing, zero or negative; or ``unusual_value`` by
+    ``value_score``, for the size of the other amounts.
+    """
+    cells = store(_cells(star.ordered_between(first or _EARLIEST_DAY, last or date.max)))
+    traded = trading_period(cells) or Period(date.max, date.max)
+    days = _with_expected_lines(store(_market_days(cells, Period(first or traded.first, last or traded.last))))
+    scored = days.transform(_with_volume_score).transform(_with_money_score).transform(_with_value_score)
+    lines = F.col("line_count")
     alert = (
         F.when(F.col("volume_score") < -threshold, F.when(lines == 0, "no_sales").otherwise("too_few_lines"))
         .when(F.col("volume_score") > threshold, "too_many_lines")
+        .when(F.col("money_score") > threshold, "broken_money")
         .when(F.abs("value_score") > threshold, "unusual_value")
     )
-    return scored.where(alert.isNotNull()).select(
-        *_MARKET, "order_date", alert.alias("alert"), lines, expected, "sales_amount", "volume_score", "value_score"
-    )
+    figures = ("line_count", "expected_lines", "sales_amount", "volume_score", "money_score", "value_score")
+    return scored.where(alert.isNotNull()).select(*_MARKET, "order_date", alert.alias("alert"), *figures)
+
+
+def _in_market(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy(*_MARKET))
+
+
+def _robust_spread(name: str) -> Column:
+    return _in_market(F.median(F.abs(name))) / _MEDIAN_DEVIATION
+
+
+def _with_volume_score(days: DataFrame) -> DataFrame:
+    lines, expected = F.col("line_count"), F.col("expected_lines")
+    # On this scale chance moves a busy day as far as a quiet one.
+    surprised = days.withColumn("volume", 2 * (F.sqrt(lines + 3 / 8) - F.sqrt(expected + 3 / 8)))
+    limit = _in_market(F.percentile(F.abs("volume"), _ORDINARY_DAYS))
+    trimmed = surprised.withColumn("scatter", F.when(F.abs("volume") <= limit, (lines - expected) ** 2))
+    # Lines come in whole orders, which a median cannot see in a market that is silent on most days.
+    burstiness = F.sqrt(ratio(_in_market(F.avg("scatter")), _in_market(F.avg(expected))))
+    spread = F.greatest(_robust_spread("volume"), burstiness, F.lit(1.0))
+    return trimmed.withColumn("volume_score", F.col("volume") / spread)
+
+
+def _with_money_score(days: DataFrame) -> DataFrame:
+    """The signed root of the binomial deviance of the lines without a positive amount."""
+    lines, paid = F.col("line_count"), F.col("paid_lines")
+    usual = (_in_market(F.sum(lines - paid)) + 1) / (_in_market(F.sum(lines)) + 2)
+    unpaid, expected = lines - paid, F.col("expected_unpaid")
+
+    def evidence(seen: Column, due: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(ratio(seen, due))).otherwise(0.0)
+
+    deviance = F.greatest(2 * (evidence(unpaid, expected) + evidence(paid, lines - expected)), F.lit(0.0))
+    score = F.signum(unpaid - expected) * F.sqrt(deviance)
+    return days.withColumn("expected_unpaid", usual * lines).withColumn("money_score", score)
+
+
+def _with_value_score(days: DataFrame) -> DataFrame:
+    paid = F.col("paid_lines")
+    typical = ratio("log_amounts", paid)
+    mean, square = (ratio(_in_market(F.sum(name)), _in_market(F.sum(paid))) for name in ("log_amounts", "log_squares"))
+    spread = F.greatest(_robust_spread("value"), F.sqrt(F.abs(square - mean**2)), F.lit(_MIN_VALUE_SPREAD))
+    surprised = days.withColumn("value", (typical - _in_market(F.median(typical))) * F.sqrt(paid))
+    return surprised.withColumn("value_score", F.col("value") / spread)
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in _SUMS]
+
+
+def _cells(star: Star) -> DataFrame:
+    size = F.when(F.col("sales_amount") > 0, F.log("sales_amount"))
+    counts = {"line_count": F.lit(1), "paid_lines": size.isNotNull().cast("int")}
+    lines = star.sales_with("country", "category").withColumns(counts | {"log_amounts": size, "log_squares": size**2})
+    return lines.groupBy("order_date", "country", "category").agg(*_sums())
 
 
-def _market_days(star: Star, period: Period) -> DataFrame:
-    """Lines and money of every market on every day from its first sale in the period to the period's end."""
+def _market_days(cells: DataFrame, period: Period) -> DataFrame:
+    """The sums of every market on every day from its first sale in the period to the period's end."""
     day = F.col("order_date")
-    sums = [total(name).alias(name) for name in ("line_count", "sales_amount")]
-    lines = star.ordered_between(*period).sales_with("country", "category").withColumn("line_count", F.lit(1))
-    cells = store(lines.groupBy(day, "country", "category").agg(*sums))
     scope = F.lit(_SCOPES)[(F.grouping("country") * 2 + F.grouping("category")).cast("int")]
-    sold = cells.cube(day, "country", "category").agg(scope.alias("scope"), *sums).where(day.isNotNull())
+    markets = cells.where(day.between(*period)).cube(day, "country", "category")
+    sold = markets.agg(scope.alias("scope"), *_sums()).where(day.isNotNull())
     every_day = sold.groupBy(*_MARKET).agg(F.explode(F.sequence(F.min(day), F.lit(period.last))).alias("order_date"))
-    return sold.unionByName(every_day, allowMissingColumns=True).groupBy(*_MARKET, day).agg(*sums)
+    return sold.unionByName(every_day, allowMissingColumns=True).groupBy(*_MARKET, day).agg(*_sums())
 
 
 def _with_expected_lines(days: DataFrame) -> DataFrame:
-    day, lines = F.col("order_date"), F.col("line_count")
+    day, lines, usual = F.col("order_date"), F.col("line_count"), F.col("usual")
 
-    def mean_by(value: Column, *keys: Column | str) -> Column:
-        return F.avg(value).over(Window.partitionBy(*keys))
+    def lines_per(base: Column, *keys: Column | str) -> Column:
+        return ratio(*(F.sum(value).over(Window.partitionBy(*keys)) for value in (lines, base)))
 
-    overall = days.where(F.col("scope") == "all").select(day, ratio(lines, mean_by(lines, F.year(day))).alias("index"))
-    seasonal = overall.withColumn("season", mean_by(F.col("index"), F.month(day)))
-    weekday = mean_by(ratio("index", "season"), F.dayofweek(day))
+    overall = days.where(F.col("scope") == "all").withColumn("usual", lines_per(F.lit(1), F.year(day)))
+    seasonal = overall.withColumn("season", lines_per(usual, F.month(day)))
+    weekday = lines_per(usual * F.col("season"), F.dayofweek(day))
     pattern = seasonal.select(day, (F.col("season") * weekday).alias("factor"))
-    level = ratio(mean_by(lines, *_MARKET, F.year(day)), mean_by(F.col("factor"), *_MARKET, F.year(day)))
+    level = lines_per(F.col("factor"), *_MARKET, F.year(day))
     return days.join(pattern, "order_date").withColumn("expected_lines", level * F.col("factor"))

@@ -2,22 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import month_number, ratio, total
+from cupel.functions import month_number, month_of, ratio, total
+from cupel.models.periods import trading_period
 from cupel.plans.star import Star
 from cupel.scratch import store
 
-# Seasons are learned from up to five years and the trend from two. Older dates are mostly typing errors.
-_SEASON_MONTHS = 60
-_TREND_MONTHS = 24
+# A month's weight halves with every so many months of age. Seasons change more slowly than trends.
+_SEASON_HALF_LIFE = 36
+_TREND_HALF_LIFE = 9
 
 
 def category_forecast(star: Star, cutoff: date, months_ahead: int = 6) -> DataFrame:
     """Units per category in the months from ``cutoff``, the first of a month: forecast, actual and a year before.
 
-    All categories share one seasonal pattern, which makes it less noisy, and each has its own linear trend.
+    All categories share one seasonal pattern, which makes it less noisy, and each has its own linear trend. Every
+    month since trading began counts, the older the less.
     """
     step = F.col("step")
     series = store(_monthly_units(star, cutoff, months_ahead))
@@ -25,12 +27,7 @@ def category_forecast(star: Star, cutoff: date, months_ahead: int = 6) -> DataFr
     seasons = _seasonal_factors(past)
     factor = F.coalesce("factor", F.lit(1.0))
 
-    level = ratio("units", factor)
-    recent = past.where(step >= -_TREND_MONTHS).join(seasons, "month_of_year", "left")
-    trends = recent.groupBy("category").agg(
-        F.coalesce(F.regr_intercept(level, step), F.avg(level)).alias("level"),
-        F.coalesce(F.regr_slope(level, step), F.lit(0.0)).alias("slope"),
-    )
+    trends = _trends(past.join(seasons, "month_of_year", "left").withColumn("level", ratio("units", factor)))
     coming = series.where(step >= 0).join(trends, "category", "left").join(seasons, "month_of_year", "left")
     return coming.select(
         "category",
@@ -45,10 +42,13 @@ def _monthly_units(star: Star, cutoff: date, months_ahead: int) -> DataFrame:
     """A gapless series for each category sold before the cutoff, where ``step`` counts months from the cutoff."""
     step = F.col("step")
     lines = star.sales_with("category").where(F.col("category").isNotNull() & F.col("order_date").isNotNull())
-    sold = lines.groupBy("category", (month_number("order_date") - month_number(F.lit(cutoff))).alias("step"))
-    in_reach = step.between(-_SEASON_MONTHS, months_ahead - 1)
+    by_month = lines.groupBy("category", month_of("order_date").alias("order_date"))
+    sold = store(by_month.agg(total("quantity").alias("units"), F.count("*").alias("line_count")))
+    traded = trading_period(sold.where(F.col("order_date") < F.lit(cutoff)))
+    oldest = month_number(F.lit(traded.first if traded else cutoff)) - month_number(F.lit(cutoff))
+    in_reach = step.between(F.least(oldest, F.lit(-12)), months_ahead - 1)
     categories = (
-        sold.agg(total("quantity").alias("units"))
+        sold.withColumn("step", month_number("order_date") - month_number(F.lit(cutoff)))
         .groupBy("category")
         .agg(
             F.min(step).alias("earliest"),
@@ -57,7 +57,7 @@ def _monthly_units(star: Star, cutoff: date, months_ahead: int) -> DataFrame:
         )
         .where(F.col("earliest") < 0)
     )
-    return categories.withColumn("step", F.explode(F.sequence(F.lit(-_SEASON_MONTHS), F.lit(months_ahead - 1)))).select(
+    return categories.withColumn("step", F.explode(F.sequence(oldest, F.lit(months_ahead - 1)))).select(
         "category",
         "first_step",
         step,
@@ -72,4 +72,22 @@ def _seasonal_factors(past: DataFrame) -> DataFrame:
     year_around = Window.partitionBy("category").orderBy("step").rangeBetween(-6, 5)
     smoothed = past.withColumn("usual", F.when(F.count("*").over(year_around) == 12, F.avg("units").over(year_around)))
     comparable = smoothed.where(F.col("usual").isNotNull())
-    return comparable.groupBy("month_of_year").agg(ratio(F.sum("units"), F.sum("usual")).alias("factor"))
+    units, usual = (F.sum(F.col(name) * _weight(_SEASON_HALF_LIFE)) for name in ("units", "usual"))
+    return comparable.groupBy("month_of_year").agg(ratio(units, usual).alias("factor"))
+
+
+def _trends(past: DataFrame) -> DataFrame:
+    """Each category's ``level`` at the cutoff and its ``slope`` per month, by weighted least squares."""
+    step, level, weight = F.col("step"), F.col("level"), _weight(_TREND_HALF_LIFE)
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(value * weight), F.sum(weight))
+
+    rise = ratio(mean(step * level) - mean(step) * mean(level), mean(step**2) - mean(step) ** 2)
+    slope = F.coalesce(F.when(F.count("*") > 1, rise), F.lit(0.0))
+    known = past.where(level.isNotNull()).groupBy("category")
+    return known.agg((mean(level) - slope * mean(step)).alias("level"), slope.alias("slope"))
+
+
+def _weight(half_life: int) -> Column:
+    return F.pow(F.lit(2.0), F.col("step") / half_life)

@@ -12,8 +12,7 @@ from cupel.models.customers import repeat_purchases, segments
 from cupel.models.demand import category_forecast
 from cupel.models.recommendations import recommend
 from cupel.models.shipping import shipping_days
-from cupel.reports.daily import Period
-from cupel.reports.queries import FIRST_DAY, LAST_DAY, REPORT_DATE
+from cupel.reports.queries import REPORT_DATE
 from cupel.schemas import SALES
 
 MID_YEAR = date(2024, 7, 1)
@@ -38,8 +37,8 @@ def repeat_purchase_model(spark: SparkSession, folder: str, cutoff: date = MID_Y
 def product_recommendations(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
     """Ten products for each buyer that they have not bought yet.
 
-    They are learned from orders before ``cutoff``: what customers with the same favourites bought, then the best
-    sellers.
+    They are learned from orders before ``cutoff``: the popular products of the families that the buyer shops
+    in, blended with the best sellers.
     """
     return recommend(open_layers(spark, folder).silver[SALES], cutoff)
 
@@ -69,10 +68,12 @@ def suggest_product_category(spark: SparkSession, folder: str, hold_out_every: i
     return suggest_categories(products.where(is_training), products.where(~is_training))
 
 
-def sales_anomaly_alerts(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def sales_anomaly_alerts(
+    spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """The days on which a country's or category's sales were far from normal.
 
-    Too few lines suggest a broken load, and too many a doubled one or an event. Normal levels allow for growth,
-    season and weekday.
+    Too few lines, or lines without money, suggest a broken load, and too many a doubled one or an event. Normal
+    levels allow for growth, season and weekday. By default every day from the first real sale to the last counts.
     """
-    return sales_alerts(open_layers(spark, folder).star, Period(first, last))
+    return sales_alerts(open_layers(spark, folder).star, first, last)

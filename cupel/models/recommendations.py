@@ -1,7 +1,9 @@
-"""Recommending products from what customers with the same favourites have bought.
+"""Recommending products from families of products that the same customers buy.
 
-A customer's taste is summed up by the few products they buy most. Every step is linear in the purchases: no
-customer is scored against the whole catalogue, and no customer's products are paired with each other.
+The families are found by label propagation between customers and products (Barber and Clark, 2009). Every purchase
+counts, both there and in a customer's taste. Within a family the order of products is the same for everyone, so the
+exact best products lie among the first few of each of the customer's families. Every step is thus linear in the
+purchases: no customer is scored against the whole catalogue, and no customer's products are paired with each other.
 """
 
 from datetime import date
@@ -9,60 +11,82 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import match_key
+from cupel.functions import match_key, total
 from cupel.operators.numbering import assign_surrogate_key
-from cupel.operators.skew import hot_keys, repeat_rows, skewed_join
+from cupel.operators.sequences import running_total_within
+from cupel.operators.skew import hot_keys_of, repeat_rows, skewed_join
 from cupel.reports.customers import purchases
 from cupel.scratch import store, store_if_large
 
-# The size of the model: favourites per customer, and companion products per favourite.
-_FAVOURITES = 2
-_COMPANIONS = 15
+# The part of everyone's taste that follows the best sellers.
+_COMMON_TASTE = 1 / 3
 
-# Added to a favourite's number of fans, so that what only one or two of them bought carries little weight.
-_PRIOR_FANS = 5
 
-
-def recommend(sales: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
+def recommend(sales: DataFrame, cutoff: date, places: int = 10, passes: int = 3) -> DataFrame:
     """For each buyer before ``cutoff``, the ``places`` best products that they had not bought by then.
 
-    ``score`` says how common a product is among the fans of the buyer's favourites. Where that does not fill
-    the list, the most widely bought products follow with a score of 0.
+    ``score`` is the chance that their next line is that product: their share of lines in its family times its share
+    of that family's buyers, blended with its share of all buyers. More ``passes`` give larger families.
     """
     lines = purchases(sales).where((F.col("order_date") < F.lit(cutoff)) & F.col("product_number").isNotNull())
     bought = store(lines.groupBy("customer_id", match_key("product_number").alias("product_number")).count())
     # Numbering products by popularity makes the first n of them a plain sequence.
     by_buyers = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    catalogue = assign_surrogate_key(by_buyers, [F.desc("buyers"), "product_number"], "product").drop("buyers")
-    owned = store_if_large(skewed_join(bought, catalogue, "product_number").drop("product_number"))
+    catalogue = assign_surrogate_key(by_buyers, [F.desc("buyers"), "product_number"], "product")
+    owned = store(skewed_join(bought, catalogue, "product_number").select("customer_id", "product", "count"))
+    products, all_buyers = catalogue.agg(F.count("*"), total("buyers")).first()
+    members = store(product_families(owned, passes).join(catalogue.select("product", "buyers"), "product"))
 
     # Among the most popular products, as many as a customer owns plus the places, enough are always new to them.
-    reach = owned.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(catalogue.count())).alias("product"))
-    popular = repeat_rows(reach, "product").withColumn("score", F.lit(0.0))
-    vetoed = owned.select("customer_id", "product", F.lit(float("-inf")).alias("score"))
-    proposals = _by_taste(owned).unionByName(popular).unionByName(vetoed)
-    scored = proposals.groupBy("customer_id", "product").agg(F.sum("score").alias("score")).where(F.col("score") >= 0)
-
-    best = _top(scored, "customer_id", [F.desc("score"), "product"], places)
-    return skewed_join(store_if_large(best), catalogue, "product").select(
-        "customer_id", F.col("place").alias("recommendation_rank"), "product_number", "score"
-    )
-
-
-def _by_taste(owned: DataFrame) -> DataFrame:
-    """Companions of each customer's favourites, with the share of that favourite's fans who bought them."""
-    # Of two products bought equally often, the rarer says more about the buyer.
-    favourites = _top(owned, "customer_id", [F.desc("count"), F.desc("product")], _FAVOURITES)
-    favourites = store_if_large(favourites.select("customer_id", F.col("product").alias("favourite")))
-    of_fans = skewed_join(owned, favourites, "customer_id")
-    shared = of_fans.groupBy("favourite", "product").agg(F.count("*").alias("fans"))
-    # All of its fans bought the favourite itself, so it heads its own companions.
-    companions = _top(shared, "favourite", [F.desc("fans"), "product"], _COMPANIONS + 1)
-    share = F.col("fans") / (F.max("fans").over(Window.partitionBy("favourite")) + _PRIOR_FANS)
-    weights = companions.select("favourite", "product", (share / _FAVOURITES).alias("score"))
-    return skewed_join(favourites, weights, "favourite", left_hot=hot_keys(favourites, "favourite")).drop("favourite")
-
-
-def _top(df: DataFrame, key: str, order_by: list[Column | str], places: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order_by))
-    return df.withColumn("place", place).where(F.col("place") <= places)
+    reach = owned.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(products)).alias("product"))
+    popular = repeat_rows(reach, "product").withColumn("taste", F.lit(0.0))
+    vetoed = owned.select("customer_id", "product", F.lit(float("-inf")).alias("taste"))
+    proposals = _by_taste(owned, members, places).unionByName(popular).unionByName(vetoed)
+    new = proposals.groupBy("customer_id", "product").agg(F.sum("taste").alias("taste")).where(F.col("taste") >= 0)
+
+    score = (1 - _COMMON_TASTE) * F.col("taste") + _COMMON_TASTE * F.col("buyers") / max(all_buyers, 1)
+    scored = skewed_join(store_if_large(new), catalogue, "product").withColumn("score", score)
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
+    ranked = scored.select("customer_id", rank.alias("recommendation_rank"), "product_number", "score")
+    return ranked.where(F.col("recommendation_rank") <= places)
+
+
+def product_families(owned: DataFrame, passes: int) -> DataFrame:
+    """The ``family`` of each ``product``, from the ``count`` of lines per ``customer_id`` and product.
+
+    Each product starts as a family of its own. Then customers and products in turn join the family in which they
+    have most lines beyond what its size alone would give them.
+    """
+    sides = ("product", "customer_id")
+    hot = dict(zip(sides, hot_keys_of(owned, sides), strict=True))
+    volumes = {side: store(owned.groupBy(side).agg(_lines("own_lines"))) for side in sides}
+    all_lines = max(volumes["product"].agg(total("own_lines")).first()[0], 1)
+    labels = volumes["product"].withColumn("family", F.col("product"))
+    for source, target in [sides, sides[::-1]] * passes:
+        sizes = labels.groupBy("family").agg(F.sum("own_lines").alias("family_lines"))
+        sized = store_if_large(skewed_join(labels.drop("own_lines"), sizes, "family"))
+        votes = skewed_join(owned, sized, source, left_hot=hot[source]).groupBy(target, "family", "family_lines")
+        options = skewed_join(votes.agg(_lines("shared")), volumes[target], target, left_hot=hot[target])
+        excess = F.col("shared") - F.col("own_lines") * (F.col("family_lines") / all_lines)
+        choice = F.min_by("family", F.struct(-excess, "family"))
+        labels = store(options.groupBy(target, "own_lines").agg(choice.alias("family")))
+    return labels.select("product", "family")
+
+
+def _lines(name: str) -> Column:
+    return F.sum("count").alias(name)
+
+
+def _by_taste(owned: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """The first products of each of a customer's families: as many as they own there, plus the places."""
+    families = members.groupBy("family").agg(F.count("*").alias("size"), F.sum("buyers").alias("family_buyers"))
+    ranked = running_total_within(members, "family", ["product"], F.lit(1), "place")
+    share = (F.col("buyers") / F.col("family_buyers")).alias("share")
+    shelves = store(skewed_join(ranked, families, "family").select("family", "size", "place", "product", share))
+
+    per_family = skewed_join(owned, shelves, "product").groupBy("customer_id", "family", "size")
+    liked = per_family.agg(_lines("family_lines"), F.least(F.count("*") + places, "size").alias("place"))
+    weighed = skewed_join(store_if_large(liked), owned.groupBy("customer_id").agg(_lines("own_lines")), "customer_id")
+    browsed = skewed_join(store_if_large(repeat_rows(weighed, "place")), shelves.drop("size"), ["family", "place"])
+    taste = F.col("family_lines") / F.col("own_lines") * F.col("share")
+    return browsed.select("customer_id", "product", taste.alias("taste"))

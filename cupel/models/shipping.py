@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from cupel.functions import code_of
 from cupel.models.regression import fit_linear
+from cupel.operators.skew import skewed_join
 from cupel.plans.star import Star
 from cupel.scratch import store
 
 # Longer waits are taken for typing errors.
 _LONGEST_WAIT_DAYS = 365
 
-# The busiest countries get a coefficient each; any others share one.
-_COUNTRY_TERMS = 60
+# A country's effect is shrunk as if it had so many further orders of average speed.
+_PRIOR_ORDERS = 10
 
 
 def shipping_days(star: Star, cutoff: date) -> DataFrame:
@@ -44,15 +45,18 @@ def shipping_days(star: Star, cutoff: date) -> DataFrame:
     # Orders that are alike in every feature are fitted as one weighted example.
     kinds = orders.where(is_training).groupBy("country", "month", "lines", "most_units", "days_to_pay")
     examples = store(kinds.agg(F.avg(F.log1p("actual_days")).alias("log_days"), F.count("*").alias("orders")))
-    busiest = examples.groupBy("country").agg(F.sum("orders").alias("orders")).orderBy(F.desc("orders"), "country")
+    weighted = F.sum(F.col("log_days") * F.col("orders"))
+    average = examples.agg(F.coalesce(weighted / F.sum("orders"), F.lit(0.0))).first()[0]
+    slowness = (weighted - average * F.sum("orders")) / (F.sum("orders") + _PRIOR_ORDERS)
+    countries = store(examples.groupBy("country").agg(slowness.alias("slowness")))
     features = [
-        *(F.col("country") == row.country for row in busiest.take(_COUNTRY_TERMS)),
+        F.coalesce("slowness", F.lit(0.0)),
         *(F.col("month") == month for month in range(2, 13)),
         F.log("lines"),
         F.log1p("most_units"),
         F.least("days_to_pay", F.lit(90)),
     ]
-    log_days = fit_linear(examples, features, F.col("log_days"), F.col("orders"))
+    log_days = fit_linear(skewed_join(examples, countries, "country"), features, F.col("log_days"), F.col("orders"))
     predicted = F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(float(_LONGEST_WAIT_DAYS)))
-    held_out = orders.where(~is_training)
+    held_out = skewed_join(orders.where(~is_training), countries, "country", "left")
     return held_out.select("order_number", "order_date", "actual_days", predicted.alias("predicted_days"))

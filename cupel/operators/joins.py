@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cupel.functions import match_key, parse_integer
-from cupel.operators.skew import hot_keys, skewed_join
+from cupel.operators.skew import hot_keys, hot_keys_of, skewed_join
 from cupel.scratch import store_if_large
+from cupel.session import concurrently
 from cupel.sizes import fits_broadcast
 
 _KEY = "_key"
@@ -66,18 +67,23 @@ def lookup_attributes(df: DataFrame, *lookups: Lookup, evenly_keyed: bool = Fals
     Args:
         evenly_keyed: No key dominates ``df``, so the pass over it that looks for hot keys can be saved.
     """
+    pointers, tables = [], []
+    for lookup in lookups:
+        pointer, key = _comparable_keys(df, lookup)
+        pointers.append(pointer)
+        tables.append(lookup.table.select(key.alias(_KEY), *lookup.columns))
+    shuffled = [number for number, entries in enumerate(tables) if not fits_broadcast(entries)]
+    sampled = [] if evenly_keyed else shuffled
+    hot_pointers = dict(zip(sampled, hot_keys_of(df, [pointers[number] for number in sampled]), strict=True))
+
     result = df
     # A key that is hot in one lookup multiplies its rows, and so is hot for later lookups by the same column.
     multiplied: dict[str, list] = {}
-    for lookup in lookups:
-        pointer, key = _comparable_keys(df, lookup)
-        entries = lookup.table.select(key.alias(_KEY), *lookup.columns)
+    for number, (lookup, pointer, entries) in enumerate(zip(lookups, pointers, tables, strict=True)):
         if lookup.require_unique:
             _check_unique(entries, lookup.key)
-        left_hot, right_hot = [], []
-        if not fits_broadcast(entries):
-            left_hot = [] if evenly_keyed else hot_keys(df, pointer)
-            right_hot = [value for value in hot_keys(entries, _KEY) if value is not None]
+        left_hot = hot_pointers.get(number, [])
+        right_hot = [value for value in hot_keys(entries, _KEY) if value is not None] if number in shuffled else []
         inherited = multiplied.setdefault(lookup.via, [])
         keyed = result.withColumn(_KEY, pointer)
         result = skewed_join(keyed, entries, _KEY, "left", left_hot=left_hot + inherited, right_hot=right_hot)
@@ -115,8 +121,9 @@ def find_orphans(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]
         dimensions: By the prefix for its columns, each dimension and the integer key it shares with the fact.
     """
     checked, is_orphan, details = fact, F.lit(False), []
-    for prefix, (dimension, key) in dimensions.items():
-        least, greatest, keys = dimension.agg(F.min(key), F.max(key), F.count_distinct(key)).fillna(0).first()
+    spans = [rows.agg(F.min(key), F.max(key), F.count_distinct(key)).fillna(0) for rows, key in dimensions.values()]
+    extents = concurrently(fact.sparkSession, [span.first for span in spans])
+    for (prefix, (dimension, key)), (least, greatest, keys) in zip(dimensions.items(), extents, strict=True):
         if keys == greatest - least + 1:
             is_known = F.col(key).between(least, greatest)
         else:

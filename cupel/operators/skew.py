@@ -11,27 +11,33 @@ from pyspark.sql import functions as F
 from cupel.session import shuffle_partitions
 from cupel.sizes import fits_broadcast, fits_hash_join, reads_little, source_bytes
 
-_MAX_HOT_KEYS = 1_000
 _SAMPLE_BYTES = 2 * 1024 * 1024
 _MIN_SAMPLE_FRACTION = 0.001
-_COPIES_PER_TASK = 100_000
+_MIN_SAMPLED_ROWS = 2
+COPIES_PER_TASK = 100_000
 _SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: Column | str) -> list:
     """The values of a key, null included, that would each fill at least half a shuffle partition.
 
-    A hot key holds at least a thousandth of the rows, so there are at most a thousand. Input that fits one
-    task has none.
+    So there are at most two per shuffle partition. Input that fits one task has none.
     """
-    if reads_little(df):
-        return []
-    most = min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
+    return hot_keys_of(df, [key])[0]
+
+
+def hot_keys_of(df: DataFrame, keys: Sequence[Column | str]) -> list[list]:
+    """The ``hot_keys`` of each of several keys, from one pass over the rows."""
+    if not keys or reads_little(df):
+        return [[] for _ in keys]
+    most, names = 2 * shuffle_partitions(df.sparkSession), [f"key_{number}" for number in range(len(keys))]
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(source_bytes(df), 1)))
-    sample = df.select(key).toDF("key").sample(fraction, seed=0)
-    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(most + 1)
-    return [group.key for group in largest[1:] if group.rows * most >= largest[0].rows]
+    sample = df.select(*keys).toDF(*names).sample(fraction, seed=0)
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("counted")
+    counts = sample.groupingSets([[], *zip(names)], *names).agg(F.count("*").alias("rows"), counted)
+    largest = counts.orderBy(F.col("counted").isNotNull(), F.desc("rows")).take(len(keys) * most + 1)
+    hot = [group for group in largest[1:] if group.rows >= max(largest[0].rows / most, _MIN_SAMPLED_ROWS)]
+    return [[group[name] for group in hot if group.counted == name] for name in names]
 
 
 def is_among(key: Column, values: Sequence) -> Column:
@@ -106,14 +112,15 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, conditio
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, in_place: bool = False) -> DataFrame:
     """Each row as often as its ``times`` column says; in the copies that column counts up from 1.
 
-    Several tasks share the copying of a row that needs very many.
+    A row that needs very many is copied in portions. Several tasks share those, unless ``in_place`` spares the
+    table that shuffle.
     """
-    starts = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_TASK))
-    portions = df.where(F.col(times) > 0).withColumn("_first", F.explode(starts))
-    if not reads_little(df):
+    starts = F.sequence(F.lit(1), F.col(times), F.lit(COPIES_PER_TASK))
+    portions = df.withColumn("_first", F.explode(F.when(F.col(times) > 0, starts)))
+    if not in_place and not reads_little(df):
         portions = portions.repartition(shuffle_partitions(df.sparkSession), *portions.columns)
-    last = F.least(F.col(times), F.col("_first") + (_COPIES_PER_TASK - 1))
+    last = F.least(F.col(times), F.col("_first") + (COPIES_PER_TASK - 1))
     return portions.withColumn(times, F.explode(F.sequence("_first", last))).drop("_first")

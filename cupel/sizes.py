@@ -18,6 +18,11 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def scan_tasks(df: DataFrame) -> int:
+    """How many full tasks it takes to read the plan's input."""
+    return -(-source_bytes(df) // df.sparkSession._jconf.filesMaxPartitionBytes())
+
+
 def reads_little(df: DataFrame) -> bool:
     """Whether the plan's whole input would fit one task."""
     return source_bytes(df) <= _threshold(df)

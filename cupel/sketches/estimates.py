@@ -1,5 +1,6 @@
 """Distinct counts, overlaps, quantiles and dominant keys from Spark's mergeable sketches."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from itertools import combinations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions import key_suffix, match_key, month_of, parse_integer
 from cupel.plans.star import Star
 from cupel.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from cupel.sizes import scan_tasks
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -43,10 +45,7 @@ def source_overlap(bronze: Mapping[str, DataFrame], id_width: int) -> DataFrame:
     """For each pair of sources, their numbers of customer ids and how many they share, from theta sketches."""
     erp_id = parse_integer(key_suffix(F.col("cid"), id_width))
     ids = {CUSTOMERS: F.col("cst_id"), SALES: F.col("sls_cust_id"), DEMOGRAPHICS: erp_id, LOCATIONS: erp_id}
-    sketches = (
-        bronze[feed].agg(F.lit(feed).alias("feed"), F.theta_sketch_agg(customer, _SKETCH_BITS).alias("sketch"))
-        for feed, customer in ids.items()
-    )
+    sketches = (_id_sketch(bronze[feed], customer).withColumn("feed", F.lit(feed)) for feed, customer in ids.items())
     side_by_side = reduce(DataFrame.union, sketches).groupBy().pivot("feed", list(ids)).agg(F.max("sketch"))
 
     def overlap(one: str, other: str) -> Column:
@@ -61,6 +60,14 @@ def source_overlap(bronze: Mapping[str, DataFrame], id_width: int) -> DataFrame:
     return side_by_side.select(F.inline(F.array(*(overlap(*pair) for pair in combinations(sorted(ids), 2)))))
 
 
+def _id_sketch(rows: DataFrame, customer: Column) -> DataFrame:
+    """One ``sketch`` of the ids. It is merged in two levels, so no task receives one from every scan task."""
+    merger = F.spark_partition_id() % (math.isqrt(scan_tasks(rows)) + 1)
+    parts = rows.withColumn("merger", merger).groupBy("merger").agg(F.theta_sketch_agg(customer, _SKETCH_BITS))
+    # An empty table has no part, and the union of nothing is the empty sketch.
+    return parts.toDF("merger", "part").agg(F.theta_union_agg("part", _SKETCH_BITS).alias("sketch"))
+
+
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of the value of silver orders, by the year of their earliest line."""
     orders = (

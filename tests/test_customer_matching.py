@@ -6,7 +6,7 @@ from string import ascii_lowercase
 
 from cupel import schemas
 from cupel.identity import queries
-from tests.support import write_snapshot
+from tests.support import assert_rows, write_snapshot
 
 
 def people_with_duplicates() -> tuple[list[tuple], set[tuple[int, int]]]:
@@ -56,3 +56,16 @@ def test_awkward_and_empty_tables_give_probabilities(spark, snapshots):
     pairs = queries.learned_customer_matching(spark, snapshots["odd"]).collect()
     assert pairs and all(0 <= pair.match_probability <= 1 for pair in pairs)
     assert queries.learned_customer_matching(spark, snapshots["empty"]).isEmpty()
+
+
+def test_no_undated_namesake_vanishes(spark, tmp_path):
+    older, younger = date(1960, 3, 4), date(1991, 8, 17)
+    people = [(older, "Chile"), (younger, "Japan"), (None, "Japan"), (None, "Peru"), (None, "Japan")]
+    tables = {
+        schemas.CUSTOMERS: [(n, None, "Ana", "Berg", None, None, None) for n in range(len(people))],
+        schemas.DEMOGRAPHICS: [(f"KN{n:010}", born, None) for n, (born, _) in enumerate(people)],
+        schemas.LOCATIONS: [(f"KN-{n:010}", country) for n, (_, country) in enumerate(people)],
+    }
+    pairs = queries.learned_customer_matching(spark, write_snapshot(tmp_path, tables), threshold=0.0)
+    expected = [(1, 2, False, 1), (2, 4, False, 1), (0, 3, True, None)]
+    assert_rows(pairs.select("customer_id_a", "customer_id_b", "ambiguous", "master_id"), expected)

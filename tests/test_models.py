@@ -16,6 +16,7 @@ from cupel.layers import open_layers
 from cupel.models import queries
 from cupel.models.customers import repeat_purchases
 from cupel.models.demand import category_forecast
+from cupel.models.recommendations import recommend
 from cupel.models.shipping import shipping_days
 from cupel.plans.star import DerivedStar
 from cupel.registry import queries_of
@@ -180,3 +181,66 @@ def test_planted_anomalies_are_flagged_and_ordinary_days_are_not(spark, tmp_path
     alerts = queries.sales_anomaly_alerts(spark, folder, first, date(2023, 12, 31)).where("scope = 'all'")
     expected = [(first + timedelta(offset), fault) for offset, fault in planted.items()]
     assert_rows(alerts.select("order_date", "alert"), expected)
+
+
+def line(day: date, customer: int = 0, product: str = "P1", quantity: int = 1, price: int | None = 10) -> tuple:
+    return "O1", product, customer, int(day.strftime("%Y%m%d")), 0, 0, None, quantity, price
+
+
+def residents(countries: list[str]) -> dict[str, list[tuple]]:
+    return {
+        schemas.CUSTOMERS: [(customer, *[None] * 6) for customer in range(len(countries))],
+        schemas.LOCATIONS: [(str(customer), country) for customer, country in enumerate(countries)],
+    }
+
+
+def test_broken_money_is_flagged_in_a_small_market_and_in_any_year(spark, tmp_path):
+    chance, first = random.Random(2), date(2024, 9, 1)
+    faults = {50: {"price": 0}, 140: {"price": None}, 170: {"quantity": -1}}
+    lines = [line(date(1900, 1, 1)), line(date(2099, 1, 1))]
+    for offset in range(200):
+        for customer, count in ((0, chance.randint(150, 190)), (1, chance.randint(5, 8))):
+            fault = faults.get(offset, {}) if customer else {}
+            money = [{"price": chance.randint(5, 60)} | fault for _ in range(count)]
+            lines += [line(first + timedelta(offset), customer, **paid) for paid in money]
+    folder = write_snapshot(tmp_path, {schemas.SALES: lines, **residents(["Chile", "Malta"])})
+    alerts = queries.sales_anomaly_alerts(spark, folder).collect()
+    expected = {(first + timedelta(offset), "broken_money") for offset in faults}
+    assert {(row.order_date, row.alert) for row in alerts if row.country == "Malta"} == expected
+    assert {(row.order_date, row.alert) for row in alerts} == expected
+
+
+def test_every_purchase_shapes_the_recommendations(spark, tmp_path):
+    day = date(2024, 1, 1)
+    fans = [line(day, 10 * kind + fan, f"{kind}{item}") for kind in (1, 2, 3, 4) for fan in range(5) for item in "AB"]
+    own = [line(day, 0, product) for product in ("1A", "1A", "1A", "2A", "2A", "4A")]
+    sales = open_layers(spark, write_snapshot(tmp_path, {schemas.SALES: fans + own})).silver[schemas.SALES]
+    best = recommend(sales, queries.MID_YEAR, places=3).where("customer_id = 0")
+    assert_rows(best.select("recommendation_rank", "product_number"), [(1, "1B"), (2, "2B"), (3, "4B")])
+
+
+def test_the_quietest_of_many_countries_has_its_own_shipping_time(spark, tmp_path):
+    orders = [(customer, year) for customer in range(70) for year in [2023] * (30 if customer < 69 else 20) + [2024]]
+    lines = [
+        (f"O{n}", "P1", customer, year * 10_000 + 101, year * 10_000 + (103 if customer < 69 else 121), 0, 1, 1, 1)
+        for n, (customer, year) in enumerate(orders)
+    ]
+    folder = write_snapshot(tmp_path, {schemas.SALES: lines, **residents([f"Land {n}" for n in range(70)])})
+    predicted = queries.shipping_days_model(spark, folder).collect()
+    assert len(predicted) == 70 and all(abs(row.predicted_days - row.actual_days) < 1 for row in predicted)
+
+
+def test_old_history_counts_in_the_forecast_and_stray_dates_do_not(spark, tmp_path):
+    def forecast(name: str, further: list[tuple]) -> dict[int, float]:
+        steady = [line(date(year, month, 1), quantity=100) for year in range(2014, 2025) for month in range(1, 13)]
+        tables = {
+            schemas.SALES: steady + further,
+            schemas.PRODUCTS: [(1, "PK-DP-P1", *[None] * 5)],
+            schemas.CATEGORIES: [("PK_DP", "Packs", None, None)],
+        }
+        months = queries.category_demand_forecast(spark, write_snapshot(tmp_path / name, tables))
+        return {row.forecast_month.month: row.forecast_quantity for row in months.collect()}
+
+    assert list(forecast("stray", [line(date(1900, 12, 1), quantity=900)]).values()) == pytest.approx([100] * 6)
+    peaked = forecast("peaked", [line(date(year, 12, 1), quantity=900) for year in (2015, 2016, 2017)])
+    assert peaked[12] > 1.5 * peaked[11]
