@@ -25,6 +25,7 @@ STREAMS = ("sales_files", "customers", "distinct_lines", "fact_sales", "daily_sa
 _PREVIEW_ROWS = 50
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS[date | None] = _PARSERS[date]
 
 
 def _session(arguments: Namespace) -> SparkSession:
@@ -35,6 +36,10 @@ def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(_session(arguments), arguments.warehouse, arguments.prefix)
 
 
+def _required_feeds(arguments: Namespace) -> tuple[str, ...]:
+    return () if arguments.require is None else tuple(arguments.require or FEEDS)
+
+
 def _settings(arguments: Namespace) -> LoadSettings:
     return LoadSettings(
         arguments.load_time,
@@ -42,6 +47,7 @@ def _settings(arguments: Namespace) -> LoadSettings:
         arguments.max_bad_lines,
         arguments.strict_dates,
         arguments.sales_by_month,
+        _required_feeds(arguments),
     )
 
 
@@ -71,7 +77,8 @@ def _resume(arguments: Namespace) -> None:
 
 def _bronze(arguments: Namespace) -> None:
     """Refresh the raw tables from the extract files of a source folder."""
-    report = jobs.load_bronze(_warehouse(arguments), arguments.source, arguments.max_bad_lines)
+    warehouse, required = _warehouse(arguments), _required_feeds(arguments)
+    report = jobs.load_bronze(warehouse, arguments.source, arguments.max_bad_lines, required_feeds=required)
     _preview(report.groupBy("feed", "status").count().orderBy("feed", "status"))
 
 
@@ -95,6 +102,23 @@ def _update(arguments: Namespace) -> None:
     incremental.apply_updates(warehouse, updates, arguments.batch, arguments.load_time)
 
 
+def _replay(arguments: Namespace) -> None:
+    """Rebuild silver and gold from the raw layer and its deliveries."""
+    jobs.replay_warehouse(_warehouse(arguments), arguments.cutoff)
+
+
+def _consolidate(arguments: Namespace) -> None:
+    """Load the extract files of several business units into one star schema."""
+    jobs.consolidate_units(_warehouse(arguments), [arguments.source, *arguments.others], _settings(arguments))
+
+
+def _erase(arguments: Namespace) -> None:
+    """Remove the personal data of the customers who asked for it, and list the old folders that must be deleted."""
+    warehouse = _warehouse(arguments)
+    for folder in jobs.erase_customers(warehouse, warehouse.spark.read.parquet(arguments.requests)):
+        print(folder)
+
+
 def _stream(arguments: Namespace) -> None:
     """Follow the files that land in an inbox, which has a folder per feed."""
     warehouse, pace = _warehouse(arguments), streaming.Pace(arguments.every)
@@ -184,13 +208,15 @@ def _parser() -> ArgumentParser:
     command(_init).add_argument("--snapshot", help="a folder of <table>.parquet to store as the bronze layer")
     load, _, bronze, silver, gold, update = map(command, (_load, _resume, _bronze, _silver, _gold, _update))
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    for job in (load, bronze):
+    consolidate = command(_consolidate)
+    for job in (load, bronze, consolidate):
         job.add_argument("source", help="the folder of the extract files")
         job.add_argument("--max-bad-lines", type=int, default=MAX_BAD_LINES, help="a file with more is refused")
-    silver.set_defaults(max_bad_lines=MAX_BAD_LINES)
-    for job in (load, silver, update):
+        job.add_argument("--require", nargs="*", choices=FEEDS, metavar="FEED", help="fail without these; alone: all")
+    silver.set_defaults(max_bad_lines=MAX_BAD_LINES, require=None)
+    for job in (load, silver, update, consolidate):
         job.add_argument("--load-time", type=datetime.fromisoformat, default=now, help="default: now, in UTC")
-    for job in (load, silver):
+    for job in (load, silver, consolidate):
         job.add_argument("--id-width", type=int, default=ID_WIDTH, help="digits of the customer id in an ERP id")
         job.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
         job.add_argument("--sales-by-month", action="store_true", help="partition sales for later merges")
@@ -199,6 +225,9 @@ def _parser() -> ArgumentParser:
     update.add_argument("updates", help="a folder of <update feed>.parquet")
     update.add_argument("--batch", required=True, help="a label for these updates, such as their date")
 
+    consolidate.add_argument("others", nargs="+", help="the folders of further units, in order of precedence")
+    command(_erase).add_argument("requests", help="Parquet with a column cst_id")
+    command(_replay).add_argument("--cutoff", type=datetime.fromisoformat, help="leave out deliveries from then on")
     stream = command(_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="the folder above those of the feeds")

@@ -1,8 +1,8 @@
 """Bringing a stored warehouse up to date with the CRM's later deliveries, instead of reloading it.
 
 Merged rows remember their ``received_at``, which is null for rows of the full load. Because of that, updates may
-be merged in any order and any number of times. ``batch`` names a set of updates: merging it again replaces the
-rows that it put in quarantine.
+be merged in any order and any number of times. ``batch`` names one set of updates: the raw layer keeps its accepted
+rows under that label and the quarantine the others, and merging it again does not add to them.
 """
 
 from cupel.incremental.customers import upsert_customers

@@ -9,37 +9,37 @@ from pyspark.sql import functions as F
 from cupel.incremental.screening import screen
 from cupel.operators.cleansing import drop_null_keys, stamp_load_time
 from cupel.operators.history import dated_versions, keep_latest
+from cupel.plans.deliveries import CUSTOMER_RECENCY, RAW_VALUES
 from cupel.plans.silver import CUSTOMER_TIEBREAK, clean_customer_records
 from cupel.plans.star import CUSTOMER_NAMES
-from cupel.schemas import CUSTOMER_COLUMNS, CUSTOMER_UPDATES, CUSTOMERS, RECEIVED_AT
+from cupel.schemas import CUSTOMER_COLUMNS, CUSTOMER_UPDATES, CUSTOMERS, RECEIVED_AT, SILVER
 from cupel.scratch import scratch_scope, store_if_large
 from cupel.warehouse import Staged, Warehouse
+from cupel.warehouse.buckets import KeyedTable
 
 SILVER_CUSTOMERS = f"silver.{CUSTOMERS}"
 
-# Ties go by raw values, which cleaning loses, so a merged row keeps them for ties with later batches.
-_RAW_VALUES = "raw_values"
-_RECENCY = ("cst_create_date", RECEIVED_AT)
-
 
 def merged_customers(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> DataFrame:
     """Silver customers after screened updates. Per id the latest date wins, then the latest arrival.
 
     Only the stored rows that have an update are ranked; the others pass straight through.
     """
-    cleaned = clean_customer_records(accepted.withColumn(_RAW_VALUES, F.struct(*CUSTOMER_TIEBREAK)))
+    cleaned = clean_customer_records(accepted.withColumn(RAW_VALUES, F.struct(*CUSTOMER_TIEBREAK)))
     updated_ids = store_if_large(accepted.select("cst_id").distinct())
     challenged = stored.join(updated_ids, "cst_id", "left_semi")
     contenders = challenged.unionByName(stamp_load_time(cleaned, load_time), allowMissingColumns=True)
-    winners = keep_latest(contenders, ["cst_id"], _RECENCY, [_RAW_VALUES])
+    winners = keep_latest(contenders, ["cst_id"], CUSTOMER_RECENCY, [RAW_VALUES])
     return winners.unionByName(stored.join(updated_ids, "cst_id", "left_anti"), allowMissingColumns=True)
 
 
 def stage_customer_updates(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> list[Staged]:
-    """Write silver customers as they are after the updates, and the rows that were set aside."""
+    """Write the buckets of silver customers that the updates touch, the updates, and the rows set aside."""
     screened = screen(updates, CUSTOMER_UPDATES)
-    merged = merged_customers(warehouse.read(SILVER_CUSTOMERS), screened.accepted, load_time)
-    return screened.stage_with(warehouse, batch, partial(warehouse.stage, SILVER_CUSTOMERS, merged))
+    customers = KeyedTable(warehouse, SILVER_CUSTOMERS, "cst_id", SILVER[CUSTOMERS])
+    touched = customers.buckets_of(screened.accepted)
+    merged = merged_customers(customers.rows(touched), screened.accepted, load_time)
+    return screened.stage_with(warehouse, batch, partial(customers.stage, merged, touched))
 
 
 def upsert_customers(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:

@@ -10,11 +10,12 @@ from cupel.functions import match_key
 from cupel.incremental.screening import screen, with_arrival_time
 from cupel.operators.cleansing import stamp_load_time
 from cupel.operators.history import keep_latest
-from cupel.operators.skew import skewed_join
+from cupel.operators.skew import hot_keys, skewed_join
 from cupel.plans.silver import PRODUCT_KEY_PARTS, clean_product_versions
 from cupel.schemas import PRODUCT_COLUMNS, PRODUCT_UPDATES, PRODUCTS, RECEIVED_AT
 from cupel.scratch import scratch_scope, store_if_large
-from cupel.warehouse import Warehouse
+from cupel.warehouse import Staged, Warehouse
+from cupel.warehouse.raw import LOADED_PRODUCTS
 
 BRONZE_PRODUCTS, SILVER_PRODUCTS = f"bronze.{PRODUCTS}", f"silver.{PRODUCTS}"
 
@@ -29,14 +30,17 @@ def merge_product_versions(warehouse: Warehouse, updates: DataFrame, batch: str,
     bronze = with_arrival_time(warehouse.read(BRONZE_PRODUCTS))
     with scratch_scope():
         ids = store_if_large(screened.accepted.select("prd_id").distinct())
-        contenders = skewed_join(bronze, ids, "prd_id", "left_semi").unionByName(screened.accepted)
+        against_updates = partial(skewed_join, bronze, ids, "prd_id", left_hot=hot_keys(bronze, "prd_id"))
+        contenders = against_updates("left_semi").unionByName(screened.accepted)
         winners = keep_latest(contenders, ["prd_id"], [RECEIVED_AT], PRODUCT_COLUMNS)
-        merged = skewed_join(bronze, ids, "prd_id", "left_anti").unionByName(winners)
-        raw, quarantined = screened.stage_with(warehouse, batch, partial(warehouse.stage, BRONZE_PRODUCTS, merged))
+        merged = against_updates("left_anti").unionByName(winners)
+        raw, *records = screened.stage_with(warehouse, batch, partial(warehouse.stage, BRONZE_PRODUCTS, merged))
 
         silver = _cleaned_again(warehouse.read(SILVER_PRODUCTS), warehouse.read_staged(raw), contenders, load_time)
         cleaned = warehouse.stage(SILVER_PRODUCTS, silver)
-    warehouse.publish(raw, cleaned, quarantined)
+    if not warehouse.has(LOADED_PRODUCTS):
+        records.append(Staged(LOADED_PRODUCTS, warehouse.version(BRONZE_PRODUCTS)))
+    warehouse.publish(raw, cleaned, *records)
 
 
 def _cleaned_again(silver: DataFrame, bronze: DataFrame, changed: DataFrame, load_time: datetime) -> DataFrame:

@@ -16,6 +16,7 @@ from cupel.incremental.screening import screen
 from cupel.jobs.silver import load_silver_table
 from cupel.layers import Layers, open_layers, stored_layers
 from cupel.operators.joins import Lookup, lookup_attributes
+from cupel.operators.skew import skewed_join
 from cupel.schemas import (
     CATEGORIES,
     CUSTOMER_COLUMNS,
@@ -38,6 +39,8 @@ from cupel.warehouse import Warehouse, scratch_warehouse
 
 _FIRST_LOAD = replace(SNAPSHOT_SETTINGS, sales_by_month=True)
 _MERGE = {"batch": "snapshot", "load_time": SNAPSHOT_SETTINGS.load_time}
+_MEASURES = ("order_number", "order_date", "sales_amount", "quantity")
+_ATTRIBUTES = ("customer_id", "last_name", "country", "product_id", "category", "cost")
 
 
 def _warehouse_with_products(spark: SparkSession, layers: Layers) -> Warehouse:
@@ -187,11 +190,28 @@ def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     Gold is renewed from the merged silver tables, so an old orphan finds a customer who has arrived since, and the
     sales of a product that was closed lose theirs.
     """
-    warehouse = scratch_warehouse(spark)
-    bronze = open_layers(spark, folder).bronze
-    warehouse.full_refresh(BRONZE_PRODUCTS, bronze[PRODUCTS])
-    jobs.load_silver(warehouse, _FIRST_LOAD, bronze=bronze)
+    sales = stored_layers(_updated_warehouse(spark, folder)).star.sales_with(*_ATTRIBUTES)
+    return sales.select(*_MEASURES, *_ATTRIBUTES)
+
+
+def replay_warehouse(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 1, 15)) -> DataFrame:
+    """The fact of a fully updated warehouse, once it is rebuilt from its raw layer as of ``cutoff``.
+
+    Records, versions and orders that later deliveries replaced come back, and what those added vanishes. This is
+    the way back from a bad delivery. ``received_at`` is null for the lines of the first load.
+    """
+    warehouse = _updated_warehouse(spark, folder)
+    jobs.replay_warehouse(warehouse, cutoff)
+    # All lines of an order come from the same delivery.
+    arrivals = warehouse.read(SILVER_SALES).select("sls_ord_num", RECEIVED_AT).dropna().distinct()
+    sales = stored_layers(warehouse).star.sales_with(*_ATTRIBUTES)
+    dated = skewed_join(sales, store(arrivals.toDF("order_number", RECEIVED_AT)), "order_number", "left")
+    return dated.select(*_MEASURES, RECEIVED_AT, *_ATTRIBUTES)
+
+
+def _updated_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse, bronze = scratch_warehouse(spark), open_layers(spark, folder).bronze
+    warehouse.publish_tables({f"bronze.{feed}": rows for feed, rows in bronze.items()})
+    jobs.load_silver(warehouse, _FIRST_LOAD)
     incremental.apply_updates(warehouse, {feed: read_table(spark, folder, feed) for feed in UPDATES}, **_MERGE)
-    attributes = ("customer_id", "last_name", "country", "product_id", "category", "cost")
-    sales = stored_layers(warehouse).star.sales_with(*attributes)
-    return sales.select("order_number", "order_date", "sales_amount", "quantity", *attributes)
+    return warehouse

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import match_key, month_of, total
-from cupel.incremental.screening import screen, with_arrival_time
+from cupel.incremental.screening import Screened, screen, with_arrival_time
 from cupel.operators.cleansing import stamp_load_time
-from cupel.operators.skew import is_among, skewed_join
+from cupel.operators.skew import hot_keys, is_among, repeat_rows, skewed_join
 from cupel.plans.silver import clean_sales_lines, with_order_month
 from cupel.schemas import ORDER_MONTH, RECEIVED_AT, SALES, SALES_UPDATES
 from cupel.scratch import scratch_scope, store, store_if_large
+from cupel.sizes import fits_broadcast
 from cupel.warehouse import Staged, Warehouse
+from cupel.warehouse.tables import BATCH
 
 SILVER_SALES = f"silver.{SALES}"
+RAW_DELIVERIES = f"bronze.{SALES_UPDATES}"
 MONTHLY_TOTALS = "gold.monthly_product_sales"
 
 _ORDER = "sls_ord_num"
@@ -33,32 +36,82 @@ class OrderChanges(NamedTuple):
         months: The order months that gain or lose lines, with None for undated lines.
         removed: The stored lines that it takes out.
         added: The cleaned lines that it puts in.
+        hot_orders: The order numbers, null among them, that dominate the stored lines.
     """
 
     orders: DataFrame
     months: list[date | None]
     removed: DataFrame
     added: DataFrame
+    hot_orders: list
 
 
-def order_changes(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> OrderChanges:
+def order_changes(
+    stored: DataFrame, accepted: DataFrame, load_time: datetime, grown: DataFrame | None = None
+) -> OrderChanges:
     """Let each order's latest delivery replace its stored lines, unless those came with the same or a later one.
 
     An order may lie in any month, so all months are searched, but only for order numbers and times of arrival.
+
+    Args:
+        grown: Lines of ``accepted`` that have not been merged before. Their delivery also replaces itself.
     """
-    latest = store_if_large(accepted.groupBy(_ORDER).agg(F.max(RECEIVED_AT).alias(RECEIVED_AT)))
+    arrivals = accepted.select(_ORDER, RECEIVED_AT, F.lit(False).alias("has_grown"))
+    if grown is not None:
+        arrivals = arrivals.union(grown.select(_ORDER, RECEIVED_AT, F.lit(True)))
+    last = F.max(RECEIVED_AT)
+    has_grown = last.eqNullSafe(F.max(F.when(F.col("has_grown"), F.col(RECEIVED_AT))))
+    latest = store(arrivals.groupBy(_ORDER).agg(last.alias(RECEIVED_AT), has_grown.alias("has_grown")))
+    hot = [] if fits_broadcast(latest) else hot_keys(stored, _ORDER)
     places = stored.select(_ORDER, ORDER_MONTH, RECEIVED_AT)
-    challenged = store(skewed_join(places, latest, _ORDER, "left_semi").distinct())
-    standing = challenged.groupBy(_ORDER).agg(F.max(RECEIVED_AT).alias("stored_at"))
-    is_newer = F.col("stored_at").isNull() | (F.col(RECEIVED_AT) > F.col("stored_at"))
-    winning = store(latest.join(standing, _ORDER, "left").where(is_newer).select(_ORDER, RECEIVED_AT))
+    standing = skewed_join(places, latest, _ORDER, "left_semi", left_hot=hot).groupBy(_ORDER).agg(
+        F.max(RECEIVED_AT).alias("stored_at"), F.collect_set(F.struct(ORDER_MONTH)).alias("stored_in")
+    )
+    stored_at, received_at = F.col("stored_at"), F.col(RECEIVED_AT)
+    wins = stored_at.isNull() | (received_at > stored_at) | ((received_at == stored_at) & F.col("has_grown"))
+    winners = store(latest.join(standing, _ORDER, "left").where(wins).select(_ORDER, RECEIVED_AT, "stored_in"))
 
-    delivered = skewed_join(accepted, winning, [_ORDER, RECEIVED_AT], "left_semi")
+    delivered = skewed_join(accepted, winners.drop("stored_in"), [_ORDER, RECEIVED_AT], "left_semi")
     added = with_order_month(stamp_load_time(clean_sales_lines(delivered), load_time))
-    touched = challenged.join(winning, _ORDER, "left_semi").select(ORDER_MONTH).union(added.select(ORDER_MONTH))
-    months = [row[ORDER_MONTH] for row in touched.distinct().collect()]
-    removed = skewed_join(stored.where(is_among(F.col(ORDER_MONTH), months)), winning, _ORDER, "left_semi")
-    return OrderChanges(winning.select(_ORDER), months, removed, added)
+    touched = winners.select(F.inline("stored_in")).union(added.select(ORDER_MONTH))
+    months, orders = [row[ORDER_MONTH] for row in touched.distinct().collect()], winners.select(_ORDER)
+    removed = skewed_join(stored.where(is_among(F.col(ORDER_MONTH), months)), orders, _ORDER, "left_semi", left_hot=hot)
+    return OrderChanges(orders, months, removed, added, hot)
+
+
+class _Parts(NamedTuple):
+    """A batch beside the raw layer: what to record of it, its deliveries in full, and its lines that are new."""
+
+    screened: Screened
+    whole: DataFrame
+    new: DataFrame | None
+
+
+def _with_earlier_parts(warehouse: Warehouse, screened: Screened, batch: str) -> _Parts:
+    """A delivery may come in several batches. Each of its lines counts as often as any one batch holds it.
+
+    A line that another batch has already brought cannot be told from a resend, so it goes to quarantine.
+    """
+    if not warehouse.has(RAW_DELIVERIES):
+        return _Parts(screened, screened.accepted, None)
+    accepted, columns = screened.accepted, screened.accepted.columns
+    deliveries = store_if_large(accepted.select(_ORDER, RECEIVED_AT).distinct())
+    recent = warehouse.read(RAW_DELIVERIES).where(F.col(RECEIVED_AT) >= deliveries.agg(F.min(RECEIVED_AT)).scalar())
+    earlier = store(skewed_join(recent, deliveries, [_ORDER, RECEIVED_AT], "left_semi"))
+    copies = (
+        accepted.select("*", F.lit(1).alias("sent"), F.lit(0).alias("held"), F.lit(0).alias("own"))
+        .union(earlier.select(*columns, F.lit(0), F.lit(1), (F.col(BATCH) == batch).cast("int")))
+        .groupBy(columns)
+        .agg(
+            F.greatest(F.sum("sent") - F.sum("held"), F.lit(0)).alias("new"),
+            (F.least(F.sum("sent"), F.sum("held")) - F.sum("own")).alias("resent"),
+        )
+    )
+    copies = store(copies)
+    new, resent = (repeat_rows(copies, times).select(columns) for times in ("new", "resent"))
+    recorded = warehouse.read(RAW_DELIVERIES).where(F.col(BATCH) == batch).select(columns).union(new)
+    rejected = screened.rejected.unionByName(resent.withColumn("reason", F.lit("resent")), allowMissingColumns=True)
+    return _Parts(Screened(SALES_UPDATES, recorded, rejected), earlier.select(columns).union(new), new)
 
 
 def restatements(stored: DataFrame, updates: DataFrame, load_time: datetime) -> DataFrame:
@@ -82,17 +135,17 @@ def _mergeable(stored: DataFrame) -> DataFrame:
 def merge_sales_orders(warehouse: Warehouse, updates: DataFrame, batch: str, load_time: datetime) -> None:
     """Merge new, late and corrected orders into silver sales.
 
-    If the warehouse has monthly totals, they change in the same step. Sales that were loaded without
-    ``LoadSettings.sales_by_month`` are rewritten whole, once.
+    Further lines of a delivery that is already stored complete its order. If the warehouse has monthly totals, they
+    change in the same step. Sales that were loaded without ``LoadSettings.sales_by_month`` are rewritten whole, once.
     """
-    screened = screen(updates, SALES_UPDATES)
     stored = _mergeable(warehouse.read(SILVER_SALES))
     with scratch_scope():
-        changes = order_changes(stored, screened.accepted, load_time)
+        screened, delivered, new = _with_earlier_parts(warehouse, screen(updates, SALES_UPDATES), batch)
+        changes = order_changes(stored, delivered, load_time, grown=new)
 
         def merged(lines: DataFrame) -> DataFrame:
-            kept = skewed_join(lines, changes.orders, _ORDER, "left_anti")
-            return kept.unionByName(changes.added).hint("rebalance", ORDER_MONTH)
+            kept = skewed_join(lines, changes.orders, _ORDER, "left_anti", left_hot=changes.hot_orders)
+            return kept.unionByName(changes.added, allowMissingColumns=True).hint("rebalance", ORDER_MONTH)
 
         if warehouse.version(SILVER_SALES).partition_by == ORDER_MONTH:
             rewritten = merged(stored.where(is_among(F.col(ORDER_MONTH), changes.months)))

@@ -24,9 +24,10 @@ class Screened:
     rejected: DataFrame
 
     def stage_with(self, warehouse: Warehouse, batch: str, *writes: Callable[[], Staged]) -> list[Staged]:
-        """Run the writes of a merge side by side with that of the quarantine, which is returned last."""
-        quarantine = partial(warehouse.stage_batch, f"quarantine.{self.feed}", self.rejected, batch)
-        return concurrently(warehouse.spark, [*writes, quarantine])
+        """Run the writes of a merge, which are returned first, beside those of the raw layer and the quarantine."""
+        layers = {"bronze": self.accepted, "quarantine": self.rejected}
+        records = [partial(warehouse.stage_batch, f"{name}.{self.feed}", rows, batch) for name, rows in layers.items()]
+        return concurrently(warehouse.spark, [*writes, *records])
 
 
 def screen(updates: DataFrame, feed: str) -> Screened:

@@ -1,19 +1,26 @@
 """The jobs that load a warehouse in full: extract files to bronze, bronze to silver, silver to gold."""
 
 from cupel.jobs.bronze import load_bronze
+from cupel.jobs.consolidation import consolidate_units
+from cupel.jobs.erasure import erase_customers, rows_to_erase
 from cupel.jobs.full_load import resume_warehouse, run_warehouse
 from cupel.jobs.gold import build_gold, materialize_gold, publish_gold_views
+from cupel.jobs.replay import replay_warehouse
 from cupel.jobs.setup import init_warehouse
 from cupel.jobs.silver import load_sales_strictly, load_silver
 
 __all__ = [
     "build_gold",
+    "consolidate_units",
+    "erase_customers",
     "init_warehouse",
     "load_bronze",
     "load_sales_strictly",
     "load_silver",
     "materialize_gold",
     "publish_gold_views",
+    "replay_warehouse",
     "resume_warehouse",
+    "rows_to_erase",
     "run_warehouse",
 ]

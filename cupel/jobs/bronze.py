@@ -1,6 +1,6 @@
 """Refreshing the raw layer from extract files."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial, reduce
 from operator import attrgetter
 
@@ -11,47 +11,73 @@ from cupel.schemas import BRONZE, FEEDS
 from cupel.scratch import scratch_scope
 from cupel.settings import MAX_BAD_LINES
 from cupel.sources.delimited import Extract, split_rejects
-from cupel.sources.landing import feed_paths
+from cupel.sources.landing import count_files, feed_paths
 from cupel.warehouse import Run, Warehouse
-from cupel.warehouse.audit import Counts
+from cupel.warehouse.audit import Counts, counted
+from cupel.warehouse.raw import outdated_by_load
 
 REJECTED_LINES = "quarantine.extract_lines"
 FILE_REPORT = "control.extract_files"
 
 
+class MissingFeedError(FileNotFoundError):
+    """The source folder has no file of a required feed."""
+
+
 def load_bronze(
-    warehouse: Warehouse, source_folder: str, max_bad_lines: int = MAX_BAD_LINES, run: Run | None = None
+    warehouse: Warehouse,
+    source_folder: str,
+    max_bad_lines: int = MAX_BAD_LINES,
+    run: Run | None = None,
+    required_feeds: Collection[str] = (),
 ) -> DataFrame:
     """Replace the six bronze tables with the good lines of the files in a source folder.
 
     Bad lines go to quarantine. A file with more than ``max_bad_lines`` of them is refused whole, and the other
     files still load. Returns the report on every file.
+
+    Raises:
+        MissingFeedError: Before anything is written, if one of ``required_feeds`` has no file. A file that is
+            refused or holds only its header counts as present.
     """
     spark, run = warehouse.spark, run or Run(warehouse)
+    require_feeds(run, source_folder, required_feeds)
 
     @cache
     def extract(feed: str) -> Extract:
         return split_rejects(spark, feed_paths(spark, source_folder, feed), BRONZE[feed], max_bad_lines)
 
     def load(feed: str) -> Counts:
-        stored = warehouse.full_refresh(f"bronze.{feed}", extract(feed).rows.drop("file_name"))
-        return Counts(extract(feed).count_data_lines(), warehouse.read_staged(stored).count())
+        rows, count = counted(extract(feed).rows.drop("file_name"))
+        warehouse.publish(warehouse.stage(f"bronze.{feed}", rows), withdraw=outdated_by_load(feed))
+        return Counts(extract(feed).count_data_lines(), count())
 
     with scratch_scope():
         run.steps("bronze", {feed: partial(load, feed) for feed in FEEDS})
         if not run.has_finished(*REJECTED_LINES.split(".")):
             with run.logged(*REJECTED_LINES.split(".")) as counts:
-                record_rejects(warehouse, {feed: extract(feed) for feed in FEEDS})
-                counts.rows_out = warehouse.read(REJECTED_LINES).count()
+                counts.rows_out = record_rejects(warehouse, {feed: extract(feed) for feed in FEEDS})
     return warehouse.read(FILE_REPORT)
 
 
-def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract]) -> None:
-    """Replace the quarantined lines and the file report with those of these feeds."""
+def require_feeds(run: Run, source_folder: str, feeds: Collection[str]) -> None:
+    """Log and raise a ``MissingFeedError`` that names every one of the feeds that has no file."""
+    if missing := [feed for feed in feeds if not count_files(run.warehouse.spark, source_folder, feed)]:
+        with run.logged("bronze"):
+            raise MissingFeedError(f"{source_folder} has no file of {', '.join(missing)}")
+
+
+def record_rejects(warehouse: Warehouse, extracts: Mapping[str, Extract], suffix: str = "") -> int:
+    """Replace the quarantined lines and the file report with those of these feeds, and count the former.
+
+    Args:
+        suffix: Added to the names of both tables, to keep those of another source apart.
+    """
 
     def of_all_feeds(part: Callable[[Extract], DataFrame]) -> DataFrame:
         parts = (part(extract).select(F.lit(feed).alias("feed"), "*") for feed, extract in extracts.items())
         return reduce(DataFrame.union, parts)
 
-    rejects, report = of_all_feeds(attrgetter("rejects")), of_all_feeds(attrgetter("files"))
-    warehouse.publish_tables({REJECTED_LINES: rejects, FILE_REPORT: report})
+    (rejects, count), report = counted(of_all_feeds(attrgetter("rejects"))), of_all_feeds(attrgetter("files"))
+    warehouse.publish_tables({REJECTED_LINES + suffix: rejects, FILE_REPORT + suffix: report})
+    return count()

@@ -1,8 +1,5 @@
 """The whole way from extract files to the published star schema, as a run that can be restarted."""
 
-from dataclasses import asdict
-from datetime import datetime
-
 from cupel import files
 from cupel.jobs.bronze import load_bronze
 from cupel.jobs.gold import build_gold
@@ -11,6 +8,7 @@ from cupel.jobs.silver import load_silver
 from cupel.scratch import scratch_scope
 from cupel.settings import LoadSettings
 from cupel.warehouse import Run, Warehouse
+from cupel.warehouse.audit import counted
 
 ORPHAN_SALES = "control.orphan_sales"
 
@@ -28,7 +26,7 @@ def run_warehouse(
     order = {
         "run_id": run.run_id,
         "source_folder": files.absolute(warehouse.spark, source_folder),
-        "settings": asdict(settings) | {"load_time": settings.load_time.isoformat()},
+        "settings": settings.as_note(),
         "materialize": materialize,
     }
     warehouse.publish(notes={_LATEST_RUN: order})
@@ -43,9 +41,7 @@ def resume_warehouse(warehouse: Warehouse) -> Run:
         raise ValueError(f"no run has been started at {warehouse.location}")
     run = Run(warehouse, order["run_id"])
     if not run.has_finished():
-        load_time = datetime.fromisoformat(order["settings"]["load_time"])
-        settings = LoadSettings(**order["settings"] | {"load_time": load_time})
-        _carry_out(run, order["source_folder"], settings, order["materialize"])
+        _carry_out(run, order["source_folder"], LoadSettings.from_note(order["settings"]), order["materialize"])
     return run
 
 
@@ -53,9 +49,9 @@ def _carry_out(run: Run, source_folder: str, settings: LoadSettings, materialize
     warehouse = run.warehouse
     with run.logged(), scratch_scope():
         create_missing_tables(warehouse)
-        load_bronze(warehouse, source_folder, settings.max_bad_lines, run)
+        load_bronze(warehouse, source_folder, settings.max_bad_lines, run, settings.required_feeds)
         load_silver(warehouse, settings, run)
-        orphans = build_gold(warehouse, materialize, run)
+        orphans, count = counted(build_gold(warehouse, materialize, run))
         with run.logged(*ORPHAN_SALES.split(".")) as counts:
             warehouse.full_refresh(ORPHAN_SALES, orphans)
-            counts.rows_out = warehouse.read(ORPHAN_SALES).count()
+            counts.rows_out = count()

@@ -1,15 +1,23 @@
 """Each load job, run on a snapshot into a scratch warehouse, with a result read back from that warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import jobs
 from cupel.functions import total
+from cupel.incremental import upsert_customers
+from cupel.jobs.bronze import record_rejects
 from cupel.layers import open_layers, stored_layers
+from cupel.operators.joins import resolve_surrogate_keys
 from cupel.operators.profiling import count_rows, describe_columns, profile_columns
-from cupel.plans.star import FACT_COLUMNS, GOLD_TABLES
-from cupel.schemas import EXTRACT_LINES, FEEDS, SALES
+from cupel.plans.star import CUSTOMER, DIMENSIONS, FACT_COLUMNS, GOLD_TABLES, SALES_NAMES
+from cupel.schemas import BRONZE, BUSINESS_UNIT, CUSTOMER_UPDATES, ERASURE_REQUESTS, EXTRACT_LINES, FEEDS, SALES
+from cupel.scratch import scratch_scope, store
+from cupel.session import concurrently
 from cupel.settings import SNAPSHOT_SETTINGS
+from cupel.sources.delimited import Extract, archived_lines
 from cupel.sources.landing import restore_extract_files
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import Run, Warehouse, scratch_warehouse
@@ -135,3 +143,47 @@ def gold_data_catalog(spark: SparkSession, folder: str) -> DataFrame:
     profile = profile_columns({view: warehouse.read(f"gold.{view}") for view in GOLD_TABLES})
     view = F.col("table_name").alias("view_name")
     return profile.select(view, "column_name", "data_type", "description", *_FILL_COUNTS)
+
+
+def consolidate_business_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tables and the extract files as two business units. Returns their one fact, with some attributes.
+
+    The raw tables take precedence, so a customer or product that both units know does not multiply its sales.
+    """
+    warehouse = scratch_warehouse(spark)
+    units = [open_layers(spark, folder).bronze, _source_folder(spark, folder)]
+    jobs.consolidate_units(warehouse, units, SNAPSHOT_SETTINGS)
+    layers = stored_layers(warehouse)
+    columns = (BUSINESS_UNIT, *FACT_COLUMNS, "customer_id", "country", "product_number", "category", "cost")
+    lookups = [dimension.lookup(layers.star.dimension(dimension), columns) for dimension in DIMENSIONS]
+    sales = resolve_surrogate_keys(warehouse.read(f"silver.{SALES}"), *lookups)
+    return sales.withColumnsRenamed(SALES_NAMES).select(*columns)
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the customers who asked for it. Returns what the customer dimension and the requests show afterwards.
+
+    There is a row per dimension row, and one per requested id that has none. ``bronze_rows`` and ``quarantine_rows``
+    count the rows that named the id, and ``sales_amount`` shows that the customer's sales have stayed.
+    """
+    warehouse, requests = scratch_warehouse(spark), read_table(spark, folder, ERASURE_REQUESTS)
+
+    def judge(feed: str) -> Extract:
+        lines = read_table(spark, folder, EXTRACT_LINES).where(F.col("feed") == feed)
+        return Extract(archived_lines(lines), BRONZE[feed])
+
+    with scratch_scope():
+        jobs.init_warehouse(warehouse, open_layers(spark, folder).bronze)
+        extracts = concurrently(spark, [partial(judge, feed) for feed in FEEDS])
+        record_rejects(warehouse, dict(zip(FEEDS, extracts, strict=True)))
+    jobs.load_silver(warehouse, SNAPSHOT_SETTINGS)
+    upsert_customers(warehouse, read_table(spark, folder, CUSTOMER_UPDATES), "snapshot", SNAPSHOT_SETTINGS.load_time)
+    jobs.publish_gold_views(warehouse)
+
+    earliest = requests.dropna(subset="cst_id").groupBy("cst_id").agg(F.min("requested_at").alias("requested_at"))
+    listed = store(earliest.join(jobs.rows_to_erase(warehouse, requests), "cst_id", "left"))
+    jobs.erase_customers(warehouse, requests)
+    customers = stored_layers(warehouse).star.totals_per_member(CUSTOMER, [F.sum("sales_amount").alias("sales_amount")])
+    counts = ["bronze_rows", "quarantine_rows", "sales_amount"]
+    report = customers.join(listed.withColumnRenamed("cst_id", "customer_id"), "customer_id", "full")
+    return report.fillna(0, counts).select(*CUSTOMER.columns, "requested_at", *counts)

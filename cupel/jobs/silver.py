@@ -1,32 +1,46 @@
 """Refreshing the cleaned layer from the raw one."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cupel.layers import stored_layers
 from cupel.operators.conform import conform_schema
+from cupel.plans.deliveries import raw_after, silver_after
 from cupel.plans.silver import silver_table, with_order_month
 from cupel.quality.sales import impossible_dates
-from cupel.schemas import FEEDS, ORDER_MONTH, SALES, SILVER
+from cupel.schemas import CUSTOMERS, FEEDS, ORDER_MONTH, RECEIVED_AT, SALES, SILVER
 from cupel.scratch import scratch_scope
 from cupel.settings import LoadSettings
 from cupel.warehouse import Run, Warehouse
-from cupel.warehouse.audit import Counts
+from cupel.warehouse.audit import Counts, counted
+from cupel.warehouse.raw import deliveries, loaded_rows
 
 BLOCKING_DATES = "quarantine.impossible_dates"
 
+_SETTINGS = "silver_settings"
+
 
 def load_silver_table(warehouse: Warehouse, feed: str, raw: DataFrame, settings: LoadSettings) -> Counts:
-    """Replace one silver table with the cleaned ``raw`` rows. Text that is too wide fails the load."""
-    cleaned, partition_by = conform_schema(silver_table(feed, raw, settings), SILVER[feed]), None
-    if feed == SALES and settings.sales_by_month:
-        # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-        cleaned, partition_by = with_order_month(cleaned).hint("rebalance", ORDER_MONTH), ORDER_MONTH
-    warehouse.full_refresh(f"silver.{feed}", cleaned, partition_by)
-    return Counts(raw.count(), warehouse.read(f"silver.{feed}").count())
+    """Replace one silver table with the cleaned ``raw`` rows. In a first load, text that is too wide fails it."""
+    if RECEIVED_AT in raw.columns:
+        cleaned = silver_after(feed, raw, settings)
+    else:
+        cleaned = conform_schema(silver_table(feed, raw, settings), SILVER[feed])
+    stored = store_silver_table(warehouse, feed, cleaned, settings)
+    # Only customers lose rows in cleaning.
+    return Counts(raw.count() if feed == CUSTOMERS else stored, stored)
+
+
+def store_silver_table(warehouse: Warehouse, feed: str, cleaned: DataFrame, settings: LoadSettings) -> int:
+    """Replace one silver table in the layout that the settings ask for, and return its number of rows."""
+    partition_by = ORDER_MONTH if feed == SALES and settings.sales_by_month else None
+    # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
+    rows, count = counted(with_order_month(cleaned).hint("rebalance", ORDER_MONTH) if partition_by else cleaned)
+    warehouse.full_refresh(f"silver.{feed}", rows, partition_by)
+    return count()
 
 
 def load_silver(
@@ -34,18 +48,35 @@ def load_silver(
     settings: LoadSettings,
     run: Run | None = None,
     bronze: Mapping[str, DataFrame] | None = None,
+    cutoff: datetime | None = None,
+    feeds: Sequence[str] = FEEDS,
 ) -> Run:
-    """Replace the six silver tables with the cleaned rows of ``bronze``, by default the warehouse's own."""
-    run, raw = run or Run(warehouse), bronze or stored_layers(warehouse).bronze
+    """Replace the silver tables of some feeds, by default all six, with the cleaned rows of ``bronze``.
+
+    By default that is the warehouse's own raw layer with its deliveries, or those received before ``cutoff``.
+    """
+    run = run or Run(warehouse)
 
     def load(feed: str) -> Counts:
-        return load_silver_table(warehouse, feed, raw[feed], settings)
+        raw = bronze[feed] if bronze else loaded_rows(warehouse, feed)
+        if not bronze and (delivered := deliveries(warehouse, feed, cutoff)) is not None:
+            raw = raw_after(feed, raw, delivered)
+        return load_silver_table(warehouse, feed, raw, settings)
 
+    if warehouse.note(_SETTINGS) != settings.as_note():
+        warehouse.publish(notes={_SETTINGS: settings.as_note()})
     with scratch_scope():
-        run.steps("silver", {feed: partial(load, feed) for feed in FEEDS})
+        run.steps("silver", {feed: partial(load, feed) for feed in feeds})
     return run
 
 
+def silver_settings(warehouse: Warehouse) -> LoadSettings:
+    """The settings with which silver was last loaded."""
+    if (note := warehouse.note(_SETTINGS)) is None:
+        raise ValueError(f"silver has never been loaded at {warehouse.location}")
+    return LoadSettings.from_note(note)
+
+
 def load_sales_strictly(warehouse: Warehouse, raw_sales: DataFrame, settings: LoadSettings) -> DataFrame:
     """Replace silver sales only if no date is impossible. Returns the values that block the load, if any.
 

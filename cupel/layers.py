@@ -6,13 +6,15 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.plans.deliveries import raw_after
 from cupel.plans.silver import silver_table
 from cupel.plans.star import GOLD_TABLES, DerivedStar, PublishedStar, Star
-from cupel.schemas import FEEDS
+from cupel.schemas import FEEDS, SILVER
 from cupel.settings import SNAPSHOT_SETTINGS, LoadSettings
 from cupel.sources.snapshot import read_table
 from cupel.warehouse import Warehouse
 from cupel.warehouse.manifest import holds_warehouse
+from cupel.warehouse.raw import deliveries, loaded_rows
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -50,13 +52,19 @@ def derived_layers(bronze: Mapping[str, DataFrame], settings: LoadSettings) -> L
 
 
 def stored_layers(warehouse: Warehouse) -> Layers:
-    """The layers as a warehouse holds them."""
-
-    def layer(name: str, tables: Sequence[str]) -> Layer:
-        return Layer(tables, lambda table: warehouse.read(f"{name}.{table}"))
-
-    views = [table for table in GOLD_TABLES if warehouse.is_view(f"gold.{table}")]
-    return Layers(layer("bronze", FEEDS), layer("silver", FEEDS), PublishedStar(layer("gold", GOLD_TABLES), views))
+    """The layers as a warehouse holds them, with their declared columns. Bronze includes the merged deliveries."""
+
+    def raw(feed: str) -> DataFrame:
+        rows, delivered = loaded_rows(warehouse, feed), deliveries(warehouse, feed)
+        return rows if delivered is None else raw_after(feed, rows, delivered).select(rows.columns)
+
+    silver = Layer(FEEDS, lambda feed: warehouse.read(f"silver.{feed}").select(SILVER[feed].names))
+    if all(warehouse.is_view(f"gold.{table}") for table in GOLD_TABLES):
+        # The same rows as the views give, but a plan can leave out what a question does not need, and split hot keys.
+        star: Star = DerivedStar(silver)
+    else:
+        star = PublishedStar(Layer(GOLD_TABLES, lambda table: warehouse.read(f"gold.{table}")))
+    return Layers(Layer(FEEDS, raw), silver, star)
 
 
 def open_layers(spark: SparkSession, folder: str, settings: LoadSettings = SNAPSHOT_SETTINGS) -> Layers:

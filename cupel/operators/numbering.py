@@ -64,16 +64,14 @@ def _per_range(values: Mapping[int, int]) -> Column:
     return F.from_json(F.lit(json.dumps(dense)), "array<bigint>")[F.col(_RANGE)]
 
 
-def surrogate_key_sql(query: str, order_by: Sequence[str], name: str, ranges: int) -> str:
+def surrogate_key_sql(query: str, order_by: Sequence[str], name: str) -> str:
     """Spark SQL that adds the keys of ``assign_surrogate_key`` to a query, for a view, which cannot store rows.
 
-    The last row of each range knows the size of that range, and a copy of it is sent to each later range. The
-    query is read once, so it does not matter that Spark picks other range bounds on every reading.
-
-    Args:
-        ranges: The most ranges to number in parallel. If a session makes more, the surplus ones share a task.
+    The last row of each range knows the size of that range, and one copy of it serves as a courier. The couriers
+    meet to add up their sizes, and each takes its range's offset back. The query is read once, so it does not
+    matter that Spark picks other range bounds on every reading.
     """
-    order, last = ", ".join(order_by), ranges - 1
+    order = ", ".join(order_by)
     # The lower 33 bits of this id count the rows of a partition.
     rows_before = f"monotonically_increasing_id() % {2**33}"
     return f"""
@@ -83,12 +81,13 @@ def surrogate_key_sql(query: str, order_by: Sequence[str], name: str, ranges: in
             SELECT *, spark_partition_id() AS range_no, {rows_before} + 1 AS place
             FROM (SELECT * FROM ranged SORT BY {order})
         ), marked AS (
-            SELECT *, {rows_before} = 0 AS is_last, least(range_no, {last}) AS home
-            FROM (SELECT * FROM placed SORT BY place DESC)
+            SELECT *, {rows_before} = 0 AS is_last FROM (SELECT * FROM placed SORT BY place DESC)
+        ), met AS (
+            SELECT *, -place + sum(if(is_courier, place, NULL)) OVER meeting AS earlier_rows
+            FROM marked LATERAL VIEW explode(if(is_last, array(false, true), array(false))) AS is_courier
+            WINDOW meeting AS (PARTITION BY if(is_courier, -1, range_no) ORDER BY range_no ROWS UNBOUNDED PRECEDING)
         ), numbered AS (
-            SELECT place + coalesce(sum(if(is_last, place, 0)) OVER earlier, 0) AS {name}, *
-            FROM marked LATERAL VIEW explode(sequence(home, if(is_last, {last}, home))) AS target
-            WINDOW earlier AS (PARTITION BY target ORDER BY range_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            SELECT place + max(earlier_rows) OVER (PARTITION BY range_no) AS {name}, * FROM met
         )
-        SELECT * EXCEPT (origin, range_no, place, is_last, home, target) FROM numbered WHERE target = home
+        SELECT * EXCEPT (origin, range_no, place, is_last, is_courier, earlier_rows) FROM numbered WHERE NOT is_courier
     """

@@ -8,7 +8,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from cupel.operators.skew import repeat_rows
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.scratch import store, store_if_large
 from cupel.session import concurrently
-from cupel.sizes import fits_broadcast
 
 # Silver columns and their business names, in the column order of the gold tables.
 CUSTOMER_NAMES = {
@@ -88,6 +88,11 @@ class Dimension:
         """The key and the attributes."""
         return self.key, *self.attributes
 
+    @property
+    def copies(self) -> str:
+        """The column in which a lookup says how many equal rows of this dimension an entry stands for."""
+        return f"{self.table}_copies"
+
     def lookup(self, rows: DataFrame, wanted: Collection[str]) -> Lookup:
         """The lookup that gives silver sales those of the ``wanted`` columns that this dimension has."""
         return Lookup(rows, self.natural_key, self.sales_column, [name for name in self.columns if name in wanted])
@@ -190,14 +195,14 @@ class DerivedStar(Star):
         return self._numbered[dimension]
 
     def sales_with(self, *columns: str) -> DataFrame:
-        lines = resolve_surrogate_keys(self._silver[SALES], *self._lookups(columns).values())
+        lines = _multiplied(resolve_surrogate_keys(self._silver[SALES], *self._lookups(columns).values()))
         return lines.withColumnsRenamed(SALES_NAMES).select(*LINE_COLUMNS, *columns)
 
     def totals_per_member(self, dimension: Dimension, measures: Sequence[Column], *columns: str) -> DataFrame:
         # Summing by natural key first spares the sales lines their join with this dimension.
         lookups = self._lookups([dimension.key, *columns])
         members = lookups.pop(dimension).table
-        lines = lookup_attributes(self._silver[SALES], *lookups.values()).withColumnsRenamed(SALES_NAMES)
+        lines = _multiplied(lookup_attributes(self._silver[SALES], *lookups.values())).withColumnsRenamed(SALES_NAMES)
         pointer = match_key(dimension.sales_column) if dimension == PRODUCT else F.col(dimension.sales_column)
         totals = store_if_large(lines.groupBy(pointer.alias("member")).agg(*measures))
         return lookup_attributes(members, Lookup(totals, "member", dimension.natural_key, totals.columns[1:]))
@@ -219,14 +224,25 @@ class DerivedStar(Star):
         """The least of a dimension that serves. Stored, its size is known, and Spark broadcasts it if it can."""
         if dimension.key in wanted:
             return dimension.lookup(self.dimension(dimension), wanted)
-        natural_key, members = dimension.natural_key, self._members(dimension)
-        if set(wanted).isdisjoint(dimension.attributes):
+        # Equal rows become one with their number: copies compress so well that their size would go unnoticed.
+        natural_key, copies = dimension.natural_key, F.count("*").alias(dimension.copies)
+        if needed := [name for name in dimension.attributes if name in wanted]:
+            entries = self._members(dimension).groupBy(*dict.fromkeys([natural_key, *needed])).agg(copies)
+        else:
             # A line with one match gives one fact row, like a line with none. Only repeated keys make a difference.
             spelling = match_key(natural_key) if dimension == PRODUCT else F.col(natural_key)
-            repeated = members.groupBy(spelling.alias(natural_key)).count().where(F.col("count") > 1)
-            return dimension.lookup(store(repeat_rows(repeated, "count").select(natural_key)), wanted)
-        needed = [name for name in dimension.attributes if name == natural_key or name in wanted]
-        return dimension.lookup(store(members.select(needed)), wanted)
+            counts = self._members(dimension).groupBy(spelling.alias(natural_key)).agg(copies)
+            entries = counts.where(F.col(dimension.copies) > 1)
+        return Lookup(store(entries), natural_key, dimension.sales_column, [*needed, dimension.copies])
+
+
+def _multiplied(lines: DataFrame) -> DataFrame:
+    """Each line as often as the equal dimension rows that its lookups stood for multiply it."""
+    counts = [dimension.copies for dimension in DIMENSIONS if dimension.copies in lines.columns]
+    if not counts:
+        return lines
+    times = reduce(mul, (F.coalesce(name, F.lit(1)) for name in counts))
+    return repeat_rows(lines.withColumn(counts[0], times), counts[0], in_place=True).drop(*counts)
 
 
 class PublishedStar(Star):
@@ -234,35 +250,27 @@ class PublishedStar(Star):
 
     Args:
         gold: The three tables. They are fetched together on first use, since their keys belong together.
-        views: Those of them that are computed on every reading. One that is read repeatedly is stored first.
     """
 
-    def __init__(self, gold: Mapping[str, DataFrame], views: Collection[str] = ()) -> None:
+    def __init__(self, gold: Mapping[str, DataFrame]) -> None:
         self._gold = gold
-        self._views = views
 
     @cached_property
     def _tables(self) -> dict[str, DataFrame]:
-        tables = dict(self._gold)
-        computed = [dimension.table for dimension in DIMENSIONS if dimension.table in self._views]
-        stored = concurrently(tables[FACT].sparkSession, [partial(store, tables[name]) for name in computed])
-        return tables | dict(zip(computed, stored, strict=True))
+        return dict(self._gold)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._tables[dimension.table].select(*dimension.columns)
 
     def sales_with(self, *columns: str) -> DataFrame:
-        fact, lookups = self._tables[FACT], []
+        lookups = []
         for dimension in DIMENSIONS:
             if attributes := [name for name in dimension.attributes if name in columns]:
                 lookups.append(Lookup(self.dimension(dimension), dimension.key, dimension.key, attributes))
-        # A join that shuffles the fact first reads it to look for hot keys.
-        if FACT in self._views and not all(fits_broadcast(lookup.table) for lookup in lookups):
-            fact = store(fact)
-        return lookup_attributes(fact, *lookups).select(*LINE_COLUMNS, *columns)
+        return lookup_attributes(self._tables[FACT], *lookups).select(*LINE_COLUMNS, *columns)
 
     def ordered_between(self, first: date, last: date) -> Star:
         fact = self._tables[FACT].where(F.col("order_date").between(first, last))
         if ORDER_YEAR in fact.columns:
             fact = fact.where(F.col(ORDER_YEAR).between(first.year, last.year))
-        return PublishedStar(self._tables | {FACT: fact}, {FACT}.intersection(self._views))
+        return PublishedStar(self._tables | {FACT: fact})

@@ -31,10 +31,12 @@ PRODUCT_UPDATES = "crm_prd_updates"
 SALES_UPDATES = "crm_sales_updates"
 
 EXTRACT_LINES = "extract_lines"
+ERASURE_REQUESTS = "erasure_requests"
 
 LOAD_TIME = "dwh_create_date"
 RECEIVED_AT = "received_at"
 ORDER_MONTH = "order_month"
+BUSINESS_UNIT = "business_unit"
 
 
 def declare(*inherited: StructField, **columns: DataType) -> StructType:
@@ -116,6 +118,9 @@ UPDATES = {feed: declare(*BRONZE[table], received_at=TIMESTAMP) for feed, table
 # An archive of extract files, one row per line.
 LINE_ARCHIVE = declare(feed=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
+# Customers who asked to have their personal data removed.
+ERASURE_LIST = declare(cst_id=BIGINT, requested_at=TIMESTAMP)
+
 CUSTOMER_COLUMNS = tuple(BRONZE[CUSTOMERS].names)
 PRODUCT_COLUMNS = tuple(BRONZE[PRODUCTS].names)
 SALES_COLUMNS = tuple(BRONZE[SALES].names)

@@ -1,6 +1,6 @@
 """The choices that one load applies to all of its tables."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 MAX_BAD_LINES = 10
@@ -17,6 +17,8 @@ class LoadSettings:
         max_bad_lines: An extract file with more bad lines than this is refused whole.
         strict_dates: Fail the sales load on a date such as 20230230, instead of storing a null.
         sales_by_month: Store silver sales partitioned by order month, ready for incremental merges.
+        required_feeds: Fail before anything is written if one of these has no file. Any other feed without files
+            is loaded as empty.
     """
 
     load_time: datetime
@@ -24,6 +26,17 @@ class LoadSettings:
     max_bad_lines: int = MAX_BAD_LINES
     strict_dates: bool = False
     sales_by_month: bool = False
+    required_feeds: tuple[str, ...] = ()
+
+    def as_note(self) -> dict:
+        """The settings in a form that JSON can hold."""
+        return asdict(self) | {"load_time": self.load_time.isoformat(), "required_feeds": list(self.required_feeds)}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "LoadSettings":
+        """The inverse of ``as_note``."""
+        load_time, required = datetime.fromisoformat(note["load_time"]), tuple(note.get("required_feeds", ()))
+        return cls(**note | {"load_time": load_time, "required_feeds": required})
 
 
 # What the ready-made queries assume of a snapshot: taken at the start of 2025, with ten-digit customer ids.

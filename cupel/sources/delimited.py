@@ -5,6 +5,7 @@ null. Spark's CSV reader hides empty lines and cannot say where or why a line fa
 text. They stay splittable: a large file is parsed by many tasks, and its lines still get their true numbers.
 """
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -29,6 +30,8 @@ _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _NAMING_FOLDER = "file_name="
 PART_LINES = 500_000
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 class Extract:
     """The lines of some files of one feed, judged against the feed's schema.
@@ -90,7 +93,7 @@ class Extract:
 
     def count_data_lines(self) -> int:
         """The number of lines besides the headers, bad lines and refused files included."""
-        return self._blocks.agg(total("data_lines")).first()[0]
+        return self._blocks.coalesce(1).agg(total("data_lines")).first()[0]
 
     def _typed_lines(self, skips_file: Column) -> DataFrame:
         # Few blocks have anything to leave out, so this join is normally a broadcast and the rows stay in place.
@@ -117,8 +120,7 @@ class Extract:
             F.count("*").alias("lines"),
             F.count_if(is_bad).alias("unfit_lines"),
         )
-        without_part = F.regexp_replace("path", f"(/{_NAMING_FOLDER}[^/]*)/[^/]*$", "$1")
-        named = _with_file_name(counted).withColumn("file", without_part)
+        named = _with_file_name(counted).withColumn("file", _without_part("path"))
         same_file = Window.partitionBy("file")
         lines_before = F.sum("lines").over(same_file.orderBy(F.length("path"), "path", "block")) - F.col("lines")
         has_header = (F.col("lines_before") == 0) & self._header
@@ -182,6 +184,35 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | Sequence
     return text.select(*place, "line_text")
 
 
+def list_files(reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str]) -> DataFrame:
+    """The ``path`` of every part at or below some paths and the ``file`` it belongs to, as a batch or a stream."""
+    parts = reader.schema(_LISTING).option("recursiveFileLookup", True).load(paths, format="binaryFile")
+    return parts.select("path", _without_part("path").alias("file"))
+
+
+def files_begun_in(parts: DataFrame) -> list[str]:
+    """Of a batch from ``list_files``, the files whose first part it holds, as paths that a reader takes literally.
+
+    So each file falls to exactly one batch, however its parts are divided among them. The list is no longer than
+    the one that the stream itself keeps of the batch.
+    """
+    arrived = parts.collect()
+    begun = [part.file for part in arrived if part.file == part.path]
+    if in_parts := sorted({_without_wildcards(part.file) for part in arrived if part.file != part.path}):
+        firsts = list_files(parts.sparkSession.read, in_parts).groupBy("file").agg(F.min("path")).collect()
+        paths = {part.path for part in arrived}
+        begun += [file for file, first in firsts if first in paths]
+    return [_without_wildcards(file) for file in begun]
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _without_part(path: str) -> Column:
+    return F.regexp_replace(path, f"(/{_NAMING_FOLDER}[^/]*)/[^/]*$", "$1")
+
+
 def with_positions(lines: DataFrame) -> DataFrame:
     """Note the order of lines that come straight from ``read_lines``, before any shuffle can lose it."""
     return lines.withColumn("position", F.monotonically_increasing_id())

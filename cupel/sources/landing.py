@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel import files, schemas
 from cupel.functions import divide_whole
 from cupel.scratch import scratch_folder
-from cupel.sources.delimited import PART_LINES
+from cupel.sources.delimited import PART_LINES, list_files
 
 # Where the source systems put a feed that they export as a single file.
 SINGLE_EXPORTS = {
@@ -31,6 +31,11 @@ def feed_paths(spark: SparkSession, source_folder: str, feed: str) -> list[str]:
     return [place for place in places if files.exists(spark, place)]
 
 
+def count_files(spark: SparkSession, source_folder: str, feed: str) -> int:
+    """The number of a feed's files that are not empty, from a listing alone. A file in several parts is one."""
+    return list_files(spark.read, feed_paths(spark, source_folder, feed)).select("file").distinct().count()
+
+
 def restore_extract_files(archive: DataFrame, group_by: Sequence[str] = ("feed",), part_lines: int = PART_LINES) -> str:
     """Write the files of a line archive, unchanged, into a new source folder and return its path.
 

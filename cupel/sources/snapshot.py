@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.schemas import BRONZE, EXTRACT_LINES, LINE_ARCHIVE, UPDATES
+from cupel.schemas import BRONZE, ERASURE_LIST, ERASURE_REQUESTS, EXTRACT_LINES, LINE_ARCHIVE, UPDATES
 
-SNAPSHOT_TABLES = {**BRONZE, **UPDATES, EXTRACT_LINES: LINE_ARCHIVE}
+SNAPSHOT_TABLES = {**BRONZE, **UPDATES, EXTRACT_LINES: LINE_ARCHIVE, ERASURE_REQUESTS: ERASURE_LIST}
 
 
 def table_path(folder: str, table: str) -> str:

@@ -7,12 +7,15 @@ import re
 from functools import cache
 from pathlib import Path
 
-from cupel.schemas import FEEDS
-
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_INSERT = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
 
-# In a statement with this comment, the six raw tables stand for what the line archive loads into them.
-_FROM_EXTRACTS = "-- Bronze comes from the extract files."
+# In a statement with one of these comments, a table stands for the statement of its name after the prefix, if any.
+_STAND_INS = {
+    "-- Bronze comes from the extract files.": "extracted_",
+    "-- Only the early updates were sent.": "early_",
+    "-- Silver combines two business units.": "combined_",
+}
 
 
 @cache
@@ -30,16 +33,22 @@ def statement(name: str) -> str:
     return standalone(_statements()[name])
 
 
+def _with_inserts(sql: str) -> str:
+    """Expand each ``{{ ... }}`` as a statement of its own, so that one query can read tables in two meanings."""
+    return _INSERT.sub(lambda insert: f"({standalone(insert[1])})", sql)
+
+
 def standalone(sql: str) -> str:
     """Any SQL, preceded by the statements that it reads as common table expressions."""
     needed: dict[str, str] = {}
+    prefix = next((prefix for comment, prefix in _STAND_INS.items() if comment in sql), "")
 
     def add_sources_of(text: str) -> None:
-        for source in _SOURCE.findall(text):
-            name = f"extracted_{source}" if source in FEEDS and _FROM_EXTRACTS in sql else source
+        for source in _SOURCE.findall(_INSERT.sub("", text)):
+            name = prefix + source if has_statement(prefix + source) else source
             if has_statement(name) and source not in needed:
                 add_sources_of(_statements()[name])
-                needed[source] = _statements()[name]
+                needed[source] = _with_inserts(_statements()[name])
 
     add_sources_of(sql)
     if not needed:

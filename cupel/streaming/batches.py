@@ -19,6 +19,8 @@ from cupel.warehouse import Staged, Warehouse
 # Takes the rows of a batch and a label that is unique to it, and stages what the batch changes.
 BatchWriter = Callable[[DataFrame, str], Sequence[Staged]]
 
+FOLD_AT = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,8 +29,7 @@ class Pace:
     Attributes:
         every: An interval such as ``"1 minute"``, to run until stopped. By default a stream works off the files
             that have landed and returns; the next call goes on from there.
-        files_per_batch: The most files in one batch; further files wait for the next. Leave it unset if an extract
-            can land as a folder of several parts, which have to be judged together.
+        files_per_batch: The most files in one batch; further files wait for the next.
     """
 
     every: str | None = None
@@ -62,6 +63,8 @@ def follow(
         with scratch_scope():
             staged = write(batch, f"{stream_id}-{number}")
         warehouse.publish(*staged, notes={subject: {"id": stream_id, "last_batch": number}})
+        for rows in staged:
+            _fold_batches(warehouse, rows.table, stream_id)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > warehouse.note(subject)["last_batch"]:
@@ -82,6 +85,20 @@ def follow(
         apply(literal_rows(warehouse.spark, [], stream.schema), -1)
 
 
+def _fold_batches(warehouse: Warehouse, table: str, stream_id: str) -> None:
+    """Fold a stream's batches whenever ``FOLD_AT`` have gathered, and likewise the folds.
+
+    So the labels of a table, and the times that a row is rewritten, grow only with the logarithm of the batches.
+    """
+    tier = stream_id
+    while True:
+        labels = [label for label in warehouse.version(table).partitions if label.startswith(f"{tier}-")]
+        if len(labels) < FOLD_AT:
+            return
+        tier += ".fold"
+        warehouse.compact(table, labels, into=f"{tier}-{uuid4().hex[:8]}")
+
+
 def stored_rows(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
     """The columns of ``like`` from a table, which has no rows before a stream's first batch."""
     if warehouse.has(table):

@@ -1,21 +1,25 @@
 """Streams about customers: their latest records, and sales that arrive before their buyer."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import timestamp_literal
-from cupel.incremental.customers import SILVER_CUSTOMERS, stage_customer_updates
+from cupel.incremental.customers import stage_customer_updates
 from cupel.operators.cleansing import drop_null_keys, project_rename
 from cupel.operators.skew import is_among, skewed_join
-from cupel.schemas import CUSTOMER_UPDATES, CUSTOMERS, RECEIVED_AT, SALES_UPDATES, SILVER
+from cupel.schemas import CUSTOMER_UPDATES, RECEIVED_AT, SALES_UPDATES
 from cupel.scratch import store, store_if_large
 from cupel.streaming.batches import CATCH_UP, Pace, follow, read_updates, stored_rows
+from cupel.session import concurrently
 from cupel.warehouse import Staged, Warehouse
+from cupel.warehouse.buckets import KeyedTable
 
 HELD_SALES = "silver.held_sales"
 CUSTOMER_ARRIVALS = "control.customer_arrivals"
+FEED_CLOCK = "control.customer_feed_clock"
 PENDING, ORPHAN = "pending", "orphan"
 SALE_DAY = "sale_day"
 
@@ -29,8 +33,6 @@ _SALE_NAMES = {
 
 def follow_customers(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> None:
     """Merge each batch of customer records into silver customers, which start empty if there are none yet."""
-    if not warehouse.has(SILVER_CUSTOMERS):
-        warehouse.publish(warehouse.stage_empty(SILVER_CUSTOMERS, SILVER[CUSTOMERS]))
 
     def write(records: DataFrame, batch: str) -> list[Staged]:
         return stage_customer_updates(warehouse, records, batch, datetime.now(UTC).replace(tzinfo=None))
@@ -51,7 +53,7 @@ def follow_pending_sales(
     A sale is ``known`` if the buyer's first record was received no later than it, and ``waited`` if that was
     within ``patience`` after it. Otherwise it is ``pending`` until the customer feed has passed its deadline,
     and then an ``orphan``. Only the times of receipt decide, so a record that is read late revises a verdict.
-    A batch rewrites only the days of sale whose verdicts it can change.
+    A batch reads and rewrites only the days of sale whose verdicts it can change, and the buckets of its customers.
     """
     spark = warehouse.spark
     known = store_if_large(known_customers.select(F.col("cst_id").alias("customer_id")).distinct())
@@ -62,15 +64,28 @@ def follow_pending_sales(
 
     def write(rows: DataFrame, batch: str) -> list[Staged]:
         is_sale = F.col("arrived_at").isNull()
-        times = rows.where(~is_sale).groupBy("customer_id").agg(*_first_and_last("arrived_at", "arrived_at"))
-        staged = warehouse.stage_batch(CUSTOMER_ARRIVALS, times, batch)
-        new_times = warehouse.read_staged(staged).select(*times.columns)
-        history = stored_rows(warehouse, CUSTOMER_ARRIVALS, times).union(new_times)
-        all_times = store_if_large(history.groupBy("customer_id").agg(*_first_and_last("first_at", "last_at")))
-
+        new_times = store(rows.where(~is_sale).groupBy("customer_id").agg(*_first_and_last("arrived_at", "arrived_at")))
         new_sales = store(skewed_join(rows.where(is_sale), known, "customer_id", "left_anti").drop("arrived_at"))
-        due, days = _sales_to_judge(warehouse, new_sales.withColumn(SALE_DAY, F.to_date("sale_received_at")), new_times)
-        return [staged, warehouse.stage_partitions(HELD_SALES, _judged(due, all_times, patience), SALE_DAY, days)]
+        clock = stored_rows(warehouse, FEED_CLOCK, new_times.select("last_at"))
+        feed_time = clock.union(new_times.select("last_at")).agg(F.max("last_at").alias("last_at"))
+
+        due, days = new_sales.withColumn(SALE_DAY, F.to_date("sale_received_at")), []
+        if warehouse.has(HELD_SALES):
+            due, days = _sales_to_judge(warehouse.read(HELD_SALES), due, new_times, clock, patience)
+        ledger = KeyedTable(warehouse, CUSTOMER_ARRIVALS, "customer_id", new_times.schema)
+
+        def times_in(buckets: list[int] | None) -> DataFrame:
+            history = ledger.rows(buckets).union(new_times)
+            return history.groupBy("customer_id").agg(*_first_and_last("first_at", "last_at"))
+
+        touched = ledger.buckets_of(new_times)
+        judged = _judged(due, store_if_large(times_in(ledger.buckets_of(due))), feed_time, patience)
+        writes = [
+            partial(ledger.stage, times_in(touched), touched),
+            partial(warehouse.stage, FEED_CLOCK, feed_time),
+            partial(warehouse.stage_partitions, HELD_SALES, judged, SALE_DAY, days),
+        ]
+        return concurrently(spark, writes)
 
     follow(warehouse, "pending_sales", events, write, pace)
 
@@ -91,21 +106,27 @@ def _days_of(sales: DataFrame) -> list:
     return [row[SALE_DAY] for row in sales.select(SALE_DAY).distinct().collect()]
 
 
-def _sales_to_judge(warehouse: Warehouse, new_sales: DataFrame, new_times: DataFrame) -> tuple[DataFrame, list]:
-    """The new sales, and the held sales of each day with a new sale, a pending one or one whose buyer arrived."""
-    if not warehouse.has(HELD_SALES):
-        return new_sales, []
-    held = warehouse.read(HELD_SALES)
-    with_new_record = skewed_join(held, new_times, "customer_id", "left_semi")
-    revisable = held.where(F.col("status") == PENDING).unionByName(with_new_record)
+def _sales_to_judge(
+    held: DataFrame, new_sales: DataFrame, new_times: DataFrame, clock: DataFrame, patience: timedelta
+) -> tuple[DataFrame, list]:
+    """The new sales, and the held sales of each day with a new sale, a pending one or one whose buyer arrived.
+
+    A sale whose deadline lies before both the feed's clock and all new records is settled, so its day is not read.
+    """
+    since = F.coalesce(F.max("last_at"), timestamp_literal(datetime.min + patience))
+    moments = clock.agg(since.alias("moment")).union(new_times.select("first_at"))
+    (first_day,) = moments.agg(F.to_date(F.min("moment") - F.lit(patience))).first()
+    recent = held.where(F.col(SALE_DAY) >= F.lit(first_day.isoformat()).cast("date"))
+    with_new_record = skewed_join(recent, new_times, "customer_id", "left_semi")
+    revisable = recent.where(F.col("status") == PENDING).unionByName(with_new_record)
     days = _days_of(revisable.select(SALE_DAY).union(new_sales.select(SALE_DAY)))
     return held.where(is_among(F.col(SALE_DAY), days)).select(*new_sales.columns).union(new_sales), days
 
 
-def _judged(sales: DataFrame, times: DataFrame, patience: timedelta) -> DataFrame:
+def _judged(sales: DataFrame, times: DataFrame, clock: DataFrame, patience: timedelta) -> DataFrame:
     sold, arrived = F.col("sale_received_at"), F.col("first_at")
     deadline = sold + F.lit(patience)
-    feed_time = F.coalesce(times.agg(F.max("last_at")).scalar(), timestamp_literal(datetime.min))
+    feed_time = F.coalesce(clock.scalar(), timestamp_literal(datetime.min))
     status = (
         F.when(arrived <= sold, "known")
         .when(arrived <= deadline, "waited")

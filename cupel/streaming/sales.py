@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from cupel.functions import total
 from cupel.operators.cleansing import drop_null_keys
 from cupel.operators.joins import lookup_attributes
-from cupel.operators.skew import skewed_join
 from cupel.plans.silver import clean_sales_lines
 from cupel.plans.star import DIMENSIONS, FACT_COLUMNS, SALES_NAMES, Star
 from cupel.schemas import BRONZE, RECEIVED_AT, SALES, SALES_COLUMNS, SALES_UPDATES
-from cupel.scratch import store
+from cupel.scratch import store, store_if_large
 from cupel.session import concurrently, with_shuffle_partitions
 from cupel.settings import MAX_BAD_LINES
-from cupel.sources.delimited import Extract, read_lines, with_positions
+from cupel.sources.delimited import files_begun_in, list_files, split_rejects
 from cupel.streaming.batches import CATCH_UP, Pace, follow, read_updates, stored_rows
 from cupel.warehouse import Staged, Warehouse
+from cupel.warehouse.buckets import KeyedTable
 
 SALES_FROM_FILES = "silver.streamed_sales"
 REJECTED_SALES_LINES = "quarantine.streamed_lines"
@@ -34,10 +34,13 @@ _LINE_MEASURES = ("line_count", "quantity", "sales_amount")
 def follow_sales_files(
     warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP, max_bad_lines: int = MAX_BAD_LINES
 ) -> None:
-    """Append the cleaned good lines of each sales extract that lands, and quarantine its bad lines."""
+    """Append the cleaned good lines of each sales extract that lands, and quarantine its bad lines.
 
-    def write(lines: DataFrame, batch: str) -> list[Staged]:
-        extract = Extract(with_positions(lines), BRONZE[SALES], max_bad_lines)
+    An extract that lands as a folder of parts is judged whole, in the batch that takes in its first part.
+    """
+
+    def write(parts: DataFrame, batch: str) -> list[Staged]:
+        extract = split_rejects(warehouse.spark, files_begun_in(parts), BRONZE[SALES], max_bad_lines)
         outputs = {
             SALES_FROM_FILES: clean_sales_lines(extract.rows),
             REJECTED_SALES_LINES: extract.rejects,
@@ -45,7 +48,7 @@ def follow_sales_files(
         }
         return _append(warehouse, outputs, batch)
 
-    follow(warehouse, "sales_files", read_lines(pace.reader(warehouse.spark), inbox), write, pace)
+    follow(warehouse, "sales_files", list_files(pace.reader(warehouse.spark), inbox), write, pace)
 
 
 def follow_distinct_lines(
@@ -91,8 +94,8 @@ def follow_fact_sales(warehouse: Warehouse, inbox: str, star: Star, pace: Pace =
 def follow_daily_sales(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP) -> None:
     """Keep totals per order date in which each order counts as its latest delivery states it.
 
-    Each batch appends its sums per delivery and day to a ledger. For the orders in the batch, what the ledger
-    made them count before is taken back and what they count now is added.
+    A ledger holds the sums per day of each order's latest delivery. For the orders in a batch, what they counted
+    before is taken back and what they count now is added. Only their buckets of the ledger are read and rewritten.
     """
 
     def write(lines: DataFrame, batch: str) -> list[Staged]:
@@ -101,24 +104,32 @@ def follow_daily_sales(warehouse: Warehouse, inbox: str, pace: Pace = CATCH_UP)
             total("sls_quantity").alias("quantity"),
             total("sls_sales").alias("sales_amount"),
         )
-        ledger = warehouse.stage_batch(DELIVERY_LEDGER, deliveries, batch)
-        arrived = warehouse.read_staged(ledger).select(*deliveries.columns)
+        arrived = store(deliveries)
+        ledger = KeyedTable(warehouse, DELIVERY_LEDGER, "sls_ord_num", arrived.schema)
+        touched = ledger.buckets_of(arrived)
         orders = arrived.select("sls_ord_num").distinct()
-        earlier = skewed_join(stored_rows(warehouse, DELIVERY_LEDGER, arrived), orders, "sls_ord_num", "left_semi")
-        change = _change_of_totals(earlier, arrived)
+        earlier = ledger.rows(touched).join(orders, "sls_ord_num", "left_semi")
+        counting = store_if_large(_before_and_after(earlier, arrived))
+        others = ledger.rows(touched).join(orders, "sls_ord_num", "left_anti")
+        entries = others.unionByName(counting.where(F.col("sign") > 0).drop("sign"))
+        change = _change_of_totals(counting)
         days = change.union(stored_rows(warehouse, DAILY_SALES, change)).groupBy("order_date")
-        totals = days.agg(*(F.sum(name).alias(name) for name in ("orders", *_LINE_MEASURES)))
-        return [ledger, warehouse.stage(DAILY_SALES, totals.where(F.col("line_count") > 0))]
+        totals = days.agg(*(F.sum(name).alias(name) for name in ("orders", *_LINE_MEASURES))).where("line_count > 0")
+        writes = [partial(ledger.stage, entries, touched), partial(warehouse.stage, DAILY_SALES, totals)]
+        return concurrently(warehouse.spark, writes)
 
     lines = drop_null_keys(read_updates(warehouse.spark, inbox, SALES_UPDATES, pace), ["sls_ord_num"])
     follow(warehouse, "daily_sales", clean_sales_lines(lines), write, pace)
 
 
-def _change_of_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per day, the totals of some orders before new ledger rows, negated, and their totals after them."""
+def _before_and_after(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ledger rows that count for some orders: with ``sign`` -1 before new rows arrive, and with 1 after."""
     states = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).union(arrived.withColumn("sign", F.lit(1)))
     newest_first = Window.partitionBy("sign", "sls_ord_num").orderBy(F.desc(RECEIVED_AT))
-    counting = states.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") == 1)
+    return states.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") == 1).drop("rank")
+
+
+def _change_of_totals(counting: DataFrame) -> DataFrame:
     signed = counting.groupBy("order_date", "sign").agg(
         (F.col("sign") * F.count_distinct("sls_ord_num")).alias("orders"),
         *((F.col("sign") * F.sum(name)).alias(name) for name in _LINE_MEASURES),

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -53,6 +53,12 @@ class Counts:
     rows_out: int | None = None
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """Rows that are counted while they are written, and a function that gives their number afterwards."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def _folder(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/{AUDIT_TABLE.replace('.', '/')}"
 

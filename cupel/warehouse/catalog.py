@@ -1,6 +1,11 @@
-"""Pointing names in Spark's catalog at folders. All tables are external, so dropping one deletes no file."""
+"""Pointing names in Spark's catalog at folders. All tables are external, so dropping one deletes no file.
 
-from collections.abc import Mapping
+A name moves to its next version in one statement, so a reader finds either the old rows or the new. A plain table is
+given another location. A partitioned one would need a statement per partition, so its name is a view over a table
+that is registered for that one version, and the view is altered.
+"""
+
+import json
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -10,6 +15,8 @@ from cupel.warehouse.manifest import Version
 # How Spark spells a null partition value in a folder name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_READ = "SELECT * FROM "
+
 
 def quoted(text: str) -> str:
     """Text as a Spark SQL string literal."""
@@ -25,73 +32,93 @@ def claim_namespace(spark: SparkSession, name: str, folder: str) -> None:
 
 
 def drop(spark: SparkSession, name: str) -> None:
-    """Forget a table or view, if there is one of this name."""
-    if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} {name}")
+    """Forget a table or view, if there is one of this name, and the tables of its versions."""
+    if entry := _entry(spark, name):
+        spark.sql(f"DROP {'VIEW' if 'view_text' in entry else 'TABLE'} {name}")
+    _drop_versions(spark, name, keep=())
 
 
 def define_view(spark: SparkSession, name: str, definition: str) -> None:
     """Create a view in place of whatever has its name."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        drop(spark, name)
+    if (entry := _entry(spark, name)) and "view_text" not in entry:
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} {definition}")
 
 
-def switch_tables(spark: SparkSession, root: str, changes: Mapping[str, tuple[Version | None, Version]]) -> None:
-    """Move each name from the version that the catalog shows, if any, to its next version.
+def shows_view(spark: SparkSession, name: str, definition: str) -> bool:
+    """Whether the name is a view with the query of this definition."""
+    query = _entry(spark, name).get("view_text")
+    return bool(query) and definition.strip().endswith(query.strip())
+
+
+def shows_version(spark: SparkSession, root: str, name: str, version: Version) -> bool:
+    """Whether the name stands for this version."""
+    entry = _entry(spark, name)
+    if "view_text" in entry:
+        return entry["view_text"] == _READ + _table_of(name, version)
+    location = entry.get("location", "")
+    return not version.partition_by and f"{root}/{version.folder}" in (location, unquote(location))
 
-    Most changes take one statement. For the others a successor is prepared under another name, and the old
-    table is withdrawn before any name moves. So a reader never meets a partitioned table half changed, or
-    beside tables of another build.
+
+def switch(spark: SparkSession, root: str, name: str, version: Version) -> None:
+    """Let the name stand for a version.
+
+    Only a plain table that loses columns or becomes partitioned is missing for a moment, as it turns into a view.
     """
-    statements = {name: _single_statement(spark, root, name, *change) for name, change in changes.items()}
-    rebuilt = [name for name, statement in statements.items() if statement is None]
-    for name in rebuilt:
-        _create(spark, root, f"{name}__next", changes[name][1])
-    for name in rebuilt:
-        drop(spark, name)
-    for statement in filter(None, statements.values()):
-        spark.sql(statement)
-    for name in rebuilt:
-        spark.sql(f"ALTER TABLE {name}__next RENAME TO {name}")
-    for name, (_, version) in changes.items():
-        if version.partition_by:
-            # Spark takes a partitioned table without statistics for infinitely large.
-            spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-        spark.catalog.refreshTable(name)
-
-
-def _single_statement(spark: SparkSession, root: str, name: str, old: Version | None, new: Version) -> str | None:
-    """The statement that makes a change on its own: empty if none is needed, None if one is not enough."""
-    if old is None:
-        return None if new.partitions or spark.catalog.tableExists(name) else _create_table(root, name, new)
-    if (old.partition_by, [*old.columns.items()]) != (new.partition_by, [*new.columns.items()]):
-        return None
-    if not new.partition_by:
-        return f"ALTER TABLE {name} SET LOCATION {quoted(f'{root}/{new.folder}')}"
-    if old.partitions.items() <= new.partitions.items():
-        return _add_partitions(root, name, new, skip=old.partitions)
-    return None
-
-
-def _create_table(root: str, name: str, version: Version) -> str:
-    layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-    return f"CREATE TABLE {name} ({version.ddl}) USING parquet {layout} LOCATION {quoted(f'{root}/{version.folder}')}"
+    entry, location = _entry(spark, name), quoted(f"{root}/{version.folder}")
+    if not version.partition_by and not entry:
+        spark.sql(f"CREATE TABLE {name} ({version.ddl}) USING parquet LOCATION {location}")
+        return
+    if not version.partition_by and "view_text" not in entry:
+        shown, columns = spark.table(name).dtypes, [*version.columns.items()]
+        if columns[: len(shown)] == shown and "partition_columns" not in entry:
+            if added := Version(dict(columns[len(shown) :]), version.folder).ddl:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+
+    table = _register_version(spark, root, name, version)
+    if "view_text" in entry:
+        spark.sql(f"ALTER VIEW {name} AS {_READ}{table}")
+        # A reader may have resolved the view just before, so the table that it named stays until the next switch.
+        _drop_versions(spark, name, keep=(table, entry["view_text"].removeprefix(_READ)))
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE VIEW {name} AS {_READ}{table}")
 
 
-def _create(spark: SparkSession, root: str, name: str, version: Version) -> None:
-    drop(spark, name)
-    spark.sql(_create_table(root, name, version))
-    if version.partitions:
-        spark.sql(_add_partitions(root, name, version, skip={}))
+def measure(spark: SparkSession, name: str, version: Version) -> None:
+    """Tell Spark the size of a partitioned version, which it otherwise takes for infinitely large."""
+    spark.sql(f"ANALYZE TABLE {_table_of(name, version)} COMPUTE STATISTICS NOSCAN")
 
 
-def _add_partitions(root: str, name: str, version: Version, skip: Mapping[str, str]) -> str:
+def _entry(spark: SparkSession, name: str) -> dict:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _table_of(name: str, version: Version) -> str:
+    return f"{name}__{version.folder.rsplit('-', 1)[1]}"
+
+
+def _register_version(spark: SparkSession, root: str, name: str, version: Version) -> str:
+    table, location = _table_of(name, version), quoted(f"{root}/{version.folder}")
+    layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({version.ddl}) USING parquet {layout} LOCATION {location}")
     clauses = [
         f"PARTITION ({version.partition_by} = {'NULL' if value == NULL_PARTITION else quoted(value)})"
         f" LOCATION {quoted(f'{root}/{folder}')}"
         for value, folder in version.partitions.items()
-        if value not in skip
     ]
-    return f"ALTER TABLE {name} ADD {' '.join(clauses)}" if clauses else ""
+    if clauses:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+    return table
+
+
+def _drop_versions(spark: SparkSession, name: str, keep: tuple[str, ...]) -> None:
+    namespace, own_name = name.split(".")
+    for listed in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{own_name}__*'").collect():
+        table = f"{namespace}.{listed.tableName}"
+        if not listed.isTemporary and table not in keep:
+            spark.sql(f"DROP TABLE {table}")

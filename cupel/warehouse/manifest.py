@@ -59,6 +59,11 @@ def holds_warehouse(spark: SparkSession, location: str) -> bool:
     return files.exists(spark, _path(location, 1))
 
 
+def is_outdated(spark: SparkSession, location: str, manifest: Manifest) -> bool:
+    """Whether a later manifest has been added."""
+    return files.exists(spark, _path(location, manifest.number + 1))
+
+
 def load_manifest(spark: SparkSession, location: str) -> Manifest | None:
     """The latest manifest. Numbers are consecutive, so it is found by bisection instead of a listing."""
 

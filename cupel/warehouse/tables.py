@@ -20,7 +20,7 @@ from cupel import files
 from cupel.scratch import scratch_folder
 from cupel.session import concurrently
 from cupel.warehouse import catalog
-from cupel.warehouse.manifest import Manifest, Version, load_manifest, save_manifest
+from cupel.warehouse.manifest import Manifest, Version, is_outdated, load_manifest, save_manifest
 
 BATCH = "batch"
 
@@ -52,8 +52,8 @@ class Staged:
 class Warehouse:
     """The tables and views under one location, named like ``silver.crm_cust_info``.
 
-    Opening a location registers what it holds in the session's catalog. One application writes at a time; its
-    threads may share this object.
+    Opening a location registers whatever the session's catalog does not show yet, and changes nothing else. One
+    application writes at a time; its threads may share this object.
 
     Args:
         prefix: Put before the namespaces of a new warehouse, so that several can share a catalog.
@@ -66,11 +66,11 @@ class Warehouse:
         self.location = files.absolute(spark, location)
         self._lock = threading.RLock()
         self._claimed: set[str] = set()
-        self._shown: dict[str, Version] = {}
+        self._unmeasured: set[str] = set()
+        self._written: dict[str, files.OwnFolder] = {}
         self._manifest = load_manifest(spark, self.location) or Manifest(prefix=prefix)
-        self._show(self._manifest.tables)
-        for view, definition in self._manifest.views.items():
-            catalog.define_view(spark, self.name(view), definition)
+        while not self._register():
+            self._manifest = load_manifest(spark, self.location)
 
     def namespace(self, layer: str) -> str:
         """The catalog's name for a layer, which is created on first use."""
@@ -93,9 +93,16 @@ class Warehouse:
         """Whether a name stands for a query, which is run anew on every reading."""
         return table in self._manifest.views
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table or view. This waits while another thread is publishing."""
+    def read(self, table: str, measured: bool = False) -> DataFrame:
+        """The current rows of a table or view. This waits while another thread is publishing.
+
+        The size of a partitioned table is worked out when its writer first reads it, so appending alone lists no
+        files. ``measured`` asks for the size whoever wrote the table.
+        """
         with self._lock:
+            if (measured or table in self._unmeasured) and self.version(table).partition_by:
+                catalog.measure(self.spark, self.name(table), self.version(table))
+            self._unmeasured.discard(table)
             return self.spark.table(self.name(table))
 
     def read_staged(self, staged: Staged) -> DataFrame:
@@ -143,17 +150,21 @@ class Warehouse:
         with self._writing(table) as folder:
             return Staged(table, Version({field.name: field.dataType.simpleString() for field in schema}, folder))
 
-    def publish(self, *staged: Staged, notes: Mapping[str, dict] | None = None) -> None:
-        """Make staged rows and notes visible, all of them or none."""
+    def publish(self, *staged: Staged, notes: Mapping[str, dict] | None = None, withdraw: Collection[str] = ()) -> None:
+        """Make staged rows and notes visible and withdraw some tables, all of it or nothing."""
         with self._lock:
             current = self._manifest
             changed = {rows.table: rows.applied_to(current.tables.get(rows.table)) for rows in staged}
             self._commit(
-                tables=current.tables | changed,
+                tables={name: version for name, version in current.tables.items() if name not in withdraw} | changed,
                 views={name: view for name, view in current.views.items() if name not in changed},
                 notes=current.notes | dict(notes or {}),
             )
-            self._show(changed)
+            for table, version in changed.items():
+                catalog.switch(self.spark, self.location, self.name(table), version)
+            self._unmeasured.update(changed)
+            for table in current.tables.keys() & set(withdraw):
+                catalog.drop(self.spark, self.name(table))
 
     def full_refresh(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
         """Replace a table, or leave it as it is if the write fails."""
@@ -165,23 +176,24 @@ class Warehouse:
         """Write several tables side by side and replace them together."""
         self.publish(*concurrently(self.spark, [partial(self.stage, *table) for table in tables.items()]))
 
-    def compact(self, table: str) -> None:
-        """Fold the batches that were appended to a table into one, so that its files and labels do not pile up."""
+    def compact(self, table: str, labels: Collection[str] = (), into: str = "compacted") -> None:
+        """Fold some appended batches of a table, by default all, into one, so that files and labels do not pile up."""
         version = self.version(table)
         if version.partition_by != BATCH:
             raise ValueError(f"{table} is not appended to in batches")
         # A batch that a stream publishes meanwhile is neither read nor replaced.
-        batches = self.read(table).where(F.col(BATCH).isin(*version.partitions))
-        staged = self.stage_batch(table, batches.drop(BATCH).hint("rebalance"), "compacted")
-        self.publish(replace(staged, replacing=set(version.partitions)))
+        folded = {*(labels or version.partitions), into}
+        batches = self.read(table).where(F.col(BATCH).isin(*folded))
+        self.publish(replace(self.stage_batch(table, batches.drop(BATCH).hint("rebalance"), into), replacing=folded))
 
     def publish_view(self, view: str, query: str, comments: Mapping[str, str] | None = None) -> None:
         """Create or replace a view. ``comments`` describes all of its columns, in their order."""
         columns = ", ".join(f"{name} COMMENT {catalog.quoted(text)}" for name, text in (comments or {}).items())
         definition = f"({columns}) AS {query}" if columns else f"AS {query}"
         with self._lock:
+            if self._manifest.views.get(view) == definition:
+                return
             catalog.define_view(self.spark, self.name(view), definition)
-            self._shown.pop(view, None)
             tables = {name: version for name, version in self._manifest.tables.items() if name != view}
             self._commit(tables=tables, views=self._manifest.views | {view: definition})
 
@@ -190,7 +202,6 @@ class Warehouse:
         with self._lock:
             withdrawn = [*self._manifest.views, *self._manifest.tables]
             self._commit(tables={}, views={}, notes={})
-            self._shown.clear()
             for table in withdrawn:
                 catalog.drop(self.spark, self.name(table))
 
@@ -208,6 +219,15 @@ class Warehouse:
         )
         return [f"{self.location}/{folder}" for folder in written if folder not in in_use]
 
+    def discard_own_copies(self, tables: Collection[str]) -> list[str]:
+        """Remove the superseded folders of these tables that this object wrote, and return their other ones."""
+        starts = tuple(f"{self.location}/{table.replace('.', '/')}-" for table in tables)
+        superseded = [path for path in self.superseded_folders() if path.startswith(starts)]
+        foreign = [path for path in superseded if path not in self._written]
+        for path in self._written.keys() & superseded:
+            self._written.pop(path).remove()
+        return foreign
+
     @contextmanager
     def _writing(self, table: str) -> Iterator[str]:
         """A new folder for a table, relative to the warehouse. It is removed again if the write fails."""
@@ -219,16 +239,31 @@ class Warehouse:
         except BaseException:
             folder.remove()
             raise
+        self._written[folder.path] = folder
 
     def _commit(self, **changes: dict) -> None:
         following = replace(self._manifest, number=self._manifest.number + 1, **changes)
         save_manifest(self.spark, self.location, following)
         self._manifest = following
-
-    def _show(self, versions: Mapping[str, Version]) -> None:
-        changes = {self.name(table): (self._shown.pop(table, None), new) for table, new in versions.items()}
-        catalog.switch_tables(self.spark, self.location, changes)
-        self._shown.update(versions)
+        self._unmeasured.intersection_update(following.tables)
+
+    def _register(self) -> bool:
+        """Bring the catalog up to the manifest. Gives up if they differ because a writer has moved on meanwhile."""
+        spark, manifest = self.spark, self._manifest
+        for table, version in manifest.tables.items():
+            if catalog.shows_version(spark, self.location, self.name(table), version):
+                spark.catalog.refreshTable(self.name(table))
+            elif is_outdated(spark, self.location, manifest):
+                return False
+            else:
+                catalog.switch(spark, self.location, self.name(table), version)
+                self._unmeasured.add(table)
+        for view, definition in manifest.views.items():
+            if not catalog.shows_view(spark, self.name(view), definition):
+                if is_outdated(spark, self.location, manifest):
+                    return False
+                catalog.define_view(spark, self.name(view), definition)
+        return True
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
