@@ -1,5 +1,7 @@
 """Sessions, snapshots and warehouses for the tests."""
 
+import sys
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,11 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler, and each file written starts a process.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+        ),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

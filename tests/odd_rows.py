@@ -195,6 +195,7 @@ ODD_TABLES = {
     schemas.PRODUCT_UPDATES: PRODUCT_UPDATES,
     schemas.SALES_UPDATES: SALES_UPDATES,
     schemas.EXTRACT_LINES: EXTRACT_LINES[::-1],
+    schemas.ERASURE_REQUESTS: [(customer, arrival(day)) for day, customer in enumerate([1, 3, 1, None, -1, 99], 1)],
 }
 
 

@@ -27,6 +27,8 @@ FAILURE = "failure made up for the test"
 
 def data_folder(scale: str) -> str:
     """The sample snapshot of a size, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel.operators.numbering import assign_surrogate_key, running_totals, surrogate_key_sql
 from cupel.operators.quantiles import exact_medians, quantile_scores, rank_descending
 from cupel.operators.sequences import running_total_within, with_next
-from cupel.operators.skew import hot_keys, repeat_rows, skewed_join
+from cupel.operators.skew import hot_keys, hot_keys_of, repeat_rows, skewed_join
 from tests.support import assert_rows, configured, frame, largest_share
 
 # A third of the rows have key 7 and a sixth have no key. Ids are distinct, and values repeat.
@@ -25,7 +25,8 @@ BY_ID = sorted(ROWS, key=lambda row: row[1])
 
 @pytest.fixture
 def rows(at_scale):
-    with configured(at_scale, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    with configured(at_scale, settings):
         yield frame(at_scale, ROWS, "key bigint, id bigint, value bigint").repartition(32, "id")
 
 
@@ -42,6 +43,13 @@ def test_dominant_keys_are_found_and_small_input_has_none(spark, rows):
     assert hot_keys(frame(spark, ROWS, rows.schema), "key") == []
 
 
+def test_the_smallest_hot_key_shrinks_with_the_partitions(at_scale):
+    number = F.col("id")
+    lines = at_scale.range(100_000, numPartitions=2).select(F.greatest(number, F.lit(49)).alias("key"), number)
+    with configured(at_scale, {"spark.sql.shuffle.partitions": "8000"}):
+        assert hot_keys_of(lines, ["key", "id"]) == [[49], []]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skewed_join_gives_the_rows_of_a_plain_one(rows, how):
     entries = [(7, "a"), (7, "b"), (None, "c"), *((key, "d") for key in range(100, 150))]
@@ -78,7 +86,8 @@ def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(rows):
 @pytest.mark.parametrize("ranges", [1, 3, 64])
 def test_a_view_numbers_rows_in_the_same_way(rows, ranges):
     rows.createOrReplaceTempView("rows_to_number")
-    keyed = rows.sparkSession.sql(surrogate_key_sql("SELECT * FROM rows_to_number", ["id"], "row_no", ranges))
+    rows.sparkSession.conf.set("spark.sql.shuffle.partitions", ranges)
+    keyed = rows.sparkSession.sql(surrogate_key_sql("SELECT * FROM rows_to_number", ["id"], "row_no"))
     expected = [(number, *row) for number, row in enumerate(BY_ID, start=1)]
     assert_rows(keyed, expected)
     # What a reader adds must not be moved in front of the numbering.

@@ -113,3 +113,18 @@ def test_placeholders_are_filled_in_without_touching_other_members(spark, wareho
         complete.where("origin = 'placeholder'").select("customer_key", "customer_id", "first_name", "resolved"),
         [(members + 1, -1, None, False), (members + 2, 77, "Ole", True), (members + 3, 99, "Ida", True)],
     )
+
+
+def test_a_delivery_that_is_split_over_batches_loses_no_line(spark, warehouse):
+    def merge(batch: str, *products: str) -> None:
+        lines = [("O1", product, 1, 20240201, 0, 0, 1, 1, 1, datetime(2025, 1, 2)) for product in products]
+        incremental.merge_sales_orders(warehouse, frame(spark, lines, UPDATES[SALES_UPDATES]), batch, LOAD_TIME)
+
+    warehouse.publish(warehouse.stage_empty(SILVER_SALES, SILVER[SALES]))
+    incremental.build_monthly_totals(warehouse)
+    for _ in range(2):
+        merge("first", "P1", "P3")
+        merge("second", "P2", "P3", "P3")
+        assert_rows(warehouse.read(SILVER_SALES).select("sls_prd_key"), zip(["P1", "P2", "P3", "P3"]))
+        assert_rows(warehouse.read(f"quarantine.{SALES_UPDATES}").select("sls_prd_key", "reason"), [("P3", "resent")])
+        assert_rows(warehouse.read(MONTHLY_TOTALS).groupBy().sum("line_count"), [(4,)])

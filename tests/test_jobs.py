@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import jobs
-from cupel.jobs.bronze import REJECTED_LINES
+from cupel.jobs.bronze import REJECTED_LINES, MissingFeedError
 from cupel.jobs.full_load import ORPHAN_SALES
 from cupel.layers import open_layers, stored_layers
 from cupel.plans.star import GOLD_TABLES
@@ -73,6 +73,8 @@ def test_a_failed_rebuild_keeps_the_whole_old_star_and_a_reset_discards_it(spark
     with warehouse.failing_on("gold.fact_sales"):
         jobs.materialize_gold(warehouse)
     assert [warehouse.version(f"gold.{table}") for table in GOLD_TABLES] == built
+    dimension_entries = audit_log(warehouse).where("table_name = 'dim_customer'")
+    assert_rows(dimension_entries.select("status"), [("succeeded",), ("failed",)])
 
     jobs.init_warehouse(warehouse)
     assert spark.catalog.listTables(warehouse.namespace("gold")) == []
@@ -95,3 +97,23 @@ def test_a_refused_strict_load_reports_and_leaves_the_table_alone(spark, warehou
     assert_rows(load("O1", 20240229), [])
     assert_rows(load("O2", 20230229), [("sls_order_dt", 20230229, 1, "O2"), ("sls_due_dt", 20230229, 1, "O2")])
     assert_rows(warehouse.read(SILVER_SALES).select("sls_ord_num"), [("O1",)])
+
+
+def test_a_missing_required_feed_fails_the_load_and_keeps_the_old_rows(warehouse, source, tmp_path):
+    jobs.load_bronze(warehouse, source, required_feeds=FEEDS)
+    loaded = [warehouse.version(table) for table in (*STORED[:6], REJECTED_LINES)]
+    for feed in FEEDS:
+        (tmp_path / "late" / feed).mkdir(parents=True)
+        (tmp_path / "late" / feed / ("_draft" if feed in (CUSTOMERS, SALES) else "1.csv")).write_text("header")
+    with pytest.raises(MissingFeedError, match=f"no file of {CUSTOMERS}, {SALES}$"):
+        jobs.run_warehouse(warehouse, str(tmp_path / "late"), replace(SETTINGS, required_feeds=FEEDS))
+    assert [warehouse.version(table) for table in (*STORED[:6], REJECTED_LINES)] == loaded
+    failures = audit_log(warehouse).where(F.col("error_message").contains(SALES))
+    assert_rows(failures.select("layer", "status"), [("bronze", "failed"), ("ALL", "failed")])
+
+
+def test_units_that_share_all_their_members_do_not_multiply_sales(warehouse, source):
+    run = jobs.consolidate_units(warehouse, [source, source], SETTINGS)
+    assert_rows(warehouse.read("gold.fact_sales"), [(*row, unit) for row in EXPORTED_FACT for unit in (1, 2)])
+    entries = audit_log(warehouse).where((F.col("run_id") == run.run_id) & (F.col("layer") == "consolidation"))
+    assert_rows(entries.where(F.col("table_name").contains(CUSTOMERS)).select("rows_in", "rows_out"), [(2, 2), (2, 0)])

@@ -7,7 +7,9 @@ import pytest
 from cupel import jobs
 from cupel.layers import open_layers
 from cupel.operators.joins import Lookup, RepeatedKeyError, find_orphans, integrate_sources, lookup_attributes
+from cupel.plans.star import CUSTOMER, DerivedStar
 from cupel.reports import customers, products, sales
+from cupel.schemas import LOCATIONS
 from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.statements import statement
 from tests.support import FragileWarehouse, assert_matches_sql, assert_rows, exact, frame
@@ -68,3 +70,12 @@ def test_a_warehouse_gives_the_same_star_as_its_snapshot(spark, snapshots, tmp_p
     jobs.load_silver(warehouse, SNAPSHOT_SETTINGS, bronze=open_layers(session, snapshots["odd"]).bronze)
     publish(warehouse)
     assert_star_matches_sql(open_layers(session, str(tmp_path)).star, snapshots["odd"])
+
+
+@pytest.mark.parametrize("wanted", [[], ["country"]])
+def test_copies_of_a_dimension_row_are_one_row_of_its_lookup(spark, snapshots, wanted):
+    flood = spark.range(250_000).selectExpr("'2' AS cid", "'Chile' AS cntry")
+    star = DerivedStar(dict(open_layers(spark, snapshots["odd"]).silver) | {LOCATIONS: flood})
+    (entry,) = star._lookup(CUSTOMER, wanted).table.where("customer_id = 2").collect()
+    assert entry[CUSTOMER.copies] >= 250_000
+    assert star.sales_with(*wanted).count() == star.fact_sales.count()

@@ -11,10 +11,12 @@ from cupel import streaming
 from cupel.incremental.customers import SILVER_CUSTOMERS
 from cupel.layers import open_layers
 from cupel.schemas import CUSTOMER_UPDATES, CUSTOMERS, SALES_UPDATES, UPDATES
-from cupel.streaming.customers import HELD_SALES
+from cupel.streaming import batches
+from cupel.streaming.customers import CUSTOMER_ARRIVALS, HELD_SALES
 from cupel.streaming.health import FEED_HEALTH
 from cupel.streaming.sales import (
     DAILY_SALES,
+    DELIVERY_LEDGER,
     DISTINCT_LINES,
     REJECTED_SALES_LINES,
     SALES_FROM_FILES,
@@ -22,7 +24,7 @@ from cupel.streaming.sales import (
     STREAMED_ORPHANS,
 )
 from tests.odd_rows import ODD_TABLES
-from tests.support import FAILURE, assert_rows, assert_table_matches, frame, write_parquet
+from tests.support import FAILURE, assert_rows, assert_table_matches, configured, frame, write_parquet
 
 
 class Inbox:
@@ -159,3 +161,42 @@ def test_each_extract_file_is_loaded_once(warehouse, tmp_path):
     streaming.follow_sales_files(warehouse, str(folder))
     assert_rows(warehouse.read(SALES_FROM_FILES).select("file_name", "sls_sales"), [("O1.csv", 6), ("O3.csv", 6)])
     assert warehouse.read(REJECTED_SALES_LINES).count() == 12
+
+
+def test_a_file_in_parts_is_judged_whole_and_batches_are_folded(warehouse, tmp_path, monkeypatch):
+    # The bad lines are made up for the test. The second file has too many only if its parts are counted together.
+    files = {
+        "a [1].csv": ["header\nO1,P1,1,0,0,0,,2,3\n", "O2,P1,1,0,0,0,,2,3\nbad\nO3,P1,1,0,0,0,,2,3\n"],
+        "b.csv": ["header\nO4,P1,1,0,0,0,,2,3\n" + "bad\n" * 6, "bad\n" * 3, "bad\n" * 2],
+    }
+    for name, parts in files.items():
+        (folder := tmp_path / "files" / f"file_name={name}").mkdir(parents=True)
+        for number, text in enumerate(parts):
+            (folder / f"part-{number:05}.txt").write_text(text)
+    monkeypatch.setattr(batches, "FOLD_AT", 2)
+    streaming.follow_sales_files(warehouse, str(tmp_path / "files"), streaming.Pace(files_per_batch=1))
+    assert_rows(warehouse.read(SALES_FROM_FILES).select("sls_ord_num"), zip(["O1", "O2", "O3"]))
+    assert_rows(warehouse.read(REJECTED_SALES_LINES).select("line_no"), zip([4, *range(3, 14)]))
+    assert len(warehouse.version(SALES_FROM_FILES).partitions) == 2
+
+
+@pytest.mark.parametrize("table", [SILVER_CUSTOMERS, DELIVERY_LEDGER, CUSTOMER_ARRIVALS])
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, warehouse, inbox, table):
+    def buckets_after(keys: range) -> dict[str, str]:
+        inbox.land(CUSTOMER_UPDATES, [(key, *[None] * 6, datetime(2025, 1, 1)) for key in keys])
+        inbox.land(SALES_UPDATES, [(f"O{key}", "P1", key, *[None] * 6, datetime(2025, 1, 1)) for key in keys])
+        if table == SILVER_CUSTOMERS:
+            streaming.follow_customers(warehouse, inbox.customers)
+        elif table == DELIVERY_LEDGER:
+            streaming.follow_daily_sales(warehouse, inbox.sales)
+        else:
+            streaming.follow_pending_sales(warehouse, inbox.sales, inbox.customers, frame(spark, [], "cst_id bigint"))
+        return warehouse.version(table).partitions
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "24k"}):
+        buckets_after(range(30_000))
+        before, after = buckets_after(range(-1, 0)), buckets_after(range(-2, -1))
+    assert len(before) == 16 and len(before.items() - after.items()) == 1
+    assert warehouse.read(table).count() == 30_002
+    if table == CUSTOMER_ARRIVALS:
+        assert_rows(warehouse.read(HELD_SALES).groupBy("status").count(), [("known", 30_002)])

@@ -1,5 +1,6 @@
 """Tables that change only as a whole, and that a later session finds again."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -136,3 +137,29 @@ def test_a_scope_frees_only_the_scratch_folders_made_inside_it(spark):
         inner = scratch_folder(spark)
         assert inner.path.startswith(shared_folder(spark).rstrip("/")) and local(inner.path).exists()
     assert local(outer.path).exists() and not local(inner.path).exists()
+
+
+def test_another_session_never_misses_a_partitioned_table(spark, warehouse):
+    def refresh(value: int) -> None:
+        warehouse.full_refresh(TABLE, frame(spark, [(value, "a"), (value, "b")], "n int, part string"), "part")
+
+    refresh(0)
+    reader = spark.newSession()
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [refresh(value) for value in range(1, 8)])
+        while not writing.done():
+            assert reader.catalog.tableExists(warehouse.name(TABLE))
+            assert reader.table(warehouse.name(TABLE)).columns == ["n", "part"]
+        writing.result()
+    assert_rows(reader.table(warehouse.name(TABLE)), [(7, "a"), (7, "b")])
+    assert len(spark.catalog.listTables(warehouse.namespace("silver"))) == 3
+
+
+def test_opening_a_current_warehouse_changes_nothing_in_the_catalog(spark, warehouse, monkeypatch):
+    warehouse.full_refresh(TABLE, numbers(spark, 1))
+    warehouse.publish(warehouse.stage_batch("silver.appended", numbers(spark, 2), "first"))
+    warehouse.publish_view("gold.same", f"\n  SELECT n FROM {warehouse.name(TABLE)}\n", {"n": "A number"})
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda sql: statements.append(sql) or run(sql))
+    assert_rows(Warehouse(spark, warehouse.location).read("silver.appended"), [(2, "first")])
+    assert all(sql.startswith("DESCRIBE") for sql in statements)
