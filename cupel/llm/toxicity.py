@@ -101,8 +101,9 @@ def fit_toxicity(
         vocabulary = list(dict.fromkeys([_INTERCEPT, *terms, *_telling_words(bags, count, toxic, max_words)]))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
 
-        # An empty text with either label keeps the problem well posed when a class, or both, is missing.
-        changes = [([_INTERCEPT], [], 1.0)]
+        # An empty text with either label keeps the problem well posed when a class is missing. A row of zeros
+        # changes no gradient, but keeps the intercept from being a constant column, which MLlib would ignore.
+        changes = [([_INTERCEPT], [], 1.0), ([], [], count + 1.0)]
         if fairness and terms:
             pairs = counterfactual_pairs(examples, identity_terms).groupBy("lost", "gained").agg(F.sum("share"))
             changes += [(lost, gained, fairness * share) for lost, gained, share in sorted(pairs.collect())]
