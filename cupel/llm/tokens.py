@@ -2,17 +2,18 @@
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from cupel.llm.words import bounds_of, ranges, split_words
+from cupel.llm.words import Spans, bounds_of, locate_words, ranges
 
 TOKEN = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_REMEMBERED_WORDS = 690_000
+# About 70 MB in each Python worker.
+_REMEMBERED_IDS = 8_000_000
 _WORDS_PER_CALL = 256
 _PROBE = " It's one\ttest,  of 12\n\nwords \r\n"
 
@@ -22,6 +23,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Spellings(NamedTuple):
+    """Words by their sorted hashes, and where the tokens of each lie in ``ids``."""
+
+    hashes: np.ndarray = np.empty(0, np.uint64)
+    starts: np.ndarray = np.empty(0, np.int32)
+    sizes: np.ndarray = np.empty(0, np.int32)
+    ids: np.ndarray = np.empty(0, TOKEN)
+
+
 class Encoder:
     """A tokenizer that can be broadcast: only the machine that creates it needs the file.
 
@@ -33,7 +43,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._tokenizer: Tokenizer | None = None
         self._separator: int | None = None
-        self._known: dict[str, bytes] = {}
+        self._known = _Spellings()
 
     def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and the bounds of each text. Null is empty."""
@@ -42,12 +52,15 @@ class Encoder:
         if self._separator is None:
             encoded = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
-        words = split_words(texts)
-        spellings = self._spell(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // TOKEN.itemsize
-        lengths = sizes[words.ids]
-        ids = np.frombuffer(b"".join(spellings), TOKEN)[ranges(bounds_of(sizes)[words.ids], lengths)]
-        return ids, bounds_of(lengths)[words.bounds]
+        words = locate_words(texts)
+        distinct = pa.array(words.hashes()).dictionary_encode()
+        hashes, kinds = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        order, (examples, entries) = np.argsort(hashes), np.empty((2, len(hashes)), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        known = self._learn(hashes[order], words, examples[order])
+        entries[order] = np.searchsorted(known.hashes, hashes[order])
+        sizes = known.sizes[entries][kinds]
+        return known.ids[ranges(known.starts[entries][kinds], sizes)], bounds_of(sizes)[words.bounds]
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
@@ -61,17 +74,27 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
-    def _spell(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as bytes."""
-        spellings = list(map(self._known.get, words))
-        unknown = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            ids = self._ids("\n".join([words[place] for place in places]) + "\n")
-            packed, start = ids.tobytes(), 0
-            ends = np.flatnonzero(ids == self._separator) * TOKEN.itemsize
-            for place, end in zip(places, ends.tolist(), strict=True):
-                spellings[place], start = packed[start:end], end + TOKEN.itemsize
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((words[place], spellings[place]) for place in places)
-        return spellings
+    def _learn(self, hashes: np.ndarray, words: Spans, examples: np.ndarray) -> _Spellings:
+        """The remembered words and these, given as sorted hashes with one place each among ``words``."""
+        known = self._known
+        places = np.searchsorted(known.hashes, hashes)
+        is_new = np.searchsorted(known.hashes, hashes, side="right") == places
+        if not is_new.any():
+            return known
+        ids, sizes = self._spell(words, examples[is_new])
+        added = hashes[is_new], len(known.ids) + bounds_of(sizes)[:-1], sizes
+        merged = (np.insert(old, places[is_new], new) for old, new in zip(known[:3], added, strict=True))
+        known = _Spellings(*merged, np.concatenate([known.ids, ids]))
+        if len(known.ids) <= _REMEMBERED_IDS:
+            self._known = known
+        return known
+
+    def _spell(self, words: Spans, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some of the words end to end, and how many each has."""
+        lengths = words.lengths[chosen] + 1
+        lines, bounds = words.codes[ranges(words.starts[chosen], lengths)], bounds_of(lengths)
+        lines[bounds[1:] - 1] = ord("\n")
+        calls = np.split(lines, bounds[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])
+        ids = np.concatenate([self._ids(text.tobytes().decode()) for text in calls])
+        ends = np.flatnonzero(ids == self._separator)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1

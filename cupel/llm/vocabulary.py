@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.frames import settle
-from cupel.llm.words import hash_words, slices
+from cupel.llm.words import locate_words, slices
 from cupel.scratch import scratch_scope
 
 RARE = 1 << 62
@@ -49,9 +49,10 @@ class Numbering(NamedTuple):
 
 def split_tokens(texts: pa.ChunkedArray) -> Tokens:
     """The words of each text with A to Z in lower case, and then the end token."""
-    hashes, bounds = hash_words(pc.ascii_lower(texts))
-    encoded = pa.array(np.insert(hashes, bounds[1:], _END_HASH)).dictionary_encode()
-    return Tokens(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds + np.arange(len(bounds)))
+    words = locate_words(pc.ascii_lower(texts))
+    encoded = pa.array(np.insert(words.hashes(), words.bounds[1:], _END_HASH)).dictionary_encode()
+    bounds = words.bounds + np.arange(len(words.bounds))
+    return Tokens(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds)
 
 
 def number_words(texts: DataFrame, common_words: int) -> Numbering:

@@ -74,22 +74,37 @@ def in_words(codes: np.ndarray) -> np.ndarray:
     return (codes != 0x20) & (codes - np.uint8(0x09) > 0x0D - 0x09)
 
 
-def hash_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word in turn, and the bounds of each text. It is faster than ``split_words``."""
+class Spans(NamedTuple):
+    """Where the words of some texts lie in their bytes. Where hashes are enough, this is faster than ``Words``."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word in turn."""
+        codes, starts, lengths, _ = self
+        eight_from = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
+        hashes = combine(lengths.view(np.uint64), eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD, 8):
+            further = eight_from[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+            hashes[longer] = combine(hashes[longer], further)
+            longer = longer[lengths[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(codes[starts[word] : starts[word] + lengths[word]])
+        return hashes
+
+
+def locate_words(texts: pa.ChunkedArray) -> Spans:
+    """The words of a column of texts; none for null."""
     spelled = texts.fill_null("").cast(pa.large_binary()).to_numpy()
     codes = np.frombuffer(b" ".join([b"", *spelled, b" " * 8]), np.uint8)
     edges = np.flatnonzero(np.diff(in_words(codes))) + 1
-    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    eight_from = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
-    hashes = combine(lengths.view(np.uint64), eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip"))
-    longer = np.flatnonzero(lengths > 8)
-    for done in range(8, _LONG_WORD, 8):
-        further = eight_from[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
-        hashes[longer] = combine(hashes[longer], further)
-        longer = longer[lengths[longer] > done + 8]
-    for word in longer:
-        hashes[word] = xxhash.xxh3_64_intdigest(codes[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in spelled]))
+    starts = edges[::2].copy()
+    bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in spelled]))
+    return Spans(codes, starts, edges[1::2] - starts, bounds)
 
 
 def slices(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.Table]:

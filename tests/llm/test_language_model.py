@@ -12,7 +12,7 @@ from cupel.llm import queries
 from cupel.llm.perplexity import score_texts
 from cupel.llm.pitman_yor import Prior, fit_language_model
 from cupel.llm.seating import draw_gamma, draw_tables, log_seatings
-from cupel.llm.words import combine, hash_words
+from cupel.llm.words import combine, locate_words
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import data_folder, frame
 
@@ -60,7 +60,8 @@ def test_the_normal_limit_is_close_to_the_exact_distribution(rate):
 
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
     texts = [*ODD_TEXTS, " ".join("x" * length + last for length in range(140) for last in ("", "x", "y", "\0"))]
-    hashes, bounds = hash_words(pa.chunked_array([texts]))
+    spans = locate_words(pa.chunked_array([texts]))
+    hashes, bounds = spans.hashes(), spans.bounds
     split = [(text or "").encode().split() for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, split))
     words = [word for own in split for word in own]
