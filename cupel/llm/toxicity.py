@@ -43,6 +43,9 @@ _INTERCEPT = ""
 # A word's first letters serve as its stem, so that forms missing from the labels are still recognised.
 _STEM_LETTERS = 5
 
+# A long text holds more telling words by chance. So it also holds one of these for each doubling from 64 words on.
+_LENGTHS = tuple(f"#{2**power}" for power in range(6, 24))
+
 # The G statistic that chance exceeds for one word in a thousand.
 _MIN_EVIDENCE = 10.83
 _EXAMPLES_PER_TASK = 50_000
@@ -56,12 +59,12 @@ class ToxicityModel:
     classifier: LogisticRegressionModel
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic, in one pass without a shuffle.
+        """Add ``score``, from 0 to 1, where a text from one half on is best taken as toxic. Nothing is shuffled.
 
         A null or empty text scores like one without any telling word. Every row is returned, repeats included,
         and a column named ``score`` is replaced.
         """
-        rows = docs.select(_features(_words(column(text_column))).alias("words"), fold(docs))
+        rows = docs.select(_bag(column(text_column)).alias("words"), fold(docs))
         scored = self.classifier.transform(self.vectorizer.transform(rows))
         return unfold(scored, docs, {"score": vector_to_array("probability")[1]})
 
@@ -72,7 +75,8 @@ def fit_toxicity(
     *,
     fairness: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    shrinkage: float = 0.3,
+    miss_cost: float = 4.0,
+    shrinkage: float = 1.0,
     max_examples: int = 200_000,
     max_words: int = 20_000,
     id_column: str = "doc_id",
@@ -86,7 +90,8 @@ def fit_toxicity(
             ids are ignored, and an id with both labels is toxic. Copies of a text count once.
         fairness: The weight of a sentence's counterfactual pairs, against 1 for a labelled document. 0 turns them off.
         identity_terms: Kinds of lower-case words that should not matter to the score.
-        shrinkage: The elastic-net penalty on the weights, in units of one document's loss.
+        miss_cost: How many harmless documents one toxic document weighs as much as. With 1, scores are probabilities.
+        shrinkage: The ridge penalty on the weights, in units of one document's loss.
         max_examples: Beyond so many labels, a uniform sample of this size is used. It bounds their broadcast.
         max_words: The most words that get a weight, besides the identity terms: those that depend most on the label.
     """
@@ -96,9 +101,10 @@ def fit_toxicity(
     with scratch_scope():
         examples = settle(labelled.groupBy("text").agg(F.max("label").cast("double").alias("label")))
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        bags = examples.select(_features(_words(F.col("text"))).alias("words"), "label")
+        bags = examples.select(_bag(F.col("text")).alias("words"), "label")
         terms = [form for kind in identity_terms for term in kind for form in (term, term[:_STEM_LETTERS])]
-        vocabulary = list(dict.fromkeys([_INTERCEPT, *terms, *_telling_words(bags, count, toxic, max_words)]))
+        telling = _telling_words(bags, count, toxic, max_words)
+        vocabulary = list(dict.fromkeys([_INTERCEPT, *_LENGTHS, *terms, *telling]))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
 
         # An empty text with either label keeps the problem well posed when a class is missing. A row of zeros
@@ -107,15 +113,15 @@ def fit_toxicity(
         if fairness and terms:
             pairs = counterfactual_pairs(examples, identity_terms).groupBy("lost", "gained").agg(F.sum("share"))
             changes += [(lost, gained, fairness * share) for lost, gained, share in sorted(pairs.collect())]
-        rows = vectorizer.transform(bags).groupBy("features", "label").agg(F.count("*").cast("double").alias("weight"))
+        cost = F.when(F.col("label") == 1, miss_cost).otherwise(1.0)
+        rows = vectorizer.transform(bags).groupBy("features", "label").agg(F.sum(cost).alias("weight"))
         penalties = docs.sparkSession.createDataFrame(_with_both_labels(changes, vocabulary), rows.schema)
         training = settle(rows.union(penalties.coalesce(1))).coalesce(1 + count // _EXAMPLES_PER_TASK)
         learner = LogisticRegression(
             weightCol="weight",
             fitIntercept=False,
             standardization=False,
-            regParam=shrinkage / (count + sum(weight for _, _, weight in changes)),
-            elasticNetParam=0.9,
+            regParam=shrinkage / (count + (miss_cost - 1) * toxic + sum(weight for _, _, weight in changes)),
         )
         return ToxicityModel(vectorizer, learner.fit(training))
 
@@ -154,6 +160,14 @@ def _features(words: Column) -> Column:
     return F.flatten(forms)
 
 
+def _bag(text: Column) -> Column:
+    def with_length(words: Column) -> Column:
+        doublings = F.greatest(F.floor(F.log2(F.size(words) / 32)), F.lit(0))
+        return F.concat(_features(words), F.slice(F.lit(list(_LENGTHS)), 1, doublings.cast("int")))
+
+    return F.transform(F.array(_words(text)), with_length)[0]
+
+
 def _sample(labels: DataFrame, size: int) -> DataFrame:
     """The ``size`` labelled ids with the least hashes. The filter spares the final sort all but a few more."""
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
