@@ -37,12 +37,13 @@ def unfold(df: DataFrame, original: DataFrame, results: dict[str, Column]) -> Da
 def settle(df: DataFrame, into: OwnFolder | None = None) -> DataFrame:
     """Store the rows in the shared scratch folder, and free the shuffle files that led to them at once."""
     conf = df.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
+    if conf.get(_DROP_SHUFFLE_FILES) == "true":
+        return store(df, into)
     conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         return store(df, into)
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 class _WithCode:
