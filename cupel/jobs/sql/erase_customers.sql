@@ -35,7 +35,9 @@ WITH listed AS (
     SELECT customer_id AS cst_id, count(*) FILTER (in_bronze) AS bronze, count(*) FILTER (NOT in_bronze) AS quarantine
     FROM erasure_hits GROUP BY ALL
 ), spending AS (
-    SELECT sls_cust_id AS cst_id, sum(sales_amount)::BIGINT AS spent FROM loaded_sales_lines GROUP BY ALL
+    SELECT sls_cust_id AS cst_id, sum(sales_amount)::BIGINT AS spent
+    FROM loaded_sales_lines line LEFT JOIN dim_product product ON upper(product.product_number) = line.product_number
+    GROUP BY ALL
 )
 SELECT customer_key, cst_id AS customer_id, customer_number, first_name, last_name, country, marital_status, gender,
     birthdate, create_date, requested_at, coalesce(bronze, 0) AS bronze_rows,

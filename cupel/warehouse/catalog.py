@@ -43,6 +43,8 @@ def define_view(spark: SparkSession, name: str, definition: str) -> None:
     if (entry := _entry(spark, name)) and "view_text" not in entry:
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} {definition}")
+    if entry:
+        _drop_versions(spark, name, keep=())
 
 
 def shows_view(spark: SparkSession, name: str, definition: str) -> bool:
