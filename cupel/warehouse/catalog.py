@@ -62,8 +62,8 @@ def shows_version(spark: SparkSession, root: str, name: str, version: Version) -
     return not version.partition_by and f"{root}/{version.folder}" in (location, unquote(location))
 
 
-def switch(spark: SparkSession, root: str, name: str, version: Version) -> None:
-    """Let the name stand for a version.
+def switch(spark: SparkSession, root: str, name: str, version: Version, previous: Version | None = None) -> None:
+    """Let the name stand for a version instead of the ``previous`` one, if that is known.
 
     Only a plain table that loses columns or becomes partitioned is missing for a moment, as it turns into a view.
     """
@@ -72,7 +72,8 @@ def switch(spark: SparkSession, root: str, name: str, version: Version) -> None:
         spark.sql(f"CREATE TABLE {name} ({version.ddl}) USING parquet LOCATION {location}")
         return
     if not version.partition_by and "view_text" not in entry:
-        shown, columns = spark.table(name).dtypes, [*version.columns.items()]
+        shown = [*previous.columns.items()] if previous else spark.table(name).dtypes
+        columns = [*version.columns.items()]
         if columns[: len(shown)] == shown and "partition_columns" not in entry:
             if added := Version(dict(columns[len(shown) :]), version.folder).ddl:
                 spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")

@@ -161,7 +161,7 @@ class Warehouse:
                 notes=current.notes | dict(notes or {}),
             )
             for table, version in changed.items():
-                catalog.switch(self.spark, self.location, self.name(table), version)
+                catalog.switch(self.spark, self.location, self.name(table), version, current.tables.get(table))
             self._unmeasured.update(changed)
             for table in current.tables.keys() & set(withdraw):
                 catalog.drop(self.spark, self.name(table))
