@@ -27,6 +27,7 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _LAYOUT_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_CONTENT_NAME = re.compile(r"\b(?:main|article|entry|post)[-_](?:content|body)\b")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -137,7 +138,7 @@ class _LineReader(HTMLParser):
             tag,
             kind=hash((parent.kind, tag, attributes.get("class"))),
             first=len(self.lines),
-            furniture=_furniture(tag, attributes, parent.furniture),
+            furniture=_furniture(tag, attributes, parent),
             invisible=parent.invisible or tag in _INVISIBLE or _is_hidden(attributes),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             block=parent.block,
@@ -171,9 +172,13 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _furniture(tag: str, attributes: dict[str, str | None], inherited: str) -> str:
-    """What marks the element as furniture, or nothing. Some pages wrap everything in a form."""
-    if tag in ("html", "body", "main") or (tag, inherited) == ("article", "form"):
+def _furniture(tag: str, attributes: dict[str, str | None], parent: Element) -> str:
+    """What marks the element as furniture, or nothing. Some pages wrap everything in a form or a "sidebar-left"."""
+    inherited = parent.furniture
+    is_title = tag in HEADINGS and inherited == "header" and parent.article
+    if tag in ("html", "body", "main") or is_title or (tag, inherited) == ("article", "form"):
+        return ""
+    if inherited in ("form", "sidebar") and _CONTENT_NAME.search(f"{attributes.get('class')} {attributes.get('id')}"):
         return ""
     if tag in _FURNITURE:
         return tag if inherited in ("", "form") else inherited

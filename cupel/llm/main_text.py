@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from cupel.llm.frames import column
 from cupel.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
 
+# Dense text counts so many times in an <article> and beside the title. That keeps a long reply from winning.
+_ARTICLE_WEIGHT, _TITLE_WEIGHT = 4, 5
+
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", smoothing: float = 1.0) -> DataFrame:
     """Add ``text``: the blocks of each page's article in order, joined by empty lines. Nothing is shuffled.
@@ -68,14 +71,18 @@ def dense_threshold(values: np.ndarray) -> float:
 
 
 def _content_regions(lines: list[Line], dense: np.ndarray) -> list[Element]:
-    """The region with most dense text, preferring declared articles, and its like, such as further sections."""
+    """The region with most dense text, and its like, such as further sections."""
     weights: Counter[Element] = Counter()
     styles: dict[Element, set[int]] = {}
     for line in (lines[number] for number in np.flatnonzero(dense)):
         region = line.block.article or line.region
         weights[region] += line.own_chars
         styles.setdefault(region, set()).add(line.block.kind)
-    main = max(weights, key=lambda region: weights[region] * (4 if region.article else 1))
+    for line in lines:
+        if line.block.tag == "h1" and line.own_chars and (region := line.block.article or line.region) in weights:
+            weights[region] *= _TITLE_WEIGHT if styles[region] - {line.block.kind} else 1
+            break
+    main = max(weights, key=lambda region: weights[region] * (_ARTICLE_WEIGHT if region.article else 1))
     return [region for region in weights if region.kind == main.kind and styles[region] & styles[main]]
 
 
@@ -83,7 +90,9 @@ def _extent(region: Element, lines: list[Line], dense: np.ndarray) -> range:
     """A declared article whole; any other region without sparse edges that are not prose, but with its heading."""
     if region.article:
         return range(region.first, region.end)
-    core = [number for number in range(region.first, region.end) if dense[number] or lines[number].block.tag in PROSE]
+    blocks = {number: lines[number].block for number in range(region.first, region.end)}
+    kinds = {block.kind for number, block in blocks.items() if dense[number]}
+    core = [number for number, block in blocks.items() if block.kind in kinds or block.tag in PROSE]
     first = core[0]
     while first and lines[first - 1].block.tag in HEADINGS and lines[first - 1].own_chars:
         first -= 1

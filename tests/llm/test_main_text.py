@@ -23,6 +23,10 @@ LAYOUTS = {
     "unnamed replies": f'<div class="a">{BODY}</div><div>{f"<div><b>Ann</b><p>{OTHER}</p></div>" * 9}</div>',
     "inserts": f'<article>{BODY}<div class="ad">{OTHER}</div><form>Join <button>Go</button></form>{MENU}</article>',
     "in a form": f"<form><nav>{MENU}</nav><article>{BODY}</article></form>",
+    "in a layout": f'<div class="sidebar-left"><div id="main-content">{BODY}</div><div><p>{OTHER}</div></div>',
+    "long reply": f'<div class="a">{BODY}</div><div class="b"><p>{OTHER * 4}</p></div>',
+    "own header": f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1>Title</h1><p>By Ann</header>')}</article>",
+    "divisions": f'<div>{BODY.replace("p>", "div>")}</div>{MENU}',
     "table": f"<table><tr><td>{MENU}<td>{BODY}</table>",
     "hidden": f'<title>x</title><script>"</p>"</script><article>{BODY}<p hidden>x<style>p{{}}</style><!-- y -->',
     "sections": f"<main><h1>Title</h1><section><p>{ONE}<p>Yes.</section><section><p>{TWO}<p>End.</section></main>",
