@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 
 ``CORPUS`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes the session, what
-the stage before it kept, and that folder. All but the last return the columns of ``documents``.
+the stage before it kept, and that folder. All but the last return the columns that they were given, whatever
+their names, and an empty table gives an empty table.
 """
 
 import argparse
@@ -20,20 +21,33 @@ from cupel.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the rules certified on the labels."""
+    """Keep the documents that pass the base rules and the rules certified on the labels.
+
+    Null and empty texts go, a null language is a stratum like any other, and repeated rows are judged alike.
+    """
     calibration = quality.calibrate(docs, read_table(spark, sf_dir, "labels"))
     rows = docs.select("text", "lang", F.struct("*").alias("document"))
     return quality.judge(rows, calibration).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares at least 80% of its five-word shingles."""
+    """Keep the first document of each group that shares at least 80% of its five-word shingles.
+
+    A repeated row stays once. Rows without an id or without words are copies of nothing, and stay.
+    """
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    return _without(docs, groups.where(~F.col("kept")))
+    kept = _without(docs, groups.where(~F.col("kept")))
+    repeated = settle(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return _without(kept, repeated).unionByName(join_narrow(docs, repeated, "doc_id", "left_semi").distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document holds. A document that loses every word goes."""
+    """Cut the passages of 50 words or more that an earlier document holds. A document that loses every word goes.
+
+    ``n_chars`` follows the new text. Null texts stay, and a null id counts as the latest.
+    """
     rest = F.struct("*").dropFields("text").alias("rest")
     cut = remove_repeated_passages(docs.select("doc_id", "text", rest), window=50)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).select("rest.*", "text")
@@ -41,12 +55,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item, whether word for word or lightly edited."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Keep the documents that hold no benchmark item, whether word for word or lightly edited.
+
+    Null texts stay. A row is known by its id and its text, so ids may be null or shared.
+    """
+    key = F.concat_ws(" ", "doc_id", F.xxhash64("text")).alias("doc_id")
+    leaks = find_leaks(docs.select(key, "text"), read_table(spark, sf_dir, "benchmark"))
+    return _without(docs.select(key, F.struct("*").alias("document")), leaks).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in training sequences."""
+    """Tokenise the documents and place their pieces in training sequences. A null text is just the end token."""
     return pack_documents(docs)
 
 
