@@ -6,6 +6,7 @@ import corpus_pipeline
 from cupel.llm.queries import read_table
 from cupel.scratch import store
 from tests.llm.support import prose, write_corpus
+from tests.support import assert_rows, frame
 
 # Made up for the test.
 PASSAGE, ITEM = prose(900, 70), prose(901, 30)
@@ -47,3 +48,11 @@ def test_the_whole_run_packs_the_survivors(spark, folder, corpora):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {*CLEAN, 104}
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, corpora["odd"]).collect()} == {10}
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, folder):
+    clean, leaky = CLEAN[0], FAULTY[106]
+    rows = [(1, clean), (1, clean), (None, clean), (None, leaky), (2, None), (3, None)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    assert_rows(corpus_pipeline.drop_near_duplicates(spark, docs, folder), rows[1:])
+    assert_rows(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder), rows[:3] + rows[4:])
