@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from cupel.llm.blocks import PARCELS, SHARD, pack, receive, send
+from cupel.llm.blocks import PARCELS, SHARD, Route, pack, receive
 from cupel.llm.vocabulary import Tokens, split_tokens
 from cupel.llm.words import combine, run_starts, slices
 
@@ -36,16 +36,19 @@ def pairs_of(tokens: Tokens, numbers: np.ndarray, shards: int) -> Pairs:
     return Pairs(homes[order].astype(np.int64), contexts[order], words[order], _inverse(order)[at_token])
 
 
-def count_pairs(texts: DataFrame, numbering: Broadcast, shards: int) -> DataFrame:
+def count_pairs(texts: DataFrame, numbering: Broadcast, shards: int, route: Route) -> DataFrame:
     """One row per shard, with its packed pairs: ``once`` (context, word) and ``repeated`` (context, word, count)."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Whatever the order of its rows, a retried task sends each pair the same way.
+        sender = TaskContext.get().partitionId()
         for rows in slices(batches, "text"):
             tokens = split_tokens(rows["text"])
             pairs = pairs_of(tokens, numbering.value.of(tokens), shards)
-            yield from send(0, pairs.shards, pairs.contexts, pairs.words, np.bincount(pairs.at_token)).to_batches()
+            counts = np.bincount(pairs.at_token)
+            yield from route.send(sender, pairs.shards, pairs.contexts, pairs.words, counts).to_batches()
 
-    parcels = texts.mapInArrow(count_slices, PARCELS)
+    parcels = route.deliver(texts.mapInArrow(count_slices, PARCELS))
     return parcels.groupBy(SHARD).applyInArrow(_add_up, "shard long, once binary, repeated binary")
 
 

@@ -3,7 +3,8 @@
 A Spark row per word costs ten times as much as the word. So documents are grouped into *blocks* and keys into
 *shards*, and one row carries everything that a block has for a shard, or a shard for a block, as compressed
 arrays. A block lists each of its keys once, so a key that fills a third of the corpus counts once per block.
-Both numbers grow with the corpus, which keeps the size of a group constant.
+Both numbers grow with the corpus, which keeps the size of a group constant. Once there are so many shards that
+a block has little for each, parcels travel by way of relays (see ``Route``).
 """
 
 import math
@@ -22,8 +23,12 @@ from cupel.llm.words import SLICE_BYTES, bounds_of, run_starts
 BLOCK, SHARD = "block", "shard"
 PARCELS = "block long, shard long, arrays binary"
 
+_RELAY = "relay"
 _BLOCKS_PER_SHARD = 4
 
+# A parcel for less text than this costs more to pack than its entries cost to shuffle twice.
+_PARCEL_TEXT_BYTES = 1024
+
 # A small corpus is still divided into up to so many groups of at least so many bytes, to use several cores.
 _FEW_GROUPS, _SMALL_GROUP_BYTES = 16, 1 << 18
 
@@ -54,6 +59,54 @@ def meet(left: DataFrame, right: DataFrame, key: str, work: Callable, schema: St
     return one.cogroup(other).applyInArrow(work, schema)
 
 
+class Route(NamedTuple):
+    """How parcels get from the blocks to the shards and back: directly, or through one relay each way.
+
+    The shards form districts of ``district`` each. A block sends one parcel per district, to one of as many relays
+    there. A relay pools what it gets, which is as much as a shard gets, and sends one parcel per shard. So with
+    millions of shards, nobody sends or receives more than some thousands of parcels.
+    """
+
+    district: int = 1
+
+    def send(self, block: int, shards: np.ndarray, *arrays: np.ndarray) -> pa.Table:
+        """The parcels of a block, from arrays that are sorted by the shard of their entries."""
+        if self.district == 1:
+            return _split(block, shards, arrays)
+        return _split(block, shards - shards % self.district, [*arrays, shards])
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The parcels that arrive at the shards."""
+        if self.district == 1:
+            return sent
+
+        def forward(parcels: pa.Table) -> pa.Table:
+            entries, _ = _open(parcels.sort_by(BLOCK))
+            *arrays, shards = entries[:, np.argsort(entries[-1], kind="stable")]
+            return _split(parcels[BLOCK][0].as_py() % self.district, shards, arrays)
+
+        return self._with_relay(sent).groupBy(_RELAY).applyInArrow(forward, PARCELS)
+
+    def ask(self, sent: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A reply to each parcel that was sent. Each block may send only once.
+
+        Args:
+            answer: From the parcels that arrive at the shards to a ``reply`` to each, entry for entry.
+        """
+        replies = answer(self.deliver(sent))
+        if self.district == 1:
+            return replies
+        return meet(self._with_relay(sent), self._with_relay(replies), _RELAY, _hand_back, PARCELS)
+
+    def _with_relay(self, parcels: DataFrame) -> DataFrame:
+        return parcels.withColumn(_RELAY, F.col(SHARD) - F.col(SHARD) % self.district + F.col(BLOCK) % self.district)
+
+
+def route_to(shards: int, block_bytes: int = SLICE_BYTES) -> Route:
+    """The cheaper route to so many shards. Both deliver the same entries."""
+    return Route(1 if block_bytes >= shards * _PARCEL_TEXT_BYTES else math.isqrt(shards))
+
+
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
     """Equally long integer arrays, compressed. Bytes of equal rank go together, so small numbers are cheap."""
     numbers = np.stack([array.astype("<u8", copy=False) for array in arrays])
@@ -70,14 +123,6 @@ def unpack(packed: bytes) -> np.ndarray:
     return digits.view("<u8")[:, :, 0]
 
 
-def send(block: int, shards: np.ndarray, *arrays: np.ndarray) -> pa.Table:
-    """One parcel per shard, from arrays that are sorted by the shard of their entries."""
-    starts = run_starts(shards)
-    ends = starts + np.diff(starts, append=len(shards))
-    packed = [pack([array[start:end] for array in arrays]) for start, end in zip(starts, ends, strict=True)]
-    return _parcels(np.full(len(starts), block), shards[starts], packed)
-
-
 def receive(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` arrays of all parcels end to end, and the bounds of each parcel in them."""
     opened = [unpack(packed) for packed in parcels["arrays"].to_pylist()]
@@ -91,6 +136,27 @@ def reply(parcels: pa.Table, bounds: np.ndarray, answer: Callable[[slice], Seque
     return _parcels(parcels[BLOCK].to_numpy(), parcels[SHARD].to_numpy(), packed)
 
 
+def _split(block: int, shards: np.ndarray, arrays: Sequence[np.ndarray]) -> pa.Table:
+    starts = run_starts(shards)
+    ends = starts + np.diff(starts, append=len(shards))
+    packed = [pack([array[start:end] for array in arrays]) for start, end in zip(starts, ends, strict=True)]
+    return _parcels(np.full(len(starts), block), shards[starts], packed)
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``receive`` for at least one parcel, whose first byte tells the width."""
+    return receive(parcels, parcels["arrays"][0].as_py()[0])
+
+
+def _hand_back(sent: pa.Table, replies: pa.Table) -> pa.Table:
+    """At a relay, put the shards' answers back into the order in which the blocks asked."""
+    sent = sent.sort_by(BLOCK)
+    (entries, bounds), (by_shard, _) = _open(sent), _open(replies.sort_by(SHARD))
+    answers = np.empty_like(by_shard)
+    answers[:, np.argsort(entries[-1], kind="stable")] = by_shard
+    return reply(sent, bounds, lambda own: answers[:, own])
+
+
 def _parcels(blocks: np.ndarray, shards: np.ndarray, packed: list[bytes]) -> pa.Table:
     arrays = pa.array(packed, pa.binary())
     return pa.table({BLOCK: blocks.astype(np.int64), SHARD: shards.astype(np.int64), "arrays": arrays})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.llm.bigrams import pairs_of
-from cupel.llm.blocks import BLOCK, PARCELS, SHARD, in_blocks, layout_of, meet, receive, reply, send, unpack
+from cupel.llm.blocks import BLOCK, PARCELS, SHARD, in_blocks, layout_of, meet, receive, reply, route_to, unpack
 from cupel.llm.frames import column
 from cupel.llm.pitman_yor import LanguageModel
 from cupel.llm.vocabulary import RARE, broadcast_common, fetch_rare, look_up, split_tokens
@@ -42,12 +42,12 @@ def score_texts(
     copies = max(1, round(layout.shards / model.shards))
     (discount, strength), numbering, shards, spare = model.prior, model.numbering, model.shards, model.spare
     unigram_mass = model.tokens + 0.5 * (model.types + 1)
-    common = broadcast_common(model.words)
+    common, route = broadcast_common(model.words), route_to(shards * copies, block_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
         tokens, number = split_tokens(block["text"]), block[BLOCK][0].as_py()
         pairs = pairs_of(tokens, numbering.value.of(tokens), shards)
-        return send(number, pairs.shards * copies + number % copies, pairs.contexts, pairs.words)
+        return route.send(number, pairs.shards * copies + number % copies, pairs.contexts, pairs.words)
 
     def list_rare(block: pa.Table) -> pa.Table:
         numbers = numbering.value.of(split_tokens(block["text"]))
@@ -75,9 +75,10 @@ def score_texts(
         return pa.table({"id": block["id"], "n_tokens": np.diff(tokens.bounds), **sums})
 
     first_copy = F.col(SHARD) * copies
-    pairs = model.pairs.withColumn(SHARD, F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    copied = model.pairs.withColumn(SHARD, F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    counted = copied if copies > 1 else model.pairs
     questions = blocks.groupBy(BLOCK).applyInArrow(ask, PARCELS)
-    answers = meet(questions, pairs if copies > 1 else model.pairs, SHARD, _answer, PARCELS)
+    answers = route.ask(questions, lambda arrived: meet(arrived, counted, SHARD, _answer, PARCELS))
     rare = fetch_rare(blocks.groupBy(BLOCK).applyInArrow(list_rare, "block long, word long"), model.words)
     schema = StructType([rows.schema["id"], *StructType.fromDDL(_SCORES)])
     scored = meet(blocks, answers.unionByName(rare, allowMissingColumns=True), BLOCK, add_up, schema)

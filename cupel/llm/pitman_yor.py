@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import total
 from cupel.llm.bigrams import count_pairs, factorise
-from cupel.llm.blocks import SHARD, layout_of, meet, pack, unpack
+from cupel.llm.blocks import SHARD, layout_of, meet, pack, route_to, unpack
 from cupel.llm.frames import broadcast, column, settle
 from cupel.llm.seating import draw_gamma, draw_tables
 from cupel.llm.vocabulary import RARE, broadcast_common, fetch_rare, look_up, number_words
@@ -96,7 +96,7 @@ def fit_language_model(
     spark, texts = docs.sparkSession, docs.select(column(text_column).alias("text"))
     shards = layout_of(texts, block_bytes).shards
     numbering = broadcast(spark, number_words(texts, common_words))
-    pairs = settle(count_pairs(texts, numbering, shards))
+    pairs = settle(count_pairs(texts, numbering, shards, route_to(shards, block_bytes)))
     words_folder, seatings_folder = scratch_folder(spark), scratch_folder(spark)
 
     with scratch_scope():

@@ -11,6 +11,7 @@ Most windows of words occur once, and grouping them all would shuffle many times
 The texts are shuffled once, and all three passes read that shuffle.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.blocks import BLOCK, PARCELS, SHARD, in_blocks, layout_of, meet, receive, reply, send
+from cupel.llm.blocks import BLOCK, PARCELS, SHARD, in_blocks, layout_of, meet, receive, reply, route_to
 from cupel.llm.frames import ROW, column, fold, unfold
 from cupel.llm.words import SLICE_BYTES, Words, combine, in_words, ranges, run_starts, split_words, window_hashes
 
@@ -70,12 +71,13 @@ def remove_repeated_passages(
     ids, texts = column(id_column).cast("long").alias("id"), column(text_column).alias("text")
     rows = docs.select(ids, texts, fold(docs, text_column))
     layout = layout_of(rows, block_bytes)
-    blocks = in_blocks(rows, layout.blocks)
+    blocks, route = in_blocks(rows, layout.blocks), route_to(layout.shards, block_bytes)
 
     def sketch(block: pa.Table) -> pa.Table:
         # A block touches few counters, so its sketch is sparse: 32 bits pick one counter in each row.
         found = _windows(block, window, layout.shards)
-        return send(block[BLOCK][0].as_py(), found.shards, found.low.astype(np.uint32), np.minimum(found.counts, 2))
+        counters = found.low.astype(np.uint32), np.minimum(found.counts, 2)
+        return route.send(block[BLOCK][0].as_py(), found.shards, *counters)
 
     def claim(block: pa.Table, estimates: pa.Table) -> pa.Table:
         found = _windows(block, window, layout.shards)
@@ -83,7 +85,7 @@ def remove_repeated_passages(
         suspects = np.flatnonzero(estimated > 1)
         least = np.minimum.reduceat(found.holders, found.entries)
         claims = (values[suspects] for values in (found.shards, found.high, found.low, least))
-        return send(block[BLOCK][0].as_py(), *claims, suspects)
+        return route.send(block[BLOCK][0].as_py(), *claims, suspects)
 
     def cut(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         found = _windows(block, window, layout.shards)
@@ -93,9 +95,11 @@ def remove_repeated_passages(
         repeats = found.starts[np.repeat(first_holder, found.counts) < found.holders]
         return _without(block, found.words, np.sort(repeats), window)
 
-    sketches = blocks.groupBy(BLOCK).applyInArrow(sketch, PARCELS)
-    estimates = sketches.groupBy(SHARD).applyInArrow(merge_sketches, PARCELS)
-    verdicts = meet(blocks, estimates, BLOCK, claim, PARCELS).groupBy(SHARD).applyInArrow(_least_holders, PARCELS)
+    def ask_shards(sent: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return route.ask(sent, lambda arrived: arrived.groupBy(SHARD).applyInArrow(work, PARCELS))
+
+    estimates = ask_shards(blocks.groupBy(BLOCK).applyInArrow(sketch, PARCELS), merge_sketches)
+    verdicts = ask_shards(meet(blocks, estimates, BLOCK, claim, PARCELS), _least_holders)
     schema = rows.select(ROW, "text").schema.add("n_words", "long").add("n_removed", "long")
     results = {text_column: F.col("text"), "n_words": F.col("n_words"), "n_removed": F.col("n_removed")}
     return unfold(meet(blocks, verdicts, BLOCK, cut, schema), docs, results)

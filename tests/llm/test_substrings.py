@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cupel.llm.blocks import receive, send
+from cupel.llm.blocks import Route, receive
 from cupel.llm.substrings import merge_sketches, remove_repeated_passages
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, frame, largest_share, physical_plan
@@ -46,7 +46,7 @@ def test_white_space_and_other_columns_survive(spark):
 def test_the_merged_sketch_never_underestimates_and_rarely_overestimates():
     addresses = np.random.default_rng(0).choice(2**32, 20_000, replace=False)
     blocks = [addresses[:10_100], addresses[9_900:]]
-    parcels = [send(number, np.zeros(len(own)), own, np.ones(len(own))) for number, own in enumerate(blocks)]
+    parcels = [Route().send(number, np.zeros(len(own)), own, np.ones(len(own))) for number, own in enumerate(blocks)]
     (estimates,), _ = receive(merge_sketches(pa.concat_tables(parcels)), 1)
     repeated = np.isin(np.concatenate(blocks), addresses[9_900:10_100])
     assert (estimates[repeated] == 2).all() and (estimates[~repeated] == 2).mean() < 0.02
