@@ -18,6 +18,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described to the listeners again after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
+    # Some years of monthly partitions are listed without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
