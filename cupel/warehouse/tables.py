@@ -105,6 +105,12 @@ class Warehouse:
             self._unmeasured.discard(table)
             return self.spark.table(self.name(table))
 
+    def read_views(self, views: Collection[str]) -> dict[str, DataFrame]:
+        """Several views over one state of their tables. Spark analyses their queries side by side."""
+        with self._lock:
+            readings = [partial(self.spark.table, self.name(view)) for view in views]
+            return dict(zip(views, concurrently(self.spark, readings), strict=True))
+
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of a write, published or not."""
         reader = self.spark.read.schema(staged.version.ddl)
