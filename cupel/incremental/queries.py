@@ -204,8 +204,8 @@ def replay_warehouse(spark: SparkSession, folder: str, cutoff: datetime = dateti
     jobs.replay_warehouse(warehouse, cutoff)
     # All lines of an order come from the same delivery.
     arrivals = warehouse.read(SILVER_SALES).select("sls_ord_num", RECEIVED_AT).dropna().distinct()
-    sales = stored_layers(warehouse).star.sales_with(*_ATTRIBUTES)
-    dated = skewed_join(sales, store(arrivals.toDF("order_number", RECEIVED_AT)), "order_number", "left")
+    sales = stored_layers(warehouse).star.sales_with(*_ATTRIBUTES, of_line=_MEASURES, bucketed=True)
+    dated = skewed_join(sales, store(arrivals.toDF("order_number", RECEIVED_AT)), "order_number", "left", bucketed=True)
     return dated.select(*_MEASURES, RECEIVED_AT, *_ATTRIBUTES)
 
 

@@ -21,6 +21,8 @@ class KeyedTable:
 
     def __init__(self, warehouse: Warehouse, table: str, key: str, schema: StructType) -> None:
         self._warehouse, self._table, self._key = warehouse, table, key
+        # Denser files would put more rows in a bucket, and every batch would have to rewrite them.
+        warehouse.pack_lightly(table)
         exists = warehouse.has(table)
         self._stored = warehouse.read(table, measured=True) if exists else literal_rows(warehouse.spark, [], schema)
         layout = warehouse.version(table).partition_by if exists else None
