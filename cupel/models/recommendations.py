@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from cupel.functions import match_key, total
 from cupel.operators.numbering import assign_surrogate_key
 from cupel.operators.sequences import running_total_within
-from cupel.operators.skew import hot_keys_of, repeat_rows, skewed_join
+from cupel.operators.skew import LANE, hot_keys_of, in_lanes, is_among, repeat_rows, repeated_join, skewed_join
 from cupel.reports.customers import purchases
 from cupel.scratch import store, store_if_large
 
 # The part of everyone's taste that follows the best sellers.
 _COMMON_TASTE = 1 / 3
 
+_SIDES = ("product", "customer_id")
+# Families bear the number of a product, from 1. This one stands for all products.
+_CATALOGUE = 0
+# A customer fetches so many products of a family with one row.
+_PAGE = 32
+_ROWS_PER_TASK = 1_500_000
+
 
 def recommend(sales: DataFrame, cutoff: date, places: int = 10, passes: int = 3) -> DataFrame:
     """For each buyer before ``cutoff``, the ``places`` best products that they had not bought by then.
@@ -35,41 +42,77 @@ def recommend(sales: DataFrame, cutoff: date, places: int = 10, passes: int = 3)
     catalogue = assign_surrogate_key(by_buyers, [F.desc("buyers"), "product_number"], "product")
     owned = store(skewed_join(bought, catalogue, "product_number").select("customer_id", "product", "count"))
     products, all_buyers = catalogue.agg(F.count("*"), total("buyers")).first()
-    members = store(product_families(owned, passes).join(catalogue.select("product", "buyers"), "product"))
-
-    # Among the most popular products, as many as a customer owns plus the places, enough are always new to them.
-    reach = owned.groupBy("customer_id").agg(F.least(F.count("*") + places, F.lit(products)).alias("product"))
-    popular = repeat_rows(reach, "product").withColumn("taste", F.lit(0.0))
-    vetoed = owned.select("customer_id", "product", F.lit(float("-inf")).alias("taste"))
-    proposals = _by_taste(owned, members, places).unionByName(popular).unionByName(vetoed)
-    new = proposals.groupBy("customer_id", "product").agg(F.sum("taste").alias("taste")).where(F.col("taste") >= 0)
-
-    score = (1 - _COMMON_TASTE) * F.col("taste") + _COMMON_TASTE * F.col("buyers") / max(all_buyers, 1)
-    scored = skewed_join(store_if_large(new), catalogue, "product").withColumn("score", score)
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
-    ranked = scored.select("customer_id", rank.alias("recommendation_rank"), "product_number", "score")
-    return ranked.where(F.col("recommendation_rank") <= places)
-
-
-def product_families(owned: DataFrame, passes: int) -> DataFrame:
-    """The ``family`` of each ``product``, from the ``count`` of lines per ``customer_id`` and product.
+    history = _History(owned, all_buyers)
+    members = store(product_families(history, passes).join(catalogue.select("product", "buyers"), "product"))
+
+    vetoed = owned.select("customer_id", "product")
+    proposals = _proposals(history, members, products, places).unionByName(vetoed, allowMissingColumns=True)
+    # Its parts repeat from row to row and so compress well, which is why the score is worked out after the shuffle.
+    gathered = history.gathered(proposals, "customer_id", "product", rows_per_purchase=places)
+    taste = F.col("liking") * (F.col("buyers") / F.col("family_buyers"))
+    score = (1 - _COMMON_TASTE) * taste + _COMMON_TASTE * F.col("buyers") / max(all_buyers, 1)
+    scored = gathered.groupBy("customer_id", LANE, "product").agg(
+        F.max(score).alias("score"), F.every(F.col("buyers").isNotNull()).alias("is_new")
+    )
+    best = store_if_large(_best(scored.where("is_new"), ["customer_id", LANE], places))
+    if hot := history.hot["customer_id"]:
+        is_hot = is_among(F.col("customer_id"), hot)
+        best = best.where(~is_hot).union(_best(best.where(is_hot), ["customer_id"], places))
+    named = skewed_join(best, catalogue.select("product", "product_number"), "product")
+    return named.select("customer_id", "recommendation_rank", "product_number", "score")
+
+
+class _History:
+    """The ``count`` of lines per ``customer_id`` and ``product``, to be summed up again and again from either side."""
+
+    def __init__(self, owned: DataFrame, size: int) -> None:
+        self.owned = owned
+        self.hot = dict(zip(_SIDES, hot_keys_of(owned, _SIDES), strict=True))
+        self._size = size
+        self._joins = {side: repeated_join(owned, side, self.hot[side]) for side in _SIDES}
+        self._hot_lines = {side: self._lines_of_hot(side) for side in _SIDES}
+
+    def gathered(self, rows: DataFrame, side: str, by: str, rows_per_purchase: int = 1) -> DataFrame:
+        """Rows that derive from the purchases, in the lanes of one side."""
+        return in_lanes(rows, side, self.hot[side], by, tasks=self._size * rows_per_purchase // _ROWS_PER_TASK)
+
+    def per_family(self, labels: DataFrame, source: str, target: str) -> DataFrame:
+        """Each target's ``shared`` lines and ``partners`` in each family of sources, and all its ``own_lines``.
+
+        Args:
+            labels: The ``family`` of each source. Further columns that describe the family pass through.
+        """
+        family = labels.drop(source).columns
+        votes = self.gathered(self._joins[source](labels).select(target, "count", *family), target, "family")
+        tally = votes.groupBy(target, LANE, *family).agg(_lines("shared"), F.count("*").alias("partners"))
+        in_lane = F.sum("shared").over(Window.partitionBy(target, LANE))
+        return tally.withColumn("own_lines", F.coalesce(self._hot_lines[target], in_lane))
+
+    def _lines_of_hot(self, side: str) -> Column:
+        """All lines of a row's key if that is one of the few hot ones, otherwise null."""
+        if not self.hot[side]:
+            return F.lit(None)
+        volumes = self.owned.where(is_among(F.col(side), self.hot[side])).groupBy(side).agg(_lines("own_lines"))
+        return F.create_map(*(F.lit(value).cast("bigint") for row in volumes.collect() for value in row))[F.col(side)]
+
+
+def product_families(history: _History, passes: int) -> DataFrame:
+    """The ``family`` of each ``product``.
 
     Each product starts as a family of its own. Then customers and products in turn join the family in which they
     have most lines beyond what its size alone would give them.
     """
-    sides = ("product", "customer_id")
-    hot = dict(zip(sides, hot_keys_of(owned, sides), strict=True))
-    volumes = {side: store(owned.groupBy(side).agg(_lines("own_lines"))) for side in sides}
-    all_lines = max(volumes["product"].agg(total("own_lines")).first()[0], 1)
-    labels = volumes["product"].withColumn("family", F.col("product"))
-    for source, target in [sides, sides[::-1]] * passes:
+    volumes = store(history.owned.groupBy("product").agg(_lines("own_lines")))
+    all_lines = max(volumes.agg(total("own_lines")).first()[0], 1)
+    labels = volumes.withColumn("family", F.col("product"))
+    for source, target in [_SIDES, _SIDES[::-1]] * passes:
         sizes = labels.groupBy("family").agg(F.sum("own_lines").alias("family_lines"))
         sized = store_if_large(skewed_join(labels.drop("own_lines"), sizes, "family"))
-        votes = skewed_join(owned, sized, source, left_hot=hot[source]).groupBy(target, "family", "family_lines")
-        options = skewed_join(votes.agg(_lines("shared")), volumes[target], target, left_hot=hot[target])
         excess = F.col("shared") - F.col("own_lines") * (F.col("family_lines") / all_lines)
-        choice = F.min_by("family", F.struct(-excess, "family"))
-        labels = store(options.groupBy(target, "own_lines").agg(choice.alias("family")))
+        options = history.per_family(sized, source, target).withColumn("choice", F.struct(-excess, "family"))
+        choice = F.max("own_lines").alias("own_lines"), F.min("choice").alias("choice")
+        chosen = options.groupBy(target, LANE).agg(*choice).groupBy(target).agg(*choice)
+        labels = store(chosen.select(target, "own_lines", "choice.family"))
     return labels.select("product", "family")
 
 
@@ -77,16 +120,41 @@ def _lines(name: str) -> Column:
     return F.sum("count").alias(name)
 
 
-def _by_taste(owned: DataFrame, members: DataFrame, places: int) -> DataFrame:
-    """The first products of each of a customer's families: as many as they own there, plus the places."""
-    families = members.groupBy("family").agg(F.count("*").alias("size"), F.sum("buyers").alias("family_buyers"))
-    ranked = running_total_within(members, "family", ["product"], F.lit(1), "place")
-    share = (F.col("buyers") / F.col("family_buyers")).alias("share")
-    shelves = store(skewed_join(ranked, families, "family").select("family", "size", "place", "product", share))
+def _proposals(history: _History, members: DataFrame, products: int, places: int) -> DataFrame:
+    """The first products of each of a customer's families, and of the whole catalogue.
 
-    per_family = skewed_join(owned, shelves, "product").groupBy("customer_id", "family", "size")
-    liked = per_family.agg(_lines("family_lines"), F.least(F.count("*") + places, "size").alias("place"))
-    weighed = skewed_join(store_if_large(liked), owned.groupBy("customer_id").agg(_lines("own_lines")), "customer_id")
-    browsed = skewed_join(store_if_large(repeat_rows(weighed, "place")), shelves.drop("size"), ["family", "place"])
-    taste = F.col("family_lines") / F.col("own_lines") * F.col("share")
-    return browsed.select("customer_id", "product", taste.alias("taste"))
+    Among as many as the customer owns there plus the places, enough are always new to them.
+    """
+    liked = store_if_large(history.per_family(members.select("product", "family"), "product", "customer_id"))
+    by_taste = liked.select("customer_id", "family", (F.col("shared") / F.col("own_lines")).alias("liking"), "partners")
+    popular = liked.groupBy("customer_id").agg(F.lit(_CATALOGUE), F.lit(0.0), F.sum("partners"))
+    reach = F.col("partners") + places
+    wishes = repeat_rows(by_taste.union(popular).withColumn("page", _page_of(reach)), "page", in_place=True)
+
+    # As one number, a page in great demand counts as a hot key without the rest of its family.
+    shelf = (F.col("family") * (products // _PAGE + 1) + F.col("page")).alias("shelf")
+    shelves = store(_pages(members).select(shelf, "family_buyers", "items"))
+    wanted = F.least(reach - (F.col("page") - 1) * _PAGE, F.lit(_PAGE)).cast("int").alias("wanted")
+    browsed = skewed_join(wishes.select("customer_id", "liking", shelf, wanted), shelves, "shelf")
+    return browsed.select("customer_id", "liking", "family_buyers", F.inline(F.slice("items", 1, F.col("wanted"))))
+
+
+def _pages(members: DataFrame) -> DataFrame:
+    """The products of each family and of the whole catalogue, most popular first, as the ``items`` of pages."""
+    columns = ("family", "place", "product", "buyers")
+    ranked = running_total_within(members, "family", ["product"], F.lit(1), "place").select(*columns)
+    listed = ranked.union(members.select(F.lit(_CATALOGUE), "product", "product", "buyers"))
+    items = F.sort_array(F.collect_list(F.struct("product", "buyers"))).alias("items")
+    pages = listed.groupBy("family", _page_of(F.col("place")).alias("page")).agg(items, F.sum("buyers").alias("buyers"))
+    pages = store_if_large(pages)
+    return skewed_join(pages, pages.groupBy("family").agg(F.sum("buyers").alias("family_buyers")), "family")
+
+
+def _page_of(place: Column) -> Column:
+    return F.ceil(place / _PAGE)
+
+
+def _best(scored: DataFrame, within: list[str], places: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), "product"))
+    ranked = scored.select("customer_id", rank.alias("recommendation_rank"), "product", "score")
+    return ranked.where(F.col("recommendation_rank") <= places)

@@ -3,7 +3,7 @@
 Hot keys are found from a sample. The sample only decides where rows are processed, never which rows are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SAMPLED_ROWS = 2
 COPIES_PER_TASK = 100_000
 _SALT = "_salt"
+LANE = "_lane"
 # Every task writes a file for each bucket. Beyond this the files are too small to be of use.
 _MOST_BUCKETS = 256
 
@@ -101,6 +102,38 @@ def skewed_join(
     return joined.drop(_SALT, "_matched")
 
 
+def repeated_join(left: DataFrame, on: str, left_hot: Sequence) -> Callable[[DataFrame], DataFrame]:
+    """The inner ``skewed_join`` of one table with several others in turn, for which it is bucketed only once."""
+    key, placed = F.col(on), None
+
+    def join(right: DataFrame) -> DataFrame:
+        nonlocal placed
+        if fits_broadcast(right):
+            return left.join(right, on)
+        if placed is None:
+            placed = _in_buckets(_salted(left, key, dealt=left_hot, copied=()), right, [on, _SALT])
+        entries = _salted(right, key, dealt=(), copied=left_hot)
+        return placed.join(entries.hint("shuffle_hash") if fits_hash_join(right) else entries, [on, _SALT]).drop(_SALT)
+
+    return join
+
+
+def in_lanes(df: DataFrame, key: str, hot: Sequence, by: str, tasks: int) -> DataFrame:
+    """Shuffle the rows once for any number of groupings and windows that include the key and ``LANE``.
+
+    An ordinary key has a single lane. A hot one has many, and its rows that agree in ``by`` share one.
+
+    Args:
+        tasks: How many the rows need at least.
+    """
+    tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
+    if not hot:
+        # With a constant among its columns, Spark would not see that this shuffle serves the groupings.
+        return df.repartition(tasks, key).withColumn(LANE, F.lit(0))
+    lane = F.when(is_among(F.col(key), hot), F.pmod(F.xxhash64(by), F.lit(8 * tasks))).otherwise(0)
+    return df.withColumn(LANE, lane).repartition(tasks, key, LANE)
+
+
 def _in_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left side of a join in buckets that a task can sort, or as it is where a shuffle serves better."""
     buckets = max(sort_tasks(left) + sort_tasks(right), left.sparkSession.sparkContext.defaultParallelism)

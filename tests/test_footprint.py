@@ -1,9 +1,11 @@
 """What the large jobs shuffle and hold in a task. Here small tables count as large."""
 
 import random
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 from cupel import schemas
 from cupel.incremental import queries as incremental
 from cupel.jobs.silver import load_silver_table
+from cupel.layers import open_layers
+from cupel.models.recommendations import recommend
 from cupel.operators.skew import skewed_join
 from cupel.session import tuned
 from cupel.settings import SNAPSHOT_SETTINGS
@@ -102,3 +106,43 @@ def test_a_replay_shuffles_all_sales_only_to_find_the_replaced_orders(cramped, b
     with recorded_stages(cramped) as stages:
         assert_matches_sql(incremental.replay_warehouse(cramped, busy), statement("replay_warehouse"), busy)
     assert shuffles_of_all_lines(stages) == 1
+
+
+def best_of_whole_catalogue(lines: list[tuple[int, str]]) -> Iterator[tuple]:
+    """The recommendations after one pass, from the score of every product for every customer."""
+    bought = Counter(lines)
+    buyers = Counter(product for _, product in bought)
+    order = {product: place for place, product in enumerate(sorted(buyers, key=lambda name: (-buyers[name], name)))}
+
+    def tallies(pairs: list[tuple], labels: dict) -> dict:
+        counts = defaultdict(Counter)
+        for target, source in pairs:
+            counts[target][labels[source]] += 1
+        return counts
+
+    family = order
+    for pairs in (lines, [pair[::-1] for pair in lines]):
+        sizes = Counter(family[source] for _, source in pairs)
+        family = {
+            target: min((own.total() * (sizes[label] / len(lines)) - own[label], label) for label in own)[1]
+            for target, own in tallies(pairs, family).items()
+        }
+    family_buyers = Counter(family[product] for _, product in bought)
+    for customer, own in tallies(lines, family).items():
+        scores = {
+            product: (1 - 1 / 3) * (own[label] / own.total() * (buyers[product] / family_buyers[label]))
+            + 1 / 3 * buyers[product] / len(bought)
+            for product, label in family.items()
+            if (customer, product) not in bought
+        }
+        best = sorted((-score, order[product], product) for product, score in scores.items())[:10]
+        yield from ((customer, rank, product, -score) for rank, (score, _, product) in enumerate(best, start=1))
+
+
+def test_recommendations_are_the_best_of_the_whole_catalogue_and_candidates_are_shuffled_once(cramped, busy):
+    sales = open_layers(cramped, busy).silver[schemas.SALES].where("sls_ord_num RLIKE '^B[0-9]+$'")
+    sales = sales.where("year(sls_order_dt) = 2019")
+    lines = list(map(tuple, sales.select("sls_cust_id", "sls_prd_key").collect()))
+    with recorded_stages(cramped) as stages:
+        assert_rows(recommend(sales, date(2020, 1, 1), passes=1), best_of_whole_catalogue(lines))
+    assert shuffles_of_all_lines(stages) == 1
