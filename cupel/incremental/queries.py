@@ -190,8 +190,8 @@ def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     Gold is renewed from the merged silver tables, so an old orphan finds a customer who has arrived since, and the
     sales of a product that was closed lose theirs.
     """
-    sales = stored_layers(_updated_warehouse(spark, folder)).star.sales_with(*_ATTRIBUTES)
-    return sales.select(*_MEASURES, *_ATTRIBUTES)
+    star = stored_layers(_updated_warehouse(spark, folder)).star
+    return star.sales_with(*_ATTRIBUTES, of_line=_MEASURES, bucketed=True)
 
 
 def replay_warehouse(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 1, 15)) -> DataFrame:

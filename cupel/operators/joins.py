@@ -80,7 +80,7 @@ def lookup_attributes(
     sampled = [] if evenly_keyed else shuffled
     hot_pointers = dict(zip(sampled, hot_keys_of(df, [pointers[number] for number in sampled]), strict=True))
 
-    result = df
+    result, keyed_by = df, None
     # A key that is hot in one lookup multiplies its rows, and so is hot for later lookups by the same column.
     multiplied: dict[str, list] = {}
     for number, (lookup, pointer, entries) in enumerate(zip(lookups, pointers, tables, strict=True)):
@@ -89,7 +89,10 @@ def lookup_attributes(
         left_hot = hot_pointers.get(number, [])
         right_hot = [value for value in hot_keys(entries, _KEY) if value is not None] if number in shuffled else []
         inherited = multiplied.setdefault(lookup.via, [])
-        keyed = result.withColumn(_KEY, pointer)
+        # Successive lookups by the same key share its column, and with it a shuffle.
+        key_source = lookup.via, entries.schema[_KEY].dataType
+        keyed = result if key_source == keyed_by else result.withColumn(_KEY, pointer)
+        keyed_by = key_source
         if lookup.via in used_up and all(later.via != lookup.via for later in lookups[number + 1 :]):
             keyed = keyed.drop(lookup.via)
         result = skewed_join(

@@ -16,6 +16,7 @@ from cupel.incremental import queries as incremental
 from cupel.jobs.silver import load_silver_table
 from cupel.layers import open_layers
 from cupel.models.recommendations import recommend
+from cupel.operators.joins import integrate_sources
 from cupel.operators.skew import skewed_join
 from cupel.session import tuned
 from cupel.settings import SNAPSHOT_SETTINGS
@@ -146,3 +147,18 @@ def test_recommendations_are_the_best_of_the_whole_catalogue_and_candidates_are_
     with recorded_stages(cramped) as stages:
         assert_rows(recommend(sales, date(2020, 1, 1), passes=1), best_of_whole_catalogue(lines))
     assert shuffles_of_all_lines(stages) == 1
+
+
+def test_an_incremental_run_shuffles_all_sales_only_to_find_the_replaced_orders(cramped, busy):
+    with recorded_stages(cramped) as stages:
+        result = incremental.incremental_warehouse_run(cramped, busy)
+        assert_matches_sql(result, statement("incremental_warehouse_run"), busy)
+    assert shuffles_of_all_lines(stages) == 1
+
+
+def test_a_master_table_is_shuffled_once_for_all_its_sources(cramped):
+    others = [(cramped.range(1000).selectExpr("string(id) AS cid", f"id AS {name}"), "cid") for name in "ab"]
+    with recorded_stages(cramped) as stages:
+        widened = integrate_sources(cramped.range(LINES), "id", others)
+        assert_rows(widened, [(n, n, n) if n < 1000 else (n, None, None) for n in range(LINES)])
+    assert shuffles_of_all_lines(stages) == 1
