@@ -17,6 +17,7 @@ from cupel.jobs.silver import load_silver_table
 from cupel.layers import open_layers
 from cupel.models.recommendations import recommend
 from cupel.operators.joins import integrate_sources
+from cupel.operators.profiling import profile_columns
 from cupel.operators.skew import skewed_join
 from cupel.session import tuned
 from cupel.settings import SNAPSHOT_SETTINGS
@@ -45,7 +46,9 @@ def busy(tmp_path_factory) -> str:
 def cramped(spark, monkeypatch) -> SparkSession:
     """A session without broadcasts, in which the sales of ``busy`` are too many for one task."""
     monkeypatch.setattr("cupel.sizes.SORTABLE_BYTES", 20_000)
+    monkeypatch.setattr("cupel.sizes.COUNTABLE_BYTES", 3_000)
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.maxPartitionBytes", "30000")
     # As on a large table, the search for hot keys is to see only a part of the rows.
@@ -73,6 +76,10 @@ def shuffles_of_all_lines(stages: list) -> int:
     return sum(stage.shuffleWriteRecords() >= LINES for stage in stages)
 
 
+def most_rows_per_task(stages: list) -> float:
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages if stage.numTasks())
+
+
 def test_overlapping_jobs_leave_a_setting_as_found(spark):
     session, name = spark.newSession(), "spark.sql.files.maxPartitionBytes"
     first = tuned(session, name, 1000)
@@ -162,3 +169,17 @@ def test_a_master_table_is_shuffled_once_for_all_its_sources(cramped):
         widened = integrate_sources(cramped.range(LINES), "id", others)
         assert_rows(widened, [(n, n, n) if n < 1000 else (n, None, None) for n in range(LINES)])
     assert shuffles_of_all_lines(stages) == 1
+
+
+def test_a_larger_view_is_profiled_by_more_tasks_not_by_larger_ones(cramped, tmp_path):
+    def rows_per_task(size: int) -> float:
+        path = str(tmp_path / str(size))
+        cramped.range(size, numPartitions=2).selectExpr("id", "xxhash64(id) AS code").write.parquet(path)
+        view = cramped.sql(f"WITH a AS (SELECT * FROM parquet.`{path}`) SELECT id, b.code FROM a JOIN a b USING (id)")
+        with recorded_stages(cramped) as stages:
+            assert_rows(profile_columns({"view": view}).select("row_count", "distinct_count"), [(size, size)] * 2)
+        return most_rows_per_task(stages)
+
+    settings = cramped.conf.getAll
+    assert rows_per_task(24_000) < 1.5 * rows_per_task(6_000)
+    assert cramped.conf.getAll == settings
