@@ -19,10 +19,11 @@ from cupel.operators.cleansing import project_rename
 from cupel.operators.history import current_rows
 from cupel.operators.joins import Lookup, find_orphans, integrate_sources, lookup_attributes, resolve_surrogate_keys
 from cupel.operators.numbering import assign_surrogate_key
-from cupel.operators.skew import repeat_rows
+from cupel.operators.skew import hot_keys, in_lanes, repeat_rows
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from cupel.scratch import store, store_if_large
+from cupel.scratch import store
 from cupel.session import concurrently
+from cupel.sizes import count_tasks, reads_little, small_tasks
 
 # Silver columns and their business names, in the column order of the gold tables.
 CUSTOMER_NAMES = {
@@ -177,7 +178,8 @@ class Star(ABC):
         Args:
             measures: Named aggregates over ``LINE_COLUMNS`` and the given ``columns`` of the other dimension.
         """
-        totals = self.sales_with(dimension.key, *columns).groupBy(dimension.key).agg(*measures)
+        hot = hot_keys(self.sales_with(dimension.key), dimension.key)
+        totals = _totals(self.sales_with(dimension.key, *columns), dimension.key, hot, measures)
         return self.dimension(dimension).join(totals, dimension.key, "left")
 
     def orphans(self) -> DataFrame:
@@ -211,7 +213,8 @@ class DerivedStar(Star):
         members = lookups.pop(dimension).table
         lines = _multiplied(lookup_attributes(self._silver[SALES], *lookups.values())).withColumnsRenamed(SALES_NAMES)
         pointer = match_key(dimension.sales_column) if dimension == PRODUCT else F.col(dimension.sales_column)
-        totals = store_if_large(lines.groupBy(pointer.alias("member")).agg(*measures))
+        hot = hot_keys(self._silver[SALES], pointer)
+        totals = _totals(lines.withColumn("member", pointer), "member", hot, measures)
         return lookup_attributes(members, Lookup(totals, "member", dimension.natural_key, totals.columns[1:]))
 
     def ordered_between(self, first: date, last: date) -> Star:
@@ -243,6 +246,14 @@ class DerivedStar(Star):
         return Lookup(store(entries), natural_key, dimension.sales_column, [*needed, dimension.copies])
 
 
+def _totals(lines: DataFrame, key: str, hot: Sequence, measures: Sequence[Column]) -> DataFrame:
+    """Aggregates per key. For a distinct count a task holds all its lines, so many are first dealt into portions."""
+    if reads_little(lines):
+        return lines.groupBy(key).agg(*measures)
+    with small_tasks(lines):
+        return store(in_lanes(lines, key, hot, "order_number", count_tasks(lines)).groupBy(key).agg(*measures))
+
+
 def _multiplied(lines: DataFrame) -> DataFrame:
     """Each line as often as the equal dimension rows that its lookups stood for multiply it."""
     counts = [dimension.copies for dimension in DIMENSIONS if dimension.copies in lines.columns]

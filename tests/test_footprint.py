@@ -19,6 +19,7 @@ from cupel.models.recommendations import recommend
 from cupel.operators.joins import integrate_sources
 from cupel.operators.profiling import profile_columns
 from cupel.operators.skew import skewed_join
+from cupel.reports.queries import customer_report
 from cupel.session import tuned
 from cupel.settings import SNAPSHOT_SETTINGS
 from cupel.sources.snapshot import read_table
@@ -183,3 +184,12 @@ def test_a_larger_view_is_profiled_by_more_tasks_not_by_larger_ones(cramped, tmp
     settings = cramped.conf.getAll
     assert rows_per_task(24_000) < 1.5 * rows_per_task(6_000)
     assert cramped.conf.getAll == settings
+
+
+def test_the_tasks_that_scan_sales_for_the_customer_report_hold_no_lines(cramped, busy):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    with recorded_stages(cramped) as stages:
+        assert_matches_sql(customer_report(cramped, busy), statement("customer_report"), busy)
+    scans = [stage for stage in stages if min(stage.inputRecords(), stage.shuffleWriteRecords()) >= LINES]
+    assert [stage.shuffleWriteRecords() < 1.1 * LINES for stage in scans] == [True]
+    assert most_rows_per_task(stages) < LINES / 8
